@@ -8,7 +8,7 @@ from tagloom.operators.posts import fullest_per_id, storable, with_clean_texts
 from tagloom.sources import captures, corpora, messages
 from tagloom.sources.jdbc import JdbcPostStore
 from tagloom.sources.post_store import COLUMNS, PostStore
-from tagloom.sources.workspace import stage
+from tagloom.sources.workspace import checkpoint, stage
 
 
 def process_captures(
@@ -54,7 +54,7 @@ def status_report(spark: SparkSession, capture_dir: str, choice: BatchChoice) ->
         .agg(F.count("*").alias("line_count"), F.count_if("is_post").alias("post_count"))
     )
     outcome = F.expr("CASE WHEN line_count = 0 THEN 'empty' WHEN post_count = 0 THEN 'failed' ELSE 'processed' END")
-    return (
+    return checkpoint(
         captures.list_batches(spark, capture_dir, choice.allow_suffix)
         .join(counts, "file_name", "left")
         .fillna(0, ["line_count", "post_count"])

@@ -14,7 +14,7 @@ from tagloom.plans import processing, replay
 from tagloom.sources import captures, corpora, messages, text_files
 from tagloom.sources.post_store import PostStore
 from tagloom.sources.tables import read_table, unpack_table
-from tagloom.sources.workspace import checkpoint, new_folder
+from tagloom.sources.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 
@@ -76,7 +76,7 @@ def _writable_stored_posts(spark: SparkSession, data_dir: str) -> PostStore:
 
 def batch_status_report(spark: SparkSession, data_dir: str, choice: BatchChoice = DAILY_SAMPLE) -> DataFrame:
     """For each capture file, whether the daily job uses it, skips it or finds nothing in it."""
-    report = checkpoint(processing.status_report(spark, unpack_table(spark, data_dir, "capture_lines"), choice))
+    report = processing.status_report(spark, unpack_table(spark, data_dir, "capture_lines"), choice)
     logger.info("Capture files processed: %d", processing.files_processed(report))
     return report
 

@@ -1,8 +1,12 @@
 """The input tables of a data folder, and the small lookup tables that jobs take."""
 
+import posixpath
+
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tagloom.functions import text
 from tagloom.sources import schemas, text_files
 from tagloom.sources.folders import Folder
 from tagloom.sources.workspace import new_folder
@@ -13,12 +17,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The table as a stream that also delivers the files that are added to it later."""
-    reader = spark.readStream.schema(schemas.TABLES[name])
+    return stream_parquet(spark, f"{data_dir}/{name}.parquet", schemas.TABLES[name], files_per_batch)
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """A Parquet file or folder as a stream, which also delivers the files that are added to the folder later."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a folder or a pattern, but not the path of a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    parent, name = posixpath.split(path.rstrip("/"))
+    return reader.parquet(posixpath.join(parent, f"{{{name}}}"))
 
 
 def unpack_table(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -40,6 +49,8 @@ def read_centroids(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.csv(path, schemas.CENTROID, header=True, mode="FAILFAST")
 
 
-def english_stop_words(spark: SparkSession) -> DataFrame:
-    """Spark's English stop words, for jobs that are not given a list of their own."""
-    return spark.createDataFrame([(word,) for word in StopWordsRemover.loadDefaultStopWords("english")], "word string")
+def read_stop_words(spark: SparkSession, path: str | None = None) -> DataFrame:
+    """The distinct words of a text file, or without one Spark's English stop words, as the column ``word``."""
+    if path is None:
+        return spark.createDataFrame(zip(StopWordsRemover.loadDefaultStopWords("english")), "word string")
+    return spark.read.text(path).select(F.explode(text.tokens("value")).alias("word")).distinct()

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagloom.functions import geo
+from tagloom.functions.emoticons import SMILEY
 from tagloom.operators import batches
 from tagloom.sources import captures, text_files
 from tagloom.sources.folders import Folder
 from tagloom.sources.versioned import VersionedTable
 from tagloom.streaming.sinks import CATCH_UP, Trigger, write_once
 
+KEYWORD_CAPTURE_SIZE = 75
+
 
 class RollingCapture:
     """A folder that English posts from some boxes are collected into, unchanged, in files of bounded size.
@@ -53,7 +56,7 @@ class RollingCapture:
 
 
 def capture_keyword(
-    feed: DataFrame, path: str, number: int = 75, keyword: str = ":)", trigger: Trigger = CATCH_UP
+    feed: DataFrame, path: str, number: int = KEYWORD_CAPTURE_SIZE, keyword: str = SMILEY, trigger: Trigger = CATCH_UP
 ) -> DataFrame:
     """Write the first ``number`` English posts that hold the keyword or come from the Bay Area to one file.
 

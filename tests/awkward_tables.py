@@ -16,9 +16,9 @@ RAW_PIECES = [
     *TAGS[:9],
     *("RT", "rt", "RT:", "@ann", "a@b", "&amp;", "http://link.example/1", "HTTP://X", "htétp", "RéT"),
     *(":)", ":)", ":(", "great:)", ":-)", ":):(", ":é)", "it's", "a=b!", "yes,", '"quoted"', "back\\slash\\"),
-    *("Coffee", "COFFEE!", "cof.fee", "excited", "x80", "café", "\U0001f600", "zero​width", "null", "..."),
+    *("Coffee", "COFFEE!", "cof.fee", "excited", "x80", "café", "\U0001f600", "zero\u200bwidth", "null", "..."),
 ]
-SEPARATORS = [" "] * 8 + ["  ", "\t", "\n", "\r\n", " ", " ", "　", "\x1c", "\x85"]
+SEPARATORS = [" "] * 8 + ["  ", "\t", "\n", "\r\n", "\u00a0", "\u2028", "\u3000", "\x1c", "\x85"]
 TIMES = [
     *(f"Tue Aug {day} {hour:02d}:05:00 +0000 2015" for day in (18, 19, 20) for hour in (0, 9, 23)),
     *("Fri Aug 18 23:59:59 -0700 2015", "Mon Feb 30 10:15:00 +0000 2015", "Tue Aug 18 25:00:00 +0000 2015"),
@@ -71,7 +71,7 @@ def build():
         return chance.choice([json.dumps({**present, "user": {"id": 1, "lang": "xx"}})] * 3 + [chance.choice(NOT_POSTS)])
 
     def stored_text():
-        return text_of(WORDS * 3 + TAGS + ["The", "!", "Coffee", "￿", "\U0001f600"], SEPARATORS)
+        return text_of(WORDS * 3 + TAGS + ["The", "!", "Coffee", "\uffff", "\U0001f600"], SEPARATORS)
 
     def vectors(terms):
         return [(term, [chance.gauss(0, 1) for _ in range(6)]) for term in terms]

@@ -60,3 +60,9 @@ def awkward_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    """Runs a test on the sample tables and again on the awkward ones."""
+    return request.getfixturevalue(request.param)

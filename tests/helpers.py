@@ -2,13 +2,16 @@
 
 import json
 import math
+import random
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -27,6 +30,20 @@ def settings(spark, values):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def stop_at(owner, name, after=False):
+    """The enclosed job must reach a call of ``owner.name``, and is stopped just before or just ``after`` it."""
+    original = getattr(owner, name)
+
+    def stop(*args, **kwargs):
+        if after:
+            original(*args, **kwargs)
+        raise RuntimeError("stopped by the test")
+
+    with mock.patch.object(owner, name, stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def write_rows(path, table, rows):
     """Write tuples, or dictionaries that may lack columns, as a Parquet file with an input table's schema."""
     schema = to_arrow_schema(StructType.fromDDL(TABLES[table]))
@@ -71,6 +88,16 @@ def message(post_id, text="hello", **fields):
     return json.dumps({"id": post_id, "text": text, "lang": "en", "place": place_at(-98.0, 38.0), **fields})
 
 
+def topical(topics, count=600, seed=0):
+    """Made-up sentences, each of words from one topic around that topic's hashtag."""
+    chance = random.Random(seed)
+    sentences = []
+    for topic in chance.choices(topics, k=count):
+        words = [f"{topic}{chance.randrange(6)}" for _ in range(5)]
+        sentences.append([*words[:2], f"#{topic}", *words[2:]])
+    return sentences
+
+
 def tuples(frame):
     """The rows as sorted tuples."""
     return _sorted_rows(frame.toArrow())
