@@ -1 +1 @@
-"""Column expressions. All of them run in the JVM and work on streams as well as on tables."""
+"""Column expressions. They are stateless, so they work on streams as well as on tables."""

@@ -8,6 +8,8 @@ from tagloom.functions.text import tokens_containing
 
 SMILEY, FROWNEY = ":)", ":("
 POSITIVE, NEGATIVE, NEUTRAL = LABELS = ("pos", "neg", "net")
+#: Makes a label a token, such as ``!pos``, that cleaning can never produce from a post's own text.
+LABEL_MARK = "!"
 
 
 def marker_text(text: ColumnOrName, marker: str) -> Column:
@@ -34,8 +36,3 @@ def label_counts(label: ColumnOrName = "label") -> list[Column]:
     """The aggregates ``pos``, ``neg`` and ``net``: how many rows have each label."""
     label = as_column(label)
     return [F.count_if(label == name).alias(name) for name in LABELS]
-
-
-def label_token(label: ColumnOrName) -> Column:
-    """``!pos``, ``!neg`` or ``!net``: a token that cleaning can never produce from a post's own text."""
-    return F.concat(F.lit("!"), label)

@@ -20,9 +20,12 @@ MINOR_PUNCTUATION = "\"/\\|}{[]@^*+-.,`)(:;'"
 PADDED_SYMBOLS = '"/\\|}{[]@^*+-.`!?='
 #: Pieces of byte escapes such as ``\xe2\x80``, which bad decoding leaves in a text.
 ESCAPE_RESIDUE = ("xe", "xf", "x8", "xc")
+#: Tokens that contain one of these are links, mentions or HTML entities.
+NOISE_MARKS = ("http", "@", "&")
+RETWEET_MARK = "RT"
 
-# A whole token that is not RT and holds neither @ nor &. Links are marked with an @ beforehand.
-_QUIET_TOKEN = rf"(?<![^{WHITE_SPACE}])(?!RT(?![^{WHITE_SPACE}]))[^@&{WHITE_SPACE}]++(?![@&])"
+# Most posts are printable ASCII. Testing for that is much cheaper than the replacements it makes needless.
+_PLAIN = r"\A[ -~]*\z"
 
 
 def _any_of(characters: str) -> str:
@@ -71,9 +74,8 @@ def trim(text: ColumnOrName) -> Column:
     return F.regexp_replace(or_empty(text), rf"\A[{WHITE_SPACE}]+|(?<![{WHITE_SPACE}])[{WHITE_SPACE}]++\z", "")
 
 
-def _without_noise(text: ColumnOrName) -> Column:
-    marked = F.replace(or_empty(text), F.lit("http"), F.lit("@"))
-    return joined(F.regexp_extract_all(marked, F.lit(_QUIET_TOKEN), 0))
+def _between_spaces(text: Column) -> Column:
+    return F.array_remove(F.split(text, " "), "")
 
 
 def denoise(text: ColumnOrName) -> Column:
@@ -81,13 +83,22 @@ def denoise(text: ColumnOrName) -> Column:
 
     The deletion comes last, so an emoji between two words leaves two spaces.
     """
-    return to_ascii(_without_noise(text))
+
+    def quiet(pieces: Column) -> Column:
+        return joined(F.filter(F.array_remove(pieces, RETWEET_MARK), lambda token: ~token.contains("@")))
+
+    # With every noise mark turned into an @, each token needs only one test.
+    marked = text = or_empty(text)
+    for mark in NOISE_MARKS:
+        marked = marked if mark == "@" else F.replace(marked, F.lit(mark), F.lit("@"))
+    return F.when(text.rlike(_PLAIN), quiet(_between_spaces(marked))).otherwise(to_ascii(quiet(tokens(marked))))
 
 
 def denoise_sql(column: str) -> str:
     """``denoise`` as Spark SQL, the form in which a saved ML pipeline can carry it."""
-    quiet = f"regexp_extract_all(replace(coalesce({column}, ''), 'http', '@'), r'{_QUIET_TOKEN}', 0)"
-    return f"regexp_replace(array_join({quiet}, ' '), r'{NON_ASCII}', '')"
+    pieces = f"regexp_extract_all(coalesce({column}, ''), r'[^{WHITE_SPACE}]+', 0)"
+    is_quiet = f"token != '{RETWEET_MARK}' AND token NOT RLIKE '{'|'.join(NOISE_MARKS)}'"
+    return f"regexp_replace(array_join(filter({pieces}, token -> {is_quiet}), ' '), r'{NON_ASCII}', '')"
 
 
 def strip_punctuation(text: ColumnOrName) -> Column:
@@ -115,12 +126,28 @@ def readable_text(raw_text: ColumnOrName) -> Column:
     return F.lower(denoise(raw_text))
 
 
+def _pad_remaining_symbols(text: Column) -> Column:
+    """``pad_symbols`` for text without ``MINOR_PUNCTUATION``, in which just ``!``, ``?`` and ``=`` are left to pad."""
+    for symbol in sorted(set(PADDED_SYMBOLS) - set(MINOR_PUNCTUATION)):
+        text = F.replace(text, F.lit(symbol), F.lit(f" {symbol} "))
+    return text
+
+
 def storable_text(readable: ColumnOrName) -> Column:
-    """``readable_text`` in the form that is stored and trained on: bare words, hashtags, ``!``, ``?``, ``=``."""
-    return pad_symbols(strip_minor_punctuation(readable))
+    """``readable_text`` in the form that is stored and trained on: minor punctuation gone, symbols padded."""
+    return _pad_remaining_symbols(strip_minor_punctuation(readable))
 
 
 def training_tokens(raw_text: ColumnOrName) -> Column:
-    """``tokens(storable_text(readable_text(raw_text)))`` in half as many passes over the text."""
-    bare = F.regexp_replace(_without_noise(raw_text), f"[{NON_ASCII}{_any_of(MINOR_PUNCTUATION)}]", "")
-    return F.regexp_extract_all(F.lower(bare), F.lit("[^ !?=]+|[!?=]"), 0)
+    """``tokens(storable_text(readable_text(raw_text)))`` in fewer passes over the text."""
+    bare = F.regexp_replace(readable_text(raw_text), _any_of(MINOR_PUNCTUATION), "")
+    return _between_spaces(_pad_remaining_symbols(bare))
+
+
+def may_hold(raw_text: ColumnOrName, term: str) -> Column:
+    """A quick test that is true at least where ``term`` is among the ``training_tokens``.
+
+    Cleaning never deletes an ASCII letter or digit from a token, so those of the term must follow each other.
+    """
+    letters = (character for character in term if character.isascii() and character.isalnum())
+    return or_empty(raw_text).rlike("(?i)" + r"[^a-z0-9 ]*+".join(letters))

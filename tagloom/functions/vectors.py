@@ -1,16 +1,19 @@
-"""Arithmetic on vectors held in array columns, in double precision."""
+"""Arithmetic on vectors held in array columns, in double precision. A null vector gives a null result.
 
-from collections.abc import Sequence
+Spark evaluates array lambdas one element at a time, outside generated code. For vectors of hundreds of
+numbers a pass through Arrow is several times faster, so most of these are Arrow functions.
+"""
 
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from tagloom.functions.columns import ColumnOrName, as_column, constant
-
-
-def _doubles(vector: ColumnOrName) -> Column:
-    return as_column(vector).cast("array<double>")
+from tagloom.functions.columns import ColumnOrName, constant
+from tagloom.functions.matrices import as_matrix, as_vectors, sum_by_list, unit_rows
 
 
 def literal(values: Sequence[float]) -> Column:
@@ -21,29 +24,47 @@ def is_nonzero(vector: ColumnOrName) -> Column:
     return (F.array_max(vector) != 0) | (F.array_min(vector) != 0)
 
 
-def norm(vector: ColumnOrName) -> Column:
-    return F.sqrt(F.aggregate(_doubles(vector), F.lit(0.0), lambda total, x: total + x * x))
+def _where_present(compute: Callable[..., np.ndarray], *columns: pa.Array) -> pa.Array:
+    present = np.logical_and.reduce([column.is_valid().to_numpy(zero_copy_only=False) for column in columns])
+    result = compute(*(as_matrix(column.filter(present)) for column in columns))
+    packed = as_vectors(result) if result.ndim == 2 else pa.array(result)
+    return packed.take(pa.array(present.cumsum() - 1, mask=~present))
+
 
+def norm(vector: ColumnOrName) -> Column:
+    @F.arrow_udf("double")
+    def vector_norm(vectors: pa.Array) -> pa.Array:
+        return _where_present(lambda matrix: np.linalg.norm(matrix, axis=1), vectors)
 
-def dot(left: ColumnOrName, right: ColumnOrName) -> Column:
-    products = F.zip_with(_doubles(left), _doubles(right), lambda x, y: x * y)
-    return F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
+    return vector_norm(vector)
 
 
 def unit(vector: ColumnOrName) -> Column:
     """The vector scaled to length 1; an all-zero vector stays as it is."""
-    vector = _doubles(vector)
 
-    def scale(squares: Column) -> Column:
-        return F.when(squares > 0, F.transform(vector, lambda x: x / F.sqrt(squares))).otherwise(vector)
+    @F.arrow_udf("array<double>")
+    def unit_vector(vectors: pa.Array) -> pa.Array:
+        return _where_present(unit_rows, vectors)
+
+    return unit_vector(vector)
+
+
+def cosine(left: ColumnOrName, right: ColumnOrName) -> Column:
+    """The cosine between two vectors; 0 if one of them is all zero."""
+
+    @F.arrow_udf("double")
+    def vector_cosine(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        return _where_present(lambda a, b: (unit_rows(a) * unit_rows(b)).sum(axis=1), lefts, rights)
 
-    return F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x, scale)
+    return vector_cosine(left, right)
 
 
-def total(vectors: ColumnOrName) -> Column:
-    """The sum of an array of vectors, added up in the order given."""
+def sum_of_directions(vectors: ColumnOrName, weights: ColumnOrName) -> Column:
+    """The weighted sum of a non-empty array of vectors, each first scaled to length 1."""
 
-    def add(partial: Column, vector: Column) -> Column:
-        return F.zip_with(partial, vector, lambda x, y: F.coalesce(x + y, y))
+    @F.arrow_udf("array<double>")
+    def direction_sum(groups: pa.Array, factors: pa.Array) -> pa.Array:
+        weighted = unit_rows(as_matrix(groups.flatten())) * factors.flatten().to_numpy()[:, None]
+        return as_vectors(sum_by_list(weighted, groups.value_parent_indices().to_numpy(), len(groups)))
 
-    return F.aggregate(vectors, F.array().cast("array<double>"), add)
+    return direction_sum(vectors, weights)

@@ -20,7 +20,7 @@ class Limit:
 
 
 #: Most rows of a lookup table that are embedded in the plan and probed without a join.
-INLINE_ROWS = Limit("spark.tagloom.inlineRows", 10_000)
+INLINE_ROWS = Limit("spark.tagloom.inlineRows", 50_000)
 
 #: Most bytes of a lookup table or vector model that are sent to every executor.
 BROADCAST_BYTES = Limit("spark.tagloom.broadcastBytes", 128 << 20)
@@ -34,5 +34,8 @@ BLOCK_VECTORS = Limit("spark.tagloom.blockVectors", 20_000)
 #: Most tokens that one task trains on before the copies of a model are averaged.
 SHARD_TOKENS = Limit("spark.tagloom.shardTokens", 500_000)
 
+#: Folders that a saved index is divided into; a lookup opens one. Raise it as the index grows.
+KEY_BUCKETS = Limit("spark.tagloom.keyBuckets", 16)
+
 #: Most lines that one task writes to one text file when an archive is unpacked.
 FILE_LINES = Limit("spark.tagloom.fileLines", 250_000)

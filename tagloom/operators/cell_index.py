@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.columns import once
+from tagloom.functions.matrices import as_lists, as_matrix, as_vectors, row_ranges, unit_rows
 from tagloom.limits import BLOCK_VECTORS
 from tagloom.operators.clustering import fit_centres
 from tagloom.operators.corpus import SEED
-from tagloom.operators.matrices import as_lists, as_matrix, as_vectors, row_ranges, unit_rows
 from tagloom.operators.neighbours import known, query_vectors, search_blocks
 from tagloom.sources.workspace import checkpoint
 

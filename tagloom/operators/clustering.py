@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.columns import bucket_of
+from tagloom.functions.matrices import row_ranges, unit_rows
 from tagloom.limits import BLOCK_VECTORS
 from tagloom.operators.corpus import SEED
 from tagloom.operators.lookups import lookup_join
-from tagloom.operators.matrices import row_ranges, unit_rows
 from tagloom.sources.workspace import checkpoint
 
 _SAME_POINT = 1e-10

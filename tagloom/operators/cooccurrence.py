@@ -13,7 +13,7 @@ from tagloom.functions import hashtags
 from tagloom.functions.columns import once
 from tagloom.operators.corpus import MIN_COUNT, except_stop_words, holding, term_counts, term_usage, without_stop_words
 from tagloom.operators.lookups import lookup_join
-from tagloom.operators.ranking import most_frequent, top_counts, with_row_id
+from tagloom.operators.ranking import most_frequent, top_counts, with_ranked_list, with_row_id
 from tagloom.sources.workspace import checkpoint
 
 LIST_LENGTH = 10
@@ -103,10 +103,7 @@ def suggest(posts: DataFrame, corpus: DataFrame, stop_words: DataFrame, limit: i
     scores = (
         lookup_join(words, lists, ["query"])
         .select("_row", F.inline("list"))
-        .groupBy("_row", "hashtag")
-        .agg((-F.sum("occurrences")).alias("worse"))
+        .groupBy("_row", F.col("hashtag").alias("term"))
+        .agg(F.sum("occurrences").alias("score"))
     )
-    best = F.slice(F.sort_array(F.collect_list(F.struct("worse", "hashtag"))), 1, limit)
-    named = F.transform(best, lambda tag: F.struct(tag["hashtag"].alias("term"), (-tag["worse"]).alias("score")))
-    suggested = rows.join(scores.groupBy("_row").agg(named.alias("suggestions")), "_row", "left")
-    return suggested.withColumn("suggestions", F.coalesce("suggestions", F.array())).drop("_row")
+    return with_ranked_list(rows, top_counts(scores, ["_row"], "term", limit, "score"), "_row", "suggestions")

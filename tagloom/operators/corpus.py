@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions import hashtags, text
 from tagloom.functions.columns import ColumnOrName, once, uniform
-from tagloom.operators.lookups import lookup_join, lookup_tokens
+from tagloom.operators.lookups import lookup_join, lookup_tokens, rows_if_few
 from tagloom.operators.ranking import number_copies, number_rows
 from tagloom.sources.workspace import checkpoint
 
@@ -26,6 +26,11 @@ def from_raw(posts: DataFrame) -> DataFrame:
     return posts.withColumn("tokens", once(text.training_tokens("text")))
 
 
+def raw_holding(posts: DataFrame, term: str) -> DataFrame:
+    """``holding(from_raw(posts), term)``, without cleaning the posts that cannot hold the term."""
+    return holding(from_raw(posts.where(text.may_hold("text", term))), term)
+
+
 def mentioning(posts: DataFrame, substring: str) -> DataFrame:
     """The corpus of just the posts whose text contains ``substring``; the others are never split."""
     return tokenized(posts.where(F.col("text").contains(substring)))
@@ -43,10 +48,12 @@ def token_rows(corpus: DataFrame) -> DataFrame:
 
 def without_stop_words(corpus: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Remove the tokens that equal a ``word`` of ``stop_words``. Order, repeats and emptied posts stay."""
+    if (few := rows_if_few(stop_words)) is not None:
+        words = [row.word for row in few]
+        return corpus.withColumn("tokens", once(F.filter("tokens", lambda token: ~token.isin(words))))
     listed = stop_words.select(F.col("word").alias("term"), F.lit(True).alias("listed"))
-    kept = F.zip_with("tokens", "_stops", lambda token, stop: F.when(stop.isNull(), token))
-    marked = lookup_tokens(corpus, F.col("tokens"), listed, "_stops")
-    return marked.withColumn("tokens", once(F.array_compact(kept))).drop("_stops")
+    kept = F.array_compact(F.zip_with("tokens", "_stops", lambda token, stop: F.when(stop.isNull(), token)))
+    return lookup_tokens(corpus, F.col("tokens"), listed, "_stops").withColumn("tokens", once(kept)).drop("_stops")
 
 
 def except_stop_words(counts: DataFrame, stop_words: DataFrame, column: str = "term") -> DataFrame:

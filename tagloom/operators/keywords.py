@@ -1,18 +1,22 @@
 """Keyword ranking: TextRank on the graph of neighbouring words (Mihalcea and Tarau 2004)."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.functions.columns import bucket_of
 from tagloom.operators.corpus import MIN_COUNT, except_stop_words, term_counts
 from tagloom.operators.lookups import lookup_join
 from tagloom.sources.workspace import checkpoint
 
 DAMPING = 0.85
 
-# Every step overshoots a little past the scores before last. The links are undirected, so the
-# iteration's eigenvalues are real and this needs far fewer steps to reach the same fixed point.
-_MOMENTUM = 0.1
-_STEPS_PER_CHECKPOINT = 6
+# Each step overshoots by this share of its distance from the scores before last. On an undirected graph
+# that shrinks the error by 0.56 per step instead of 0.85 (Golub and Varga 1961), towards the same fixed point.
+_MOMENTUM = (DAMPING / (1 + math.sqrt(1 - DAMPING**2))) ** 2
+_STEPS_PER_CHECKPOINT = 5
+_NEIGHBOURS_PER_ROW = 10_000
 
 
 def links(corpus: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -25,28 +29,39 @@ def links(corpus: DataFrame, candidates: DataFrame) -> DataFrame:
     return distinct.toDF("a", "b").selectExpr("stack(2, a, b, b, a) AS (term, neighbour)")
 
 
+def _routes(graph: DataFrame, degrees: DataFrame) -> DataFrame:
+    """Each term's ``neighbours`` as arrays of bounded length, so that a step joins terms rather than links.
+
+    Every term also gets a route to itself, which carries its own last scores along and saves a second join.
+    """
+    piece = bucket_of(F.ceil(F.col("degree") / _NEIGHBOURS_PER_ROW), "neighbour").alias("piece")
+    lists = lookup_join(graph, degrees, ["term"]).groupBy("term", piece).agg(F.collect_list("neighbour").alias("neighbours"))
+    return lists.drop("piece").union(degrees.select("term", F.array("term")))
+
+
 def text_rank(graph: DataFrame, tolerance: float = 1e-8) -> DataFrame:
     """Each linked term's ``degree`` and ``score``, iterated until no score changes by ``tolerance`` of itself."""
     graph = checkpoint(graph)
     degrees = checkpoint(graph.groupBy("term").agg(F.count("*").alias("degree")))
-    # A term's link to itself carries its own last scores along, which saves a second join per step.
-    routes = graph.union(degrees.select("term", "term"))
+    routes = checkpoint(_routes(graph, degrees))
     scores = degrees.selectExpr("term", "degree", "1D AS score", "1D AS previous")
 
-    def own(column: str) -> str:
-        return f"max(if(term = neighbour, {column}, NULL))"
+    def own(column: str) -> Column:
+        return F.max(F.when(F.col("sender") == F.col("term"), F.col(column)))
 
-    plain = f"{1 - DAMPING}D + {DAMPING}D * sum(if(term = neighbour, 0D, score / degree))"
+    plain = 1 - DAMPING + DAMPING * F.expr("sum(if(sender = term, 0D, score / degree))")
     update = [
-        F.expr(f"{own('degree')} AS degree"),
-        F.expr(f"{1 + _MOMENTUM}D * ({plain}) - {_MOMENTUM}D * {own('previous')} AS score"),
-        F.expr(f"{own('score')} AS previous"),
+        own("degree").alias("degree"),
+        (plain + _MOMENTUM * (plain - own("previous"))).alias("score"),
+        own("score").alias("previous"),
     ]
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
-            scores = routes.join(scores, "term").groupBy("neighbour").agg(*update).withColumnRenamed("neighbour", "term")
+            # Each step leaves the scores partitioned by term, as the next one's join needs them.
+            sent = routes.join(scores.hint("shuffle_hash"), "term").withColumnRenamed("term", "sender")
+            scores = sent.withColumn("term", F.explode_outer("neighbours")).groupBy("term").agg(*update)
         scores = checkpoint(scores)
-        if (scores.selectExpr("max(abs(1 - previous / score))").first()[0] or 0) < tolerance:
+        if scores.where(F.expr("abs(1 - previous / score)") >= tolerance).isEmpty():
             return scores.drop("previous")
 
 

@@ -79,9 +79,9 @@ def number_copies(frame: DataFrame, number: str = "copy") -> DataFrame:
     counted = frame.groupBy(*frame.columns).agg(F.count("*").alias("_copies"))
     is_many = F.col("_copies") > _COPIES_PER_CHUNK
     chunks = counted.withColumn("_first", F.explode(F.sequence(F.lit(1), "_copies", F.lit(_COPIES_PER_CHUNK))))
-    spread = chunks.where(~is_many).unionByName(chunks.where(is_many).repartition(parallelism(frame)))
+    chunks = chunks.where(~is_many).unionByName(chunks.where(is_many).repartition(parallelism(frame)))
     last = F.least("_copies", F.col("_first") + (_COPIES_PER_CHUNK - 1))
-    return spread.select(*frame.columns, F.explode(F.sequence("_first", last)).alias(number))
+    return chunks.select(*frame.columns, F.explode(F.sequence("_first", last)).alias(number))
 
 
 def with_row_id(frame: DataFrame, name: str) -> DataFrame:
@@ -89,6 +89,19 @@ def with_row_id(frame: DataFrame, name: str) -> DataFrame:
     return checkpoint(frame.withColumn(name, F.monotonically_increasing_id()))
 
 
+def with_ranked_list(rows: DataFrame, ranked: DataFrame, row_id: str, name: str) -> DataFrame:
+    """Replace ``row_id`` by the array of that row's few ``ranked`` rows, as structs in the order of their ``rank``."""
+    item = F.struct(*ranked.drop(row_id, "rank").columns).alias("item")
+    lists = ranked.groupBy(row_id).agg(F.sort_array(F.collect_list(F.struct("rank", item)))["item"].alias(name))
+    return rows.join(lists, row_id, "left").withColumn(name, F.coalesce(name, F.array())).drop(row_id)
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan out to all cores if it has so few splits that most would idle. A larger one is left alone."""
+    cores = parallelism(scan)
+    return scan.repartition(cores) if 4 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def parallelism(frame: DataFrame) -> int:
     """How many tasks the cluster runs at once."""
     return frame.sparkSession.sparkContext.defaultParallelism

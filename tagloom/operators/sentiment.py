@@ -67,7 +67,7 @@ def classify(posts: DataFrame, classifier: Classifier | None = None) -> DataFram
 
 def with_label_token(labelled: DataFrame) -> DataFrame:
     """Append the label to the text as a token of its own, so that a vector model learns it like a word."""
-    return labelled.withColumn("text", F.concat(text.or_empty("text"), F.lit(" "), emoticons.label_token("label")))
+    return labelled.withColumn("text", F.concat(text.or_empty("text"), F.lit(" " + emoticons.LABEL_MARK), "label"))
 
 
 def mood(labelled: DataFrame, by: Sequence[str] = (), extra: Sequence[Column] = ()) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tagloom.functions import hashtags
 from tagloom.operators import hashtag_index, search, similarity
 from tagloom.operators.lookups import lookup_join
-from tagloom.sources.keyed_table import KeyedTable
+from tagloom.sources.keyed_table import BASE, KeyedTable
 from tagloom.sources.workspace import checkpoint
 
 
@@ -39,8 +39,8 @@ def index_growth(index: KeyedTable) -> DataFrame:
         index.load(with_segment=True)
         .groupBy("tag")
         .agg(
-            F.expr("count_if(segment = '') AS old_entries"),
-            F.expr("count_if(segment != '') AS new_entries"),
+            F.count_if(F.col("segment") == BASE).alias("old_entries"),
+            F.count_if(F.col("segment") != BASE).alias("new_entries"),
             F.min("id").alias("first_id"),
             F.max("id").alias("last_id"),
         )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tagloom.functions import hashtags, text
 from tagloom.operators import cooccurrence, corpus, evaluation, filters, posts, regions, search
 from tagloom.sources.keyed_table import KeyedTable
+from tagloom.sources.schemas import WORD_LIST_ENTRY
 from tagloom.sources.tables import read_table
 from tagloom.sources.workspace import new_folder
 
@@ -19,21 +20,21 @@ def recommend_by_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_from_raw_posts(spark: SparkSession, data_dir: str, term: str = "coffee") -> DataFrame:
     """Which words and hashtags go with a term, straight from the raw English posts, with a link for each hashtag."""
-    english = corpus.from_raw(filters.in_languages(read_table(spark, data_dir, "posts")))
-    return cooccurrence.recommend_for(english, term, read_table(spark, data_dir, "stop_words"))
+    matching = corpus.raw_holding(filters.in_languages(read_table(spark, data_dir, "posts")), term)
+    return cooccurrence.recommend_for(matching, term, read_table(spark, data_dir, "stop_words"))
 
 
 def hashtags_for_every_word(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, save and load a lookup table of every frequent word's ten most used hashtags."""
     stored = corpus.tokenized(read_table(spark, data_dir, "stored_posts"))
-    table = KeyedTable(spark, new_folder(spark, "word-lists"), "word")
+    table = KeyedTable(spark, new_folder(spark, "word-lists"), WORD_LIST_ENTRY, "word")
     table.replace(cooccurrence.word_lists(stored, read_table(spark, data_dir, "stop_words")))
     return table.load()
 
 
 def recommend_by_state(spark: SparkSession, data_dir: str, term: str = "coffee") -> DataFrame:
     """The hashtags that go with a term in each state, to catch local usage."""
-    matching = corpus.holding(corpus.from_raw(filters.in_languages(read_table(spark, data_dir, "posts"))), term)
+    matching = corpus.raw_holding(filters.in_languages(read_table(spark, data_dir, "posts")), term)
     located = regions.with_state(matching, read_table(spark, data_dir, "state_centroids"))
     return cooccurrence.top_hashtags_by(located, "state")
 

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagloom.functions.hashtags import MARK
+from tagloom.functions.hashtags import MARK, has_mark
 from tagloom.operators import corpus, filters, hashtag_index, search, summaries
 from tagloom.plans import serving
 from tagloom.sources.keyed_table import KeyedTable
+from tagloom.sources.schemas import INDEX_ENTRY, SHORT_INDEX_ENTRY
 from tagloom.sources.tables import read_table
 from tagloom.sources.workspace import new_folder
 
@@ -14,34 +15,36 @@ def _stored_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return hashtag_index.entries(corpus.mentioning(read_table(spark, data_dir, "stored_posts"), MARK))
 
 
-def _saved_index(entries: DataFrame) -> KeyedTable:
-    index = KeyedTable(entries.sparkSession, new_folder(entries.sparkSession, "hashtag-index"), "tag")
+def _saved_index(entries: DataFrame, schema: str) -> KeyedTable:
+    index = KeyedTable(entries.sparkSession, new_folder(entries.sparkSession, "hashtag-index"), schema, "tag")
     index.replace(entries)
     return index
 
 
 def build_hashtag_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build, save and load the full index from each hashtag to the posts that use it."""
-    return _saved_index(hashtag_index.numbered(_stored_entries(spark, data_dir))).load().select("tag", "entry_no", "id", "text")
+    """Build and save the full index from each hashtag to the posts that use it, and list it with entry numbers."""
+    index = _saved_index(_stored_entries(spark, data_dir), INDEX_ENTRY)
+    return hashtag_index.numbered(index.load()).select("tag", "entry_no", "id", "text")
 
 
 def sample_hashtag_index(
     spark: SparkSession, data_dir: str, cap: int = hashtag_index.SHORT_INDEX_CAP, seed: int = corpus.SEED
 ) -> DataFrame:
     """Build, save and load the short index with random example posts for each tag."""
-    return _saved_index(hashtag_index.random_entries(_stored_entries(spark, data_dir), cap, seed)).load()
+    sampled = hashtag_index.random_entries(_stored_entries(spark, data_dir), cap, seed)
+    return _saved_index(sampled, SHORT_INDEX_ENTRY).load()
 
 
 def lookup_hashtag_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the requests for hashtags with each tag's first two posts, from the saved short index."""
-    index = _saved_index(hashtag_index.first_entries(_stored_entries(spark, data_dir)))
+    index = _saved_index(hashtag_index.first_entries(_stored_entries(spark, data_dir)), SHORT_INDEX_ENTRY)
     return serving.look_up_hashtags(read_table(spark, data_dir, "requests"), index.load())
 
 
 def refresh_hashtag_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the new English posts to the saved index without rebuilding it, and report what each tag gained."""
-    index = _saved_index(_stored_entries(spark, data_dir))
-    new_posts = filters.in_languages(read_table(spark, data_dir, "posts")).where(f"contains(text, '{MARK}')")
+    index = _saved_index(_stored_entries(spark, data_dir), INDEX_ENTRY)
+    new_posts = filters.in_languages(read_table(spark, data_dir, "posts")).where(has_mark("text"))
     index.add(hashtag_index.entries(corpus.from_raw(new_posts)), segment="new-posts")
     return serving.index_growth(index)
 

@@ -16,6 +16,9 @@ POST_FIELDS = {
 POST = ", ".join(f"{name} {data_type}" for name, data_type in POST_FIELDS.items())
 STORED_POST = "id bigint, text string, created_at string"
 CENTROID = "state string, latitude double, longitude double"
+INDEX_ENTRY = "tag string, id bigint, text string"
+SHORT_INDEX_ENTRY = "tag string, slot int, entry_count bigint, id bigint, text string"
+WORD_LIST_ENTRY = "word string, rank int, hashtag string, occurrences bigint, word_posts bigint"
 
 #: The input tables, each a Parquet file or folder ``<name>.parquet`` in a data folder.
 TABLES = {

@@ -7,13 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions import text
+from tagloom.operators.ranking import spread
 from tagloom.sources import schemas, text_files
 from tagloom.sources.folders import Folder
 from tagloom.sources.workspace import new_folder
 
+# Their rows take far longer to work on than to read, and one compressed split can hold very many.
+_WORK_HEAVY_TABLES = ("posts", "stored_posts", "feed_messages", "requests", "analogies")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    table = spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spread(table) if name in _WORK_HEAVY_TABLES else table
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from tagloom.functions.columns import once
 from tagloom.operators import cooccurrence, corpus, filters, hashtag_index, regions, sentiment
 from tagloom.operators.lookups import lookup_join
 from tagloom.operators.posts import denoised, with_first_hashtag
-from tagloom.sources import messages
+from tagloom.sources import messages, schemas
 from tagloom.sources.versioned import VersionedTable
 from tagloom.sources.workspace import checkpoint
 from tagloom.streaming.sinks import CATCH_UP, Trigger, write_once
@@ -112,7 +112,7 @@ def short_index(spark: SparkSession, path: str, cap: int = hashtag_index.SHORT_I
 
     if cap < 1:
         raise ValueError(f"A live index keeps at least one entry per tag, not {cap}")
-    table = VersionedTable(spark, path, "tag string, slot int, entry_count bigint, id bigint, text string")
+    table = VersionedTable(spark, path, schemas.SHORT_INDEX_ENTRY)
     return LiveTable(table, aggregate, lambda rows: hashtag_index.merge_first_entries(rows, cap))
 
 

@@ -57,7 +57,8 @@ def test_text_cases(spark, function, given_text, expected):
 
 
 CHARACTERS = "RTab@&#:)!?=.'\\ \t\n\x1f\x85\xa0é\x00\N{LINE SEPARATOR}\N{ZERO WIDTH SPACE}\U0001f600"
-PIECES = st.sampled_from([*CHARACTERS, "RT", "http", "ht", "tp"])
+PIECES = st.sampled_from([*CHARACTERS, "RT", "http", "ht", "tp", " A.éb "])
+TERMS = ["ab", "rt", "#a", "a\x00b", "!"]
 
 
 @hypothesis_settings(max_examples=15, deadline=None, database=None, derandomize=True)
@@ -67,12 +68,15 @@ def test_cleaning_laws(spark, texts):
     rows = spark.createDataFrame(zip(texts), "text string").select(
         "text",
         text.tokens("text").alias("tokens"),
+        text.training_tokens("text").alias("training_tokens"),
         text.trim("text").alias("trimmed"),
         text.denoise("text").alias("denoised"),
         F.expr(text.denoise_sql("text")).alias("denoised_by_sql"),
         text.pad_symbols("text").alias("padded"),
         (text.strip_minor_punctuation(stripped) == stripped).alias("is_idempotent"),
         (text.training_tokens("text") == text.tokens(text.storable_text(text.readable_text("text")))).alias("agrees"),
+        (text.storable_text("text") == text.pad_symbols(stripped)).alias("pads_alike"),
+        F.array(*(text.may_hold("text", term) for term in TERMS)).alias("may_hold"),
     )
     for row in rows.collect():
         quiet = [t for t in row.text.split() if t != "RT" and not any(noise in t for noise in ("http", "@", "&"))]
@@ -80,7 +84,8 @@ def test_cleaning_laws(spark, texts):
         assert row.trimmed == row.text.strip()
         assert row.denoised == row.denoised_by_sql == "".join(filter(str.isascii, " ".join(quiet)))
         assert row.padded.replace(" ", "") == row.text.replace(" ", "")
-        assert row.is_idempotent and row.agrees
+        assert row.is_idempotent and row.agrees and row.pads_alike
+        assert all(may_hold for term, may_hold in zip(TERMS, row.may_hold) if term in row.training_tokens)
 
 
 def test_huge_tokens_and_runs_of_spaces_are_cleaned_whole(spark):
@@ -129,8 +134,11 @@ def test_vector_arithmetic(spark):
     assert evaluate(spark, vectors.unit(vectors.literal([3, -4]))) == [0.6, -0.8]
     assert evaluate(spark, vectors.unit(vectors.literal([0, 0]))) == [0, 0]
     assert evaluate(spark, vectors.is_nonzero(vectors.literal([0, -0.0]))) is False
-    assert evaluate(spark, vectors.dot(vectors.literal([1, 2]), vectors.literal([3, 4]))) == 11
-    assert evaluate(spark, vectors.total(F.array(vectors.literal([1, 2]), vectors.literal([3, 4])))) == [4, 6]
+    assert evaluate(spark, vectors.norm(vectors.literal([3, 4]))) == 5
+    assert evaluate(spark, vectors.cosine(vectors.literal([2, 0]), vectors.literal([3, 4]))) == 0.6
+    assert evaluate(spark, vectors.cosine(vectors.literal([2, 0]), F.lit(None).cast("array<float>"))) is None
+    axes = F.array(vectors.literal([9, 0]), vectors.literal([0, 3]))
+    assert evaluate(spark, vectors.sum_of_directions(axes, F.lit([2, -1]))) == [2, -1]
 
 
 def test_dictionary_finds_every_key_and_no_other(spark):

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tagloom.limits import KEY_BUCKETS
 from tagloom.plans import training, training_sets
 from tagloom.sources import corpora, schemas, text_files, workspace
 from tagloom.sources.folders import Folder
@@ -143,26 +144,38 @@ def test_posts_go_into_a_database_and_come_back(spark, tmp_path):
     assert tuples(training.stored_corpus(store.read()))[-1] == (2**62, ["its", "#tea"])
 
 
-def test_a_keyed_table_is_sorted_across_files_and_spreads_a_hot_key(spark, tmp_path, partitioned):
-    table = KeyedTable(spark, str(tmp_path), "tag")
-    table.replace(spark.range(9000, numPartitions=9).selectExpr("if(id % 10 = 0, string(id), 'hot') AS tag"))
-    files = [set(pq.read_table(file)["tag"].to_pylist()) for file in sorted(tmp_path.rglob("*.parquet"))]
-    assert sum("hot" in tags for tags in files) > 1
-    assert all(max(earlier) <= min(later) for earlier, later in zip(files, files[1:]))
-    assert "EqualTo(tag,70)" in physical_plan(table.lookup("70"))
-    assert table.lookup(["70", "hot"]).count() == 8101
+def test_a_keyed_table_spreads_a_hot_key_over_sorted_files(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "tag string, id bigint", "tag")
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}):
+        table.replace(spark.range(30_000, numPartitions=9).selectExpr("if(id % 10 = 0, string(id), 'hot') AS tag", "id"))
+    files = [pq.read_table(file)["tag"].to_pylist() for file in tmp_path.rglob("*.parquet")]
+    assert max(tags.count("hot") for tags in files) <= 9000
+    assert all(tags == sorted(tags) for tags in files)
+    assert table.lookup(["70", "hot"]).count() == 27_001
+
+
+def test_a_lookup_opens_only_its_own_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "tag string", "tag")
+    table.replace(spark.range(200).selectExpr("string(id) AS tag"))
+    others = [file for file in tmp_path.rglob("*.parquet") if "70" not in pq.read_table(file)["tag"].to_pylist()]
+    for file in others:
+        file.write_text("deliberately corrupted by the test")
+    assert len(others) == 15
+    assert tuples(table.lookup("70")) == [("70",)]
 
 
 def test_adding_a_segment_twice_adds_it_once_and_a_rebuild_drops_it(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id")
-    table.replace(spark.range(1))
-    for segment in ("monday", "monday", "tuesday"):
-        table.add(spark.range(1), segment)
-    assert tuples(table.load(with_segment=True)) == [(0, ""), (0, "monday"), (0, "tuesday")]
-    table.replace(spark.range(5, 6))
-    assert tuples(table.load()) == [(5,)]
+    table = KeyedTable(spark, str(tmp_path), "tag string", "tag")
+    table.replace(spark.sql("SELECT '#a' AS tag"))
+    for segment, buckets in (("monday", 3), ("monday", 5), ("tuesday", 7)):
+        with settings(spark, {KEY_BUCKETS.key: buckets}):
+            table.add(spark.sql("SELECT '#a' AS tag"), segment)
+    assert tuples(table.load(with_segment=True)) == [("#a", "base"), ("#a", "monday"), ("#a", "tuesday")]
+    assert table.lookup("#a").count() == 3
+    table.replace(spark.sql("SELECT '#b' AS tag"))
+    assert tuples(table.load()) == [("#b",)]
     with pytest.raises(ValueError, match="segment"):
-        table.add(spark.range(1), "x/y")
+        table.add(table.load(), "x/y")
 
 
 def test_saving_a_key_again_replaces_only_that_model(spark, tmp_path):
