@@ -55,6 +55,7 @@ def _parser() -> ArgumentParser:
     add("--folder", required=True, help="folder of text files")
     add("--pattern", default=TRAINING_PATTERN, help="default: %(default)s")
     add("--names", nargs="+", default=(), help="take these files instead of those that match")
+    add("--shuffle-seed", type=int, help="put the lines in a random order")
 
     add = command(commands.export, _captures, _output)
     add("--format", choices=["csv", "json"], default="csv")
@@ -85,6 +86,11 @@ def _parser() -> ArgumentParser:
     add("--limit", type=int, default=cooccurrence.LIST_LENGTH, help="terms of each kind")
 
     command(commands.run_all, _feed, _output, _micro_batches, _training_settings)
+
+    add = command(commands.query, _rows)
+    add("name", help="module and function in tagloom.queries, as in counts.recommend_by_cooccurrence")
+    add("--data", required=True, help="folder of Parquet tables")
+    add("--output", help="save the result here instead of showing it")
     return parser
 
 

@@ -3,6 +3,7 @@
 from argparse import Namespace
 from collections.abc import Sequence
 from dataclasses import fields
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,9 +12,10 @@ from tagloom.operators import cooccurrence, similarity
 from tagloom.operators.batches import BatchChoice
 from tagloom.operators.word2vec import Settings
 from tagloom.plans import end_to_end, processing, replay, training, training_sets
-from tagloom.sources import captures, corpora, schemas, tables
+from tagloom.sources import captures, schemas, tables
 from tagloom.sources.jdbc import JdbcPostStore
 from tagloom.sources.post_store import PostStore
+from tagloom.sources.versioned import publish
 from tagloom.streaming import capture, ingest
 from tagloom.streaming.sinks import CATCH_UP, Trigger
 
@@ -58,16 +60,18 @@ def watch(spark: SparkSession, args: Namespace) -> None:
 
 def combine(spark: SparkSession, args: Namespace) -> None:
     """Join text files, chosen by pattern or by name, into one corpus."""
-    corpora.combine(spark, args.folder, args.output, args.pattern, args.names)
+    written = processing.combine_files(spark, args.folder, args.output, args.pattern, args.names, args.shuffle_seed)
+    print(f"Written to {written}")
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Export the original posts of capture files, labelled by their emoticons, as a training set."""
     labelled = training_sets.labelled_originals(captures.read_posts(spark, args.captures), not args.drop_neutral)
     if args.format == "csv":
-        training_sets.export_csv(labelled, args.output, args.seed)
+        written = training_sets.export_csv(labelled, args.output, args.seed)
     else:
-        training_sets.export_json(labelled, args.output, args.seed if args.shuffle else None)
+        written = training_sets.export_json(labelled, args.output, args.seed if args.shuffle else None)
+    print(f"Written to {written}")
 
 
 def train(spark: SparkSession, args: Namespace) -> None:
@@ -109,7 +113,16 @@ def count(spark: SparkSession, args: Namespace) -> None:
 def run_all(spark: SparkSession, args: Namespace) -> None:
     """Collect, process and train, skipping what an earlier run finished, and save a hashtag for every word."""
     recommendations = end_to_end.run_all(_feed(spark, args), args.output, _settings(args))
-    recommendations.write.mode("overwrite").parquet(f"{args.output}/recommendations")
+    print("Written to", publish(spark, f"{args.output}/recommendations", recommendations.write.parquet))
+
+
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query on a folder of tables, and show or save its result."""
+    result = resolve_name(f"tagloom.queries.{args.name}")(spark, args.data)
+    if args.output:
+        print("Written to", publish(spark, args.output, result.write.parquet))
+    else:
+        result.show(args.rows, truncate=80)
 
 
 def _feed(spark: SparkSession, args: Namespace) -> DataFrame:

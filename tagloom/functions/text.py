@@ -66,7 +66,8 @@ def to_ascii(text: ColumnOrName) -> Column:
 
 def ascii_lower(text: ColumnOrName) -> Column:
     """Lower-case the letters A to Z and leave all others alone."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(letter_by_letter)
 
 
 def trim(text: ColumnOrName) -> Column:

@@ -1,4 +1,4 @@
-"""Size limits that decide how an operator runs. They never decide which rows it returns.
+"""Size limits that decide how an operator runs. No limit makes it leave out any input or result.
 
 Each limit is a Spark setting, so a cluster can tune it with ``--conf``. Every operator that
 consults one has a fully partitioned way to handle input beyond it.
@@ -23,7 +23,7 @@ class Limit:
 INLINE_ROWS = Limit("spark.tagloom.inlineRows", 50_000)
 
 #: Most bytes of a lookup table or vector model that are sent to every executor.
-BROADCAST_BYTES = Limit("spark.tagloom.broadcastBytes", 128 << 20)
+BROADCAST_BYTES = Limit("spark.tagloom.broadcastBytes", 64 << 20)
 
 #: Rows of one join key from which the key counts as hot and is salted.
 HOT_KEY_ROWS = Limit("spark.tagloom.hotKeyRows", 1_000_000)

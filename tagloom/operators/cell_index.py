@@ -3,24 +3,31 @@
 The model is divided into about ``sqrt(terms)`` cells of similar vectors, and a query is compared
 only with the terms of its nearest cells. How many cells that takes depends on the model, so it is
 measured on a sample of the queries against exact search. Reported similarities are exact.
+
+The cells of a model that is measured to be small are broadcast. For a larger one, queries are sent to
+the cells that they visit.
 """
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions.columns import once
-from tagloom.functions.matrices import as_lists, as_matrix, as_vectors, row_ranges, unit_rows
+from tagloom.functions.columns import uniform
+from tagloom.functions.matrices import as_array, as_lists, as_matrix, as_vectors, row_ranges, unit_rows
 from tagloom.limits import BLOCK_VECTORS
 from tagloom.operators.clustering import fit_centres
 from tagloom.operators.corpus import SEED
-from tagloom.operators.neighbours import known, query_vectors, search_blocks
+from tagloom.operators.neighbours import NEIGHBOURS, best_of, known, query_vectors, search_blocks
+from tagloom.operators.sizing import fits_broadcast
+from tagloom.operators.term_matrix import TermMatrix
 from tagloom.sources.workspace import checkpoint
 
-# The centres are the only vectors that are broadcast.
+# The centres go to every task, so their number is bounded.
 _MAX_CELLS = 4096
 _FITTING_STEPS = 10
 _CALIBRATION_QUERIES = 500
@@ -29,60 +36,106 @@ _CALIBRATION_QUERIES = 500
 def nearest_terms(
     queries: DataFrame, model: DataFrame, key: str, limit: int = 10, recall: float = 0.97, seed: int = SEED
 ) -> DataFrame:
-    """``key, rank, term, similarity`` for ``limit`` near terms of each query, ``recall`` of them truly nearest."""
-    model = known(model).select("term", "vector")
-    centres = _centres(model, seed)
-    cells = checkpoint(model.withColumn("cell", _nearest_cells(centres, F.lit(1))[0]))
-    targets = checkpoint(query_vectors(queries, model, key))
-    probes = _probes_needed(targets, cells, centres, key, limit, recall)
-
-    # However few cells are needed on average, each query visits enough of them to fill its list.
-    sizes = np.zeros(len(centres), dtype=np.int64)
-    for cell, size in cells.groupBy("cell").count().collect():
-        sizes[cell] = size
-    visits = _nearest_cells(centres, F.lit(probes), sizes, limit + F.size("excluded"))
-    routed = targets.withColumn("cell", F.explode(visits))
-    found = search_blocks(routed, cells, key, limit, within=["cell"], merge_groups=True)
+    """``key, rank, term, similarity`` for ``limit`` terms near each query, ``recall`` of them truly nearest."""
+    queries, model = queries.select(key, "terms"), known(model).select("term", "vector")
+    search = _search_broadcast if fits_broadcast(model) else _search_partitioned
+    sample = queries.orderBy(F.xxhash64(key)).limit(_CALIBRATION_QUERIES)
+    found = search(queries, sample, model, _centres(model, seed), limit, recall)
     return found.select(key, "rank", "term", "similarity")
 
 
 def _centres(model: DataFrame, seed: int) -> np.ndarray:
-    """Cell centres of length 1, fitted to one block of terms that are chosen by hash."""
-    count = min(_MAX_CELLS, math.isqrt(model.count()))
+    """Cell centres of length 1, fitted to one block's worth of terms."""
+    terms = max(model.count(), 1)
+
+    def fit(block: pa.Table) -> pa.Table:
+        points, cells = TermMatrix(block).vectors, min(_MAX_CELLS, math.isqrt(terms))
+        return pa.table({"centre": as_vectors(fit_centres(points, cells, seed, _FITTING_STEPS))})
+
+    block = model.where(uniform(F.lit(seed), "term") < BLOCK_VECTORS.of(model) / terms)
+    return unit_rows(as_matrix(block.groupBy().applyInArrow(fit, "centre array<double>").toArrow()["centre"]))
 
-    def fit(sample: pa.Table) -> pa.Table:
-        points = unit_rows(as_matrix(sample.sort_by("term")["vector"]))
-        return pa.table({"centre": as_vectors(fit_centres(points, count, seed, _FITTING_STEPS))})
 
-    sample = model.orderBy(F.xxhash64(F.lit(seed), "term")).limit(BLOCK_VECTORS.of(model))
-    return unit_rows(as_matrix(sample.groupBy().applyInArrow(fit, "centre array<double>").toArrow()["centre"]))
+def _cells_of(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    cells = np.zeros(len(vectors), dtype=np.int64)
+    for part in row_ranges(len(vectors), len(centres)):
+        cells[part] = (vectors[part] @ centres.T).argmax(axis=1)
+    return cells
 
 
-def _nearest_cells(
-    centres: np.ndarray, at_least: Column, sizes: np.ndarray | None = None, terms_needed: Column | None = None
-) -> Column:
-    """The ``at_least`` cells nearest to ``vector``, in order, and more until they hold ``terms_needed``."""
+@dataclass(frozen=True)
+class _Router:
+    centres: np.ndarray
+    sizes: np.ndarray
+    probes: int
 
-    @F.arrow_udf("array<int>")
-    def choose(vectors: pa.Array, cells_needed: pa.Array, terms: pa.Array) -> pa.Array:
+    @classmethod
+    def calibrated(
+        cls, centres: np.ndarray, sizes: np.ndarray, targets: np.ndarray, true_cells: np.ndarray, recall: float
+    ) -> "_Router":
+        """Visit as many cells as it takes for ``recall`` of the targets to reach the true cell given for each."""
+        scores = targets @ centres.T if len(targets) else np.zeros((0, 1))
+        needed = (scores >= np.take_along_axis(scores, true_cells[:, None], axis=1)).sum(axis=1)
+        return cls(centres, sizes, math.ceil(np.quantile(needed, recall)) if len(needed) else len(centres))
+
+    def visits(self, targets: np.ndarray, terms_needed: np.ndarray) -> pa.ListArray:
+        """Each target's nearest cells: ``probes`` of them, and more until they hold enough terms to fill its list."""
         chosen = []
-        for part in row_ranges(len(vectors), len(centres)):
-            order = np.argsort(-as_matrix(vectors[part]) @ centres.T, axis=1, kind="stable").astype(np.int32)
-            wanted = np.arange(len(centres)) < cells_needed[part].to_numpy()[:, None]
-            if sizes is not None:
-                wanted |= np.cumsum(sizes[order], axis=1) - sizes[order] < terms[part].to_numpy()[:, None]
+        for part in row_ranges(len(targets), len(self.centres)):
+            order = np.argsort(-targets[part] @ self.centres.T, axis=1, kind="stable")
+            terms_before = np.cumsum(self.sizes[order], axis=1) - self.sizes[order]
+            wanted = (np.arange(len(self.centres)) < self.probes) | (terms_before < terms_needed[part, None])
             chosen.append(as_lists(pa.array(order[wanted]), wanted.sum(axis=1)))
         return pa.concat_arrays(chosen)
 
-    return choose("vector", at_least, F.lit(0) if terms_needed is None else terms_needed)
 
+def _search_broadcast(
+    queries: DataFrame, sample: DataFrame, model: DataFrame, centres: np.ndarray, limit: int, recall: float
+) -> DataFrame:
+    key, table, asked = queries.columns[0], model.toArrow().sort_by("term"), as_array(sample.toArrow()["terms"])
+    whole = TermMatrix(table)
+    cells, (targets, _) = _cells_of(whole.vectors, centres), whole.sums(asked)
+    exact = whole.nearest(targets, asked, limit)
+    askers, neighbours = whole.locate(pa.ListArray.from_arrays(exact.offsets, exact.values.field("term")))
+    sizes = np.bincount(cells, minlength=len(centres))
+    router = _Router.calibrated(centres, sizes, targets[askers], cells[neighbours], recall)
+    shared = queries.sparkSession.sparkContext.broadcast((table, cells))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms, cell_of_term = shared.value
+        vocabulary = TermMatrix(terms)
+        members = {cell: TermMatrix(terms.filter(cell_of_term == cell)) for cell in np.unique(cell_of_term)}
+        for batch in batches:
+            sums, _ = vocabulary.sums(batch["terms"])
+            visits = router.visits(sums, limit + batch["terms"].value_lengths().fill_null(0).to_numpy())
+            visitors, visited = visits.value_parent_indices().to_numpy(), visits.flatten().to_numpy()
+            for cell, candidates in members.items():
+                rows = visitors[visited == cell]
+                found = candidates.nearest(sums[rows], batch["terms"].take(rows), limit)
+                yield pa.record_batch({key: batch[key].take(rows), "neighbours": found})
+
+    schema = queries.select(key, F.lit(None).cast(NEIGHBOURS).alias("neighbours")).schema
+    return best_of(queries.mapInArrow(search, schema), [key], limit)
+
+
+def _search_partitioned(
+    queries: DataFrame, sample: DataFrame, model: DataFrame, centres: np.ndarray, limit: int, recall: float
+) -> DataFrame:
+    @F.arrow_udf("long")
+    def nearest_cell(vectors: pa.Array) -> pa.Array:
+        return pa.array(_cells_of(as_matrix(vectors), centres))
 
-def _probes_needed(
-    targets: DataFrame, cells: DataFrame, centres: np.ndarray, key: str, limit: int, recall: float
-) -> int:
-    """How many of their nearest cells the sampled queries must visit to find ``recall`` of their true neighbours."""
-    sample = checkpoint(targets.orderBy(F.xxhash64(key)).limit(_CALIBRATION_QUERIES))
-    orders = sample.select(key, once(_nearest_cells(centres, F.lit(len(centres)))).alias("order"))
-    truth = search_blocks(sample, cells, key, limit).join(cells.select("term", "cell"), "term").join(orders, key)
-    needed = truth.agg(F.percentile(F.array_position("order", F.col("cell")), recall)).first()[0]
-    return math.ceil(needed or 1)
+    key, members = queries.columns[0], checkpoint(model.withColumn("cell", nearest_cell("vector")))
+    targets = checkpoint(query_vectors(queries, model, key))
+    sampled = checkpoint(targets.join(sample, key, "semi"))
+    exact = search_blocks(sampled, members, key, limit).join(members.select("term", "cell"), "term").join(sampled, key)
+    truth, counts = exact.select("vector", "cell").toArrow(), members.groupBy("cell").count().toArrow()
+    sizes = np.bincount(counts["cell"], counts["count"], len(centres))
+    router = _Router.calibrated(centres, sizes, as_matrix(truth["vector"]), truth["cell"].to_numpy(), recall)
+
+    @F.arrow_udf("array<long>")
+    def visits(vectors: pa.Array, terms_needed: pa.Array) -> pa.Array:
+        return router.visits(as_matrix(vectors), terms_needed.to_numpy())
+
+    routed = checkpoint(targets.withColumn("cell", F.explode(visits("vector", limit + F.size("excluded")))))
+    return search_blocks(routed, members, key, limit, within=["cell"], merge_groups=True)

@@ -21,15 +21,15 @@ LIST_LENGTH = 10
 
 def _tagged(corpus: DataFrame) -> DataFrame:
     tags = once(F.filter("tokens", hashtags.starts_with_mark))
-    return corpus.withColumn("partners", tags).where(F.size("partners") > 0)
+    return corpus.withColumns({"partners": tags, "copies": F.lit(1)}).where(F.size("partners") > 0)
 
 
 def _pair_counts(posts: DataFrame, queries: DataFrame, partner: str) -> DataFrame:
     """How often each of a post's ``partners`` occurs in the posts whose ``tokens`` hold each query."""
-    held = posts.select(F.explode(F.array_distinct("tokens")).alias("query"), "partners")
+    held = posts.select(F.explode(F.array_distinct("tokens")).alias("query"), "partners", "copies")
     asked = lookup_join(held, queries.select(F.col("term").alias("query")), ["query"], "semi")
-    pairs = asked.select("query", F.explode("partners").alias(partner))
-    return pairs.groupBy("query", partner).agg(F.count("*").alias("occurrences"))
+    pairs = asked.select("query", F.explode("partners").alias(partner), "copies")
+    return pairs.groupBy("query", partner).agg(F.sum("copies").alias("occurrences"))
 
 
 def _top_of_each_kind(counts: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
@@ -49,8 +49,9 @@ def top_hashtags(corpus: DataFrame, queries: DataFrame, limit: int = LIST_LENGTH
 
 def recommend(corpus: DataFrame, queries: DataFrame, stop_words: DataFrame, limit: int = LIST_LENGTH) -> DataFrame:
     """For each ``term`` of ``queries``, the most frequent words and hashtags of the posts that hold it."""
-    content = without_stop_words(corpus.select("tokens", F.col("tokens").alias("all_tokens")), stop_words)
-    posts = content.select(F.col("all_tokens").alias("tokens"), F.col("tokens").alias("partners"))
+    # A post gives a pair for every query and token in it, so copies of it are counted rather than paired again.
+    distinct = corpus.groupBy("tokens").agg(F.count("*").alias("copies")).withColumn("all_tokens", F.col("tokens"))
+    posts = without_stop_words(distinct, stop_words).selectExpr("all_tokens AS tokens", "tokens AS partners", "copies")
     return _top_of_each_kind(_pair_counts(posts, queries, "term"), ["query"], limit)
 
 

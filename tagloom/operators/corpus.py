@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tagloom.functions import hashtags, text
 from tagloom.functions.columns import ColumnOrName, once, uniform
-from tagloom.operators.lookups import lookup_join, lookup_tokens, rows_if_few
+from tagloom.operators.lookups import lookup_join, lookup_tokens
 from tagloom.operators.ranking import number_copies, number_rows
+from tagloom.operators.sizing import rows_if_few
 from tagloom.sources.workspace import checkpoint
 
 MIN_COUNT = 15
@@ -70,6 +71,11 @@ def shuffled(frame: DataFrame, seed: int = SEED) -> DataFrame:
     return number_rows(drawn, [], ["draw", *frame.columns], "position").drop("draw")
 
 
+def in_random_order(frame: DataFrame, seed: int | None = SEED) -> DataFrame:
+    """``shuffled`` for rows that are only to be written out and need no position. ``None`` leaves them as they are."""
+    return frame if seed is None else with_draw(frame, seed).orderBy("draw").drop("draw")
+
+
 def with_draw(frame: DataFrame, seed: int) -> DataFrame:
     """Add ``draw``, a repeatable random 64-bit number that differs between equal rows."""
     draw = F.xxhash64(F.lit(seed), *frame.columns, "_copy")

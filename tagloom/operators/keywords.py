@@ -35,8 +35,8 @@ def _routes(graph: DataFrame, degrees: DataFrame) -> DataFrame:
     Every term also gets a route to itself, which carries its own last scores along and saves a second join.
     """
     piece = bucket_of(F.ceil(F.col("degree") / _NEIGHBOURS_PER_ROW), "neighbour").alias("piece")
-    lists = lookup_join(graph, degrees, ["term"]).groupBy("term", piece).agg(F.collect_list("neighbour").alias("neighbours"))
-    return lists.drop("piece").union(degrees.select("term", F.array("term")))
+    lists = lookup_join(graph, degrees, ["term"]).groupBy("term", piece).agg(F.collect_list("neighbour"))
+    return lists.drop("piece").union(degrees.select("term", F.array("term"))).toDF("term", "neighbours")
 
 
 def text_rank(graph: DataFrame, tolerance: float = 1e-8) -> DataFrame:

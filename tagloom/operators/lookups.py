@@ -6,39 +6,17 @@ salted. It is read more than once, so pass a stored table or a checkpointed resu
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, NumericType, StructField
 
 from tagloom.functions.columns import dictionary
-from tagloom.limits import BROADCAST_BYTES, HOT_KEY_ROWS, INLINE_ROWS
+from tagloom.limits import HOT_KEY_ROWS
 from tagloom.operators.ranking import with_row_id
+from tagloom.operators.sizing import fits_broadcast, rows_if_few
 from tagloom.sources.workspace import checkpoint
 
 # Two numbers are broadcast for each salted key. A key outside this top holds under 0.001% of the rows.
 _SALTED_KEYS = 100_000
-_ROW_OVERHEAD_BYTES = 48
-
-
-def rows_if_few(table: DataFrame) -> list[Row] | None:
-    """The table's rows, or ``None`` if there are too many to embed in a plan."""
-    limit = INLINE_ROWS.of(table)
-    rows = table.take(limit + 1)
-    return rows if len(rows) <= limit else None
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table, measured now, is small enough for every executor to hold."""
-    row_bytes = sum((_bytes_of(field) for field in table.schema), F.lit(_ROW_OVERHEAD_BYTES))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES.of(table)
-
-
-def _bytes_of(field: StructField) -> Column | int:
-    if isinstance(field.dataType, NumericType):
-        return 8
-    if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
-        return 8 + 8 * F.zeroifnull(F.array_size(field.name))
-    return 8 + F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

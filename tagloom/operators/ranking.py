@@ -1,11 +1,14 @@
 """Ranking and numbering that never bring all rows of one key, or all copies of one row, to one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from tagloom.functions.columns import ColumnOrName
+from tagloom.functions.columns import ColumnOrName, constant
+from tagloom.operators.sizing import fits_broadcast, parallelism
 from tagloom.sources.workspace import checkpoint
 
 _COPIES_PER_CHUNK = 10_000
@@ -57,17 +60,26 @@ def number_rows(
         .select(*frame.columns, F.spark_partition_id().alias("_run"), F.monotonically_increasing_id().alias("_serial"))
     )
     runs = ordered.groupBy(*keys, "_run").agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
-    of_key = Window.partitionBy(*keys).orderBy("_run")
-    offsets = runs.select(
-        *keys,
-        "_run",
-        (F.sum("_rows").over(of_key) - F.col("_last")).alias("_offset"),
-        F.sum("_rows").over(of_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_total"),
-    )
-    # Without keys there is one offset per partition, however large the input.
-    numbered = ordered.join(offsets if keys else F.broadcast(offsets), [*keys, "_run"], "left")
+    placed = _with_key_offsets(ordered, runs, keys) if keys else _with_global_offsets(ordered, runs)
     totals = [F.col("_total").alias(total)] if total else []
-    return numbered.select(*frame.columns, (F.col("_serial") + F.col("_offset")).alias(number), *totals)
+    return placed.select(*frame.columns, (F.col("_serial") + F.col("_offset")).alias(number), *totals)
+
+
+def _with_key_offsets(ordered: DataFrame, runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    of_key = Window.partitionBy(*keys)
+    offset = F.sum("_rows").over(of_key.orderBy("_run")) - F.col("_last")
+    total = F.sum("_rows").over(of_key)
+    offsets = checkpoint(runs.select(*keys, "_run", offset.alias("_offset"), total.alias("_total")))
+    return ordered.join(F.broadcast(offsets) if fits_broadcast(offsets) else offsets, [*keys, "_run"], "left")
+
+
+def _with_global_offsets(ordered: DataFrame, runs: DataFrame) -> DataFrame:
+    """Without keys there is one run per partition, however large the input, so the offsets fit in the plan."""
+    runs = sorted(runs.collect())
+    ends = [0, *accumulate(run["_rows"] for run in runs)]
+    offsets = {run["_run"]: end - run["_last"] for run, end in zip(runs, ends[1:])}
+    by_run = constant([offsets.get(run) for run in range(max(offsets, default=0) + 1)], LongType())
+    return ordered.withColumns({"_offset": F.get(by_run, "_run"), "_total": F.lit(ends[-1]).cast("long")})
 
 
 def number_copies(frame: DataFrame, number: str = "copy") -> DataFrame:
@@ -94,14 +106,3 @@ def with_ranked_list(rows: DataFrame, ranked: DataFrame, row_id: str, name: str)
     item = F.struct(*ranked.drop(row_id, "rank").columns).alias("item")
     lists = ranked.groupBy(row_id).agg(F.sort_array(F.collect_list(F.struct("rank", item)))["item"].alias(name))
     return rows.join(lists, row_id, "left").withColumn(name, F.coalesce(name, F.array())).drop(row_id)
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores if it has so few splits that most would idle. A larger one is left alone."""
-    cores = parallelism(scan)
-    return scan.repartition(cores) if 4 * scan.rdd.getNumPartitions() <= cores else scan
-
-
-def parallelism(frame: DataFrame) -> int:
-    """How many tasks the cluster runs at once."""
-    return frame.sparkSession.sparkContext.defaultParallelism

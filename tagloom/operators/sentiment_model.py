@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tagloom.functions import text
 from tagloom.functions.emoticons import FROWNEY, NEGATIVE, POSITIVE, SMILEY, label_counts
 from tagloom.operators.sentiment import Classifier
+from tagloom.operators.sizing import parallelism
 from tagloom.sources.workspace import checkpoint
 
 #: The emoticons are the labels, so tokens that hold one must be hidden from a learner.
@@ -47,7 +48,8 @@ def fit(examples: DataFrame, features: int = 1 << 16) -> PipelineModel:
         NaiveBayes(labelCol="is_positive", weightCol="weight"),
     ]
     weighted = examples.select("text", is_positive.cast("double").alias("is_positive"), weight.alias("weight"))
-    return Pipeline(stages=stages).fit(weighted)
+    # Every partition sends one dense vector of counts per label, so there should be no more than there are cores.
+    return Pipeline(stages=stages).fit(weighted.coalesce(parallelism(weighted)))
 
 
 def as_classifier(model: PipelineModel) -> Classifier:

@@ -52,8 +52,8 @@ def _with_scores(topics: DataFrame) -> DataFrame:
     scores = F.pandas_udf(_centralities, "array<double>")(F.col("sentences.text"))
 
     def describe(sentence: Column, index: Column) -> Column:
-        score = F.col("_scores")[index].alias("score")
-        return F.struct((index + 1).alias("sentence_no"), sentence["id"].alias("id"), sentence["text"].alias("text"), score)
+        post = (sentence[field].alias(field) for field in ("id", "text"))
+        return F.struct((index + 1).alias("sentence_no"), *post, F.col("_scores")[index].alias("score"))
 
     return topics.withColumn("_scores", once(scores)).select("term", F.transform("sentences", describe).alias("scored"))
 
@@ -85,8 +85,8 @@ def summarize(topics: DataFrame, word_count: int | None = 100, ratio: float = 0.
     if word_count is None:
         choice = F.slice("best_first", 1, F.floor(F.size("best_first") * ratio).cast("int"))
     else:
-        nothing = F.struct(F.lit(0), F.array()).cast("struct<words: int, taken: array<struct<number: int, text: string>>>")
-        choice = F.aggregate("best_first", nothing, take_if_it_fits)["taken"]
+        state = "struct<words: int, taken: array<struct<number: int, text: string>>>"
+        choice = F.aggregate("best_first", F.struct(F.lit(0), F.array()).cast(state), take_if_it_fits)["taken"]
 
     at_least_one = F.when(F.size("choice") > 0, F.col("choice")).otherwise(F.slice("best_first", 1, 1))
     return (

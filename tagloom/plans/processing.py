@@ -1,11 +1,14 @@
 """The processing job: from raw capture files to the stored-posts table and the text corpora."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom.operators import corpus
 from tagloom.operators.batches import BatchChoice
 from tagloom.operators.posts import fullest_per_id, storable, with_clean_texts
-from tagloom.sources import captures, corpora, messages
+from tagloom.sources import captures, corpora, messages, text_files
 from tagloom.sources.jdbc import JdbcPostStore
 from tagloom.sources.post_store import COLUMNS, PostStore
 from tagloom.sources.workspace import checkpoint, stage
@@ -72,9 +75,22 @@ def merge_posts(posts: DataFrame, store: PostStore) -> None:
     store.upsert(fullest_per_id(storable(posts.select(*COLUMNS))))
 
 
+def combine_files(
+    spark: SparkSession,
+    folder: str,
+    path: str,
+    pattern: str = "*",
+    names: Sequence[str] = (),
+    shuffle_seed: int | None = None,
+) -> str:
+    """Write the lines of the named files, or else of those that match, as one corpus; shuffled, given a seed."""
+    lines = text_files.read_lines(spark, folder, "*" if names else pattern, names or None).select("line")
+    return corpora.write_corpus(corpus.in_random_order(lines, shuffle_seed), path, "line")
+
+
 def combine_batch_corpora(spark: SparkSession, folder: str, corpus_dir: str) -> list[str]:
     """Join the per-batch text files in ``folder`` into the two corpora; return their names."""
     patterns = {corpora.TRAINING_CORPUS: corpora.TRAINING_PATTERN, corpora.READABLE_CORPUS: corpora.READABLE_PATTERN}
     for name, pattern in patterns.items():
-        corpora.combine(spark, folder, f"{corpus_dir}/{name}", pattern)
+        combine_files(spark, folder, f"{corpus_dir}/{name}", pattern)
     return list(patterns)

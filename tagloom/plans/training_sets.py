@@ -1,13 +1,14 @@
 """Turning posts that their emoticons label into training sets and into a classifier."""
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.operators import corpus, filters, sentiment_model
 from tagloom.operators.posts import denoised, with_emoticon_sentiment
 from tagloom.operators.sentiment import Classifier
 from tagloom.sources import corpora
+from tagloom.sources.versioned import publish, published
 
 
 def labelled_originals(posts: DataFrame, keep_neutral: bool = True) -> DataFrame:
@@ -19,27 +20,25 @@ def labelled_originals(posts: DataFrame, keep_neutral: bool = True) -> DataFrame
     return filters.opinionated(with_emoticon_sentiment(denoised(originals.where(F.col("text").contains(":")))))
 
 
-def _in_random_order(examples: DataFrame, seed: int | None) -> DataFrame:
-    return examples if seed is None else corpus.with_draw(examples, seed).orderBy("draw")
-
-
-def export_csv(labelled: DataFrame, path: str, shuffle_seed: int | None = corpus.SEED) -> None:
-    """Write ``text,label`` records without a header, in random order unless the seed is ``None``."""
+def export_csv(labelled: DataFrame, path: str, shuffle_seed: int | None = corpus.SEED) -> str:
+    """Write ``text,label`` records without a header, shuffled unless the seed is ``None``; return their folder."""
     examples = sentiment_model.training_set(labelled, sentiment_model.GIVEAWAYS_AND_COMMA)
-    corpora.write_training_csv(_in_random_order(examples, shuffle_seed), path)
+    return corpora.write_training_csv(corpus.in_random_order(examples, shuffle_seed), path)
 
 
-def export_json(labelled: DataFrame, path: str, shuffle_seed: int | None = None) -> None:
-    """Write one JSON object of ``text`` and ``label`` per line, in random order if a seed is given."""
-    corpora.write_training_json(_in_random_order(sentiment_model.training_set(labelled), shuffle_seed), path)
+def export_json(labelled: DataFrame, path: str, shuffle_seed: int | None = None) -> str:
+    """Write one JSON object of ``text`` and ``label`` per line, shuffled if a seed is given; return their folder."""
+    examples = sentiment_model.training_set(labelled)
+    return corpora.write_training_json(corpus.in_random_order(examples, shuffle_seed), path)
 
 
 def train_classifier(labelled: DataFrame, path: str) -> DataFrame:
     """Fit and save a classifier; return ``id, label, predicted`` for the held-out posts, from the saved model."""
+    spark = labelled.sparkSession
     training, held_out = filters.split_by_id(labelled.select("id", "text", "sent_lab"))
-    sentiment_model.fit(training.withColumnRenamed("sent_lab", "label")).write().overwrite().save(path)
-    return load_classifier(path)(held_out).selectExpr("id", "sent_lab AS label", "label AS predicted")
+    publish(spark, path, sentiment_model.fit(training.withColumnRenamed("sent_lab", "label")).save)
+    return load_classifier(spark, path)(held_out).selectExpr("id", "sent_lab AS label", "label AS predicted")
 
 
-def load_classifier(path: str) -> Classifier:
-    return sentiment_model.as_classifier(PipelineModel.load(path))
+def load_classifier(spark: SparkSession, path: str) -> Classifier:
+    return sentiment_model.as_classifier(PipelineModel.load(published(spark, path)))

@@ -11,7 +11,7 @@ from tagloom.functions import geo, text
 from tagloom.operators import posts
 from tagloom.operators.batches import ALL_BATCHES, BatchChoice
 from tagloom.plans import processing, replay
-from tagloom.sources import captures, corpora, messages, text_files
+from tagloom.sources import captures, corpora, messages
 from tagloom.sources.post_store import PostStore
 from tagloom.sources.tables import read_table, unpack_table
 from tagloom.sources.workspace import new_folder
@@ -92,8 +92,8 @@ def combine_corpora(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the per-batch text files into one training corpus and one with punctuation, and read both back."""
     output = new_folder(spark, "corpora")
     names = processing.combine_batch_corpora(spark, unpack_table(spark, data_dir, "corpus_lines"), output)
-    saved = (text_files.read_lines(spark, f"{output}/{name}").select(F.lit(name).alias("corpus"), "line") for name in names)
-    return reduce(DataFrame.union, saved)
+    saved = (corpora.read_corpus(spark, f"{output}/{name}").withColumn("corpus", F.lit(name)) for name in names)
+    return reduce(DataFrame.union, saved).select("corpus", "line")
 
 
 def read_corpus_text(spark: SparkSession, data_dir: str) -> DataFrame:

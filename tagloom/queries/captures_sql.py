@@ -13,7 +13,8 @@ CAPTURE_BATCHES = f"""
     WITH kept AS (SELECT *, row_number() OVER (ORDER BY message_no) - 1 AS place_in_feed
                   FROM {sql.ENGLISH_FEED} WHERE {sql.IN_CONTINENTAL_US})
     SELECT message_no, place_in_feed // 5000 + 1 AS batch_no, CAST(place_in_feed % 5000 + 1 AS INTEGER) AS line_no,
-           strftime(first(received_at) OVER (PARTITION BY batch_no ORDER BY message_no), 'USA-%Y-%m-%d-%H-%M') AS batch_key
+           strftime(first(received_at) OVER (PARTITION BY batch_no ORDER BY message_no),
+                    'USA-%Y-%m-%d-%H-%M') AS batch_key
     FROM kept"""
 
 BATCH_LISTING = f"SELECT * FROM {_FILES}"
@@ -29,12 +30,14 @@ ALL_CLEANED_POSTS = f"""
            {sql.cleaned("text")} AS stored_text, trim(stored_text) AS corpus_text
     FROM {sql.CAPTURED_POSTS}"""
 
-RECENT_CLEANED_POSTS = f"{ALL_CLEANED_POSTS} WHERE file_name IN (SELECT file_name FROM {_FILES} WHERE skip_reason IS NULL)"
+RECENT_CLEANED_POSTS = f"""
+    {ALL_CLEANED_POSTS} WHERE file_name IN (SELECT file_name FROM {_FILES} WHERE skip_reason IS NULL)"""
 
 STORED_POSTS_AFTER_APPEND = f"""
     SELECT id, text, created_at FROM stored_posts
     UNION ALL
-    SELECT id, {sql.cleaned("text")}, created_at FROM {sql.CAPTURED_POSTS} WHERE {sql.BATCH_TIME} > TIMESTAMP '2015-09-07'"""
+    SELECT id, {sql.cleaned("text")}, created_at FROM {sql.CAPTURED_POSTS}
+    WHERE {sql.BATCH_TIME} > TIMESTAMP '2015-09-07'"""
 
 STORED_POSTS_AFTER_UPSERT = f"""
     WITH incoming AS (SELECT id, {sql.cleaned("text")} AS text, created_at FROM posts)
@@ -46,8 +49,8 @@ BATCH_STATUSES = f"""
     WITH lines AS (SELECT file_name, count(line) AS line_count FROM capture_lines GROUP BY ALL),
     found AS (SELECT file_name, count(*) AS found FROM {sql.CAPTURED_POSTS} GROUP BY ALL)
     SELECT file_name, position, batch_time, line_count, coalesce(found.found, 0) AS post_count,
-           coalesce(skip_reason,
-                    CASE WHEN line_count = 0 THEN 'empty' WHEN post_count = 0 THEN 'failed' ELSE 'processed' END) AS status
+           coalesce(skip_reason, CASE WHEN line_count = 0 THEN 'empty' WHEN post_count = 0 THEN 'failed'
+                                      ELSE 'processed' END) AS status
     FROM {_FILES} JOIN lines USING (file_name) LEFT JOIN found USING (file_name)"""
 
 BATCH_CENTERS = f"""
@@ -61,5 +64,6 @@ COMBINED_CORPORA = """
     SELECT 'USAcombinedOrig', line FROM corpus_lines WHERE file_name LIKE 'USA-%.pPtxt'"""
 
 CORPUS_SENTENCES = f"""
-    SELECT file_name, {sql.joined(sql.tokens("line"))} AS text, CAST(len({sql.tokens("line")}) AS INTEGER) AS token_count
+    SELECT file_name, {sql.joined(sql.tokens("line"))} AS text,
+           CAST(len({sql.tokens("line")}) AS INTEGER) AS token_count
     FROM corpus_lines WHERE file_name LIKE 'USA-%.ptxt'"""

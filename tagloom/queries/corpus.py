@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tagloom.functions import text
 from tagloom.operators import corpus, keywords, posts, sketches, stemming
+from tagloom.plans import training
 from tagloom.sources.tables import read_table
-from tagloom.sources.workspace import stage
+from tagloom.sources.workspace import new_folder
 
 
 def _stored_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +29,7 @@ def stem_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shuffle_corpus(spark: SparkSession, data_dir: str, seed: int = corpus.SEED) -> DataFrame:
     """The stored posts in a repeatable random order, saved in that order."""
-    shuffled = corpus.shuffled(read_table(spark, data_dir, "stored_posts").select("id", "text"), seed)
-    return stage(shuffled.select("position", "id", "text"))
+    return training.save_shuffled(read_table(spark, data_dir, "stored_posts"), new_folder(spark, "shuffled"), seed)
 
 
 def model_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

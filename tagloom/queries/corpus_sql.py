@@ -12,7 +12,8 @@ TEXTS_WITHOUT_STOP_WORDS = f"""
 
 VOCABULARY = f"""
     WITH {sql.STORED}
-    SELECT term, {sql.KIND} AS kind, occurrences, post_count, row_number() OVER (ORDER BY occurrences DESC, term) AS rank,
+    SELECT term, {sql.KIND} AS kind, occurrences, post_count,
+           row_number() OVER (ORDER BY occurrences DESC, term) AS rank,
            least(1, sqrt(1e-5 / (occurrences / sum(occurrences) OVER ()))) AS keep_probability
     FROM (SELECT token AS term, count(*) AS occurrences, count(DISTINCT post) AS post_count
           FROM {_TOKEN_ROWS} GROUP BY ALL HAVING count(*) >= 15)"""
@@ -20,4 +21,5 @@ VOCABULARY = f"""
 TOKENS_OF_MATCHING_POSTS = f"""
     WITH {sql.STORED} SELECT id, position, token FROM {_TOKEN_ROWS} WHERE list_contains(tokens, 'coffee')"""
 
-TOKENS_WITH_SUBSTRING = f"WITH {sql.STORED} SELECT id, position, token FROM {_TOKEN_ROWS} WHERE contains(token, 'roast')"
+TOKENS_WITH_SUBSTRING = f"""
+    WITH {sql.STORED} SELECT id, position, token FROM {_TOKEN_ROWS} WHERE contains(token, 'roast')"""

@@ -60,6 +60,7 @@ def suggest_tags_by_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_count_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often those suggestions hit a hashtag that the author really used, on held-out posts."""
-    training, held_out = filters.split_by_id(corpus.mentioning(read_table(spark, data_dir, "stored_posts"), hashtags.MARK))
+    tagged = corpus.mentioning(read_table(spark, data_dir, "stored_posts"), hashtags.MARK)
+    training, held_out = filters.split_by_id(tagged)
     tests = held_out.where(F.exists("tokens", hashtags.starts_with_mark)).select("tokens")
     return evaluation.hit_rates(cooccurrence.suggest(tests, training, read_table(spark, data_dir, "stop_words")))

@@ -18,7 +18,8 @@ def _pair_counts(posts: str, condition: str) -> str:
 
 def hashtag_lists(posts: str, condition: str) -> str:
     """``query, term, occurrences, rank``: the top hashtags of every token that meets the condition."""
-    return sql.top(_pair_counts(posts, f"starts_with(term, '#') AND {condition}"), "query", "occurrences DESC, term", 10)
+    counts = _pair_counts(posts, f"starts_with(term, '#') AND {condition}")
+    return sql.top(counts, "query", "occurrences DESC, term", 10)
 
 
 def _suggestions(posts: str, corpus: str) -> str:
@@ -37,15 +38,17 @@ COOCCURRING_TERMS = f"""
 
 TERMS_POSTED_WITH_COFFEE = f"""
     WITH counts AS (
-        SELECT term, {_STRICT_KIND} AS kind, count(*) AS occurrences FROM (SELECT unnest(tokens) AS term FROM {_WITH_COFFEE})
+        SELECT term, {_STRICT_KIND} AS kind, count(*) AS occurrences
+        FROM (SELECT unnest(tokens) AS term FROM {_WITH_COFFEE})
         WHERE term NOT IN (FROM stop_words) AND kind IS NOT NULL GROUP BY term)
-    SELECT kind, rank, term, occurrences, CASE WHEN kind = 'hashtag' THEN 'https://twitter.com/hashtag/' || term[2:] END AS url
+    SELECT kind, rank, term, occurrences,
+           CASE WHEN kind = 'hashtag' THEN 'https://twitter.com/hashtag/' || term[2:] END AS url
     FROM {sql.top("counts", "kind", "occurrences DESC, term", 10)}"""
 
 WORD_LISTS = f"""
     WITH {sql.STORED},
-    frequent AS (SELECT query, count(DISTINCT post) AS word_posts FROM (SELECT post, unnest(tokens) AS query FROM stored)
-                 GROUP BY query HAVING count(*) >= 15)
+    frequent AS (SELECT query, count(DISTINCT post) AS word_posts
+                 FROM (SELECT post, unnest(tokens) AS query FROM stored) GROUP BY query HAVING count(*) >= 15)
     SELECT query AS word, rank, term AS hashtag, occurrences, word_posts
     FROM {hashtag_lists("stored", _IS_WORD)} JOIN frequent USING (query)"""
 

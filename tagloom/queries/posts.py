@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tagloom.functions import emoticons, geo, hashtags, text
 from tagloom.operators import filters, posts, regions
 from tagloom.plans.training_sets import labelled_originals
-from tagloom.sources import corpora, text_files
+from tagloom.sources import corpora
 from tagloom.sources.tables import read_centroids, read_table, write_centroids
 from tagloom.sources.workspace import new_folder
 
@@ -70,15 +70,18 @@ def write_corpus_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the cleaned posts as a text corpus, one per line, and read it back."""
     path = new_folder(spark, "corpus")
     corpora.write_corpus(posts.with_clean_texts(read_table(spark, data_dir, "posts")), path, "corpus_text")
-    return text_files.read_lines(spark, path).select("line")
+    return corpora.read_corpus(spark, path).select("line")
 
 
 def pad_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Denoised posts with their punctuation set apart, so that a classifier sees the symbols as tokens."""
-    return read_table(spark, data_dir, "posts").select("id", text.pad_symbols(text.denoise("text")).alias("padded_text"))
+    padded = text.pad_symbols(text.denoise("text"))
+    return read_table(spark, data_dir, "posts").select("id", padded.alias("padded_text"))
 
 
-def drop_escape_residue(spark: SparkSession, data_dir: str, substrings: Sequence[str] = text.ESCAPE_RESIDUE) -> DataFrame:
+def drop_escape_residue(
+    spark: SparkSession, data_dir: str, substrings: Sequence[str] = text.ESCAPE_RESIDUE
+) -> DataFrame:
     """Posts without the tokens that look like leftovers of byte escapes."""
     return posts.without_tokens_containing(read_table(spark, data_dir, "posts").select("id", "text"), substrings)
 

@@ -3,8 +3,8 @@
 from tagloom.queries import shared_sql as sql
 
 FLAT_POSTS = f"""
-    SELECT id, text, lang, retweeted, state, created_at, {sql.CREATION_TIME} AS time_obj, {sql.FIRST_HASHTAG} AS hashtag,
-           smiley, frowney, smiley - frowney AS sent_val, sent_lab
+    SELECT id, text, lang, retweeted, state, created_at, {sql.CREATION_TIME} AS time_obj,
+           {sql.FIRST_HASHTAG} AS hashtag, smiley, frowney, smiley - frowney AS sent_val, sent_lab
     FROM {sql.with_emoticons(sql.with_state("posts"))}"""
 
 LANGUAGE_SIDES = "SELECT CASE WHEN lang = 'en' THEN 'match' ELSE 'rest' END AS side, id, lang, text FROM posts"

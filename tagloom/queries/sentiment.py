@@ -12,6 +12,7 @@ from tagloom.sources.workspace import new_folder
 
 
 def supplied_classifier(spark: SparkSession, data_dir: str) -> sentiment.Classifier:
+    """The linear classifier that the table ``sentiment_weights`` describes."""
     return sentiment.linear_classifier(read_table(spark, data_dir, "sentiment_weights"))
 
 
@@ -21,6 +22,7 @@ def _classified_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classified_stored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored posts with the supplied classifier's scores and label."""
     stored = read_table(spark, data_dir, "stored_posts").select("id", "text")
     return sentiment.classify(stored, supplied_classifier(spark, data_dir))
 
@@ -60,7 +62,7 @@ def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_sentiment_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mood over time: one verdict per dated capture file, straight from the raw files."""
     captured = captures.read_posts(spark, unpack_table(spark, data_dir, "capture_lines"), ["text"])
-    labelled = sentiment.classify(posts.denoised(captured.select("file_name", "text")), supplied_classifier(spark, data_dir))
+    labelled = sentiment.classify(posts.denoised(captured), supplied_classifier(spark, data_dir))
     timeline = captures.with_batch(sentiment.mood(labelled, ["file_name"])).dropna(subset="batch_time")
     return timeline.select("file_name", "batch_time", *emoticons.LABELS, "total", "overall")
 

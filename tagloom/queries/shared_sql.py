@@ -63,8 +63,8 @@ def with_ring(source: str) -> str:
 
 
 def meets(west: float, south: float, east: float, north: float) -> str:
-    edges = (f"list_min(xs) <= {east}", f"list_max(xs) >= {west}", f"list_min(ys) <= {north}", f"list_max(ys) >= {south}")
-    return "(" + " AND ".join(f"{edge}e0" for edge in edges) + ")"
+    return f"""(list_min(xs) <= {east}e0 AND list_max(xs) >= {west}e0
+        AND list_min(ys) <= {north}e0 AND list_max(ys) >= {south}e0)"""
 
 
 def with_state(source: str) -> str:
@@ -79,7 +79,8 @@ def with_state(source: str) -> str:
 def with_emoticons(source: str) -> str:
     """Denoises ``text`` and adds ``smiley``, ``frowney`` and ``sent_lab``."""
     return f"""(
-        SELECT *, length({marker_tokens("text", ":)")}) // 2 AS smiley, length({marker_tokens("text", ":(")}) // 2 AS frowney,
+        SELECT *, length({marker_tokens("text", ":)")}) // 2 AS smiley,
+               length({marker_tokens("text", ":(")}) // 2 AS frowney,
                CASE WHEN smiley > frowney THEN 'pos' WHEN smiley < frowney THEN 'neg' ELSE 'net' END AS sent_lab
         FROM (SELECT * REPLACE ({denoised("text")} AS text) FROM {source}))"""
 
@@ -117,7 +118,8 @@ CREATION_TIME = r"""
     CASE WHEN regexp_full_match(created_at, '[A-Za-z]{3} [A-Za-z]{3} \d\d \d\d:\d\d:\d\d [+-]\d{4} \d{4}')
          THEN try_strptime(created_at[5:20] || created_at[27:], '%b %d %H:%M:%S %Y') END"""
 IN_CONTINENTAL_US = f"""({meets(-126.815871, 32.133527, -84.793685, 48.365264)}
-    OR {meets(-100.035939, 25.379009, -71.457544, 41.044785)} OR {meets(-90.807590, 28.809587, -68.449868, 42.716732)})"""
+    OR {meets(-100.035939, 25.379009, -71.457544, 41.044785)}
+    OR {meets(-90.807590, 28.809587, -68.449868, 42.716732)})"""
 SMILEY_OR_BAY_AREA = f"(list_contains({tokens('text')}, ':)') OR {meets(-122.75, 36.8, -121.75, 37.8)})"
 
 #: The stored posts with a row number ``post``, their ``tokens``, and those joined again as ``text``.
@@ -125,7 +127,8 @@ STORED = f"""stored AS MATERIALIZED (
     SELECT row_number() OVER () AS post, id, tokens, {joined("tokens")} AS text
     FROM (SELECT id, {tokens("text")} AS tokens FROM stored_posts))"""
 ENTRIES = "(FROM (SELECT unnest(tokens) AS tag, id, text FROM stored) WHERE contains(tag, '#'))"
-SHORT_INDEX = top(f"(SELECT *, count(*) OVER (PARTITION BY tag) AS entry_count FROM {ENTRIES})", "tag", "id, text", 2, "slot")
+_COUNTED_ENTRIES = f"(SELECT *, count(*) OVER (PARTITION BY tag) AS entry_count FROM {ENTRIES})"
+SHORT_INDEX = top(_COUNTED_ENTRIES, "tag", "id, text", 2, "slot")
 REQUESTED = "(SELECT DISTINCT term FROM (SELECT unnest(terms) AS term FROM requests) WHERE term IS NOT NULL)"
 ENGLISH_CORPUS = f"(SELECT *, {tokens(cleaned('text'))} AS tokens FROM posts WHERE lang = 'en')"
 CAPTURED = json_objects("(FROM capture_lines WHERE file_name LIKE 'USA-%.txt')", "line")

@@ -56,7 +56,8 @@ def stream_state_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hashtag_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The short hashtag index with usage counts, kept current while posts are stored."""
     index = live_tables.short_index(spark, new_folder(spark, "live-index"))
-    return index.catch_up(stream_table(spark, data_dir, "stored_posts")).select("tag", "slot", "id", "text", "entry_count")
+    entries = index.catch_up(stream_table(spark, data_dir, "stored_posts"))
+    return entries.select("tag", "slot", "id", "text", "entry_count")
 
 
 def stream_cooccurrence(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:

@@ -11,13 +11,15 @@ def _ascii_lower(text: str) -> str:
 
 
 FIRST_TRACKED_MESSAGES = f"""
-    SELECT message_no, id, message FROM {sql.ENGLISH_FEED} WHERE {sql.SMILEY_OR_BAY_AREA} ORDER BY message_no LIMIT 75"""
+    SELECT message_no, id, message FROM {sql.ENGLISH_FEED} WHERE {sql.SMILEY_OR_BAY_AREA}
+    ORDER BY message_no LIMIT 75"""
 
 INGESTED_POSTS = f"SELECT id, {sql.cleaned('text')} AS text, created_at FROM {sql.CAPTURED_POSTS}"
 
 KEYWORD_COUNTS = f"""
     SELECT keyword, count(*) AS message_count, min(received_at) AS first_seen, max(received_at) AS last_seen
-    FROM (SELECT unnest(list_distinct({sql.tokens(_ascii_lower("text"))})) AS keyword, received_at FROM {sql.ENGLISH_FEED})
+    FROM (SELECT unnest(list_distinct({sql.tokens(_ascii_lower("text"))})) AS keyword, received_at
+          FROM {sql.ENGLISH_FEED})
     WHERE keyword IN (SELECT {_ascii_lower("term")} FROM {sql.REQUESTED}) GROUP BY keyword"""
 
 HOURLY_TOP_HASHTAGS = f"""
@@ -25,7 +27,8 @@ HOURLY_TOP_HASHTAGS = f"""
         SELECT date_trunc('hour', {sql.CREATION_TIME}) AS hour_start, lower({sql.FIRST_HASHTAG}) AS hashtag,
                count(*) AS post_count
         FROM posts WHERE hashtag <> '' AND hour_start IS NOT NULL GROUP BY ALL)
-    SELECT hour_start, rank, hashtag, post_count FROM {sql.top("counts", "hour_start", "post_count DESC, hashtag", 10)}"""
+    SELECT hour_start, rank, hashtag, post_count
+    FROM {sql.top("counts", "hour_start", "post_count DESC, hashtag", 10)}"""
 
 MOOD_BY_STATE = f"""
     SELECT state, {sql.label_counts("label")}, {sql.VERDICT} AS overall

@@ -54,7 +54,8 @@ ANALOGY_ANSWERS = f"""
     WITH {_NATIONAL},
     targets AS MATERIALIZED (
         SELECT analogies.*,
-               list_transform(list_zip(x.unit_vector, b.unit_vector, a.unit_vector), lambda v: v[1] + v[2] - v[3]) AS target
+               list_transform(list_zip(x.unit_vector, b.unit_vector, a.unit_vector),
+                              lambda v: v[1] + v[2] - v[3]) AS target
         FROM analogies JOIN known a ON a.term = term_a JOIN known b ON b.term = term_b JOIN known x ON x.term = term_x),
     scored AS (SELECT question_id, term, {_COSINE} AS similarity
                FROM targets JOIN known ON term NOT IN (term_a, term_b, term_x)
@@ -65,8 +66,8 @@ ANALOGY_ANSWERS = f"""
 NEAREST_TERMS_BY_CITY = f"""
     WITH {_CITIES},
     scored AS (SELECT model_key, term, {sql.KIND} AS kind, {_COSINE} AS similarity
-               FROM {_targets("(FROM known WHERE term IN ('coffee', 'morning'))", "model_key")} JOIN known USING (model_key)
-               WHERE term NOT IN ('coffee', 'morning'))
+               FROM {_targets("(FROM known WHERE term IN ('coffee', 'morning'))", "model_key")}
+               JOIN known USING (model_key) WHERE term NOT IN ('coffee', 'morning'))
     SELECT model_key, kind, rank, term, similarity
     FROM {_split(sql.top("scored", "model_key", "similarity DESC, term", 100), "model_key")}"""
 

@@ -31,7 +31,7 @@ def with_batch(files: DataFrame, allow_suffix: bool = False) -> DataFrame:
 def list_batches(spark: SparkSession, folder: str, allow_suffix: bool = False) -> DataFrame:
     """One row per capture file, empty ones too, with its ``position`` from 0 in name order."""
     names = text_files.list_names(spark, folder, PATTERN)
-    listing = pa.table([pa.array(names, pa.string()), pa.array(range(len(names)), pa.int64())], ["file_name", "position"])
+    listing = pa.table({"file_name": pa.array(names, pa.string()), "position": pa.array(range(len(names)), pa.int64())})
     return with_batch(spark.createDataFrame(listing), allow_suffix)
 
 

@@ -1,13 +1,15 @@
-"""Corpora as text, one post per line, and labelled training sets as CSV or JSON lines."""
+"""Corpora as text, one post per line, and labelled training sets as CSV or JSON lines.
 
-from collections.abc import Sequence
+Every writer replaces the earlier output at its path through ``versioned.publish`` and returns the folder
+that holds the new files. The readers take that path, or any ordinary file or folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions import text
-from tagloom.functions.columns import once
 from tagloom.sources import text_files
+from tagloom.sources.versioned import publish, published
 
 #: The per-batch files of cleaned text, and of text that still has its punctuation.
 TRAINING_PATTERN, READABLE_PATTERN = "USA-*.ptxt", "USA-*.pPtxt"
@@ -19,33 +21,31 @@ _EXAMPLE = "text string, label string"
 _CSV = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def write_corpus(posts: DataFrame, path: str, column: str = "text") -> None:
-    """Write one line per post, replacing an earlier corpus. Line breaks inside a text become spaces."""
-    posts.select(F.regexp_replace(text.or_empty(column), "[\r\n]", " ")).write.mode("overwrite").text(path)
+def write_corpus(posts: DataFrame, path: str, column: str = "text") -> str:
+    """Write one line per post. Line breaks inside a text become spaces."""
+    line = text.or_empty(column)
+    for line_break in "\r\n":
+        line = F.replace(line, F.lit(line_break), F.lit(" "))
+    return publish(posts.sparkSession, path, posts.select(line).write.text)
 
 
 def read_corpus(spark: SparkSession, path: str, pattern: str = "*", ordered: bool = False) -> DataFrame:
-    """The lines of a file or folder with their ``tokens``; a blank line has none."""
-    return text_files.read_lines(spark, path, pattern, ordered=ordered).withColumn("tokens", once(text.tokens("line")))
+    """``text_files.read_lines`` with each line's ``tokens``; a blank line has none."""
+    lines = text_files.read_lines(spark, published(spark, path), pattern, ordered=ordered)
+    return lines.withColumn("tokens", text.tokens("line"))
 
 
-def combine(spark: SparkSession, folder: str, path: str, pattern: str = "*", names: Sequence[str] = ()) -> None:
-    """Write all lines of the named files, or else of those that match ``pattern``, as one corpus."""
-    lines = text_files.read_lines(spark, folder, names=names) if names else text_files.read_lines(spark, folder, pattern)
-    lines.select("line").write.mode("overwrite").text(path)
-
-
-def write_training_csv(examples: DataFrame, path: str) -> None:
-    examples.select("text", "label").write.mode("overwrite").options(**_CSV).csv(path)
+def write_training_csv(examples: DataFrame, path: str) -> str:
+    return publish(examples.sparkSession, path, examples.select("text", "label").write.options(**_CSV).csv)
 
 
 def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(_EXAMPLE).options(**_CSV).csv(path).fillna("", "text")
+    return spark.read.schema(_EXAMPLE).options(**_CSV).csv(published(spark, path)).fillna("", "text")
 
 
-def write_training_json(examples: DataFrame, path: str) -> None:
-    examples.select("text", "label").write.mode("overwrite").json(path)
+def write_training_json(examples: DataFrame, path: str) -> str:
+    return publish(examples.sparkSession, path, examples.select("text", "label").write.json)
 
 
 def read_training_json(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(_EXAMPLE).json(path)
+    return spark.read.schema(_EXAMPLE).json(published(spark, path))

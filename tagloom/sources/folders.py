@@ -8,6 +8,7 @@ from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 class Folder:
@@ -37,7 +38,9 @@ class Folder:
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names in the folder, hidden ones aside; none if it does not exist."""
         file_system, path = self._locate(subfolder)
-        entries = file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+        if file_system.get_file_info(path).type != fs.FileType.Directory:
+            return []
+        entries = file_system.get_file_info(fs.FileSelector(path))
         return sorted(entry.base_name for entry in entries if not entry.base_name.startswith("."))
 
     def read(self, name: str) -> str:
@@ -55,3 +58,9 @@ class Folder:
             for chunk in chunks:
                 stream.write(chunk)
         file_system.move(draft, path)
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark would skip one that is a week older than the newest."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -17,13 +17,19 @@ def _objects(message: str, fields: Sequence[str]) -> Column:
     post = ", ".join(f"{name}: {POST_FIELDS[name]}" for name in fields)
     options = {"columnNameOfCorruptRecord": "broken", "allowSingleQuotes": "false"}
     parsed = F.from_json(wrapped, f"post struct<{post}>, complete boolean, broken string", options)
-    return F.filter(F.array(parsed), lambda it: it["complete"] & it["broken"].isNull() & it["post"].isNotNull())["post"]
+
+    def is_object(result: Column) -> Column:
+        # A field of the wrong type also marks a message as broken; a second look tells it from bad syntax.
+        is_sound = result["broken"].isNull() | F.json_object_keys(message).isNotNull()
+        return result["complete"] & result["post"].isNotNull() & is_sound
+
+    return F.filter(F.array(parsed), is_object)["post"]
 
 
 def parse_objects(frame: DataFrame, column: str, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
     """Add the post ``fields`` to the rows whose ``column`` is exactly one JSON object, and drop the others.
 
-    Blank lines, broken JSON, scalars and arrays go; notices stay, with null fields. Each message is parsed once.
+    Blank lines, broken JSON, scalars and arrays go; notices stay. An absent or mistyped field is null.
     """
     return frame.select("*", F.inline(_objects(column, fields)))
 

@@ -38,10 +38,8 @@ class PostStore:
         """Let the posts replace all stored rows with their ids. Only parts that hold such a row are rewritten."""
         incoming = stage(posts.select(*COLUMNS))
         ids, parts = incoming.select("id"), self.table.current().parts
-        touched = []
-        if parts:
-            located = self.table.read(parts).selectExpr("id", "element_at(split(_metadata.file_path, '/'), -2) AS part")
-            touched = lookup_join(located, ids, ["id"], "semi").agg(F.collect_set("part")).first()[0]
+        matched = lookup_join(self.table.read(parts, with_part=True), ids, ["id"], "semi")
+        touched = [f"part={part}" for part in matched.agg(F.collect_set("part")).first()[0]]
         survivors = lookup_join(self.table.read(touched), ids, ["id"], "anti")
         merged = survivors.unionByName(incoming, allowMissingColumns=True)
         self.table.commit(merged, keep=[part for part in parts if part not in touched])

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions import text
-from tagloom.operators.ranking import spread
+from tagloom.operators.sizing import spread
 from tagloom.sources import schemas, text_files
-from tagloom.sources.folders import Folder
+from tagloom.sources.folders import Folder, file_stream
 from tagloom.sources.workspace import new_folder
 
 # Their rows take far longer to work on than to read, and one compressed split can hold very many.
@@ -27,12 +27,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet file or folder as a stream, which also delivers the files that are added to the folder later."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a folder or a pattern, but not the path of a single file.
     parent, name = posixpath.split(path.rstrip("/"))
-    return reader.parquet(posixpath.join(parent, f"{{{name}}}"))
+    return file_stream(spark, files_per_batch).schema(schema).parquet(posixpath.join(parent, f"{{{name}}}"))
 
 
 def unpack_table(spark: SparkSession, data_dir: str, name: str) -> str:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tagloom.limits import FILE_LINES
-from tagloom.sources.folders import Folder
+from tagloom.sources.folders import Folder, file_stream
 
 # Spark reports names percent-encoded, and url_decode alone would turn a plus sign into a space.
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
@@ -39,16 +39,16 @@ def read_lines(
     columns = [name.alias("file_name"), F.col("value").alias("line")]
     if ordered:
         path, split = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-        columns.append(F.struct(name, F.length(path), path, split, F.monotonically_increasing_id()).alias("reading_order"))
+        # Lines of a split are always read in the same order, so their ids survive a retried task.
+        order = F.struct(name, F.length(path), path, split, F.monotonically_increasing_id())
+        columns.append(order.alias("reading_order"))
     return lines.select(*columns)
 
 
 def stream_lines(spark: SparkSession, folder: str, pattern: str = "*", files_per_batch: int | None = None) -> DataFrame:
     """``read_lines`` as a stream that also delivers the files that land later."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _scan(reader, folder, pattern).selectExpr(f"{_FILE_NAME} AS file_name", "value AS line")
+    lines = _scan(file_stream(spark, files_per_batch), folder, pattern)
+    return lines.selectExpr(f"{_FILE_NAME} AS file_name", "value AS line")
 
 
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:

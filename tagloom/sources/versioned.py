@@ -1,13 +1,13 @@
-"""A Parquet table that changes all at once or not at all.
+"""Outputs that change all at once or not at all, and whose earlier contents are never deleted.
 
-Appending to or overwriting a plain Parquet folder leaves it half done if the job stops. Here every
-write goes to a new subfolder, a *part*, and counts only once a small version file lists it.
-There may be many readers but only one writer at a time.
+Overwriting or appending to a plain folder leaves it half done if the job stops. Here every write goes
+to a new subfolder, a *part*, and counts only once a small version file lists it. There may be many
+readers but only one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,43 +19,77 @@ _VERSIONS = "_versions"
 
 class Version(NamedTuple):
     number: int = 0
+    #: The folders that make up the content: parts, or subfolders of parts.
     parts: Sequence[str] = ()
     #: The last micro-batch that a stream has written, by which a replayed one is recognised.
     last_batch: int = -1
 
 
-class VersionedTable:
+class VersionedFolder:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.folder = spark, Folder(spark, path)
+
+    def current(self) -> Version:
+        versions = self.folder.names(_VERSIONS)
+        return Version(**json.loads(self.folder.read(f"{_VERSIONS}/{versions[-1]}"))) if versions else Version()
+
+    def new_part(self) -> str:
+        return f"part={self.current().number + 1:09d}-{uuid.uuid4().hex[:8]}"
+
+    def switch_to(self, parts: Sequence[str], batch: int | None = None) -> None:
+        previous = self.current()
+        version = Version(previous.number + 1, list(parts), previous.last_batch if batch is None else batch)
+        self.folder.write(f"{_VERSIONS}/{version.number:09d}.json", [json.dumps(version._asdict()).encode()])
+
+    def unused_parts(self) -> list[str]:
+        """The paths of replaced and abandoned parts, for a retention job to clear when no reader needs them."""
+        in_use, upcoming = {part.split("/")[0] for part in self.current().parts}, self.new_part().split("-")[0]
+        return [self.folder / name for name in self.folder.names() if "part=" < name < upcoming and name not in in_use]
+
+
+class VersionedTable(VersionedFolder):
+    """A Parquet table. Columns of ``schema`` may also be stored as ``name=value`` subfolders of a part."""
+
     def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark, self.folder, self.schema = spark, Folder(spark, path), schema
+        super().__init__(spark, path)
+        self.schema = schema
 
     @property
     def checkpoint_path(self) -> str:
         """Where the stream that feeds this table keeps its progress, so that the two stay together."""
         return self.folder / "_checkpoint"
 
-    def current(self) -> Version:
-        versions = self.folder.names(_VERSIONS)
-        return Version(**json.loads(self.folder.read(f"{_VERSIONS}/{versions[-1]}"))) if versions else Version()
-
-    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the current version, or of the given parts."""
-        parts = self.current().parts if parts is None else parts
-        if not parts:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(self.folder / part for part in parts))
+    def read(self, parts: Sequence[str] | None = None, with_part: bool = False) -> DataFrame:
+        """The rows of the current version or of the given parts, optionally with the column ``part``."""
+        parts, schema = self.current().parts if parts is None else parts, f"{self.schema}, part string"
+        if parts:
+            paths = (self.folder / part for part in parts)
+            rows = self.spark.read.schema(schema).option("basePath", self.folder.uri).parquet(*paths)
+        else:
+            rows = self.spark.createDataFrame([], schema).limit(0)
+        return rows if with_part else rows.drop("part")
 
     def commit(self, rows: DataFrame, keep: Sequence[str] = (), batch: int | None = None) -> None:
         """Make the table consist of ``rows`` and the parts to ``keep``."""
-        previous = self.current()
-        number = previous.number + 1
-        part = f"part-{number:09d}-{uuid.uuid4().hex[:8]}"
+        part = self.new_part()
         rows.write.parquet(self.folder / part)
-        version = Version(number, [*keep, part], previous.last_batch if batch is None else batch)
-        self.folder.write(f"{_VERSIONS}/{number:09d}.json", [json.dumps(version._asdict()).encode()])
+        self.switch_to([*keep, part], batch)
 
-    def unused_parts(self) -> list[str]:
-        """The paths of replaced and abandoned parts, for a retention job to clear when no reader needs them."""
-        current = self.current()
-        written = (name for name in self.folder.names() if name.startswith("part-"))
-        older = (name for name in written if int(name.split("-")[1]) <= current.number)
-        return [self.folder / name for name in older if name not in current.parts]
+    def compact(self) -> None:
+        """Rewrite the many small parts that appends leave as one part with files of a good size."""
+        self.commit(self.read().hint("rebalance"))
+
+
+def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Replace the output at ``path`` by what ``write`` puts in the folder it is given; return that folder."""
+    output = VersionedFolder(spark, path)
+    part = output.new_part()
+    write(output.folder / part)
+    output.switch_to([part])
+    return output.folder / part
+
+
+def published(spark: SparkSession, path: str) -> str:
+    """The folder with the current files of a ``publish``-ed output. Any other path stands for itself."""
+    output = VersionedFolder(spark, path)
+    return next((output.folder / part for part in output.current().parts), path)

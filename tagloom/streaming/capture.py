@@ -38,14 +38,13 @@ class RollingCapture:
         trigger: Trigger = CATCH_UP,
     ) -> StreamingQuery:
         def write(delivery: DataFrame, batch_id: int) -> None:
-            lines = batches.cut(batches.english_in_boxes(delivery, boxes), file_size)
-            lines = lines.withColumn("batch_key", batches.unique_batch_key())
+            lines = batches.cut(delivery, file_size).withColumn("batch_key", batches.unique_batch_key())
             files = lines.withColumns({"file_name": captures.file_name_of("batch_key"), "line": F.col("message")})
             text_files.write_files(files, self.folder.uri)
             entries = lines.select("message_no", "id", "batch_key", "line_no")
             self.ledger.commit(entries, self.ledger.current().parts, batch_id)
 
-        return write_once(feed, self.ledger, write, trigger)
+        return write_once(batches.english_in_boxes(feed, boxes), self.ledger, write, trigger)
 
     def read(self) -> DataFrame:
         """``message_no, id, message, batch_key`` of everything captured, with the messages as the files hold them."""
@@ -67,14 +66,14 @@ def capture_keyword(
     kept = VersionedTable(feed.sparkSession, f"{folder}/_{name}.state", "message_no bigint, id bigint, message string")
 
     def keep_earliest(delivery: DataFrame, batch_id: int) -> None:
-        arrived = batches.english_tracking(delivery, keyword).select("message_no", "id", "message")
-        kept.commit(arrived.union(kept.read()).orderBy("message_no").limit(number), batch=batch_id)
+        kept.commit(delivery.union(kept.read()).orderBy("message_no").limit(number), batch=batch_id)
 
     def is_full() -> bool:
         return bool(kept.current().parts) and kept.read().count() >= number
 
     if not is_full():
-        query = write_once(feed, kept, keep_earliest, trigger)
+        qualifying = batches.english_tracking(feed, keyword).select("message_no", "id", "message")
+        query = write_once(qualifying, kept, keep_earliest, trigger)
         # A backlog may be delivered in any order, so it is always worked off to its end.
         while trigger != CATCH_UP and not query.awaitTermination(1):
             if is_full():

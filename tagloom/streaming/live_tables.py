@@ -56,7 +56,8 @@ class LiveTable:
 
 def _merging(*keys: str, **aggregates: str) -> Step:
     """Merge by ``keys``, giving each other column the named aggregate of its values."""
-    return lambda rows: rows.groupBy(*keys).agg(*(F.expr(f"{how}({name}) AS {name}") for name, how in aggregates.items()))
+    merged = [F.expr(f"{how}({name}) AS {name}") for name, how in aggregates.items()]
+    return lambda rows: rows.groupBy(*keys).agg(*merged)
 
 
 def keyword_counts(spark: SparkSession, path: str, terms: DataFrame) -> LiveTable:
@@ -76,8 +77,9 @@ def keyword_counts(spark: SparkSession, path: str, terms: DataFrame) -> LiveTabl
             )
         )
 
-    table = VersionedTable(spark, path, "keyword string, message_count bigint, first_seen timestamp, last_seen timestamp")
-    return LiveTable(table, aggregate, _merging("keyword", message_count="sum", first_seen="min", last_seen="max"))
+    schema = "keyword string, message_count bigint, first_seen timestamp, last_seen timestamp"
+    merge = _merging("keyword", message_count="sum", first_seen="min", last_seen="max")
+    return LiveTable(VersionedTable(spark, path, schema), aggregate, merge)
 
 
 def hourly_hashtags(spark: SparkSession, path: str) -> LiveTable:

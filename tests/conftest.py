@@ -23,8 +23,8 @@ PARTITIONED = {
 
 @pytest.fixture(scope="session")
 def spark():
-    options = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "4g"}
-    session = build_session("local[*]", options)
+    options = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+    session = build_session("local[*]", {**options, "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -109,12 +109,16 @@ def physical_plan(frame):
 
 def assert_same_table(actual, expected):
     """Same columns, types and rows in any order; floats may differ in their last digits."""
-    assert [(f.name, _plain_type(f.type)) for f in actual.schema] == [(f.name, _plain_type(f.type)) for f in expected.schema]
+    assert _columns(actual) == _columns(expected)
     actual_rows, expected_rows = _sorted_rows(actual), _sorted_rows(expected)
     assert [pair for pair in zip(actual_rows, expected_rows) if not _close(*pair)][:3] == []
     assert len(actual_rows) == len(expected_rows)
 
 
+def _columns(table):
+    return [(field.name, _plain_type(field.type)) for field in table.schema]
+
+
 def _plain_type(arrow_type):
     if pa.types.is_list(arrow_type):
         return [_plain_type(arrow_type.value_type)]
@@ -128,8 +132,11 @@ def _plain(value):
 
 
 def _sorted_rows(table):
+    def sortable(value):
+        return value is None, round(value, 6) if isinstance(value, float) else value
+
     rows = [tuple(map(_plain, row.values())) for row in table.to_pylist()]
-    return sorted(rows, key=lambda row: [(value is None, round(value, 6) if isinstance(value, float) else value) for value in row])
+    return sorted(rows, key=lambda row: list(map(sortable, row)))
 
 
 def _close(left, right):

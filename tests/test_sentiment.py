@@ -38,7 +38,7 @@ def test_the_saved_classifier_prepares_raw_text_and_never_sees_emoticons(spark,
     examples = [("sunny day :)", "pos")] * 30 + [("rainy day :(", "neg")] * 3 + [("a,b :)", "pos")] * 30
     sentiment_model.fit(spark.createDataFrame(examples, "text string, label string")).save(str(tmp_path / "model"))
     raw = ["RT SUNNY @rainy http://rainy :( :( :(", "RAINY :) :) sunny:) a,b a,b a,b"]
-    assert labels(spark, training_sets.load_classifier(str(tmp_path / "model")), *raw) == ["pos", "neg"]
+    assert labels(spark, training_sets.load_classifier(spark, str(tmp_path / "model")), *raw) == ["pos", "neg"]
 
 
 def test_a_single_label_is_enough_to_fit(spark):

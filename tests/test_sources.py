@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagloom.limits import KEY_BUCKETS
-from tagloom.plans import training, training_sets
-from tagloom.sources import corpora, schemas, text_files, workspace
+from tagloom.plans import processing, training, training_sets
+from tagloom.sources import corpora, messages, schemas, text_files, workspace
 from tagloom.sources.folders import Folder
 from tagloom.sources.jdbc import JdbcPostStore
 from tagloom.sources.keyed_table import KeyedTable
 from tagloom.sources.model_store import ModelStore
 from tagloom.sources.post_store import PostStore
+from tagloom.sources.versioned import VersionedFolder
 from tests.helpers import physical_plan, settings, stop_at, tuples
 
 
@@ -57,12 +58,35 @@ def test_combining_takes_names_over_the_pattern_and_replaces_the_output(spark, t
     for name in ("a.ptxt", "b.ptxt", "c.other"):
         (tmp_path / "in" / name).write_text(f"{name} \n\n")
     source, output = str(tmp_path / "in"), str(tmp_path / "out")
-    corpora.combine(spark, source, output, "*.ptxt")
+    processing.combine_files(spark, source, output, "*.ptxt")
     assert tuples(corpora.read_corpus(spark, output).select("tokens")) == [([],), ([],), (["a.ptxt"],), (["b.ptxt"],)]
-    corpora.combine(spark, source, output, "*.ptxt", names=["c.other"])
+    processing.combine_files(spark, source, output, "*.ptxt", names=["c.other"])
     assert tuples(corpora.read_corpus(spark, output).select("line")) == [("",), ("c.other ",)]
 
 
+def test_replacing_an_output_deletes_nothing_and_a_stop_keeps_the_old_one(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("someone else's file")
+    first = corpora.write_corpus(stored(spark, (1, "old")), str(tmp_path))
+    with stop_at(Folder, "write"):
+        corpora.write_corpus(stored(spark, (1, "lost")), str(tmp_path))
+    assert tuples(corpora.read_corpus(spark, str(tmp_path)).select("line")) == [("old",)]
+    corpora.write_corpus(stored(spark, (1, "new")), str(tmp_path))
+    assert tuples(corpora.read_corpus(spark, str(tmp_path)).select("line")) == [("new",)]
+    assert tuples(corpora.read_corpus(spark, str(tmp_path / "notes.txt")).select("line")) == [("someone else's file",)]
+    unused = VersionedFolder(spark, str(tmp_path)).unused_parts()
+    assert len(unused) == 2 and first in unused
+
+
+def test_a_mistyped_field_is_null_and_does_not_cost_the_message(spark):
+    # Made-up messages; the last three are deliberately broken.
+    lines = ['{"id":1,"retweeted":"no","place":7,"lang":"en"}', '{"id":"2"}']
+    lines += ['{"id":3,}', '{"id":4,"a":b}', '{"id":"5"}]']
+    frame = spark.createDataFrame(zip(lines), "line string")
+    objects = messages.parse_objects(frame, "line").select("id", "retweeted", "lang")
+    assert tuples(objects) == [(1, None, "en"), (None, None, None)]
+    assert tuples(messages.parse_posts(frame, "line", ["place"]).select("id")) == [(1,)]
+
+
 def test_a_corpus_has_one_line_per_post(spark, tmp_path):
     corpora.write_corpus(stored(spark, (1, "two\nlines"), (2, None)), str(tmp_path))
     assert tuples(corpora.read_corpus(spark, str(tmp_path)).select("line")) == [("",), ("two lines",)]
@@ -88,7 +112,7 @@ def test_csv_is_shuffled_and_json_only_on_request(spark, tmp_path):
 
     def lines(export, name, *seed):
         export(labelled, str(tmp_path / name), *seed)
-        return [line for file in sorted((tmp_path / name).glob("part-*")) for line in file.read_text().splitlines()]
+        return [line for file in sorted((tmp_path / name).glob("*/part-*")) for line in file.read_text().splitlines()]
 
     csv, plain = lines(training_sets.export_csv, "csv"), lines(training_sets.export_json, "plain")
     shuffled = lines(training_sets.export_json, "shuffled", 1)
@@ -106,6 +130,9 @@ def test_appending_skips_batches_that_are_loaded_and_leaves_files_in_place(spark
     store.append(first.union(stored(spark, (2, "b"), batch_key="b")))
     assert contents(store) == [(1, "a"), (1, "old"), (1, "old"), (2, "b")]
     assert original_files <= set(store.read().inputFiles())
+    store.table.compact()
+    store.append(first)
+    assert (len(store.table.current().parts), store.read().count()) == (2, 4)
 
 
 def test_upserting_is_repeatable_and_rewrites_only_the_parts_it_must(spark, tmp_path):
@@ -146,8 +173,9 @@ def test_posts_go_into_a_database_and_come_back(spark, tmp_path):
 
 def test_a_keyed_table_spreads_a_hot_key_over_sorted_files(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "tag string, id bigint", "tag")
+    entries = spark.range(30_000, numPartitions=9).selectExpr("if(id % 10 = 0, string(id), 'hot') AS tag", "id")
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}):
-        table.replace(spark.range(30_000, numPartitions=9).selectExpr("if(id % 10 = 0, string(id), 'hot') AS tag", "id"))
+        table.replace(entries)
     files = [pq.read_table(file)["tag"].to_pylist() for file in tmp_path.rglob("*.parquet")]
     assert max(tags.count("hot") for tags in files) <= 9000
     assert all(tags == sorted(tags) for tags in files)
@@ -184,10 +212,11 @@ def test_saving_a_key_again_replaces_only_that_model(spark, tmp_path):
 
     store = ModelStore(spark, str(tmp_path), "term string")
     store.save(models(("007", "old"), ("a/b", "kept"), ("emptied", "old"), ("", "unnamed")))
-    store.save(models(("007", "new")), keys=["emptied"])
+    store.save(models(("007", "new")), replacing=["emptied"])
     assert tuples(store.load()) == [("", "unnamed"), ("007", "new"), ("a/b", "kept")]
     assert tuples(store.load("a/b")) == [("a/b", "kept")]
-    assert "PartitionFilters: []" not in physical_plan(store.load("a/b"))
+    assert len(store.load("a/b").inputFiles()) == 1
+    assert store.keys() == ["", "007", "a/b"]
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

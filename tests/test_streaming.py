@@ -1,5 +1,6 @@
 """Streams give the batch result however their input is delivered, and across stops and restarts."""
 
+import os
 from dataclasses import replace
 from datetime import datetime, timedelta
 
@@ -99,6 +100,7 @@ def test_each_capture_file_is_ingested_once(spark, tmp_path):
             run()
     assert run() == [(1, "hi ! ")]
     (folder / "USA-b.txt").write_text(message(1, "Hi!"))
+    os.utime(folder / "USA-b.txt", (0, datetime(2015, 9, 1).timestamp()))
     assert run() == [(1, "hi ! "), (1, "hi ! ")]
 
 
