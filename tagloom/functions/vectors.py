@@ -59,12 +59,13 @@ def cosine(left: ColumnOrName, right: ColumnOrName) -> Column:
     return vector_cosine(left, right)
 
 
-def sum_of_directions(vectors: ColumnOrName, weights: ColumnOrName) -> Column:
-    """The weighted sum of a non-empty array of vectors, each first scaled to length 1."""
+def weighted_sum(vectors: ColumnOrName, weights: ColumnOrName, of_units: bool = False) -> Column:
+    """The weighted sum of a non-empty array of vectors; with ``of_units`` each is first scaled to length 1."""
 
     @F.arrow_udf("array<double>")
-    def direction_sum(groups: pa.Array, factors: pa.Array) -> pa.Array:
-        weighted = unit_rows(as_matrix(groups.flatten())) * factors.flatten().to_numpy()[:, None]
+    def vector_sum(groups: pa.Array, factors: pa.Array) -> pa.Array:
+        matrix = as_matrix(groups.flatten())
+        weighted = (unit_rows(matrix) if of_units else matrix) * factors.flatten().to_numpy()[:, None]
         return as_vectors(sum_by_list(weighted, groups.value_parent_indices().to_numpy(), len(groups)))
 
-    return direction_sum(vectors, weights)
+    return vector_sum(vectors, weights)

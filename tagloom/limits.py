@@ -38,4 +38,4 @@ SHARD_TOKENS = Limit("spark.tagloom.shardTokens", 500_000)
 KEY_BUCKETS = Limit("spark.tagloom.keyBuckets", 16)
 
 #: Most lines that one task writes to one text file when an archive is unpacked.
-FILE_LINES = Limit("spark.tagloom.fileLines", 250_000)
+FILE_LINES = Limit("spark.tagloom.fileLines", 25_000)

@@ -1,43 +1,86 @@
 """Stored posts in a SQL database, for tools that read them there."""
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from tagloom.sources.post_store import COLUMNS
+from tagloom.sources.workspace import checkpoint
+
+_UPLOAD_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
 class JdbcPostStore:
     """A database table of ``id, text, created_at``, read and written over at most ``connections`` connections.
 
-    Each partition is written in a transaction of its own. A load that fails, or whose task is run again
-    after committing, can leave rows missing or doubled; ``PostStore`` is the exactly-once choice.
+    Spark commits each partition on its own, so a stopped job would leave half a load, and a task that is run
+    again after committing would double its rows. Loads therefore go to a staging table, are counted there, and
+    reach the real table in one transaction. Unlike ``PostStore``, this does not remember which files it holds.
     """
 
     spark: SparkSession
     url: str
     table: str
-    properties: Mapping[str, str] = field(default_factory=dict)
+    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
     def read(self) -> DataFrame:
         """The table, read in ranges of ``id``. Spark asks only for the columns that are used."""
-        reader = self.spark.read.format("jdbc").options(url=self.url, dbtable=self.table, **self.properties)
-        lowest, highest = reader.load().selectExpr("min(id)", "max(id)").first()
-        if lowest is not None:
-            reader = reader.options(
-                partitionColumn="id", lowerBound=lowest, upperBound=highest, numPartitions=self.connections
-            )
-        return reader.option("fetchsize", 10_000).load()
+        column = self._quoted("id")
+        lowest, highest = self._ask(f"SELECT min({column}) AS lowest, max({column}) AS highest FROM {self.table}")
+        ranges = {"partitionColumn": "id", "lowerBound": lowest, "upperBound": highest} if lowest is not None else {}
+        return self._reader().load(dbtable=self.table, numPartitions=self.connections, fetchsize=10_000, **ranges)
 
     def replace(self, posts: DataFrame) -> None:
-        self._write(posts, "overwrite")
+        self._load(posts, f"DELETE FROM {self.table}")
 
     def append(self, posts: DataFrame) -> None:
-        self._write(posts, "append")
+        self._load(posts)
+
+    def _load(self, posts: DataFrame, *first: str) -> None:
+        rows = checkpoint(posts.select(*COLUMNS))
+        expected, columns = rows.count(), ", ".join(map(self._quoted, COLUMNS))
+        staging = f"{self.table}_load_{uuid.uuid4().hex[:8]}"
+        for table in (self.table, staging):
+            self._upload(rows.limit(0), table)
+        try:
+            for _ in range(_UPLOAD_ATTEMPTS):
+                self._upload(rows, staging)
+                if self._ask(f"SELECT count(*) AS uploaded FROM {staging}")[0] == expected:
+                    self._transact(*first, f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {staging}")
+                    return
+                self._transact(f"DELETE FROM {staging}")
+            raise RuntimeError(f"Retried tasks doubled rows in {_UPLOAD_ATTEMPTS} uploads; {self.table} is unchanged")
+        finally:
+            self._transact(f"DROP TABLE {staging}")
+
+    def _upload(self, rows: DataFrame, table: str) -> None:
+        """Append to a table, which is created if it does not exist."""
+        writer = rows.write.options(batchsize=10_000, numPartitions=self.connections)
+        writer.jdbc(self.url, table, "append", dict(self.properties))
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format("jdbc").options(url=self.url, **self.properties)
+
+    def _ask(self, query: str) -> tuple:
+        return self._reader().load(query=query).first()
+
+    def _quoted(self, column: str) -> str:
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
 
-    def _write(self, posts: DataFrame, mode: str) -> None:
-        rows = posts.select(*COLUMNS).repartition(self.connections)
-        rows.write.option("batchsize", 10_000).jdbc(self.url, self.table, mode, dict(self.properties))
+    def _transact(self, *statements: str) -> None:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.properties))
+        connection = java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()

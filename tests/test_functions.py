@@ -138,7 +138,8 @@ def test_vector_arithmetic(spark):
     assert evaluate(spark, vectors.cosine(vectors.literal([2, 0]), vectors.literal([3, 4]))) == 0.6
     assert evaluate(spark, vectors.cosine(vectors.literal([2, 0]), F.lit(None).cast("array<float>"))) is None
     axes = F.array(vectors.literal([9, 0]), vectors.literal([0, 3]))
-    assert evaluate(spark, vectors.sum_of_directions(axes, F.lit([2, -1]))) == [2, -1]
+    assert evaluate(spark, vectors.weighted_sum(axes, F.lit([2, -1]))) == [18, -3]
+    assert evaluate(spark, vectors.weighted_sum(axes, F.lit([2, -1]), of_units=True)) == [2, -1]
 
 
 def test_dictionary_finds_every_key_and_no_other(spark):

@@ -1,6 +1,7 @@
 """Writing files and stores and reading them back, and what a stop in the middle of a write leaves behind."""
 
 from types import SimpleNamespace
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -158,23 +159,45 @@ def test_a_stopped_change_leaves_no_trace_and_a_rerun_completes_it(spark, tmp_pa
     assert contents(store) == ([(2, "new")] if change is PostStore.replace else [(1, "old"), (2, "new")])
 
 
-def test_posts_go_into_a_database_and_come_back(spark, tmp_path):
-    # Spark's bundled Derby runs in memory inside this session; it is no server and opens no port.
+@pytest.fixture
+def database(spark, tmp_path):
+    """A table in Spark's bundled Derby, which runs in memory inside this session: no server and no port."""
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    store = JdbcPostStore(spark, "jdbc:derby:memory:posts;create=true", "stored_posts", connections=3)
-    store.replace(stored(spark))
-    assert contents(store) == []
-    store.replace(stored(spark, (2**62, "it's #tea."), (1, None)))
-    store.append(stored(spark, (1, "x" * 50_000)))
-    assert contents(store) == [(1, "x" * 50_000), (1, None), (2**62, "it's #tea.")]
-    assert "numPartitions=3" in physical_plan(store.read())
-    assert tuples(training.stored_corpus(store.read()))[-1] == (2**62, ["its", "#tea"])
+    return JdbcPostStore(spark, f"jdbc:derby:memory:{tmp_path.name};create=true", "stored_posts", connections=3)
+
+
+def test_a_database_load_survives_doubled_tasks_and_a_stop(spark, database):
+    upload, retried = JdbcPostStore._upload, []
+
+    def upload_twice_at_first(store, rows, table):
+        upload(store, rows, table)
+        if not retried and not rows.isEmpty():
+            retried.append(table)
+            upload(store, rows, table)
+
+    with mock.patch.object(JdbcPostStore, "_upload", upload_twice_at_first):
+        database.append(stored(spark, (1, "once")))
+    assert retried and contents(database) == [(1, "once")]
+    with stop_at(JdbcPostStore, "_ask"):
+        database.replace(stored(spark, (2, "never")))
+    assert contents(database) == [(1, "once")]
+
+
+def test_posts_go_into_a_database_and_come_back(spark, database):
+    database.replace(stored(spark))
+    assert contents(database) == []
+    database.replace(stored(spark, (2**62, "it's #tea."), (1, None)))
+    database.append(stored(spark, (1, "x" * 50_000)))
+    assert contents(database) == [(1, "x" * 50_000), (1, None), (2**62, "it's #tea.")]
+    assert "numPartitions=3" in physical_plan(database.read())
+    assert tuples(training.stored_corpus(database.read()))[-1] == (2**62, ["its", "#tea"])
 
 
-def test_a_keyed_table_spreads_a_hot_key_over_sorted_files(spark, tmp_path):
+@pytest.mark.parametrize("buckets", [4, 40])
+def test_a_keyed_table_spreads_a_hot_key_over_sorted_files(spark, tmp_path, buckets):
     table = KeyedTable(spark, str(tmp_path), "tag string, id bigint", "tag")
     entries = spark.range(30_000, numPartitions=9).selectExpr("if(id % 10 = 0, string(id), 'hot') AS tag", "id")
-    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}):
+    with settings(spark, {KEY_BUCKETS.key: buckets, "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}):
         table.replace(entries)
     files = [pq.read_table(file)["tag"].to_pylist() for file in tmp_path.rglob("*.parquet")]
     assert max(tags.count("hot") for tags in files) <= 9000
