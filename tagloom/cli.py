@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from tagloom import commands
 from tagloom.functions.emoticons import SMILEY
-from tagloom.operators import cooccurrence, corpus, hashtag_index, similarity
+from tagloom.operators import cooccurrence, corpus, hashtag_index, search, similarity
 from tagloom.operators.batches import BATCH_SIZE, BatchChoice
 from tagloom.plans.training import NATIONAL
 from tagloom.session import build_session
@@ -51,6 +51,9 @@ def _parser() -> ArgumentParser:
     add = command(commands.watch, _captures, _trigger, _micro_batches)
     add("--store", required=True, help="stored-posts folder")
 
+    add = command(commands.merge, _captures)
+    add("--store", required=True, help="stored-posts folder")
+
     add = command(commands.combine, _output)
     add("--folder", required=True, help="folder of text files")
     add("--pattern", default=TRAINING_PATTERN, help="default: %(default)s")
@@ -63,6 +66,12 @@ def _parser() -> ArgumentParser:
     add("--shuffle", action="store_true", help="shuffle JSON too; CSV always is")
     add("--seed", type=int, default=corpus.SEED)
 
+    command(commands.train_classifier, _captures, _output)
+
+    add = command(commands.analyze, _captures, _stop_words, _rows)
+    add("--classifier", help="output folder of 'train-classifier'; default: label by emoticons")
+    add("--limit", type=int, default=100, help="words per label")
+
     add = command(commands.train, _corpus, _table, _output, _training_settings, _stop_words)
     add("--name", default="USmodel", help="start of the model keys")
     add("--label", default="", help="added to the model keys after the settings")
@@ -74,9 +83,20 @@ def _parser() -> ArgumentParser:
     add = command(commands.train_more, _corpus, _table, _output)
     add("--model", required=True, help="model key")
 
-    add = command(commands.recommend, _rows)
+    add = command(commands.refresh_index, _corpus, _table, _trained)
+    add("--segment", required=True, help="a name for these posts, such as their day; adding it again replaces them")
+
+    add = command(commands.lookup, _trained, _rows)
+    add("tags", nargs="+")
+    add("--full", action="store_true", help="use the full index instead of the short one")
+
+    add = command(commands.summarize, _corpus, _table)
+    add("terms", nargs="+")
+    add("--posts", type=int, default=search.POSTS_PER_TOPIC, help="how many of a term's posts to choose from")
+    add("--words", type=int, default=100, help="most words per summary")
+
+    add = command(commands.recommend, _trained, _rows)
     add("terms", nargs="+")
-    add("--trained", required=True, help="output folder of 'train'")
     add("--model", action="append", help="model key; default: all")
     add("--limit", type=int, default=similarity.LIST_LENGTH, help="terms of each kind")
     add("--pool", type=int, default=similarity.POOL_SIZE, help="nearest terms to pick them from")
@@ -106,6 +126,10 @@ def _captures(parser: ArgumentParser) -> None:
     parser.add_argument("--captures", required=True, help="folder of capture files")
 
 
+def _trained(parser: ArgumentParser) -> None:
+    parser.add_argument("--trained", required=True, help="output folder of 'train'")
+
+
 def _capture_files(parser: ArgumentParser) -> None:
     parser.add_argument("--file-size", type=int, default=BATCH_SIZE, help="messages per file")
     parser.add_argument("--box", nargs=4, type=float, action="append", metavar=tuple("WSEN"), help="default: the US")
@@ -144,7 +168,7 @@ def _stop_words(parser: ArgumentParser) -> None:
 
 
 def _rows(parser: ArgumentParser) -> None:
-    parser.add_argument("--rows", type=int, default=200, help="most rows to print")
+    parser.add_argument("--rows", type=int, default=300, help="most rows to print")
 
 
 def _training_settings(parser: ArgumentParser) -> None:

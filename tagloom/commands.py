@@ -8,10 +8,10 @@ from pkgutil import resolve_name
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.functions import geo
-from tagloom.operators import cooccurrence, similarity
+from tagloom.operators import cooccurrence, hashtag_index, search, similarity, summaries
 from tagloom.operators.batches import BatchChoice
 from tagloom.operators.word2vec import Settings
-from tagloom.plans import end_to_end, processing, replay, training, training_sets
+from tagloom.plans import analysis, end_to_end, processing, replay, training, training_sets
 from tagloom.sources import captures, schemas, tables
 from tagloom.sources.jdbc import JdbcPostStore
 from tagloom.sources.post_store import PostStore
@@ -58,6 +58,11 @@ def watch(spark: SparkSession, args: Namespace) -> None:
     ingest.ingest_captures(spark, args.captures, store, args.files_per_batch, _trigger(args)).awaitTermination()
 
 
+def merge(spark: SparkSession, args: Namespace) -> None:
+    """Load the posts of capture files into the stored-posts table by id, replacing stored rows with those ids."""
+    processing.merge_posts(captures.read_posts(spark, args.captures), PostStore(spark, args.store))
+
+
 def combine(spark: SparkSession, args: Namespace) -> None:
     """Join text files, chosen by pattern or by name, into one corpus."""
     written = processing.combine_files(spark, args.folder, args.output, args.pattern, args.names, args.shuffle_seed)
@@ -74,6 +79,21 @@ def export(spark: SparkSession, args: Namespace) -> None:
     print(f"Written to {written}")
 
 
+def train_classifier(spark: SparkSession, args: Namespace) -> None:
+    """Learn a sentiment classifier from the emoticons in capture files, and show how it does on held-out posts."""
+    labelled = training_sets.labelled_originals(captures.read_posts(spark, args.captures), keep_neutral=False)
+    outcomes = training_sets.train_classifier(labelled, args.output).groupBy("label", "predicted").count()
+    outcomes.orderBy("label", "predicted").show()
+
+
+def analyze(spark: SparkSession, args: Namespace) -> None:
+    """Show the most frequent words of each sentiment among the original posts of capture files."""
+    classifier = training_sets.load_classifier(spark, args.classifier) if args.classifier else None
+    posts, stop_words = captures.read_posts(spark, args.captures), tables.read_stop_words(spark, args.stop_words)
+    ranked = analysis.frequent_words_by_sentiment(posts, stop_words, classifier, args.limit)
+    ranked.orderBy("label", "rank").show(args.rows, truncate=False)
+
+
 def train(spark: SparkSession, args: Namespace) -> None:
     """Save the hashtag indexes of stored posts or of a text corpus, and train vector models on it."""
     posts, output, settings = _corpus(spark, args), training.TrainingOutput(spark, args.output), _settings(args)
@@ -96,6 +116,25 @@ def train_more(spark: SparkSession, args: Namespace) -> None:
     training.continue_training(_corpus(spark, args), training.TrainingOutput(spark, args.output), args.model)
 
 
+def refresh_index(spark: SparkSession, args: Namespace) -> None:
+    """Add new posts to the full hashtag index that 'train' saved, without rebuilding it."""
+    training.TrainingOutput(spark, args.trained).index.add(hashtag_index.entries(_corpus(spark, args)), args.segment)
+
+
+def lookup(spark: SparkSession, args: Namespace) -> None:
+    """Show example posts for some hashtags, from a saved index."""
+    output = training.TrainingOutput(spark, args.trained)
+    entries = (output.index if args.full else output.short_index).lookup(args.tags)
+    entries.orderBy("tag", "id").show(args.rows, truncate=False)
+
+
+def summarize(spark: SparkSession, args: Namespace) -> None:
+    """Show a short summary of what is posted about each of some terms."""
+    terms = spark.createDataFrame(zip(args.terms), "term string")
+    topics = search.topics(search.matches(_corpus(spark, args), terms), args.posts)
+    summaries.summarize(topics, args.words).orderBy("term").show(len(args.terms), truncate=False, vertical=True)
+
+
 def recommend(spark: SparkSession, args: Namespace) -> None:
     """Show the words and hashtags that saved models put nearest to some terms."""
     models = training.TrainingOutput(spark, args.trained).models.load(args.model)

@@ -23,6 +23,7 @@ def marker_score(text: ColumnOrName, marker: str) -> Column:
 
 
 def polarity_label(polarity: ColumnOrName) -> Column:
+    """``pos``, ``neg`` or ``net`` by the sign of a number."""
     polarity = as_column(polarity)
     return F.when(polarity > 0, POSITIVE).when(polarity < 0, NEGATIVE).otherwise(NEUTRAL)
 

@@ -12,6 +12,8 @@ from tagloom.functions.columns import ColumnOrName, as_column
 
 
 class Box(NamedTuple):
+    """An area between two longitudes and two latitudes, in degrees."""
+
     west: float
     south: float
     east: float
@@ -35,6 +37,7 @@ BAY_AREA = Box(-122.75, 36.8, -121.75, 37.8)
 
 
 def coordinates(place: ColumnOrName = "place") -> Column:
+    """The place's rings, unchanged."""
     return as_column(place)["bounding_box"]["coordinates"]
 
 
@@ -58,6 +61,7 @@ def latitudes(ring: ColumnOrName) -> Column:
 
 
 def mean(numbers: ColumnOrName) -> Column:
+    """The mean of an array, added up from left to right."""
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number) / F.size(numbers)
 
 

@@ -56,4 +56,5 @@ def append_hashtag(text: ColumnOrName, hashtag: ColumnOrName) -> Column:
 
 
 def page_url(hashtag: ColumnOrName, base_url: str = HASHTAG_PAGE) -> Column:
+    """The link to a hashtag's page: the base and the hashtag without its first character, unescaped."""
     return F.concat(F.lit(base_url), F.substr(hashtag, F.lit(2)))

@@ -13,6 +13,7 @@ def as_array(column: pa.Array | pa.ChunkedArray) -> pa.Array:
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
+    """One row per vector. The vectors must all have the same length and none may be null."""
     values = as_array(vectors).flatten().to_numpy(zero_copy_only=False).astype(dtype)
     return values.reshape(len(vectors), len(vectors[0]) if len(vectors) else 0)
 
@@ -27,6 +28,7 @@ def as_vectors(matrix: np.ndarray) -> pa.ListArray:
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """The rows scaled to length 1; an all-zero row stays as it is."""
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
     return matrix / np.where(lengths > 0, lengths, 1)
 

@@ -61,6 +61,7 @@ def tokens_without(text: ColumnOrName, substrings: Sequence[str]) -> Column:
 
 
 def to_ascii(text: ColumnOrName) -> Column:
+    """Delete all non-ASCII characters."""
     return F.regexp_replace(text, NON_ASCII, "")
 
 
@@ -119,6 +120,7 @@ def pad_symbols(text: ColumnOrName) -> Column:
 
 
 def drop_tokens_containing(text: ColumnOrName, substrings: Sequence[str]) -> Column:
+    """The text without the tokens that contain any of ``substrings``, the others joined by single spaces."""
     return joined(tokens_without(text, substrings))
 
 

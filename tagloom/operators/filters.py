@@ -13,6 +13,7 @@ ENGLISH = ("en",)
 
 
 def where_equal(frame: DataFrame, column: str, value: Any) -> DataFrame:
+    """The rows whose ``column`` equals ``value``; ``None`` matches nulls."""
     return frame.where(F.col(column).eqNullSafe(value))
 
 

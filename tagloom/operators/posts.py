@@ -13,6 +13,7 @@ from tagloom.sources.workspace import checkpoint
 
 
 def denoised(posts: DataFrame) -> DataFrame:
+    """The posts with ``text.denoise`` applied to their ``text``."""
     return posts.withColumn("text", once(text.denoise("text")))
 
 

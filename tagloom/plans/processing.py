@@ -67,6 +67,7 @@ def status_report(spark: SparkSession, capture_dir: str, choice: BatchChoice) ->
 
 
 def files_processed(report: DataFrame) -> int:
+    """How many files of a ``status_report`` give posts to the job."""
     return report.where("status = 'processed'").count()
 
 

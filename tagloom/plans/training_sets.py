@@ -41,4 +41,5 @@ def train_classifier(labelled: DataFrame, path: str) -> DataFrame:
 
 
 def load_classifier(spark: SparkSession, path: str) -> Classifier:
+    """The classifier that ``train_classifier`` saved at ``path``."""
     return sentiment_model.as_classifier(PipelineModel.load(published(spark, path)))

@@ -1,11 +1,10 @@
 """The mood of posts, by their emoticons or by a classifier."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tagloom.functions import emoticons, text
+from tagloom.functions import emoticons
 from tagloom.operators import filters, posts, regions, sentiment
-from tagloom.plans import training_sets
+from tagloom.plans import analysis, training_sets
 from tagloom.sources import captures, corpora
 from tagloom.sources.tables import read_table, unpack_table
 from tagloom.sources.workspace import new_folder
@@ -29,9 +28,8 @@ def classified_stored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analyze_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most frequent words of the original posts that emoticons call positive, negative and neutral."""
-    labelled = sentiment.classify(posts.denoised(filters.originals(read_table(spark, data_dir, "posts"))))
-    bare = labelled.withColumn("text", text.strip_punctuation(F.lower("text")))
-    return sentiment.top_terms(bare, read_table(spark, data_dir, "stop_words"))
+    stop_words = read_table(spark, data_dir, "stop_words")
+    return analysis.frequent_words_by_sentiment(read_table(spark, data_dir, "posts"), stop_words)
 
 
 def classify_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,11 +17,13 @@ _WORK_HEAVY_TABLES = ("posts", "stored_posts", "feed_messages", "requests", "ana
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of ``schemas.TABLES``, from ``<data_dir>/<name>.parquet``."""
     table = spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
     return spread(table) if name in _WORK_HEAVY_TABLES else table
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """``read_table`` as a stream."""
     return stream_parquet(spark, f"{data_dir}/{name}.parquet", schemas.TABLES[name], files_per_batch)
 
 

@@ -30,13 +30,16 @@ class VersionedFolder:
         self.spark, self.folder = spark, Folder(spark, path)
 
     def current(self) -> Version:
+        """The latest version; an empty one if nothing has been written."""
         versions = self.folder.names(_VERSIONS)
         return Version(**json.loads(self.folder.read(f"{_VERSIONS}/{versions[-1]}"))) if versions else Version()
 
     def new_part(self) -> str:
+        """An unused name for the subfolder that the next version is to be written to."""
         return f"part={self.current().number + 1:09d}-{uuid.uuid4().hex[:8]}"
 
     def switch_to(self, parts: Sequence[str], batch: int | None = None) -> None:
+        """Make the given, fully written parts the content. This is the one step that readers can see."""
         previous = self.current()
         version = Version(previous.number + 1, list(parts), previous.last_batch if batch is None else batch)
         self.folder.write(f"{_VERSIONS}/{version.number:09d}.json", [json.dumps(version._asdict()).encode()])

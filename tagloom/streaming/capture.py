@@ -37,6 +37,8 @@ class RollingCapture:
         boxes: Sequence[geo.Box] = geo.CONTINENTAL_US,
         trigger: Trigger = CATCH_UP,
     ) -> StreamingQuery:
+        """Start collecting, from where the last run in this folder stopped."""
+
         def write(delivery: DataFrame, batch_id: int) -> None:
             lines = batches.cut(delivery, file_size).withColumn("batch_key", batches.unique_batch_key())
             files = lines.withColumns({"file_name": captures.file_name_of("batch_key"), "line": F.col("message")})

@@ -17,6 +17,7 @@ from tagloom.functions.columns import once
 from tagloom.operators import cooccurrence, corpus, filters, hashtag_index, regions, sentiment
 from tagloom.operators.lookups import lookup_join
 from tagloom.operators.posts import denoised, with_first_hashtag
+from tagloom.operators.sizing import spread
 from tagloom.sources import messages, schemas
 from tagloom.sources.versioned import VersionedTable
 from tagloom.sources.workspace import checkpoint
@@ -27,6 +28,8 @@ Step = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class LiveTable:
+    """A saved aggregate, and the two steps that keep it current."""
+
     table: VersionedTable
     #: From a micro-batch to rows of the table.
     aggregate: Step
@@ -35,15 +38,17 @@ class LiveTable:
     max_parts: int = 32
 
     def follow(self, stream: DataFrame, trigger: Trigger = CATCH_UP) -> StreamingQuery:
+        """Start adding a stream, from where the last run on this table stopped."""
         return write_once(stream, self.table, self.add_batch, trigger)
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows, parts = self.aggregate(batch), self.table.current().parts
+        rows, parts = self.aggregate(spread(batch)), self.table.current().parts
         if len(parts) >= self.max_parts:
             rows, parts = self.merge(rows.unionByName(self.table.read(parts))), ()
         self.table.commit(rows, parts, batch_id)
 
     def read(self) -> DataFrame:
+        """The aggregate of everything that has been added so far."""
         parts = self.table.current().parts
         rows = self.table.read(parts)
         return self.merge(rows) if len(parts) > 1 else rows

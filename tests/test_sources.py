@@ -1,5 +1,6 @@
 """Writing files and stores and reading them back, and what a stop in the middle of a write leaves behind."""
 
+import string
 from types import SimpleNamespace
 from unittest import mock
 
@@ -208,10 +209,12 @@ def test_a_keyed_table_spreads_a_hot_key_over_sorted_files(spark, tmp_path, buck
 def test_a_lookup_opens_only_its_own_bucket(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "tag string", "tag")
     table.replace(spark.range(200).selectExpr("string(id) AS tag"))
-    others = [file for file in tmp_path.rglob("*.parquet") if "70" not in pq.read_table(file)["tag"].to_pylist()]
+    files = list(tmp_path.rglob("*.parquet"))
+    [own_bucket] = {file.parent for file in files if "70" in pq.read_table(file)["tag"].to_pylist()}
+    others = [file for file in files if file.parent != own_bucket]
     for file in others:
         file.write_text("deliberately corrupted by the test")
-    assert len(others) == 15
+    assert len({file.parent for file in others}) == 15
     assert tuples(table.lookup("70")) == [("70",)]
 
 
@@ -242,6 +245,13 @@ def test_saving_a_key_again_replaces_only_that_model(spark, tmp_path):
     assert store.keys() == ["", "007", "a/b"]
 
 
+def test_any_text_can_be_a_model_key(spark, tmp_path):
+    rows = sorted((key, "term") for key in [string.punctuation, "a}b", "%41", " new york ", "..", "_hidden"])
+    store = ModelStore(spark, str(tmp_path), "term string")
+    store.save(spark.createDataFrame(rows, "model_key string, term string"))
+    assert tuples(store.load()) == rows
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     [file] = workspace.stage(spark.range(1, numPartitions=1)).inputFiles()
     assert Folder(spark, file).uri.startswith(Folder(spark, workspace.shared_folder(spark)).uri)
