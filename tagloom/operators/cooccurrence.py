@@ -18,12 +18,31 @@ from tagloom.sources.workspace import checkpoint
 
 LIST_LENGTH = 10
 
+_TOKENS_PER_PIECE = 250
+
 
 def _tagged(corpus: DataFrame) -> DataFrame:
     tags = once(F.filter("tokens", hashtags.starts_with_mark))
     return corpus.withColumns({"partners": tags, "copies": F.lit(1)}).where(F.size("partners") > 0)
 
 
+def _distinct_pieces(corpus: DataFrame) -> DataFrame:
+    """``tokens, held, copies``: posts cut into short pieces, each with all the tokens that its post holds.
+
+    A post gives a pair for every query and token in it. So copies are counted rather than paired again, and a
+    very long post is shared out among tasks.
+    """
+    size = F.size("tokens")
+    starts = F.explode(F.sequence(F.lit(1), F.greatest(size, F.lit(1)), F.lit(_TOKENS_PER_PIECE)))
+    return (
+        corpus.select("tokens", F.when(size > _TOKENS_PER_PIECE, F.array_distinct("tokens")).alias("held"))
+        .withColumn("start", starts)
+        .groupBy(F.slice("tokens", F.col("start"), _TOKENS_PER_PIECE).alias("tokens"), "held")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("held", F.coalesce("held", "tokens"))
+    )
+
+
 def _pair_counts(posts: DataFrame, queries: DataFrame, partner: str) -> DataFrame:
     """How often each of a post's ``partners`` occurs in the posts whose ``tokens`` hold each query."""
     held = posts.select(F.explode(F.array_distinct("tokens")).alias("query"), "partners", "copies")
@@ -49,9 +68,8 @@ def top_hashtags(corpus: DataFrame, queries: DataFrame, limit: int = LIST_LENGTH
 
 def recommend(corpus: DataFrame, queries: DataFrame, stop_words: DataFrame, limit: int = LIST_LENGTH) -> DataFrame:
     """For each ``term`` of ``queries``, the most frequent words and hashtags of the posts that hold it."""
-    # A post gives a pair for every query and token in it, so copies of it are counted rather than paired again.
-    distinct = corpus.groupBy("tokens").agg(F.count("*").alias("copies")).withColumn("all_tokens", F.col("tokens"))
-    posts = without_stop_words(distinct, stop_words).selectExpr("all_tokens AS tokens", "tokens AS partners", "copies")
+    pieces = without_stop_words(_distinct_pieces(corpus), stop_words)
+    posts = pieces.selectExpr("held AS tokens", "tokens AS partners", "copies")
     return _top_of_each_kind(_pair_counts(posts, queries, "term"), ["query"], limit)
 
 
