@@ -27,16 +27,25 @@ def is_nonzero(vector: ColumnOrName) -> Column:
 def _where_present(compute: Callable[..., np.ndarray], *columns: pa.Array) -> pa.Array:
     present = np.logical_and.reduce([column.is_valid().to_numpy(zero_copy_only=False) for column in columns])
     result = compute(*(as_matrix(column.filter(present)) for column in columns))
-    packed = as_vectors(result) if result.ndim == 2 else pa.array(result)
-    return packed.take(pa.array(present.cumsum() - 1, mask=~present))
+    return _spread_over(present, as_vectors(result) if result.ndim == 2 else pa.array(result))
 
 
-def norm(vector: ColumnOrName) -> Column:
-    @F.arrow_udf("double")
-    def vector_norm(vectors: pa.Array) -> pa.Array:
-        return _where_present(lambda matrix: np.linalg.norm(matrix, axis=1), vectors)
+def _spread_over(present: np.ndarray, results: pa.Array) -> pa.Array:
+    return results.take(pa.array(present.cumsum() - 1, mask=~present))
+
+
+def norm_and_unit(vector: ColumnOrName) -> Column:
+    """A struct of the vector's length, ``norm``, and of ``unit`` as below, from one pass over it."""
+
+    @F.arrow_udf("norm double, unit array<double>")
+    def split_vector(vectors: pa.Array) -> pa.Array:
+        present = vectors.is_valid().to_numpy(zero_copy_only=False)
+        matrix = as_matrix(vectors.filter(present))
+        norms = np.linalg.norm(matrix, axis=1)
+        units = as_vectors(matrix / np.where(norms > 0, norms, 1)[:, None])
+        return _spread_over(present, pa.StructArray.from_arrays([norms, units], ["norm", "unit"]))
 
-    return vector_norm(vector)
+    return split_vector(vector)
 
 
 def unit(vector: ColumnOrName) -> Column:

@@ -1,4 +1,4 @@
-"""Size limits that decide how an operator runs. No limit makes it leave out any input or result.
+"""Size limits that decide how an operator runs and lays out its files, but never which rows it returns.
 
 Each limit is a Spark setting, so a cluster can tune it with ``--conf``. Every operator that
 consults one has a fully partitioned way to handle input beyond it.
@@ -6,7 +6,7 @@ consults one has a fully partitioned way to handle input beyond it.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -14,9 +14,10 @@ class Limit:
     key: str
     default: int
 
-    def of(self, frame: DataFrame) -> int:
-        """The value in force in the session that ``frame`` belongs to."""
-        return int(frame.sparkSession.conf.get(self.key, str(self.default)))
+    def of(self, owner: DataFrame | SparkSession) -> int:
+        """The value in force in a session, or in the one that a frame belongs to."""
+        spark = owner.sparkSession if isinstance(owner, DataFrame) else owner
+        return int(spark.conf.get(self.key, str(self.default)))
 
 
 #: Most rows of a lookup table that are embedded in the plan and probed without a join.
@@ -31,8 +32,8 @@ HOT_KEY_ROWS = Limit("spark.tagloom.hotKeyRows", 1_000_000)
 #: Vectors per block in searches and clusterings that do not broadcast the model.
 BLOCK_VECTORS = Limit("spark.tagloom.blockVectors", 20_000)
 
-#: Most tokens that one task trains on before the copies of a model are averaged.
-SHARD_TOKENS = Limit("spark.tagloom.shardTokens", 500_000)
+#: Bytes of input files per micro-batch of a stream, and so the most work that a stop can undo.
+BATCH_BYTES = Limit("spark.tagloom.batchBytes", 8 << 30)
 
 #: Folders that a saved index is divided into; a lookup opens one. Raise it as the index grows.
 KEY_BUCKETS = Limit("spark.tagloom.keyBuckets", 16)

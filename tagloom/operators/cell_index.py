@@ -1,11 +1,11 @@
 """Approximate nearest terms through an inverted file (Jégou et al. 2011).
 
-The model is divided into about ``sqrt(terms)`` cells of similar vectors, and a query is compared
-only with the terms of its nearest cells. How many cells that takes depends on the model, so it is
-measured on a sample of the queries against exact search. Reported similarities are exact.
+The model is divided into cells of similar vectors by k-means over all its terms, and a query is compared
+only with the terms of some cells. Each query chooses those for itself: from how near a cell's mean is and how
+widely its terms scatter, it estimates how many of its nearest terms the cell holds. Reported similarities are exact.
 
 The cells of a model that is measured to be small are broadcast. For a larger one, queries are sent to
-the cells that they visit.
+the cells that they visit. Both ways give the same rows.
 """
 
 import math
@@ -17,97 +17,116 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions.columns import uniform
-from tagloom.functions.matrices import as_array, as_lists, as_matrix, as_vectors, row_ranges, unit_rows
-from tagloom.limits import BLOCK_VECTORS
-from tagloom.operators.clustering import fit_centres
+from tagloom.functions.matrices import as_lists, as_matrix, row_ranges, unit_rows
 from tagloom.operators.corpus import SEED
 from tagloom.operators.neighbours import NEIGHBOURS, best_of, known, query_vectors, search_blocks
 from tagloom.operators.sizing import fits_broadcast
 from tagloom.operators.term_matrix import TermMatrix
 from tagloom.sources.workspace import checkpoint
 
-# The centres go to every task, so their number is bounded.
-_MAX_CELLS = 4096
-_FITTING_STEPS = 10
-_CALIBRATION_QUERIES = 500
+# Coordinates are summed as whole multiples of this, which gives the same sum however the model is partitioned.
+_GRAIN = 2.0**-28
 
 
 def nearest_terms(
-    queries: DataFrame, model: DataFrame, key: str, limit: int = 10, recall: float = 0.97, seed: int = SEED
+    queries: DataFrame,
+    model: DataFrame,
+    key: str,
+    limit: int = 10,
+    recall: float = 0.99,
+    cell_count: int | None = None,
+    fitting_steps: int = 4,
+    seed: int = SEED,
 ) -> DataFrame:
-    """``key, rank, term, similarity`` for ``limit`` terms near each query, ``recall`` of them truly nearest."""
+    """``key, rank, term, similarity`` for ``limit`` terms near each query.
+
+    A query visits the cells in which it expects the share ``recall`` of its truly nearest terms. The number of
+    cells is by default the root of the number of terms, so their means take 50 MB for a billion terms.
+    """
     queries, model = queries.select(key, "terms"), known(model).select("term", "vector")
+    starts = model.orderBy(F.xxhash64(F.lit(seed), "term")).limit(cell_count or math.isqrt(model.count()))
+    centres = unit_rows(as_matrix(starts.toArrow()["vector"]))
+    cells = _Cells(centres, centres, np.ones(len(centres)))
+    for _ in range(fitting_steps + 1 if len(centres) else 0):
+        cells = _gathered(model, unit_rows(cells.means))
     search = _search_broadcast if fits_broadcast(model) else _search_partitioned
-    sample = queries.orderBy(F.xxhash64(key)).limit(_CALIBRATION_QUERIES)
-    found = search(queries, sample, model, _centres(model, seed), limit, recall)
-    return found.select(key, "rank", "term", "similarity")
+    return search(queries, model, cells, limit, recall).select(key, "rank", "term", "similarity")
+
+
+@dataclass(frozen=True)
+class _Cells:
+    #: A term belongs to the cell whose centre is nearest.
+    centres: np.ndarray
+    #: The mean of each cell's unit vectors, and their number.
+    means: np.ndarray
+    sizes: np.ndarray
+
+    def visits(self, targets: np.ndarray, wanted: np.ndarray, recall: float) -> pa.ListArray:
+        """For each target, the fewest cells with at least its ``wanted`` terms and, likely, ``recall`` of the best."""
+        chosen = []
+        for part in row_ranges(len(targets), len(self.sizes)):
+            shares = self._shares(unit_rows(targets[part]), wanted[part, None])
+            order = np.argsort(-shares, kind="stable")
+            shares, sizes = np.take_along_axis(shares, order, 1), self.sizes[order]
+            is_needed = (shares.cumsum(axis=1) - shares < recall) | (sizes.cumsum(axis=1) - sizes < wanted[part, None])
+            chosen.append(as_lists(pa.array(order[is_needed]), is_needed.sum(axis=1)))
+        return pa.concat_arrays(chosen)
 
+    def _shares(self, targets: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """The expected share of each target's ``wanted`` nearest terms in each cell.
 
-def _centres(model: DataFrame, seed: int) -> np.ndarray:
-    """Cell centres of length 1, fitted to one block's worth of terms."""
-    terms = max(model.count(), 1)
+        The cosines within a cell are taken to follow a logistic curve, whose long tails allow for terms that do
+        not scatter evenly. Bisection finds the cosine that ``wanted`` terms of all cells together exceed.
+        """
+        typical = targets @ self.means.T
+        scatter = np.sqrt(np.maximum(1 - (self.means**2).sum(axis=1), 1e-6) / max(self.means.shape[1], 1))
 
-    def fit(block: pa.Table) -> pa.Table:
-        points, cells = TermMatrix(block).vectors, min(_MAX_CELLS, math.isqrt(terms))
-        return pa.table({"centre": as_vectors(fit_centres(points, cells, seed, _FITTING_STEPS))})
+        def above(cosine: np.ndarray) -> np.ndarray:
+            return self.sizes * (1 + np.tanh((typical - cosine) / (2 * scatter))) / 2
 
-    block = model.where(uniform(F.lit(seed), "term") < BLOCK_VECTORS.of(model) / terms)
-    return unit_rows(as_matrix(block.groupBy().applyInArrow(fit, "centre array<double>").toArrow()["centre"]))
+        reached = np.full((len(targets), 1), -2.0)
+        for step in 2.0 ** -np.arange(-1, 11):
+            reached += step * (above(reached + step).sum(axis=1, keepdims=True) >= wanted)
+        return above(reached) / above(reached).sum(axis=1, keepdims=True)
 
 
 def _cells_of(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     cells = np.zeros(len(vectors), dtype=np.int64)
     for part in row_ranges(len(vectors), len(centres)):
-        cells[part] = (vectors[part] @ centres.T).argmax(axis=1)
+        cells[part] = np.rint(vectors[part] @ centres.T / _GRAIN).argmax(axis=1)
     return cells
 
 
-@dataclass(frozen=True)
-class _Router:
-    centres: np.ndarray
-    sizes: np.ndarray
-    probes: int
-
-    @classmethod
-    def calibrated(
-        cls, centres: np.ndarray, sizes: np.ndarray, targets: np.ndarray, true_cells: np.ndarray, recall: float
-    ) -> "_Router":
-        """Visit as many cells as it takes for ``recall`` of the targets to reach the true cell given for each."""
-        scores = targets @ centres.T if len(targets) else np.zeros((0, 1))
-        needed = (scores >= np.take_along_axis(scores, true_cells[:, None], axis=1)).sum(axis=1)
-        return cls(centres, sizes, math.ceil(np.quantile(needed, recall)) if len(needed) else len(centres))
-
-    def visits(self, targets: np.ndarray, terms_needed: np.ndarray) -> pa.ListArray:
-        """Each target's nearest cells: ``probes`` of them, and more until they hold enough terms to fill its list."""
-        chosen = []
-        for part in row_ranges(len(targets), len(self.centres)):
-            order = np.argsort(-targets[part] @ self.centres.T, axis=1, kind="stable")
-            terms_before = np.cumsum(self.sizes[order], axis=1) - self.sizes[order]
-            wanted = (np.arange(len(self.centres)) < self.probes) | (terms_before < terms_needed[part, None])
-            chosen.append(as_lists(pa.array(order[wanted]), wanted.sum(axis=1)))
-        return pa.concat_arrays(chosen)
+def _gathered(model: DataFrame, centres: np.ndarray) -> _Cells:
+    """The cells that all terms form around the centres, without the empty ones."""
+    shape = len(centres), centres.shape[1] + 1
 
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape, np.int64)
+        for batch in batches:
+            vectors = unit_rows(as_matrix(batch["vector"]))
+            rows = np.column_stack([np.rint(vectors / _GRAIN), np.ones(len(vectors))]).astype(np.int64)
+            np.add.at(sums, _cells_of(vectors, centres), rows)
+        yield pa.record_batch({"place": np.flatnonzero(sums), "value": sums[sums != 0]})
 
-def _search_broadcast(
-    queries: DataFrame, sample: DataFrame, model: DataFrame, centres: np.ndarray, limit: int, recall: float
-) -> DataFrame:
-    key, table, asked = queries.columns[0], model.toArrow().sort_by("term"), as_array(sample.toArrow()["terms"])
-    whole = TermMatrix(table)
-    cells, (targets, _) = _cells_of(whole.vectors, centres), whole.sums(asked)
-    exact = whole.nearest(targets, asked, limit)
-    askers, neighbours = whole.locate(pa.ListArray.from_arrays(exact.offsets, exact.values.field("term")))
-    sizes = np.bincount(cells, minlength=len(centres))
-    router = _Router.calibrated(centres, sizes, targets[askers], cells[neighbours], recall)
-    shared = queries.sparkSession.sparkContext.broadcast((table, cells))
+    partial_sums = model.select("vector").mapInArrow(add, "place long, value long")
+    places, values = partial_sums.groupBy("place").sum("value").toArrow().columns
+    totals = np.bincount(places, values, math.prod(shape)).reshape(shape)
+    is_used = totals[:, -1] > 0
+    return _Cells(centres[is_used], _GRAIN * totals[is_used, :-1] / totals[is_used, -1:], totals[is_used, -1])
+
+
+def _search_broadcast(queries: DataFrame, model: DataFrame, cells: _Cells, limit: int, recall: float) -> DataFrame:
+    key, shared = queries.columns[0], queries.sparkSession.sparkContext.broadcast(_with_cell(model, cells).toArrow())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, cell_of_term = shared.value
-        vocabulary = TermMatrix(terms)
+        terms = shared.value
+        vocabulary, cell_of_term = TermMatrix(terms), terms["cell"].to_numpy()
         members = {cell: TermMatrix(terms.filter(cell_of_term == cell)) for cell in np.unique(cell_of_term)}
         for batch in batches:
-            sums, _ = vocabulary.sums(batch["terms"])
-            visits = router.visits(sums, limit + batch["terms"].value_lengths().fill_null(0).to_numpy())
+            sums, unknown = vocabulary.sums(batch["terms"])
+            own_terms = batch["terms"].value_lengths().fill_null(0).to_numpy() - unknown
+            visits = cells.visits(sums, limit + own_terms, recall)
             visitors, visited = visits.value_parent_indices().to_numpy(), visits.flatten().to_numpy()
             for cell, candidates in members.items():
                 rows = visitors[visited == cell]
@@ -118,24 +137,20 @@ def _search_broadcast(
     return best_of(queries.mapInArrow(search, schema), [key], limit)
 
 
-def _search_partitioned(
-    queries: DataFrame, sample: DataFrame, model: DataFrame, centres: np.ndarray, limit: int, recall: float
-) -> DataFrame:
-    @F.arrow_udf("long")
-    def nearest_cell(vectors: pa.Array) -> pa.Array:
-        return pa.array(_cells_of(as_matrix(vectors), centres))
-
-    key, members = queries.columns[0], checkpoint(model.withColumn("cell", nearest_cell("vector")))
-    targets = checkpoint(query_vectors(queries, model, key))
-    sampled = checkpoint(targets.join(sample, key, "semi"))
-    exact = search_blocks(sampled, members, key, limit).join(members.select("term", "cell"), "term").join(sampled, key)
-    truth, counts = exact.select("vector", "cell").toArrow(), members.groupBy("cell").count().toArrow()
-    sizes = np.bincount(counts["cell"], counts["count"], len(centres))
-    router = _Router.calibrated(centres, sizes, as_matrix(truth["vector"]), truth["cell"].to_numpy(), recall)
-
+def _search_partitioned(queries: DataFrame, model: DataFrame, cells: _Cells, limit: int, recall: float) -> DataFrame:
     @F.arrow_udf("array<long>")
-    def visits(vectors: pa.Array, terms_needed: pa.Array) -> pa.Array:
-        return router.visits(as_matrix(vectors), terms_needed.to_numpy())
+    def visits(vectors: pa.Array, wanted: pa.Array) -> pa.Array:
+        return cells.visits(as_matrix(vectors), wanted.to_numpy(), recall)
 
-    routed = checkpoint(targets.withColumn("cell", F.explode(visits("vector", limit + F.size("excluded")))))
+    key, members = queries.columns[0], checkpoint(_with_cell(model, cells))
+    cell = F.explode(visits("vector", limit + F.size("excluded")))
+    routed = checkpoint(query_vectors(queries, model, key).withColumn("cell", cell))
     return search_blocks(routed, members, key, limit, within=["cell"], merge_groups=True)
+
+
+def _with_cell(model: DataFrame, cells: _Cells) -> DataFrame:
+    @F.arrow_udf("long")
+    def nearest_cell(vectors: pa.Array) -> pa.Array:
+        return pa.array(_cells_of(unit_rows(as_matrix(vectors)), cells.centres))
+
+    return model.withColumn("cell", nearest_cell("vector"))

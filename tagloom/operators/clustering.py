@@ -1,12 +1,12 @@
 """k-means for many vector models at once, run to an exact fixed point.
 
 MLlib's ``KMeans`` fits one model per job and may leave clusters empty. Here every model is cut into
-blocks. Its first block gives the starting centres; if it has more blocks, Lloyd's iteration goes on
-across all of them, exchanging only per-block sums.
+blocks, which exchange only their sums. Lloyd's iteration starts from one cluster, and while clusters are missing
+each step opens another at a point drawn from the whole model, as k-means++ does. The sums are exact and the
+draws belong to the terms, so the result does not depend on how a model is cut.
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions.columns import bucket_of
+from tagloom.functions.columns import bucket_of, uniform
 from tagloom.functions.matrices import row_ranges, unit_rows
 from tagloom.limits import BLOCK_VECTORS
 from tagloom.operators.corpus import SEED
@@ -22,15 +22,18 @@ from tagloom.operators.lookups import lookup_join
 from tagloom.sources.workspace import checkpoint
 
 _SAME_POINT = 1e-10
+# Coordinates are summed as whole multiples of this, which gives the same sum in any order.
+_GRAIN = 2.0**-40
 _CENTRES = "model_key string, centres array<double>, settled boolean"
-_TALLY = "sums array<double>, sizes array<long>, worst_distance double, worst_point array<double>"
+_TALLY = "sums array<long>, sizes array<long>, bid double, bidder array<double>"
 
 
 class _Tally(NamedTuple):
     sums: np.ndarray
     sizes: np.ndarray
-    worst_distance: float
-    worst_point: np.ndarray
+    #: The highest bid to become a new centre, and the point that made it.
+    bid: float
+    bidder: np.ndarray
 
 
 def _assign(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -45,35 +48,24 @@ def _assign(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.nda
     return labels, np.linalg.norm(points - centres[labels], axis=1)
 
 
-def _tally(points: np.ndarray, centres: np.ndarray) -> _Tally:
+def _tally(points: np.ndarray, lots: np.ndarray, centres: np.ndarray) -> _Tally:
     labels, distances = _assign(points, centres)
-    sums = np.stack([points[labels == label].sum(axis=0) for label in range(len(centres))])
-    worst = distances.argmax()
-    return _Tally(sums.ravel(), np.bincount(labels, minlength=len(centres)), distances[worst], points[worst])
+    grains = np.rint(points / _GRAIN).astype(np.int64)
+    sums = np.stack([grains[labels == label].sum(axis=0) for label in range(len(centres))])
+    # With exponential lots, a point makes the highest bid with a chance in proportion to its squared distance.
+    bids = np.where(distances > _SAME_POINT, distances**2 / lots, 0)
+    return _Tally(sums.ravel(), np.bincount(labels, minlength=len(centres)), bids.max(), points[bids.argmax()])
 
 
 def _improve(centres: np.ndarray, tallies: Sequence[_Tally], clusters: int) -> tuple[np.ndarray, bool]:
-    """The clusters' means, and whether nothing moved. The worst-served point refills a missing cluster."""
+    """The clusters' means and, if one is missing, the highest bidder; and whether nothing moved."""
     sizes = sum(tally.sizes for tally in tallies)
-    means = sum(tally.sums for tally in tallies).reshape(centres.shape)[sizes > 0] / sizes[sizes > 0, None]
-    worst = max(tallies, key=lambda tally: tally.worst_distance)
-    if len(means) < clusters and worst.worst_distance > _SAME_POINT:
-        means = np.vstack([means, worst.worst_point])
-    return means, means.shape == centres.shape and np.abs(means - centres).max() < 1e-13
-
-
-def fit_centres(points: np.ndarray, clusters: int, seed: int, max_steps: int | None = None) -> np.ndarray:
-    """k-means++ and Lloyd's iteration on one block. Fewer distinct points give fewer centres."""
-    random = np.random.default_rng(seed)
-    seeds, gaps = [], np.full(len(points), 2.0)
-    while len(seeds) < clusters and gaps.max() > _SAME_POINT:
-        seeds.append(points[random.choice(len(points), p=gaps**2 / (gaps**2).sum())])
-        gaps = np.minimum(gaps, np.linalg.norm(points - seeds[-1], axis=1))
-    centres = np.stack(seeds)
-    for step in count(1):
-        centres, settled = _improve(centres, [_tally(points, centres)], clusters)
-        if settled or step == max_steps:
-            return centres
+    sums = sum(tally.sums.astype(object) for tally in tallies).astype(float).reshape(centres.shape)
+    means = _GRAIN * sums[sizes > 0] / sizes[sizes > 0, None]
+    best = max(tallies, key=lambda tally: tally.bid)
+    if len(means) < clusters and best.bid > 0:
+        means = np.vstack([means, best.bidder])
+    return means, np.array_equal(means, centres)
 
 
 def _unpacked(blocks: Iterator[pd.DataFrame]) -> Iterator[tuple[NamedTuple, np.ndarray]]:
@@ -83,40 +75,47 @@ def _unpacked(blocks: Iterator[pd.DataFrame]) -> Iterator[tuple[NamedTuple, np.n
             yield block, unit_rows(block.values.astype(np.float64).reshape(len(block.terms), -1))
 
 
-def _blocks(models: DataFrame) -> DataFrame:
-    """One row per block of a model: its ``terms`` in order, and their vectors end to end as ``values``."""
+def _blocks(models: DataFrame, seed: int) -> DataFrame:
+    """One row per block of a model: its ``terms`` in order, their ``lots``, and their vectors end to end."""
     sizes = checkpoint(models.groupBy("model_key").agg(F.ceil(F.count("*") / BLOCK_VECTORS.of(models)).alias("count")))
+    lots = F.transform("members.term", lambda term: -F.log(uniform(F.lit(seed), term)))
     return checkpoint(
         lookup_join(models, sizes, ["model_key"])
         .groupBy("model_key", bucket_of(F.col("count"), "term").alias("block"))
         .agg(F.sort_array(F.collect_list(F.struct("term", "vector"))).alias("members"))
-        .selectExpr("model_key", "block", "members.term AS terms", "flatten(members.vector) AS values")
+        .withColumn("lots", lots)
+        .selectExpr("model_key", "block", "members.term AS terms", "lots", "flatten(members.vector) AS values")
     )
 
 
-def _starting_centres(blocks: DataFrame, clusters: int, seed: int) -> DataFrame:
-    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _starting_centres(blocks: DataFrame, clusters: int) -> DataFrame:
+    """One centre at the origin. A model of a single block needs no exchange, and takes all its steps at once."""
+
+    def start(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block, points in _unpacked(batches):
-            yield pd.DataFrame([(block.model_key, fit_centres(points, clusters, seed).ravel(), block.alone)])
+            centres, settled = np.zeros((1, points.shape[1])), False
+            while block.alone and not settled:
+                centres, settled = _improve(centres, [_tally(points, block.lots, centres)], clusters)
+            yield pd.DataFrame([(block.model_key, centres.ravel(), settled)])
 
     first = blocks.groupBy("model_key").agg(F.min("block").alias("block"), (F.count("*") == 1).alias("alone"))
-    return checkpoint(lookup_join(blocks, first, ["model_key", "block"]).mapInPandas(fit, _CENTRES))
+    return checkpoint(lookup_join(blocks, first, ["model_key", "block"]).mapInPandas(start, _CENTRES))
 
 
 def _lloyd_step(blocks: DataFrame, centres: DataFrame, clusters: int) -> DataFrame:
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block, points in _unpacked(batches):
-            counted = _tally(points, block.centres.reshape(-1, points.shape[1]))
-            yield pd.DataFrame([(block.model_key, block.block, block.centres, *counted)])
+            counted = _tally(points, block.lots, block.centres.reshape(-1, points.shape[1]))
+            yield pd.DataFrame([(block.model_key, block.centres, *counted)])
 
     def improve(tallies: pd.DataFrame) -> pd.DataFrame:
-        rows = list(tallies.sort_values("block").itertuples())
+        rows = list(tallies.itertuples())
         means, settled = _improve(rows[0].centres.reshape(len(rows[0].sizes), -1), rows, clusters)
         return pd.DataFrame([(rows[0].model_key, means.ravel(), settled)])
 
     moved = (
         lookup_join(blocks, centres.where("NOT settled"), ["model_key"])
-        .mapInPandas(tally, f"model_key string, block int, centres array<double>, {_TALLY}")
+        .mapInPandas(tally, f"model_key string, centres array<double>, {_TALLY}")
         .groupBy("model_key")
         .applyInPandas(improve, _CENTRES)
     )
@@ -129,8 +128,8 @@ def themes(models: DataFrame, clusters: int = 10, seed: int = SEED) -> DataFrame
     Returns ``model_key, term, theme, distance``: the theme is the smallest term of the cluster, and
     the distance is from the term's unit vector to the cluster's mean.
     """
-    blocks = _blocks(models)
-    centres = _starting_centres(blocks, clusters, seed)
+    blocks = _blocks(models, seed)
+    centres = _starting_centres(blocks, clusters)
     while not centres.where("NOT settled").isEmpty():
         centres = _lloyd_step(blocks, centres, clusters)
 

@@ -15,8 +15,8 @@ from tagloom.operators.ranking import with_row_id
 from tagloom.operators.sizing import fits_broadcast, rows_if_few
 from tagloom.sources.workspace import checkpoint
 
-# Two numbers are broadcast for each salted key. A key outside this top holds under 0.001% of the rows.
-_SALTED_KEYS = 100_000
+# A key is salted only if it has more than this share of the rows, so fewer than 100,000 keys can be.
+_HOT_SHARE = 1e-5
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -31,13 +31,10 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
 
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     key = F.xxhash64(*on).alias("_key")
-    hot_keys = checkpoint(
-        rows.groupBy(key)
-        .agg(F.ceil(F.count("*") / HOT_KEY_ROWS.of(rows)).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
-        .limit(_SALTED_KEYS)
-    )
+    counts = rows.groupBy(key).count()
+    rows_per_salt = F.greatest(counts.agg(F.sum("count") * _HOT_SHARE).scalar(), F.lit(HOT_KEY_ROWS.of(rows)))
+    salts_needed = F.ceil(F.col("count") / rows_per_salt).alias("_salts")
+    hot_keys = checkpoint(counts.select("_key", salts_needed).where("_salts > 1"))
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(frame: DataFrame, salt: Column) -> DataFrame:

@@ -8,7 +8,8 @@ from tagloom.limits import BLOCK_VECTORS
 from tagloom.operators import cell_index, clustering, similarity
 from tagloom.queries import vectors as queries
 from tagloom.sources.tables import read_table
-from tests.helpers import settings, table_rows, tuples
+from tests.conftest import PARTITIONED
+from tests.helpers import assert_same_table, settings, table_rows, tuples
 
 
 def unit(vector):
@@ -97,3 +98,10 @@ def test_models_of_many_blocks_converge_even_if_nearly_all_vectors_are_equal(spa
         themes = clustering.themes(frame, clusters=4)
         assert_fixed_point(themes, models, 4)
         assert tuples(clustering.themes(frame.orderBy(F.desc("term")), clusters=4)) == tuples(themes)
+
+
+@pytest.mark.parametrize("query", [queries.approx_recommend_by_vectors, queries.cluster_hashtags])
+def test_limits_and_task_counts_change_neither_search_nor_themes(spark, sample_dir, query):
+    expected = query(spark, sample_dir).toArrow()
+    with settings(spark, {**PARTITIONED, BLOCK_VECTORS.key: 20, "spark.sql.execution.arrow.maxRecordsPerBatch": 77}):
+        assert_same_table(query(spark, sample_dir).toArrow(), expected)
