@@ -15,6 +15,9 @@ from tagloom.sources.workspace import checkpoint
 
 BATCH_SIZE = 5000
 
+# Message numbers have gaps, so a range of them is this many batches wide for most of its batches to be full.
+_BATCHES_PER_RANGE = 32
+
 
 def english_in_boxes(feed: DataFrame, boxes: Sequence[geo.Box] = geo.CONTINENTAL_US) -> DataFrame:
     """The feed's messages that are English posts from one of the boxes, with the post's ``id``."""
@@ -30,8 +33,7 @@ def english_tracking(feed: DataFrame, keyword: str) -> DataFrame:
 
 def cut(kept: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     """Cut messages, in ``message_no`` order, into batches of ``size``; add ``batch_no`` and ``line_no`` from 1."""
-    if size < 1:
-        raise ValueError(f"A batch must hold at least one message, not {size}")
+    _check_size(size)
     # Sorting samples its input first, and the checkpoint saves parsing every message twice.
     numbered = number_rows(checkpoint(kept), [], ["message_no"], "_number")
     return numbered.selectExpr(
@@ -39,15 +41,30 @@ def cut(kept: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     )
 
 
-def over_batch(aggregate: Column) -> Column:
-    """An aggregate over each of ``cut``'s batches, which are bounded in size."""
-    return aggregate.over(Window.partitionBy("batch_no"))
+def cut_freely(kept: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
+    """Cut messages into batches of at most ``size``, in one shuffle; add a unique ``batch_key`` and ``line_no``.
+
+    Each fixed range of message numbers is cut by itself, so the batches depend only on the messages. A key is the
+    minute of the batch's earliest message and, since a minute can fill many batches, its first number. The rows
+    of a batch come out together and in order.
+    """
+    _check_size(size)
+    ranged = kept.withColumn("_range", F.expr(f"message_no div {size * _BATCHES_PER_RANGE}"))
+    placed = ranged.withColumn("_place", F.row_number().over(Window.partitionBy("_range").orderBy("message_no")) - 1)
+    in_order = Window.partitionBy("_range", "_batch").orderBy("_place")
+    whole_batch = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    minute, first = (F.min(name).over(whole_batch) for name in ("received_at", "message_no"))
+    return (
+        placed.withColumn("_batch", F.expr(f"_place div {size}"))
+        .withColumn("batch_key", F.concat_ws("-", times.batch_key(minute), F.format_string("%019d", first)))
+        .sortWithinPartitions("_range", "_batch", "_place")
+        .select(*kept.columns, "batch_key", (F.col("_place") % size + 1).alias("line_no"))
+    )
 
 
-def unique_batch_key() -> Column:
-    """The minute of a batch's earliest message and, since a minute can fill many batches, its first number."""
-    first_number = F.format_string("%019d", over_batch(F.min("message_no")))
-    return F.concat_ws("-", times.batch_key(over_batch(F.min("received_at"))), first_number)
+def _check_size(size: int) -> None:
+    if size < 1:
+        raise ValueError(f"A batch must hold at least one message, not {size}")
 
 
 @dataclass(frozen=True)
@@ -58,24 +75,28 @@ class BatchChoice:
     step: int = 15
     run_date: date = field(default_factory=lambda: datetime.now(timezone.utc).date())
     #: Whether names that go on after the minute, as the streaming collector's do, have a time.
-    allow_suffix: bool = False
+    allow_suffix: bool = True
 
     def __post_init__(self):
         if self.step < 1:
             raise ValueError(f"The sampling step must be at least 1, not {self.step}")
 
     @property
-    def takes_all(self) -> bool:
-        return self.days < 0 and self.step == 1
+    def label(self) -> str:
+        """What the names of outputs made from these batches end in, such as ``-d26``."""
+        return f"-d{self.days}" if self.days >= 0 else ""
 
-    def skip_reason(self) -> Column:
-        """Why a batch with a given ``batch_time`` and ``position`` is skipped; null if it is chosen."""
-        sampled_out = F.when(F.col("position") % self.step != 0, "sampled_out")
+    def is_recent(self, batch_key: Column) -> Column:
+        """Whether a batch passes the test of its date. That takes nothing but its name."""
         if self.days < 0:
-            return sampled_out
+            return F.lit(True)
         cutoff = datetime.combine(self.run_date - timedelta(self.days), time(), timezone.utc)
-        batch_time = F.col("batch_time")
-        return F.when(batch_time.isNull(), "bad_name").when(batch_time <= cutoff, "too_old").otherwise(sampled_out)
+        return times.batch_time(batch_key, self.allow_suffix) > cutoff
+
+    def skip_reason(self) -> Column:
+        """Why a batch with a given ``batch_key`` and ``position`` is skipped; null if it is chosen."""
+        is_recent, is_sampled = self.is_recent(F.col("batch_key")), F.col("position") % self.step == 0
+        return F.when(is_recent.isNull(), "bad_name").when(~is_recent, "too_old").when(~is_sampled, "sampled_out")
 
 
 ALL_BATCHES = BatchChoice(days=-1, step=1)

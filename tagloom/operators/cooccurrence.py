@@ -26,21 +26,22 @@ def _tagged(corpus: DataFrame) -> DataFrame:
     return corpus.withColumns({"partners": tags, "copies": F.lit(1)}).where(F.size("partners") > 0)
 
 
-def _distinct_pieces(corpus: DataFrame) -> DataFrame:
-    """``tokens, held, copies``: posts cut into short pieces, each with all the tokens that its post holds.
+def _in_pieces(corpus: DataFrame) -> DataFrame:
+    """``tokens, held, copies``: pieces of posts, each with the tokens that its whole post holds.
 
-    A post gives a pair for every query and token in it. So copies are counted rather than paired again, and a
-    very long post is shared out among tasks.
+    A post gives a pair for every query and token in it. An ordinary post is one piece and stays where it is. Only
+    very long ones are shuffled, so that their copies are counted once and their pieces are shared among tasks.
     """
-    size = F.size("tokens")
-    starts = F.explode(F.sequence(F.lit(1), F.greatest(size, F.lit(1)), F.lit(_TOKENS_PER_PIECE)))
-    return (
-        corpus.select("tokens", F.when(size > _TOKENS_PER_PIECE, F.array_distinct("tokens")).alias("held"))
+    is_long = F.size("tokens") > _TOKENS_PER_PIECE
+    starts = F.explode(F.sequence(F.lit(1), F.size("tokens"), F.lit(_TOKENS_PER_PIECE)))
+    pieces = (
+        corpus.where(is_long)
+        .select("tokens", F.array_distinct("tokens").alias("held"))
         .withColumn("start", starts)
         .groupBy(F.slice("tokens", F.col("start"), _TOKENS_PER_PIECE).alias("tokens"), "held")
         .agg(F.count("*").alias("copies"))
-        .withColumn("held", F.coalesce("held", "tokens"))
     )
+    return corpus.where(~is_long).selectExpr("tokens", "tokens AS held", "1L AS copies").union(pieces)
 
 
 def _pair_counts(posts: DataFrame, queries: DataFrame, partner: str) -> DataFrame:
@@ -68,7 +69,7 @@ def top_hashtags(corpus: DataFrame, queries: DataFrame, limit: int = LIST_LENGTH
 
 def recommend(corpus: DataFrame, queries: DataFrame, stop_words: DataFrame, limit: int = LIST_LENGTH) -> DataFrame:
     """For each ``term`` of ``queries``, the most frequent words and hashtags of the posts that hold it."""
-    pieces = without_stop_words(_distinct_pieces(corpus), stop_words)
+    pieces = without_stop_words(_in_pieces(corpus), stop_words)
     posts = pieces.selectExpr("held AS tokens", "tokens AS partners", "copies")
     return _top_of_each_kind(_pair_counts(posts, queries, "term"), ["query"], limit)
 

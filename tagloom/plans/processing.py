@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tagloom.operators import corpus
 from tagloom.operators.batches import BatchChoice
+from tagloom.operators.lookups import lookup_join
 from tagloom.operators.posts import fullest_per_id, storable, with_clean_texts
 from tagloom.sources import captures, corpora, messages, text_files
 from tagloom.sources.jdbc import JdbcPostStore
@@ -26,25 +27,50 @@ def process_captures(
 
     The files are parsed once and all three outputs come from the same rows. Each replaces an earlier
     one, or with ``append`` the store gains only files that it lacks, so the job can simply be run again.
+    A run that finds no post at all leaves the store as it is.
     """
-    posts = captures.read_posts(spark, capture_dir, COLUMNS, chosen_names(spark, capture_dir, choice))
+    lines = chosen_lines(spark, capture_dir, choice)
     texts = ("orig_text", "stored_text", "corpus_text")
-    cleaned = stage(with_clean_texts(posts).select("batch_key", "id", "created_at", *texts))
-    if store is not None:
-        (store.append if append else store.replace)(cleaned.withColumnRenamed("stored_text", "text"))
+    cleaned = stage(_cleaned(lines).select("batch_key", "id", "created_at", *texts))
+    if store is not None and not cleaned.isEmpty():
+        rows = cleaned.withColumnRenamed("stored_text", "text").withColumn("loaded_by", F.lit("batch"))
+        (store.append if append else store.replace)(rows)
     if corpus_dir is not None:
-        suffix = f"-d{choice.days}" if choice.days >= 0 else ""
-        corpora.write_corpus(cleaned, f"{corpus_dir}/{corpora.TRAINING_CORPUS}{suffix}", "corpus_text")
-        corpora.write_corpus(cleaned, f"{corpus_dir}/{corpora.READABLE_CORPUS}{suffix}", "orig_text")
+        corpora.write_corpus(cleaned, f"{corpus_dir}/{corpora.TRAINING_CORPUS}{choice.label}", "corpus_text")
+        corpora.write_corpus(cleaned, f"{corpus_dir}/{corpora.READABLE_CORPUS}{choice.label}", "orig_text")
     return cleaned
 
 
-def chosen_names(spark: SparkSession, capture_dir: str, choice: BatchChoice) -> list[str] | None:
-    """The part of the folder's listing that ``choice`` takes, or ``None`` for all of it. No file is opened."""
-    if choice.takes_all:
-        return None
-    chosen = captures.list_batches(spark, capture_dir, choice.allow_suffix).where(choice.skip_reason().isNull())
-    return chosen.select("file_name").toArrow()["file_name"].to_pylist()
+def append_captures(spark: SparkSession, capture_dir: str, choice: BatchChoice, store: PostStore) -> None:
+    """``process_captures`` with ``append`` and without corpora, for which loaded files need not even be parsed."""
+    posts = messages.parse_posts(store.unloaded(chosen_lines(spark, capture_dir, choice)), "line", COLUMNS)
+    store.append(storable(posts).withColumn("loaded_by", F.lit("batch")))
+
+
+def chosen_lines(spark: SparkSession, capture_dir: str, choice: BatchChoice, ordered: bool = False) -> DataFrame:
+    """The lines of the files that ``choice`` takes, with their batch. Files that are too old are not opened."""
+    lines = captures.read_lines(spark, capture_dir, lambda name: choice.is_recent(captures.batch_key_of(name)), ordered)
+    if choice.step > 1:
+        chosen = captures.list_batches(spark, capture_dir).where(choice.skip_reason().isNull())
+        lines = lookup_join(lines, chosen.select("file_name"), ["file_name"], "semi")
+    return captures.with_batch(lines)
+
+
+def _cleaned(lines: DataFrame) -> DataFrame:
+    return with_clean_texts(messages.parse_posts(lines, "line", COLUMNS))
+
+
+def write_batch_texts(spark: SparkSession, capture_dir: str, choice: BatchChoice, folder: str) -> None:
+    """Write two text files for each chosen capture file that has posts, with one line per post, in their order.
+
+    ``<batch key>.pPtxt`` keeps the punctuation and ``<batch key>.ptxt`` is cleaned for training. Earlier files
+    of these names are replaced, and all others stay.
+    """
+    cleaned = _cleaned(chosen_lines(spark, capture_dir, choice, ordered=True))
+    texts = F.create_map(F.lit(corpora.READABLE_ENDING), "orig_text", F.lit(corpora.TRAINING_ENDING), "corpus_text")
+    lines = cleaned.select("batch_key", "reading_order", F.explode(texts).alias("ending", "line"))
+    named = lines.selectExpr("batch_key || ending AS file_name", "reading_order AS line_no", "line")
+    text_files.write_files(named, folder)
 
 
 def status_report(spark: SparkSession, capture_dir: str, choice: BatchChoice) -> DataFrame:
@@ -61,8 +87,8 @@ def status_report(spark: SparkSession, capture_dir: str, choice: BatchChoice) ->
         captures.list_batches(spark, capture_dir, choice.allow_suffix)
         .join(counts, "file_name", "left")
         .fillna(0, ["line_count", "post_count"])
-        .select("file_name", "position", "batch_time", "line_count", "post_count")
         .withColumn("status", F.coalesce(choice.skip_reason(), outcome))
+        .select("file_name", "position", "batch_time", "line_count", "post_count", "status")
     )
 
 
@@ -76,6 +102,12 @@ def merge_posts(posts: DataFrame, store: PostStore) -> None:
     store.upsert(fullest_per_id(storable(posts.select(*COLUMNS))))
 
 
+def merge_captures(spark: SparkSession, capture_dir: str, store: PostStore) -> None:
+    """``merge_posts`` for all capture files of a folder. They count as loaded from then on."""
+    posts = stage(storable(captures.read_posts(spark, capture_dir, COLUMNS)).select(*COLUMNS, "batch_key"))
+    store.upsert(fullest_per_id(posts).withColumn("loaded_by", F.lit("merge")), files=posts)
+
+
 def combine_files(
     spark: SparkSession,
     folder: str,
@@ -85,7 +117,8 @@ def combine_files(
     shuffle_seed: int | None = None,
 ) -> str:
     """Write the lines of the named files, or else of those that match, as one corpus; shuffled, given a seed."""
-    lines = text_files.read_lines(spark, folder, "*" if names else pattern, names or None).select("line")
+    is_named = (lambda name: name.isin(list(names))) if names else None
+    lines = text_files.read_lines(spark, folder, "*" if names else pattern, is_named).select("line")
     return corpora.write_corpus(corpus.in_random_order(lines, shuffle_seed), path, "line")
 
 

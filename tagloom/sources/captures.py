@@ -1,13 +1,13 @@
 """The collector's folder: files named ``USA-*.txt`` with one raw message per line."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions import times
 from tagloom.functions.columns import ColumnOrName, as_column
+from tagloom.operators.ranking import number_rows
 from tagloom.sources import messages, text_files
 
 EXTENSION = ".txt"
@@ -22,21 +22,27 @@ def file_name_of(batch_key: ColumnOrName) -> Column:
     return F.concat(batch_key, F.lit(EXTENSION))
 
 
+def batch_key_of(file_name: ColumnOrName) -> Column:
+    return F.left(file_name, F.length(file_name) - len(EXTENSION))
+
+
 def with_batch(files: DataFrame, allow_suffix: bool = False) -> DataFrame:
     """Add the ``batch_key`` and the ``batch_time`` that a ``file_name`` stands for."""
-    keyed = files.withColumn("batch_key", F.expr(f"left(file_name, length(file_name) - {len(EXTENSION)})"))
+    keyed = files.withColumn("batch_key", batch_key_of("file_name"))
     return keyed.withColumn("batch_time", times.batch_time("batch_key", allow_suffix))
 
 
 def list_batches(spark: SparkSession, folder: str, allow_suffix: bool = False) -> DataFrame:
     """One row per capture file, empty ones too, with its ``position`` from 0 in name order."""
-    names = text_files.list_names(spark, folder, PATTERN)
-    listing = pa.table({"file_name": pa.array(names, pa.string()), "position": pa.array(range(len(names)), pa.int64())})
-    return with_batch(spark.createDataFrame(listing), allow_suffix)
+    numbered = number_rows(text_files.list_files(spark, folder, PATTERN), [], ["file_name"], "position")
+    return with_batch(numbered.withColumn("position", F.col("position") - 1), allow_suffix)
 
 
-def read_lines(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> DataFrame:
-    return text_files.read_lines(spark, folder, PATTERN, names)
+def read_lines(
+    spark: SparkSession, folder: str, is_wanted: Callable[[Column], Column] | None = None, ordered: bool = False
+) -> DataFrame:
+    """``text_files.read_lines`` for the capture files."""
+    return text_files.read_lines(spark, folder, PATTERN, is_wanted, ordered)
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,16 +50,12 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     return with_batch(messages.parse_objects(read_lines(spark, folder), "line"))
 
 
-def read_posts(
-    spark: SparkSession, folder: str, fields: Sequence[str] = messages.ALL_FIELDS, names: Sequence[str] | None = None
-) -> DataFrame:
-    """The posts of all capture files, or of the named ones, with their batch."""
-    return with_batch(messages.parse_posts(read_lines(spark, folder, names), "line", fields))
+def read_posts(spark: SparkSession, folder: str, fields: Sequence[str] = messages.ALL_FIELDS) -> DataFrame:
+    """The posts of all capture files, with their batch."""
+    return with_batch(messages.parse_posts(read_lines(spark, folder), "line", fields))
 
 
-def stream_posts(
-    spark: SparkSession, folder: str, fields: Sequence[str] = messages.ALL_FIELDS, files_per_batch: int | None = None
-) -> DataFrame:
-    """``read_posts`` as a stream that also delivers the files that land later."""
+def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of ``batch_key, line`` that also delivers the files that land later."""
     lines = text_files.stream_lines(spark, folder, PATTERN, files_per_batch)
-    return with_batch(messages.parse_posts(lines, "line", fields))
+    return lines.select(batch_key_of("file_name").alias("batch_key"), "line")

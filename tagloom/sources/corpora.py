@@ -12,7 +12,8 @@ from tagloom.sources import text_files
 from tagloom.sources.versioned import publish, published
 
 #: The per-batch files of cleaned text, and of text that still has its punctuation.
-TRAINING_PATTERN, READABLE_PATTERN = "USA-*.ptxt", "USA-*.pPtxt"
+TRAINING_ENDING, READABLE_ENDING = ".ptxt", ".pPtxt"
+TRAINING_PATTERN, READABLE_PATTERN = f"USA-*{TRAINING_ENDING}", f"USA-*{READABLE_ENDING}"
 #: The corpora that those are combined into.
 TRAINING_CORPUS, READABLE_CORPUS = "USAcombined", "USAcombinedOrig"
 

@@ -1,5 +1,6 @@
 """Named files in a shared folder, for the few things that Spark's own writers cannot name."""
 
+import os
 import posixpath
 import re
 import uuid
@@ -10,6 +11,8 @@ from pyarrow import fs
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from tagloom.limits import BATCH_BYTES
+
 
 class Folder:
     """A folder on the local file system, HDFS or an object store. It can be sent to tasks."""
@@ -43,13 +46,17 @@ class Folder:
         entries = file_system.get_file_info(fs.FileSelector(path))
         return sorted(entry.base_name for entry in entries if not entry.base_name.startswith("."))
 
-    def read(self, name: str) -> str:
+    def read(self, name: str) -> bytes:
         file_system, path = self._locate(name)
         with file_system.open_input_stream(path, compression=None) as stream:
-            return stream.readall().decode()
+            return stream.readall()
+
+    def write(self, name: str, chunks: Iterable[bytes], replace: bool = True) -> None:
+        """Write a file under a hidden name and then rename it, so that nobody ever reads half of it.
 
-    def write(self, name: str, chunks: Iterable[bytes]) -> None:
-        """Write a file under a hidden name and then rename it, so that nobody ever reads half of it."""
+        Without ``replace``, an existing file raises ``FileExistsError``. On local and mounted file systems that
+        test and the renaming are one step; elsewhere the one follows the other at once.
+        """
         file_system, path = self._locate(name)
         parent = posixpath.dirname(path)
         draft = posixpath.join(parent, f".{uuid.uuid4().hex}")
@@ -57,10 +64,32 @@ class Folder:
         with file_system.open_output_stream(draft, compression=None) as stream:
             for chunk in chunks:
                 stream.write(chunk)
+        if replace:
+            file_system.move(draft, path)
+        elif not _claim(file_system, draft, path):
+            file_system.delete_file(draft)
+            raise FileExistsError(self / name)
+
+
+def _claim(file_system: fs.FileSystem, draft: str, path: str) -> bool:
+    """Rename ``draft`` to ``path`` unless that exists; tell whether it was done."""
+    if isinstance(file_system, fs.LocalFileSystem):
+        try:
+            os.link(draft, path)
+        except FileExistsError:
+            return False
+        file_system.delete_file(draft)
+    elif file_system.get_file_info(path).type == fs.FileType.NotFound:
         file_system.move(draft, path)
+    else:
+        return False
+    return True
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader that takes every new file. By default Spark would skip one that is a week older than the newest."""
+    """A reader of every new file, in micro-batches of so many files or else of ``BATCH_BYTES``."""
+    # By default Spark would skip a file that is a week older than the newest.
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES.of(spark))

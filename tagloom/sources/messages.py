@@ -12,18 +12,21 @@ ALL_FIELDS = tuple(POST_FIELDS)
 
 def _objects(message: str, fields: Sequence[str]) -> Column:
     """An array with the parsed message if it is exactly one JSON object, or else an empty array."""
-    # Spark stops reading after the first value. Wrapped like this, a message with anything behind it fails.
-    wrapped = F.concat(F.lit('{"post":'), message, F.lit(',"complete":true}'))
-    post = ", ".join(f"{name}: {POST_FIELDS[name]}" for name in fields)
+    # Spark stops reading after the first value, so the message is parsed in a list between two seals. It cannot
+    # hold its own hash, and is therefore exactly one value if that is all there is from seal to seal.
+    seal = F.xxhash64(message)
+    wrapped = F.concat(F.lit('{"items":[{"seal":'), seal, F.lit("},"), message, F.lit(',{"seal":'), seal, F.lit("}]}"))
+    item = ", ".join(f"{name}: {POST_FIELDS[name]}" for name in fields)
     options = {"columnNameOfCorruptRecord": "broken", "allowSingleQuotes": "false"}
-    parsed = F.from_json(wrapped, f"post struct<{post}>, complete boolean, broken string", options)
+    parsed = F.from_json(wrapped, f"items array<struct<{item}, seal: bigint>>, broken string", options)
 
-    def is_object(result: Column) -> Column:
+    def as_object(result: Column) -> Column:
+        opening, post, closing = (F.get(result["items"], place) for place in range(3))
         # A field of the wrong type also marks a message as broken; a second look tells it from bad syntax.
         is_sound = result["broken"].isNull() | F.json_object_keys(message).isNotNull()
-        return result["complete"] & result["post"].isNotNull() & is_sound
+        return F.when((opening["seal"] == seal) & (closing["seal"] == opening["seal"]) & is_sound, post)
 
-    return F.filter(F.array(parsed), is_object)["post"]
+    return F.transform(F.array_compact(F.transform(F.array(parsed), as_object)), lambda post: post.dropFields("seal"))
 
 
 def parse_objects(frame: DataFrame, column: str, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:

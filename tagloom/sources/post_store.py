@@ -1,49 +1,72 @@
 """The stored-posts table of ``id, text, created_at``. It has no key."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.operators.lookups import lookup_join
 from tagloom.sources import schemas
-from tagloom.sources.versioned import VersionedTable
+from tagloom.sources.versioned import Version, VersionedTable
 from tagloom.sources.workspace import stage
 
 COLUMNS = ("id", "text", "created_at")
+_ORIGIN = ("batch_key", "loaded_by")
 
 
 class PostStore:
     """Stored posts in Parquet. A change that is stopped midway leaves the table as it was.
 
-    Rows may come with the ``batch_key`` of their capture file, which is kept so that no file is loaded twice.
+    Rows may come with the ``batch_key`` of their capture file, and with the name of the load, ``loaded_by``. The
+    keys go into a ledger that changes together with the rows, so no file is loaded twice, whichever job brings it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path, f"{schemas.STORED_POST}, batch_key string")
+        self.table = VersionedTable(spark, path, f"{schemas.STORED_POST}, batch_key string, loaded_by string")
+        self._ledger = VersionedTable(spark, path, "batch_key string")
 
-    def read(self) -> DataFrame:
-        return self.table.read().select(*COLUMNS)
+    def read(self, with_origin: bool = False) -> DataFrame:
+        """All rows, optionally with their ``batch_key`` and ``loaded_by``."""
+        return self.table.read().select(*COLUMNS, *(_ORIGIN if with_origin else ()))
 
     def replace(self, posts: DataFrame) -> None:
-        self.table.commit(_stored_columns(posts))
-
-    def append(self, posts: DataFrame) -> None:
-        """Add the posts, except those of a batch that the table holds already."""
-        parts = self.table.current().parts
-        if "batch_key" in posts.columns:
-            loaded = self.table.read(parts).select("batch_key").dropna().distinct()
-            posts = lookup_join(posts, loaded, ["batch_key"], "anti")
-        self.table.commit(_stored_columns(posts), keep=parts)
-
-    def upsert(self, posts: DataFrame) -> None:
-        """Let the posts replace all stored rows with their ids. Only parts that hold such a row are rewritten."""
-        incoming = stage(posts.select(*COLUMNS))
-        ids, parts = incoming.select("id"), self.table.current().parts
-        matched = lookup_join(self.table.read(parts, with_part=True), ids, ["id"], "semi")
+        self._commit(posts, self.table.current()._replace(ledger=()), keep=())
+
+    def unloaded(self, rows: DataFrame, version: Version | None = None) -> DataFrame:
+        """The rows whose ``batch_key`` is not in the ledger."""
+        ledger = (version or self.table.current()).ledger
+        if not ledger or "batch_key" not in rows.columns:
+            return rows
+        return lookup_join(rows, self._ledger.read(ledger), ["batch_key"], "anti")
+
+    def append(self, posts: DataFrame, **changes: object) -> None:
+        """Add the posts, except those of files that have been loaded. ``changes`` go into the new version."""
+        base = self.table.current()
+        self._commit(self.unloaded(posts, base), base, base.parts, **changes)
+
+    def upsert(self, posts: DataFrame, files: DataFrame | None = None) -> None:
+        """Let the posts replace all stored rows with their ids. Only parts that hold such a row are rewritten.
+
+        ``files`` has the ``batch_key`` of every file that now counts as loaded, if some gave none of the posts.
+        """
+        incoming, base = stage(_stored_columns(posts)), self.table.current()
+        ids = incoming.select("id")
+        matched = lookup_join(self.table.read(base.parts, with_part=True), ids, ["id"], "semi")
         touched = [f"part={part}" for part in matched.agg(F.collect_set("part")).first()[0]]
         survivors = lookup_join(self.table.read(touched), ids, ["id"], "anti")
         merged = survivors.unionByName(incoming, allowMissingColumns=True)
-        self.table.commit(merged, keep=[part for part in parts if part not in touched])
+        untouched = [part for part in base.parts if part not in touched]
+        self._commit(merged, base, untouched, files=self.unloaded(files or incoming, base))
+
+    def _commit(
+        self, posts: DataFrame, base: Version, keep: Sequence[str], files: DataFrame | None = None, **changes: object
+    ) -> None:
+        part, ledger = self.table.write_part(_stored_columns(posts)), list(base.ledger)
+        if "batch_key" in (files or posts).columns:
+            keys = (files or self.table.read([part])).select("batch_key").dropna().distinct()
+            ledger.append(self._ledger.write_part(keys))
+        self.table.switch_to(base, parts=[*keep, part], ledger=ledger, **changes)
 
 
 def _stored_columns(posts: DataFrame) -> DataFrame:
-    return posts.select(*COLUMNS, *({"batch_key"} & set(posts.columns)))
+    return posts.select(*COLUMNS, *(name for name in _ORIGIN if name in posts.columns))

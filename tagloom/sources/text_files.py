@@ -4,38 +4,42 @@ A folder is read together with its subfolders, and files of the same name count
 """
 
 import posixpath
-from collections.abc import Iterator, Sequence
-from itertools import groupby
-from urllib.parse import unquote
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby, pairwise
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tagloom.limits import FILE_LINES
 from tagloom.sources.folders import Folder, file_stream
 
-# Spark reports names percent-encoded, and url_decode alone would turn a plus sign into a space.
-_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
+def _decoded(name: Column | str = "_metadata.file_name") -> Column:
+    """Spark reports names percent-encoded, and ``url_decode`` alone would turn a plus sign into a space."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
-def _scan(reader: DataFrameReader | DataStreamReader, folder: str, pattern: str) -> DataFrame:
-    return reader.options(pathGlobFilter=pattern, recursiveFileLookup=True).text(folder)
+
+def _scan(reader: DataFrameReader | DataStreamReader, folder: str, pattern: str, whole: bool = False) -> DataFrame:
+    return reader.options(pathGlobFilter=pattern, recursiveFileLookup=True).text(folder, wholetext=whole)
 
 
 def read_lines(
-    spark: SparkSession, folder: str, pattern: str = "*", names: Sequence[str] | None = None, ordered: bool = False
+    spark: SparkSession,
+    folder: str,
+    pattern: str = "*",
+    is_wanted: Callable[[Column], Column] | None = None,
+    ordered: bool = False,
 ) -> DataFrame:
     """The ``file_name`` and ``line`` of every line in the files that match ``pattern``.
 
-    If ``names`` are given, no other file is opened. ``ordered`` adds ``reading_order``, a sort key.
+    A file whose name fails ``is_wanted`` is not even opened. ``ordered`` adds ``reading_order``, a sort key.
     """
-    lines, name = _scan(spark.read, folder, pattern), F.expr(_FILE_NAME)
-    if names is not None:
-        lines = lines.where(name.isin(list(names)))
+    lines, name = _scan(spark.read, folder, pattern), _decoded()
+    if is_wanted:
+        lines = lines.where(is_wanted(name))
     columns = [name.alias("file_name"), F.col("value").alias("line")]
     if ordered:
         path, split = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
@@ -48,12 +52,23 @@ def read_lines(
 def stream_lines(spark: SparkSession, folder: str, pattern: str = "*", files_per_batch: int | None = None) -> DataFrame:
     """``read_lines`` as a stream that also delivers the files that land later."""
     lines = _scan(file_stream(spark, files_per_batch), folder, pattern)
-    return lines.selectExpr(f"{_FILE_NAME} AS file_name", "value AS line")
+    return lines.select(_decoded().alias("file_name"), F.col("value").alias("line"))
+
+
+def read_numbered(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """What ``write_files`` wrote: ``file_name, line_no, line``. Files are read whole, so this needs no shuffle."""
+    files = _scan(spark.read, folder, pattern, whole=True)
+    lines = F.regexp_extract_all("value", F.lit(r"([^\n]*)\n"))
+    numbered = files.select(_decoded().alias("file_name"), F.posexplode(lines).alias("line_no", "line"))
+    return numbered.withColumn("line_no", F.col("line_no").cast("long") + 1)
 
 
-def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
-    """The sorted names of the matching files. Unlike a scan, this includes the empty ones."""
-    return sorted({unquote(posixpath.basename(path)) for path in _scan(spark.read, folder, pattern).inputFiles()})
+def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The ``file_name`` of every matching file. Unlike a scan, this includes the empty ones and opens none."""
+    # Only Spark's own index of a folder knows the empty files, and PySpark has no call that makes a table of it.
+    paths = spark._jvm.scala.Predef.genericWrapArray(_scan(spark.read, folder, pattern)._jdf.inputFiles()).toSeq()
+    table = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    return DataFrame(table, spark).select(_decoded(F.substring_index("value", "/", -1)).alias("file_name")).distinct()
 
 
 def write_files(lines: DataFrame, folder: str) -> None:
@@ -62,17 +77,26 @@ def write_files(lines: DataFrame, folder: str) -> None:
     One task streams each file, so keep files to a bounded length. A file appears only once it is
     complete, and a retried task writes the same content under the same name.
     """
-    target = Folder(lines.sparkSession, folder)
+    arranged = lines.select("file_name", "line_no", "line").repartition("file_name")
+    written(arranged.sortWithinPartitions("file_name", "line_no"), folder).write.format("noop").mode("append").save()
+
+
+def written(arranged: DataFrame, folder: str, columns: Sequence[str] = ()) -> DataFrame:
+    """``write_files`` for lines that already lie together and in order, done when the result is computed.
+
+    The result has the given ``columns`` of every line whose file is complete.
+    """
+    target = Folder(arranged.sparkSession, folder)
     target.create()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, runs in groupby(_runs(batches), key=lambda run: run[0]):
-            target.write(name, (content for _, content in runs))
-            yield pa.record_batch({"file_name": [name]})
+        for name, runs in groupby(_runs(batches), key=lambda run: run["file_name"][0].as_py()):
+            receipts = []
+            target.write(name, _contents(runs, columns, receipts))
+            yield from receipts
 
-    terminated = lines.selectExpr("file_name", "line_no", r"coalesce(line || '\n', '') AS line")
-    arranged = terminated.repartition("file_name").sortWithinPartitions("file_name", "line_no")
-    arranged.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
+    lines = arranged.select("file_name", F.expr(r"coalesce(line || '\n', '') AS line"), *columns)
+    return lines.mapInArrow(write, lines.select(*columns or ["file_name"]).schema)
 
 
 def write_file(lines: DataFrame, path: str) -> None:
@@ -82,13 +106,20 @@ def write_file(lines: DataFrame, path: str) -> None:
     write_files(lines.unionByName(no_line).withColumn("file_name", F.lit(name)), folder)
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
-    """The name and the joined lines of every run of rows that belong to one file."""
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every run of rows that belong to one file."""
     for batch in batches:
-        names = pc.run_end_encode(batch["file_name"])
-        offsets = np.concatenate([[0], names.run_ends]).astype(np.int32)
-        contents = pc.binary_join(pa.ListArray.from_arrays(offsets, batch["line"]), pa.scalar("", batch["line"].type))
-        yield from zip(names.values.to_pylist(), (content.as_buffer() for content in contents))
+        ends = pc.run_end_encode(batch["file_name"]).run_ends.to_pylist()
+        yield from (batch[start:end] for start, end in pairwise([0, *ends]))
+
+
+def _contents(runs: Iterator[pa.RecordBatch], columns: Sequence[str], receipts: list) -> Iterator[pa.Buffer]:
+    """The joined lines of each run. Its ``columns``, if any, are added to ``receipts``."""
+    for run in runs:
+        if columns:
+            receipts.append(run.select(columns))
+        lines = pa.ListArray.from_arrays([0, len(run)], run["line"])
+        yield pc.binary_join(lines, pa.scalar("", run["line"].type))[0].as_buffer()
 
 
 def unpack(archive: DataFrame, folder: str) -> None:

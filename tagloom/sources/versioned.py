@@ -1,8 +1,8 @@
 """Outputs that change all at once or not at all, and whose earlier contents are never deleted.
 
 Overwriting or appending to a plain folder leaves it half done if the job stops. Here every write goes
-to a new subfolder, a *part*, and counts only once a small version file lists it. There may be many
-readers but only one writer at a time.
+to a new subfolder, a *part*, and counts only once a small version file lists it. A change names the version
+that it started from; if another writer has got there first, it fails with ``ConflictError`` and can be run again.
 """
 
 import json
@@ -23,6 +23,12 @@ class Version(NamedTuple):
     parts: Sequence[str] = ()
     #: The last micro-batch that a stream has written, by which a replayed one is recognised.
     last_batch: int = -1
+    #: Parts that say which input files the content was made from.
+    ledger: Sequence[str] = ()
+
+
+class ConflictError(RuntimeError):
+    """Another writer changed the output in the meantime. The change that raised this has had no effect."""
 
 
 class VersionedFolder:
@@ -38,15 +44,19 @@ class VersionedFolder:
         """An unused name for the subfolder that the next version is to be written to."""
         return f"part={self.current().number + 1:09d}-{uuid.uuid4().hex[:8]}"
 
-    def switch_to(self, parts: Sequence[str], batch: int | None = None) -> None:
-        """Make the given, fully written parts the content. This is the one step that readers can see."""
-        previous = self.current()
-        version = Version(previous.number + 1, list(parts), previous.last_batch if batch is None else batch)
-        self.folder.write(f"{_VERSIONS}/{version.number:09d}.json", [json.dumps(version._asdict()).encode()])
+    def switch_to(self, base: Version, **changes: object) -> None:
+        """Let ``base`` with other, fully written ``parts`` follow ``base``. This is the one step readers can see."""
+        version = base._replace(number=base.number + 1, **changes)
+        content = json.dumps(version._asdict()).encode()
+        try:
+            self.folder.write(f"{_VERSIONS}/{version.number:09d}.json", [content], replace=False)
+        except FileExistsError:
+            raise ConflictError(f"{self.folder.uri} is no longer at version {base.number}") from None
 
     def unused_parts(self) -> list[str]:
         """The paths of replaced and abandoned parts, for a retention job to clear when no reader needs them."""
-        in_use, upcoming = {part.split("/")[0] for part in self.current().parts}, self.new_part().split("-")[0]
+        current, upcoming = self.current(), self.new_part().split("-")[0]
+        in_use = {part.split("/")[0] for part in (*current.parts, *current.ledger)}
         return [self.folder / name for name in self.folder.names() if "part=" < name < upcoming and name not in in_use]
 
 
@@ -72,23 +82,31 @@ class VersionedTable(VersionedFolder):
             rows = self.spark.createDataFrame([], schema).limit(0)
         return rows if with_part else rows.drop("part")
 
-    def commit(self, rows: DataFrame, keep: Sequence[str] = (), batch: int | None = None) -> None:
-        """Make the table consist of ``rows`` and the parts to ``keep``."""
+    def write_part(self, rows: DataFrame) -> str:
+        """Write rows to a part that no version lists yet, and return its name."""
         part = self.new_part()
         rows.write.parquet(self.folder / part)
-        self.switch_to([*keep, part], batch)
+        return part
+
+    def commit(self, rows: DataFrame, base: Version | None = None, keep: Sequence[str] = (), **changes: object) -> None:
+        """Make the table consist of ``rows`` and the parts of ``base``, by default the current version, to ``keep``."""
+        base = base or self.current()
+        self.switch_to(base, parts=[*keep, self.write_part(rows)], **changes)
 
     def compact(self) -> None:
         """Rewrite the many small parts that appends leave as one part with files of a good size."""
-        self.commit(self.read().hint("rebalance"))
+        base = self.current()
+        ledger = [self.folder / part for part in base.ledger]
+        merged = ledger and [self.write_part(self.spark.read.parquet(*ledger).hint("rebalance"))]
+        self.commit(self.read(base.parts).hint("rebalance"), base, ledger=merged)
 
 
 def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
     """Replace the output at ``path`` by what ``write`` puts in the folder it is given; return that folder."""
     output = VersionedFolder(spark, path)
-    part = output.new_part()
+    base, part = output.current(), output.new_part()
     write(output.folder / part)
-    output.switch_to([part])
+    output.switch_to(base, parts=[part])
     return output.folder / part
 
 

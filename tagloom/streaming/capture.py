@@ -1,9 +1,10 @@
 """Collecting posts from the live feed, a stream of ``message_no, received_at, message``."""
 
 import posixpath
+import threading
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,10 +14,13 @@ from tagloom.operators import batches
 from tagloom.sources import captures, text_files
 from tagloom.sources.folders import Folder
 from tagloom.sources.versioned import VersionedTable
+from tagloom.sources.workspace import checkpoint
 from tagloom.streaming.sinks import CATCH_UP, Trigger, write_once
 
 KEYWORD_CAPTURE_SIZE = 75
 
+_WIDENING = 32
+
 
 class RollingCapture:
     """A folder that English posts from some boxes are collected into, unchanged, in files of bounded size.
@@ -40,47 +44,80 @@ class RollingCapture:
         """Start collecting, from where the last run in this folder stopped."""
 
         def write(delivery: DataFrame, batch_id: int) -> None:
-            lines = batches.cut(delivery, file_size).withColumn("batch_key", batches.unique_batch_key())
+            base, lines = self.ledger.current(), batches.cut_freely(delivery, file_size)
             files = lines.withColumns({"file_name": captures.file_name_of("batch_key"), "line": F.col("message")})
-            text_files.write_files(files, self.folder.uri)
-            entries = lines.select("message_no", "id", "batch_key", "line_no")
-            self.ledger.commit(entries, self.ledger.current().parts, batch_id)
+            entries = text_files.written(files, self.folder.uri, ["message_no", "id", "batch_key", "line_no"])
+            self.ledger.commit(entries, base, base.parts, last_batch=batch_id)
 
         return write_once(batches.english_in_boxes(feed, boxes), self.ledger, write, trigger)
 
     def read(self) -> DataFrame:
         """``message_no, id, message, batch_key`` of everything captured, with the messages as the files hold them."""
-        line_no = F.row_number().over(Window.partitionBy("batch_key").orderBy("reading_order"))
-        lines = captures.with_batch(text_files.read_lines(self.spark, self.folder.uri, captures.PATTERN, ordered=True))
-        located = lines.withColumn("line_no", line_no).join(self.ledger.read(), ["batch_key", "line_no"])
+        lines = captures.with_batch(text_files.read_numbered(self.spark, self.folder.uri, captures.PATTERN))
+        located = lines.join(self.ledger.read(), ["batch_key", "line_no"])
         return located.select("message_no", "id", F.col("line").alias("message"), "batch_key")
 
 
 def capture_keyword(
-    feed: DataFrame, path: str, number: int = KEYWORD_CAPTURE_SIZE, keyword: str = SMILEY, trigger: Trigger = CATCH_UP
+    feed: DataFrame,
+    path: str,
+    number: int = KEYWORD_CAPTURE_SIZE,
+    keyword: str = SMILEY,
+    trigger: Trigger = CATCH_UP,
+    backlog: DataFrame | None = None,
 ) -> DataFrame:
     """Write the first ``number`` English posts that hold the keyword or come from the Bay Area to one file.
 
-    An empty keyword takes any English post. The call returns ``message_no, id, message`` once the number
-    is reached, or with ``CATCH_UP`` once the feed is worked off. Calling it again tops the file up.
+    An empty keyword takes any English post. The call returns ``message_no, id, message`` once the number is
+    reached, or with ``CATCH_UP`` once the feed is worked off. Calling it again tops the file up.
+
+    Files that are waiting may be delivered in any order. If ``backlog`` has them as a table, a full capture looks
+    there for lower numbers, which the files' statistics make quick, and stops. Without it, ``CATCH_UP`` goes on
+    to the end of the feed, but parses only messages that would take the place of a kept one.
     """
     folder, name = posixpath.split(Folder(feed.sparkSession, path).uri)
     kept = VersionedTable(feed.sparkSession, f"{folder}/_{name}.state", "message_no bigint, id bigint, message string")
+    stops_when_full, finished = backlog is not None or trigger != CATCH_UP, threading.Event()
 
     def keep_earliest(delivery: DataFrame, batch_id: int) -> None:
-        kept.commit(delivery.union(kept.read()).orderBy("message_no").limit(number), batch=batch_id)
-
-    def is_full() -> bool:
-        return bool(kept.current().parts) and kept.read().count() >= number
-
-    if not is_full():
-        qualifying = batches.english_tracking(feed, keyword).select("message_no", "id", "message")
-        query = write_once(qualifying, kept, keep_earliest, trigger)
-        # A backlog may be delivered in any order, so it is always worked off to its end.
-        while trigger != CATCH_UP and not query.awaitTermination(1):
-            if is_full():
+        if finished.is_set():
+            return
+        base = kept.current()
+        earliest = _earliest(kept.read(base.parts), delivery, number, keyword)
+        is_full = _last_if_full(earliest, number) is not None
+        if is_full and backlog is not None:
+            earliest = _earliest(earliest, backlog, number, keyword)
+        kept.commit(earliest, base, last_batch=batch_id)
+        if is_full and stops_when_full:
+            finished.set()
+
+    if number > 0 and not (stops_when_full and _last_if_full(kept.read(), number) is not None):
+        query = write_once(feed, kept, keep_earliest, trigger)
+        while not query.awaitTermination(0.05):
+            if finished.is_set():
                 query.stop()
-        query.awaitTermination()
-    lines = kept.read().selectExpr("message_no AS line_no", "message AS line")
-    text_files.write_file(lines, path)
+    text_files.write_file(kept.read().selectExpr("message_no AS line_no", "message AS line"), path)
     return kept.read()
+
+
+def _earliest(kept: DataFrame, messages: DataFrame, number: int, keyword: str) -> DataFrame:
+    """The first ``number`` of the ``kept`` and the qualifying ``messages`` together.
+
+    Messages are parsed in ever wider ranges from their lowest number up, and only while one could still be kept.
+    """
+    low, highest = messages.agg(F.min("message_no"), F.max("message_no")).first()
+    width = number
+    while low is not None:
+        last, width = _last_if_full(kept, number), width * _WIDENING
+        high = min(low + width, highest, highest if last is None else last - 1)
+        if high < low:
+            break
+        found = batches.english_tracking(messages.where(F.col("message_no").between(low, high)), keyword)
+        both = kept.union(found.select(*kept.columns).orderBy("message_no").limit(number)).distinct()
+        kept, low = checkpoint(both.orderBy("message_no").limit(number)), high + 1
+    return kept
+
+
+def _last_if_full(kept: DataFrame, number: int) -> int | None:
+    """The largest message number of a capture that has reached its number."""
+    return kept.agg(F.when(F.count("*") >= number, F.max("message_no"))).first()[0]

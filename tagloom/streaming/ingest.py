@@ -1,10 +1,11 @@
 """Cleaning capture files into the stored-posts table as they land."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagloom.operators.posts import storable
-from tagloom.sources import captures
+from tagloom.sources import captures, messages
 from tagloom.sources.post_store import COLUMNS, PostStore
 from tagloom.streaming.sinks import CATCH_UP, Trigger, write_once
 
@@ -16,10 +17,10 @@ def ingest_captures(
     files_per_batch: int | None = None,
     trigger: Trigger = CATCH_UP,
 ) -> StreamingQuery:
-    """Watch a folder and append each capture file's posts to ``store`` once. Files must appear complete."""
+    """Watch a folder and append the posts of each capture file that ``store`` lacks. Files must appear complete."""
 
-    def append(posts: DataFrame, batch_id: int) -> None:
-        store.table.commit(posts, store.table.current().parts, batch_id)
+    def append(lines: DataFrame, batch_id: int) -> None:
+        posts = storable(messages.parse_posts(store.unloaded(lines), "line", COLUMNS))
+        store.append(posts.withColumn("loaded_by", F.lit("watch")), last_batch=batch_id)
 
-    posts = storable(captures.stream_posts(spark, capture_dir, COLUMNS, files_per_batch))
-    return write_once(posts.select(*COLUMNS, "batch_key"), store.table, append, trigger)
+    return write_once(captures.stream_lines(spark, capture_dir, files_per_batch), store.table, append, trigger)

@@ -42,10 +42,11 @@ class LiveTable:
         return write_once(stream, self.table, self.add_batch, trigger)
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows, parts = self.aggregate(spread(batch)), self.table.current().parts
+        base = self.table.current()
+        rows, parts = self.aggregate(spread(batch)), base.parts
         if len(parts) >= self.max_parts:
             rows, parts = self.merge(rows.unionByName(self.table.read(parts))), ()
-        self.table.commit(rows, parts, batch_id)
+        self.table.commit(rows, base, parts, last_batch=batch_id)
 
     def read(self) -> DataFrame:
         """The aggregate of everything that has been added so far."""

@@ -17,7 +17,7 @@ CATCH_UP: Trigger = {"availableNow": True}
 def write_once(
     stream: DataFrame, table: VersionedTable, handle: Callable[[DataFrame, int], None], trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
-    """Call ``handle`` for every micro-batch that ``table`` lacks. It must commit to the table with the batch id.
+    """Call ``handle`` for every micro-batch that ``table`` lacks. It must commit the batch id as ``last_batch``.
 
     After a stop, Spark replays the last batch. If its commit had gone through, the replay is skipped.
     """

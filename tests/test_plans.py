@@ -50,6 +50,13 @@ def test_pairs_are_summed_and_limited_before_they_are_shuffled(plan_of):
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_ordinary_posts_are_paired_where_they_lie(plan_of):
+    plan = plan_of(counts.recommend_by_cooccurrence)
+    below_the_sums = plan[plan.index("partial_sum(copies") :]
+    down_to_the_first_scan = below_the_sums[: below_the_sums.index("stored_posts.parquet")]
+    assert "<= 250" in down_to_the_first_scan and "Exchange" not in down_to_the_first_scan
+
+
 def test_only_a_scan_with_too_few_splits_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     wide = spark.range(100, numPartitions=cores)

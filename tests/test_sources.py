@@ -16,7 +16,7 @@ from tagloom.sources.jdbc import JdbcPostStore
 from tagloom.sources.keyed_table import KeyedTable
 from tagloom.sources.model_store import ModelStore
 from tagloom.sources.post_store import PostStore
-from tagloom.sources.versioned import VersionedFolder
+from tagloom.sources.versioned import ConflictError, VersionedFolder
 from tests.helpers import physical_plan, settings, stop_at, tuples
 
 
@@ -36,8 +36,10 @@ def test_an_archive_unpacks_to_the_exact_files(spark, tmp_path):
         text_files.unpack(spark.createDataFrame(rows, schemas.TABLES["capture_lines"]), str(folder))
     expected = {"a.txt": "\n é \n", "b +%20.txt": "x\n", "empty.txt": ""}
     assert {file.name: file.read_text("utf-8") for file in folder.iterdir()} == expected
-    assert text_files.list_names(spark, str(folder)) == sorted(expected)
-    assert tuples(text_files.read_lines(spark, str(folder), names=["b +%20.txt"])) == [("b +%20.txt", "x")]
+    assert tuples(text_files.list_files(spark, str(folder))) == sorted(zip(expected))
+    assert tuples(text_files.read_lines(spark, str(folder), "*", lambda name: name > "b")) == [("b +%20.txt", "x")]
+    numbered = [("a.txt", 1, ""), ("a.txt", 2, " é "), ("b +%20.txt", 1, "x")]
+    assert tuples(text_files.read_numbered(spark, str(folder))) == numbered
 
 
 def test_a_long_file_is_written_in_pieces_and_read_in_order(spark, tmp_path, partitioned):
@@ -52,7 +54,8 @@ def test_files_that_are_not_named_are_not_opened(spark, tmp_path):
     (tmp_path / "good.txt").write_text("fine\n")
     # Made up for the test and deliberately corrupt: reading this file would fail the job.
     (tmp_path / "bad.txt.gz").write_text("not compressed")
-    assert tuples(text_files.read_lines(spark, str(tmp_path), names=["good.txt"])) == [("good.txt", "fine")]
+    lines = text_files.read_lines(spark, str(tmp_path), is_wanted=lambda name: name == "good.txt")
+    assert tuples(lines) == [("good.txt", "fine")]
 
 
 def test_combining_takes_names_over_the_pattern_and_replaces_the_output(spark, tmp_path):
@@ -89,6 +92,15 @@ def test_a_mistyped_field_is_null_and_does_not_cost_the_message(spark):
     assert tuples(messages.parse_posts(frame, "line", ["place"]).select("id")) == [(1,)]
 
 
+def test_a_message_cannot_pass_for_one_object_by_closing_what_surrounds_it(spark):
+    # Made-up messages; all but the last two are deliberately broken.
+    lines = ['{"id":1},"x":2', '{"id":2},"post":{"id":3}', 'null,"post":{"id":11}', '{"id":4},{"id":5}', '[{"id":6}]']
+    lines += ['{"id":7},{"seal":0}]}', '{}],"items":[{"seal":0},{"id":8}', '{"id":9}],"x":[1', "", "null"]
+    lines += [' {"id":20,"seal":"own","items":[]} ', '{"id":21}']
+    objects = messages.parse_objects(spark.createDataFrame(zip(lines), "line string"), "line")
+    assert tuples(objects.select("id")) == [(20,), (21,)]
+
+
 def test_a_corpus_has_one_line_per_post(spark, tmp_path):
     corpora.write_corpus(stored(spark, (1, "two\nlines"), (2, None)), str(tmp_path))
     assert tuples(corpora.read_corpus(spark, str(tmp_path)).select("line")) == [("",), ("two lines",)]
@@ -160,6 +172,20 @@ def test_a_stopped_change_leaves_no_trace_and_a_rerun_completes_it(spark, tmp_pa
     assert contents(store) == ([(2, "new")] if change is PostStore.replace else [(1, "old"), (2, "new")])
 
 
+@pytest.mark.parametrize("change", [PostStore.replace, PostStore.append, PostStore.upsert])
+def test_a_change_fails_if_another_writer_got_there_first(spark, tmp_path, change):
+    store, rival = (PostStore(spark, str(tmp_path)) for _ in range(2))
+    write_part = store.table.write_part
+
+    def overtaken(rows):
+        rival.append(stored(spark, (1, "rival")))
+        return write_part(rows)
+
+    with mock.patch.object(store.table, "write_part", overtaken), pytest.raises(ConflictError):
+        change(store, stored(spark, (2, "late")))
+    assert contents(store) == [(1, "rival")]
+
+
 @pytest.fixture
 def database(spark, tmp_path):
     """A table in Spark's bundled Derby, which runs in memory inside this session: no server and no port."""
@@ -198,7 +224,8 @@ def test_posts_go_into_a_database_and_come_back(spark, database):
 def test_a_keyed_table_spreads_a_hot_key_over_sorted_files(spark, tmp_path, buckets):
     table = KeyedTable(spark, str(tmp_path), "tag string, id bigint", "tag")
     entries = spark.range(30_000, numPartitions=9).selectExpr("if(id % 10 = 0, string(id), 'hot') AS tag", "id")
-    with settings(spark, {KEY_BUCKETS.key: buckets, "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}):
+    sizes = ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")
+    with settings(spark, {KEY_BUCKETS.key: buckets, **{f"spark.sql.adaptive.{size}": "20k" for size in sizes}}):
         table.replace(entries)
     files = [pq.read_table(file)["tag"].to_pylist() for file in tmp_path.rglob("*.parquet")]
     assert max(tags.count("hot") for tags in files) <= 9000
@@ -206,6 +233,17 @@ def test_a_keyed_table_spreads_a_hot_key_over_sorted_files(spark, tmp_path, buck
     assert table.lookup(["70", "hot"]).count() == 27_001
 
 
+@pytest.mark.parametrize("writers", [4, 40])
+def test_a_rare_key_lies_in_the_range_of_one_file_however_many_tasks_wrote(spark, tmp_path, writers):
+    entries = spark.range(4000, numPartitions=writers).selectExpr("string(id * 7 % 4000) AS tag")
+    many_tasks = {"spark.sql.shuffle.partitions": writers, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, {KEY_BUCKETS.key: 1, **many_tasks}):
+        KeyedTable(spark, str(tmp_path), "tag string", "tag").replace(entries)
+    files = [pq.read_table(file)["tag"].to_pylist() for file in tmp_path.rglob("*.parquet")]
+    assert len(files) == writers
+    assert sum(min(tags) <= "2500" <= max(tags) for tags in files) == 1
+
+
 def test_a_lookup_opens_only_its_own_bucket(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "tag string", "tag")
     table.replace(spark.range(200).selectExpr("string(id) AS tag"))

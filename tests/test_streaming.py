@@ -1,19 +1,38 @@
 """Streams give the batch result however their input is delivered, and across stops and restarts."""
 
 import os
+import re
+from collections import Counter
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+from functools import partialmethod
+from itertools import product
+from unittest import mock
 
 import pytest
 
-from tagloom.operators import search
+from tagloom.limits import BATCH_BYTES
+from tagloom.operators import batches, search
+from tagloom.operators.batches import BatchChoice
 from tagloom.queries import captures_sql, streams
+from tagloom.queries import shared_sql as sql
 from tagloom.queries.sentiment import supplied_classifier
-from tagloom.sources.post_store import PostStore
+from tagloom.sources.post_store import COLUMNS, PostStore
+from tagloom.sources.schemas import TABLES
 from tagloom.sources.tables import read_table, stream_table
-from tagloom.sources.versioned import VersionedTable
+from tagloom.sources.versioned import VersionedFolder, VersionedTable
 from tagloom.streaming import capture, ingest, live_tables
-from tests.helpers import message, run_sql, stop_at, table_rows, tuples, write_rows
+from tests.helpers import (
+    assert_same_table,
+    message,
+    physical_plan,
+    run_sql,
+    settings,
+    stop_at,
+    table_rows,
+    tuples,
+    write_rows,
+)
 
 
 def deliver(folder, numbers, text="hello :)"):
@@ -45,9 +64,10 @@ def test_the_collector_neither_loses_nor_repeats_nor_overwrites(spark, tmp_path)
         collector.start(stream_table(spark, str(tmp_path), "feed_messages"), file_size=3).awaitTermination()
 
     sent = deliver(tmp_path, range(7))
-    with stop_at(VersionedTable, "commit"):
+    with stop_at(VersionedTable, "switch_to"):
         run()
     first_files = capture_files(folder)
+    assert len(first_files) == 3
     sent += deliver(tmp_path, range(7, 11))
     with stop_at(VersionedTable, "commit", after=True):
         run()
@@ -57,6 +77,26 @@ def test_the_collector_neither_loses_nor_repeats_nor_overwrites(spark, tmp_path)
     assert tuples(collector.read().select("message_no", "message")) == list(enumerate(sent))
 
 
+def test_cutting_a_delivery_takes_one_shuffle_and_ignores_its_layout(spark):
+    kept = spark.range(-50, 950).selectExpr("id * 3 AS message_no", "timestamp_ntz'2015-09-01' AS received_at")
+    lines = batches.cut_freely(kept, 10)
+    assert re.findall(r"Exchange (\w+)", physical_plan(lines)) == ["hashpartitioning"]
+    assert tuples(batches.cut_freely(kept.repartition(5), 10)) == tuples(lines)
+    sizes = Counter(row.batch_key for row in lines.collect())
+    assert max(sizes.values()) == 10 and len(sizes) < 110
+
+
+def test_collected_files_are_stored_once_by_whichever_load_reaches_them_first(spark, sample_dir):
+    choice = BatchChoice(days=12, step=1, run_date=date(2015, 9, 12))
+    with mock.patch.object(capture.RollingCapture, "start", partialmethod(capture.RollingCapture.start, file_size=99)):
+        table = streams.feed_to_stored_posts(spark, sample_dir, choice)
+    collected = f"SELECT id, {sql.cleaned('text')}, created_at FROM {sql.ENGLISH_FEED} WHERE {sql.IN_CONTINENTAL_US}"
+    assert_same_table(table.select(*COLUMNS).toArrow(), run_sql(f"FROM stored_posts UNION ALL {collected}", sample_dir))
+    loads = table.selectExpr("left(batch_key, 20) > 'USA-2015-08-31-00-00'", "loaded_by").distinct()
+    assert tuples(loads) == [(False, "watch"), (True, "batch"), (None, None)]
+    assert table.where("batch_key IS NULL").count() == len(table_rows(sample_dir, "stored_posts"))
+
+
 def test_a_keyword_capture_is_topped_up_but_never_over_its_number(spark, tmp_path):
     def run(keyword="TEA"):
         feed = stream_table(spark, str(tmp_path), "feed_messages", files_per_batch=1)
@@ -75,6 +115,59 @@ def test_a_keyword_capture_is_topped_up_but_never_over_its_number(spark, tmp_pat
     assert run(keyword="") == others + first + overtaken[:1]
 
 
+@pytest.mark.parametrize("with_backlog", [False, True])
+def test_a_full_keyword_capture_has_the_lowest_numbers_and_parses_no_later_message(spark, tmp_path, with_backlog):
+    for age, numbers in enumerate([[10, 11, 5000], [6000], [7000], [8000], [9000], [3]]):
+        deliver(tmp_path, numbers)
+        os.utime(tmp_path / "feed_messages.parquet" / f"{numbers[0]}.parquet", (0, 1_500_000_000 + age))
+    backlog = read_table(spark, str(tmp_path), "feed_messages") if with_backlog else None
+    parse, parsed = batches.english_tracking, set()
+
+    def watched(messages, keyword):
+        parsed.update(row.message_no for row in messages.collect())
+        return parse(messages, keyword)
+
+    with mock.patch.object(batches, "english_tracking", watched):
+        feed = stream_table(spark, str(tmp_path), "feed_messages", files_per_batch=1)
+        kept = capture.capture_keyword(feed, str(tmp_path / "out.txt"), 2, backlog=backlog)
+    assert tuples(kept.select("message_no")) == [(3,), (10,)]
+    assert parsed == {3, 10, 11}
+    assert VersionedFolder(spark, str(tmp_path / "_out.txt.state")).current().last_batch == (0 if with_backlog else 5)
+
+
+@pytest.fixture(scope="module")
+def split_dir(awkward_dir, tmp_path_factory):
+    """The awkward tables, each dealt over three files."""
+    folder = tmp_path_factory.mktemp("split")
+    for name, piece in product(TABLES, range(3)):
+        write_rows(folder / f"{name}.parquet" / f"{piece}.parquet", name, table_rows(awkward_dir, name)[piece::3])
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("query", "batch_bytes"),
+    [
+        (streams.capture_usa_stream, 1),
+        (streams.stream_process_captures, 30_000),
+        (streams.stream_track_keywords, 1),
+        (streams.stream_hourly_hashtags, 1),
+        (streams.stream_state_sentiment, 1),
+        (streams.stream_hashtag_index, 1),
+        (streams.stream_cooccurrence, 1),
+    ],
+)
+def test_micro_batches_are_bounded_and_do_not_change_the_result(spark, split_dir, query, batch_bytes):
+    def run():
+        with mock.patch.object(VersionedFolder, "switch_to", autospec=True, side_effect=switch_to) as commits:
+            return tuples(query(spark, split_dir).drop("batch_key")), commits.call_count
+
+    switch_to = VersionedFolder.switch_to
+    at_once, single = run()
+    with settings(spark, {BATCH_BYTES.key: batch_bytes}):
+        in_pieces, several = run()
+    assert in_pieces == at_once and several > single == 1
+
+
 def test_a_live_keyword_capture_stops_by_itself(spark, tmp_path):
     deliver(tmp_path, range(5))
     feed = stream_table(spark, str(tmp_path), "feed_messages")
@@ -96,7 +189,7 @@ def test_each_capture_file_is_ingested_once(spark, tmp_path):
     (folder / "USA-empty.txt").touch()
     (folder / "USA-b.txt.tmp").write_text(message(3))
     for after in (False, True):
-        with stop_at(VersionedTable, "commit", after):
+        with stop_at(VersionedTable, "switch_to", after):
             run()
     assert run() == [(1, "hi ! ")]
     (folder / "USA-b.txt").write_text(message(1, "Hi!"))
