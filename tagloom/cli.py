@@ -4,6 +4,7 @@ from argparse import ArgumentParser, BooleanOptionalAction
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -54,6 +55,8 @@ def _parser() -> ArgumentParser:
     add = command(commands.merge, _captures)
     add("--store", required=True, help="stored-posts folder")
 
+    command(commands.batch_texts, _captures, _batch_choice, _output)
+
     add = command(commands.combine, _output)
     add("--folder", required=True, help="folder of text files")
     add("--pattern", default=TRAINING_PATTERN, help="default: %(default)s")
@@ -63,18 +66,22 @@ def _parser() -> ArgumentParser:
     add = command(commands.export, _captures, _output)
     add("--format", choices=["csv", "json"], default="csv")
     add("--drop-neutral", action="store_true", help="export only positive and negative posts")
+    add("--keep-retweets", action="store_true")
     add("--shuffle", action="store_true", help="shuffle JSON too; CSV always is")
     add("--seed", type=int, default=corpus.SEED)
 
     command(commands.train_classifier, _captures, _output)
 
+    add = command(commands.evaluate)
+    add("--examples", required=True, help="output folder of 'export --format json'")
+    add("--classifier", required=True, help="output folder of 'train-classifier', or of a saved predictor")
+
     add = command(commands.analyze, _captures, _stop_words, _rows)
     add("--classifier", help="output folder of 'train-classifier'; default: label by emoticons")
     add("--limit", type=int, default=100, help="words per label")
 
-    add = command(commands.train, _corpus, _table, _output, _training_settings, _stop_words)
+    add = command(commands.train, _corpus, _table, _output, _label, _training_settings, _stop_words)
     add("--name", default="USmodel", help="start of the model keys")
-    add("--label", default="", help="added to the model keys after the settings")
     add("--shuffle", action=BooleanOptionalAction, default=True)
     add("--without-stop-words", action="store_true", help="also train a model without stop words")
     add("--trainable", action="store_true", help="keep the weights that 'train-more' needs")
@@ -83,17 +90,21 @@ def _parser() -> ArgumentParser:
     add = command(commands.train_more, _corpus, _table, _output)
     add("--model", required=True, help="model key")
 
-    add = command(commands.refresh_index, _corpus, _table, _trained)
+    add = command(commands.refresh_index, _corpus, _table, _trained, _label)
     add("--segment", required=True, help="a name for these posts, such as their day; adding it again replaces them")
 
-    add = command(commands.lookup, _trained, _rows)
+    add = command(commands.lookup, _trained, _label, _rows)
     add("tags", nargs="+")
     add("--full", action="store_true", help="use the full index instead of the short one")
 
+    add = command(commands.trending, _captures, partial(_batch_choice, default=BatchChoice(26, 1)), _output, _rows)
+    add("--recent-days", type=int, default=1)
+
     add = command(commands.summarize, _corpus, _table)
     add("terms", nargs="+")
     add("--posts", type=int, default=search.POSTS_PER_TOPIC, help="how many of a term's posts to choose from")
     add("--words", type=int, default=100, help="most words per summary")
+    add("--ratio", type=float, help="take this share of the posts instead, however long they are")
 
     add = command(commands.recommend, _trained, _rows)
     add("terms", nargs="+")
@@ -143,12 +154,16 @@ def _micro_batches(parser: ArgumentParser) -> None:
     parser.add_argument("--files-per-batch", type=int, help="most input files per micro-batch")
 
 
-def _batch_choice(parser: ArgumentParser) -> None:
-    default = BatchChoice()
+def _label(parser: ArgumentParser) -> None:
+    parser.add_argument("--label", default="", help="names the data in model keys and indexes, as in --label=-d26")
+
+
+def _batch_choice(parser: ArgumentParser, default: BatchChoice | None = None) -> None:
+    default = default or BatchChoice()
     parser.add_argument("--days", type=int, default=default.days, help="negative for files of any time")
     parser.add_argument("--step", type=int, default=default.step, help="take every STEP-th file; default: %(default)s")
     parser.add_argument("--run-date", type=date.fromisoformat, default=default.run_date, help="default: today")
-    parser.add_argument("--allow-suffix", action="store_true", help="date the suffixed names that 'collect' writes")
+    parser.add_argument("--exact-names", action="store_true", help="give no time to names that go on after the minute")
 
 
 def _table(parser: ArgumentParser) -> None:

@@ -11,8 +11,8 @@ from tagloom.functions import geo
 from tagloom.operators import cooccurrence, hashtag_index, search, similarity, summaries
 from tagloom.operators.batches import BatchChoice
 from tagloom.operators.word2vec import Settings
-from tagloom.plans import analysis, end_to_end, processing, replay, training, training_sets
-from tagloom.sources import captures, schemas, tables
+from tagloom.plans import analysis, end_to_end, processing, replay, training, training_sets, trends
+from tagloom.sources import captures, corpora, schemas, tables
 from tagloom.sources.jdbc import JdbcPostStore
 from tagloom.sources.post_store import PostStore
 from tagloom.sources.versioned import publish
@@ -28,14 +28,14 @@ def collect(spark: SparkSession, args: Namespace) -> None:
 
 def collect_keyword(spark: SparkSession, args: Namespace) -> None:
     """Capture a number of English posts that hold a keyword or come from the Bay Area, then stop."""
-    kept = capture.capture_keyword(_feed(spark, args), args.output, args.number, args.keyword, _trigger(args))
+    feed, backlog = _feed(spark, args), _archived_feed(spark, args)
+    kept = capture.capture_keyword(feed, args.output, args.number, args.keyword, _trigger(args), backlog)
     print(f"Messages captured: {kept.count()}")
 
 
 def replay_feed(spark: SparkSession, args: Namespace) -> None:
     """Cut an archived feed into capture files of an exact size."""
-    feed = spark.read.schema(schemas.TABLES["feed_messages"]).parquet(args.feed)
-    replay.replay_feed(feed, args.output, args.file_size, _boxes(args))
+    replay.replay_feed(_archived_feed(spark, args), args.output, args.file_size, _boxes(args))
 
 
 def process(spark: SparkSession, args: Namespace) -> None:
@@ -60,7 +60,12 @@ def watch(spark: SparkSession, args: Namespace) -> None:
 
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Load the posts of capture files into the stored-posts table by id, replacing stored rows with those ids."""
-    processing.merge_posts(captures.read_posts(spark, args.captures), PostStore(spark, args.store))
+    processing.merge_captures(spark, args.captures, PostStore(spark, args.store))
+
+
+def batch_texts(spark: SparkSession, args: Namespace) -> None:
+    """Clean each capture file into two text files of its own, with and without punctuation."""
+    processing.write_batch_texts(spark, args.captures, _choice(args), args.output)
 
 
 def combine(spark: SparkSession, args: Namespace) -> None:
@@ -70,8 +75,9 @@ def combine(spark: SparkSession, args: Namespace) -> None:
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
-    """Export the original posts of capture files, labelled by their emoticons, as a training set."""
-    labelled = training_sets.labelled_originals(captures.read_posts(spark, args.captures), not args.drop_neutral)
+    """Export the posts of capture files, labelled by their emoticons, as a training set."""
+    posts = captures.read_posts(spark, args.captures)
+    labelled = training_sets.labelled_posts(posts, not args.drop_neutral, args.keep_retweets)
     if args.format == "csv":
         written = training_sets.export_csv(labelled, args.output, args.seed)
     else:
@@ -81,11 +87,17 @@ def export(spark: SparkSession, args: Namespace) -> None:
 
 def train_classifier(spark: SparkSession, args: Namespace) -> None:
     """Learn a sentiment classifier from the emoticons in capture files, and show how it does on held-out posts."""
-    labelled = training_sets.labelled_originals(captures.read_posts(spark, args.captures), keep_neutral=False)
+    labelled = training_sets.labelled_posts(captures.read_posts(spark, args.captures), keep_neutral=False)
     outcomes = training_sets.train_classifier(labelled, args.output).groupBy("label", "predicted").count()
     outcomes.orderBy("label", "predicted").show()
 
 
+def evaluate(spark: SparkSession, args: Namespace) -> None:
+    """Show which labels a saved classifier or predictor confuses on an exported JSON training set."""
+    classifier = training_sets.load_classifier(spark, args.classifier)
+    training_sets.evaluate(corpora.read_training_json(spark, args.examples), classifier).show()
+
+
 def analyze(spark: SparkSession, args: Namespace) -> None:
     """Show the most frequent words of each sentiment among the original posts of capture files."""
     classifier = training_sets.load_classifier(spark, args.classifier) if args.classifier else None
@@ -96,14 +108,14 @@ def analyze(spark: SparkSession, args: Namespace) -> None:
 
 def train(spark: SparkSession, args: Namespace) -> None:
     """Save the hashtag indexes of stored posts or of a text corpus, and train vector models on it."""
-    posts, output, settings = _corpus(spark, args), training.TrainingOutput(spark, args.output), _settings(args)
+    posts, settings = _corpus(spark, args), _settings(args)
+    output = training.TrainingOutput(spark, args.output, args.label)
     training.save_indexes(posts, output, args.index_cap, settings.seed)
     keys = training.train_variants(
         posts,
         output,
         settings,
         base_name=args.name,
-        data_label=args.label,
         order=() if args.shuffle else ["id"],
         stop_words=tables.read_stop_words(spark, args.stop_words) if args.without_stop_words else None,
         trainable=args.trainable,
@@ -118,21 +130,29 @@ def train_more(spark: SparkSession, args: Namespace) -> None:
 
 def refresh_index(spark: SparkSession, args: Namespace) -> None:
     """Add new posts to the full hashtag index that 'train' saved, without rebuilding it."""
-    training.TrainingOutput(spark, args.trained).index.add(hashtag_index.entries(_corpus(spark, args)), args.segment)
+    index = training.TrainingOutput(spark, args.trained, args.label).index
+    index.add(hashtag_index.entries(_corpus(spark, args)), args.segment)
 
 
 def lookup(spark: SparkSession, args: Namespace) -> None:
     """Show example posts for some hashtags, from a saved index."""
-    output = training.TrainingOutput(spark, args.trained)
+    output = training.TrainingOutput(spark, args.trained, args.label)
     entries = (output.index if args.full else output.short_index).lookup(args.tags)
     entries.orderBy("tag", "id").show(args.rows, truncate=False)
 
 
+def trending(spark: SparkSession, args: Namespace) -> None:
+    """Save the hashtag indexes of a recent and of a longer stretch of captures, and show the rising hashtags."""
+    lifts = trends.trending_hashtags(spark, args.captures, args.output, _choice(args), args.recent_days)
+    lifts.orderBy(["lift", "entries", "tag"], ascending=[False, False, True]).show(args.rows, truncate=False)
+
+
 def summarize(spark: SparkSession, args: Namespace) -> None:
     """Show a short summary of what is posted about each of some terms."""
     terms = spark.createDataFrame(zip(args.terms), "term string")
     topics = search.topics(search.matches(_corpus(spark, args), terms), args.posts)
-    summaries.summarize(topics, args.words).orderBy("term").show(len(args.terms), truncate=False, vertical=True)
+    summary = summaries.summarize(topics, None, args.ratio) if args.ratio else summaries.summarize(topics, args.words)
+    summary.orderBy("term").show(len(args.terms), truncate=False, vertical=True)
 
 
 def recommend(spark: SparkSession, args: Namespace) -> None:
@@ -168,6 +188,10 @@ def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
     return tables.stream_parquet(spark, args.feed, schemas.TABLES["feed_messages"], args.files_per_batch)
 
 
+def _archived_feed(spark: SparkSession, args: Namespace) -> DataFrame:
+    return spark.read.schema(schemas.TABLES["feed_messages"]).parquet(args.feed)
+
+
 def _trigger(args: Namespace) -> Trigger:
     return {"processingTime": args.every} if args.every else CATCH_UP
 
@@ -177,7 +201,7 @@ def _boxes(args: Namespace) -> Sequence[geo.Box]:
 
 
 def _choice(args: Namespace) -> BatchChoice:
-    return BatchChoice(args.days, args.step, args.run_date, args.allow_suffix)
+    return BatchChoice(args.days, args.step, args.run_date, not args.exact_names)
 
 
 def _settings(args: Namespace) -> Settings:

@@ -3,9 +3,11 @@
 A classifier is any function that takes posts with a ``text`` and returns them with a ``label``.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from typing import Any, Protocol
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,21 @@ class Predictor(Protocol):
         """One label for each text."""
 
 
+@dataclass(frozen=True)
+class WeightPredictor:
+    """``linear_classifier`` as an object that can be saved and handed on, for weights that fit into memory."""
+
+    #: By term, what one occurrence adds to the neutral, positive and negative score: the order that settles ties.
+    weights: Mapping[str, tuple[int, int, int]]
+
+    def predict(self, texts: pd.Series) -> np.ndarray:
+        tokens = texts.reset_index(drop=True).str.lower().str.split().explode()
+        # An unknown token gets the row number -1, which is the row of zeros at the end.
+        addends = np.array([*self.weights.values(), (0, 0, 0)])[pd.Index(list(self.weights)).get_indexer(tokens)]
+        scores = pd.DataFrame(addends).groupby(tokens.index).sum().to_numpy()
+        return np.array([NEUTRAL, POSITIVE, NEGATIVE], object)[scores.argmax(axis=1)]
+
+
 def emoticon_classifier(posts: DataFrame) -> DataFrame:
     """Label posts by whether their smileys outweigh their frowneys."""
     polarity = emoticons.marker_score("text", emoticons.SMILEY) - emoticons.marker_score("text", emoticons.FROWNEY)

@@ -5,6 +5,7 @@ limits and spreads the topics; each topic's own small graph is then solved exact
 """
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -64,7 +65,7 @@ def rank_sentences(topics: DataFrame) -> DataFrame:
 
 
 def summarize(topics: DataFrame, word_count: int | None = 100, ratio: float = 0.5) -> DataFrame:
-    """Each topic's most central sentences, in their original order.
+    """Each topic's most central sentences in their original order, their counts, and all its ``topic_sentences``.
 
     Going from the best sentence to the worst, every one is taken that still fits into ``word_count``
     tokens. With ``word_count=None`` the best ``ratio`` of them is taken. At least one always is.
@@ -83,7 +84,7 @@ def summarize(topics: DataFrame, word_count: int | None = 100, ratio: float = 0.
         return F.when(words <= word_count, taken).otherwise(state)
 
     if word_count is None:
-        choice = F.slice("best_first", 1, F.floor(F.size("best_first") * ratio).cast("int"))
+        choice = F.slice("best_first", 1, F.floor(F.size("best_first") * Decimal(str(ratio))).cast("int"))
     else:
         state = "struct<words: int, taken: array<struct<number: int, text: string>>>"
         choice = F.aggregate("best_first", F.struct(F.lit(0), F.array()).cast(state), take_if_it_fits)["taken"]
@@ -99,5 +100,6 @@ def summarize(topics: DataFrame, word_count: int | None = 100, ratio: float = 0.
             F.array_join("texts", SENTENCE_BREAK).alias("summary"),
             F.size("texts").alias("sentence_count"),
             F.size(text.tokens(text.joined("texts"))).alias("word_count"),
+            F.size("scored").alias("topic_sentences"),
         )
     )

@@ -1,23 +1,27 @@
 """Turning posts that their emoticons label into training sets and into a classifier."""
 
+from pyspark import cloudpickle
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.operators import corpus, filters, sentiment_model
+from tagloom.operators import corpus, evaluation, filters, sentiment, sentiment_model
 from tagloom.operators.posts import denoised, with_emoticon_sentiment
 from tagloom.operators.sentiment import Classifier
 from tagloom.sources import corpora
+from tagloom.sources.folders import Folder
 from tagloom.sources.versioned import publish, published
 
+_PREDICTOR_FILE = "predictor.pickle"
 
-def labelled_originals(posts: DataFrame, keep_neutral: bool = True) -> DataFrame:
-    """The posts that are no retweets, denoised and with their emoticon sentiment."""
-    originals = filters.originals(posts)
+
+def labelled_posts(posts: DataFrame, keep_neutral: bool = True, keep_retweets: bool = False) -> DataFrame:
+    """The posts, denoised and with their emoticon sentiment. A post without a retweet flag counts as a retweet."""
+    chosen = posts if keep_retweets else filters.originals(posts)
     if keep_neutral:
-        return with_emoticon_sentiment(denoised(originals))
+        return with_emoticon_sentiment(denoised(chosen))
     # Both emoticons start with a colon, so posts without one need not even be denoised.
-    return filters.opinionated(with_emoticon_sentiment(denoised(originals.where(F.col("text").contains(":")))))
+    return filters.opinionated(with_emoticon_sentiment(denoised(chosen.where(F.col("text").contains(":")))))
 
 
 def export_csv(labelled: DataFrame, path: str, shuffle_seed: int | None = corpus.SEED) -> str:
@@ -40,6 +44,23 @@ def train_classifier(labelled: DataFrame, path: str) -> DataFrame:
     return load_classifier(spark, path)(held_out).selectExpr("id", "sent_lab AS label", "label AS predicted")
 
 
+def save_predictor(spark: SparkSession, predictor: sentiment.Predictor, path: str) -> None:
+    """Pickle any object with ``predict``, so that ``load_classifier`` can use it."""
+    publish(spark, path, lambda folder: Folder(spark, folder).write(_PREDICTOR_FILE, [cloudpickle.dumps(predictor)]))
+
+
 def load_classifier(spark: SparkSession, path: str) -> Classifier:
-    """The classifier that ``train_classifier`` saved at ``path``."""
-    return sentiment_model.as_classifier(PipelineModel.load(published(spark, path)))
+    """The classifier that ``train_classifier`` or ``save_predictor`` saved at ``path``.
+
+    Loading a pickled predictor runs its code, so load only from folders that you trust.
+    """
+    folder = Folder(spark, published(spark, path))
+    if folder.exists(_PREDICTOR_FILE):
+        return sentiment.predictor_classifier(cloudpickle.loads(folder.read(_PREDICTOR_FILE)))
+    return sentiment_model.as_classifier(PipelineModel.load(folder.uri))
+
+
+def evaluate(examples: DataFrame, classifier: Classifier) -> DataFrame:
+    """The ``evaluation.confusion`` of a classifier on a training set of ``text, label``."""
+    predicted = classifier(examples.withColumnRenamed("label", "truth"))
+    return evaluation.confusion(predicted.selectExpr("truth AS label", "label AS predicted"))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tagloom.functions import geo, text
 from tagloom.operators import posts
 from tagloom.operators.batches import ALL_BATCHES, BatchChoice
-from tagloom.plans import processing, replay
-from tagloom.sources import captures, corpora, messages
+from tagloom.plans import processing, replay, trends
+from tagloom.sources import captures, corpora, messages, text_files
 from tagloom.sources.post_store import PostStore
 from tagloom.sources.tables import read_table, unpack_table
 from tagloom.sources.workspace import new_folder
@@ -19,8 +19,10 @@ from tagloom.sources.workspace import new_folder
 logger = logging.getLogger(__name__)
 
 RUN_DATE = date(2015, 9, 12)
-DAILY_SAMPLE = BatchChoice(days=1, step=15, run_date=RUN_DATE)
-LAST_FIVE_DAYS = BatchChoice(days=5, step=1, run_date=RUN_DATE)
+# In the archived folder, a name with a suffix is a stray copy rather than a file of the streaming collector.
+DAILY_SAMPLE = BatchChoice(days=1, step=15, run_date=RUN_DATE, allow_suffix=False)
+LAST_FIVE_DAYS = BatchChoice(days=5, step=1, run_date=RUN_DATE, allow_suffix=False)
+LAST_26_DAYS = BatchChoice(days=26, step=1, run_date=RUN_DATE, allow_suffix=False)
 
 
 def cut_capture_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,19 +58,20 @@ def process_all_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_stored_posts(spark: SparkSession, data_dir: str, choice: BatchChoice = LAST_FIVE_DAYS) -> DataFrame:
     """A copy of the stored posts after the last five days of captures have been appended to it."""
-    store = _writable_stored_posts(spark, data_dir)
-    processing.process_captures(spark, unpack_table(spark, data_dir, "capture_lines"), choice, store, append=True)
+    store = writable_stored_posts(spark, data_dir)
+    processing.append_captures(spark, unpack_table(spark, data_dir, "capture_lines"), choice, store)
     return store.read()
 
 
 def upsert_stored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the stored posts after the new posts have been merged into it by id."""
-    store = _writable_stored_posts(spark, data_dir)
+    store = writable_stored_posts(spark, data_dir)
     processing.merge_posts(read_table(spark, data_dir, "posts"), store)
     return store.read()
 
 
-def _writable_stored_posts(spark: SparkSession, data_dir: str) -> PostStore:
+def writable_stored_posts(spark: SparkSession, data_dir: str) -> PostStore:
+    """A new store that starts as a copy of the table ``stored_posts``."""
     store = PostStore(spark, new_folder(spark, "stored-posts"))
     store.replace(read_table(spark, data_dir, "stored_posts"))
     return store
@@ -96,6 +99,22 @@ def combine_corpora(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, saved).select("corpus", "line")
 
 
+def write_batch_corpora(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean every capture file into its own two text files, combine those into two corpora, and list their lines."""
+    folder = new_folder(spark, "batch-texts")
+    processing.write_batch_texts(spark, unpack_table(spark, data_dir, "capture_lines"), ALL_BATCHES, folder)
+    processing.combine_batch_corpora(spark, folder, new_folder(spark, "corpora"))
+    return text_files.read_numbered(spark, folder)
+
+
+def trending_hashtags(
+    spark: SparkSession, data_dir: str, longer: BatchChoice = LAST_26_DAYS, recent_days: int = 1
+) -> DataFrame:
+    """Index the hashtags of the last day and of the last 26 days, and show how much each has risen."""
+    capture_dir = unpack_table(spark, data_dir, "capture_lines")
+    return trends.trending_hashtags(spark, capture_dir, new_folder(spark, "indexes"), longer, recent_days)
+
+
 def read_corpus_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the per-batch training files as sentences; a blank line is a sentence without tokens."""
     sentences = corpora.read_corpus(spark, unpack_table(spark, data_dir, "corpus_lines"), corpora.TRAINING_PATTERN)

@@ -63,6 +63,23 @@ COMBINED_CORPORA = """
     UNION ALL
     SELECT 'USAcombinedOrig', line FROM corpus_lines WHERE file_name LIKE 'USA-%.pPtxt'"""
 
+BATCH_TEXT_LINES = f"""
+    WITH numbered AS (
+        SELECT file_name[:-5] AS batch_key, row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS number, text
+        FROM {sql.CAPTURED_POSTS})
+    SELECT batch_key || '.pPtxt' AS file_name, number AS line_no, lower({sql.denoised("text")}) AS line FROM numbered
+    UNION ALL
+    SELECT batch_key || '.ptxt', number, trim({sql.cleaned("text")}) FROM numbered"""
+
+HASHTAG_LIFTS = f"""
+    WITH counted AS (
+        SELECT tag, count(*) AS entries, count(*) FILTER (batch_time > TIMESTAMP '2015-09-11') AS recent_entries
+        FROM (SELECT unnest({sql.tokens(sql.cleaned("text"))}) AS tag, {sql.BATCH_TIME} AS batch_time
+              FROM {sql.CAPTURED_POSTS})
+        WHERE contains(tag, '#') AND batch_time > TIMESTAMP '2015-08-17' GROUP BY tag)
+    SELECT *, recent_entries / nullif(sum(recent_entries) OVER (), 0) / (entries / sum(entries) OVER ()) AS lift
+    FROM counted"""
+
 CORPUS_SENTENCES = f"""
     SELECT file_name, {sql.joined(sql.tokens("line"))} AS text,
            CAST(len({sql.tokens("line")}) AS INTEGER) AS token_count

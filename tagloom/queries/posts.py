@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions import emoticons, geo, hashtags, text
 from tagloom.operators import filters, posts, regions
-from tagloom.plans.training_sets import labelled_originals
+from tagloom.plans.training_sets import labelled_posts
 from tagloom.sources import corpora
 from tagloom.sources.tables import read_centroids, read_table, write_centroids
 from tagloom.sources.workspace import new_folder
@@ -37,7 +37,7 @@ def filter_track_keyword(spark: SparkSession, data_dir: str, keyword: str = emot
 
 def drop_retweets_and_neutral(spark: SparkSession, data_dir: str) -> DataFrame:
     """The original posts that their emoticons call positive or negative, with the scores and tokens behind that."""
-    return labelled_originals(read_table(spark, data_dir, "posts"), keep_neutral=False).select(
+    return labelled_posts(read_table(spark, data_dir, "posts"), keep_neutral=False).select(
         *("id", "text", "smiley", "frowney"),
         F.col("sent_lab").alias("label"),
         emoticons.marker_text("text", emoticons.SMILEY).alias("smiley_tokens"),

@@ -71,4 +71,13 @@ def rank_topic_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summarize_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is posted about each requested term, in about 100 words taken from its most central posts."""
-    return summaries.summarize(search.topics(search.matches(*_corpus_and_terms(spark, data_dir))))
+    topics = search.topics(search.matches(*_corpus_and_terms(spark, data_dir)))
+    return summaries.summarize(topics).drop("topic_sentences")
+
+
+def summarize_topics_by_ratio(
+    spark: SparkSession, data_dir: str, ratio: float = 0.5, posts_per_topic: int = search.POSTS_PER_TOPIC
+) -> DataFrame:
+    """What is posted about each requested term, as the most central half of its first posts, however long they are."""
+    topics = search.topics(search.matches(*_corpus_and_terms(spark, data_dir)), posts_per_topic)
+    return summaries.summarize(topics, word_count=None, ratio=ratio)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.functions import emoticons
 from tagloom.operators import filters, posts, regions, sentiment
+from tagloom.operators.sizing import rows_if_few
 from tagloom.plans import analysis, training_sets
 from tagloom.sources import captures, corpora
 from tagloom.sources.tables import read_table, unpack_table
@@ -75,7 +76,7 @@ def state_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_training_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the positive and negative originals as a shuffled CSV training set, and read it back."""
     path = new_folder(spark, "training-csv")
-    labelled = training_sets.labelled_originals(read_table(spark, data_dir, "posts"), keep_neutral=False)
+    labelled = training_sets.labelled_posts(read_table(spark, data_dir, "posts"), keep_neutral=False)
     training_sets.export_csv(labelled, path)
     return corpora.read_training_csv(spark, path)
 
@@ -83,11 +84,27 @@ def export_training_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_training_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all originals with their three-way label as JSON lines, and read them back."""
     path = new_folder(spark, "training-json")
-    training_sets.export_json(training_sets.labelled_originals(read_table(spark, data_dir, "posts")), path)
+    training_sets.export_json(training_sets.labelled_posts(read_table(spark, data_dir, "posts")), path)
     return corpora.read_training_json(spark, path)
 
 
+def evaluate_supplied_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which labels the supplied classifier confuses, on an export of all posts with their emoticon labels.
+
+    The classifier is saved as a predictor object and used as loaded back. Weights too many for an object are joined.
+    """
+    examples, saved = new_folder(spark, "training-json"), new_folder(spark, "predictor")
+    labelled = training_sets.labelled_posts(read_table(spark, data_dir, "posts"), keep_retweets=True)
+    training_sets.export_json(labelled, examples)
+    classifier = supplied_classifier(spark, data_dir)
+    if (rows := rows_if_few(read_table(spark, data_dir, "sentiment_weights"))) is not None:
+        weights = {row.term: (row.net_weight, row.pos_weight, row.neg_weight) for row in rows}
+        training_sets.save_predictor(spark, sentiment.WeightPredictor(weights), saved)
+        classifier = training_sets.load_classifier(spark, saved)
+    return training_sets.evaluate(corpora.read_training_json(spark, examples), classifier)
+
+
 def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a classifier from emoticon labels, and give its predictions for the held-out fifth of the posts."""
-    labelled = training_sets.labelled_originals(read_table(spark, data_dir, "posts"), keep_neutral=False)
+    labelled = training_sets.labelled_posts(read_table(spark, data_dir, "posts"), keep_neutral=False)
     return training_sets.train_classifier(labelled, new_folder(spark, "classifier"))

@@ -15,9 +15,9 @@ def _top_terms(labelled: str) -> str:
     return f"SELECT label, rank, term, occurrences FROM {sql.top(counts, 'label', 'occurrences DESC, term', 100)}"
 
 
-def _examples(hidden: str) -> str:
+def _examples(hidden: str, labelled: str = _ORIGINALS) -> str:
     visible = f"list_filter({sql.tokens('lower(text)')}, lambda t: NOT regexp_matches(t, '{hidden}'))"
-    return f"SELECT {sql.joined(visible)} AS text, sent_lab AS label FROM {_ORIGINALS}"
+    return f"SELECT {sql.joined(visible)} AS text, sent_lab AS label FROM {labelled}"
 
 
 TOP_WORDS_BY_EMOTICON = _top_terms(
@@ -54,3 +54,14 @@ MOOD_BY_STATE_AND_DAY = f"""
 TWO_WAY_EXAMPLES = _examples(":[()]|,") + " WHERE sent_lab <> 'net'"
 
 THREE_WAY_EXAMPLES = _examples(":[()]")
+
+_ALL_EXAMPLES = f"(SELECT text, label AS truth FROM ({_examples(':[()]', sql.with_emoticons('posts'))}))"
+
+CONFUSED_LABELS = f"""
+    WITH counted AS (SELECT truth, label AS predicted, count(*) AS n
+                     FROM {sql.with_prediction(_ALL_EXAMPLES)} GROUP BY ALL),
+    names AS (SELECT unnest(['pos', 'neg', 'net']) AS name)
+    SELECT truth AS label, predicted, coalesce(n, 0) AS post_count,
+           post_count / sum(n) OVER (PARTITION BY truth) AS label_share,
+           post_count / sum(n) OVER (PARTITION BY predicted) AS predicted_share
+    FROM (FROM names a(truth), names b(predicted)) LEFT JOIN counted USING (truth, predicted)"""

@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.functions import emoticons
 from tagloom.operators import search
+from tagloom.operators.batches import BatchChoice
 from tagloom.operators.ranking import top_counts
+from tagloom.plans import processing
+from tagloom.queries.captures import RUN_DATE, writable_stored_posts
 from tagloom.queries.sentiment import supplied_classifier
 from tagloom.sources.post_store import PostStore
 from tagloom.sources.tables import read_table, stream_table, unpack_table
@@ -21,8 +24,8 @@ def capture_usa_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capture_keyword_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capture the first 75 English posts that hold a smiley or come from the Bay Area."""
-    feed = stream_table(spark, data_dir, "feed_messages")
-    return capture.capture_keyword(feed, f"{new_folder(spark, 'keyword')}/capture.txt")
+    feed, backlog = stream_table(spark, data_dir, "feed_messages"), read_table(spark, data_dir, "feed_messages")
+    return capture.capture_keyword(feed, f"{new_folder(spark, 'keyword')}/capture.txt", backlog=backlog)
 
 
 def stream_process_captures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +35,22 @@ def stream_process_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
+def feed_to_stored_posts(
+    spark: SparkSession, data_dir: str, choice: BatchChoice = BatchChoice(days=26, step=1, run_date=RUN_DATE)
+) -> DataFrame:
+    """A copy of the stored posts after the feed has been collected and then loaded three times over.
+
+    The batch job loads the recent files, the watcher all others, and the batch job again finds none left. Each
+    new row has the ``batch_key`` of its file and the load that took it, ``loaded_by``.
+    """
+    folder, store = new_folder(spark, "captures"), writable_stored_posts(spark, data_dir)
+    capture.RollingCapture(spark, folder).start(stream_table(spark, data_dir, "feed_messages")).awaitTermination()
+    processing.append_captures(spark, folder, choice, store)
+    ingest.ingest_captures(spark, folder, store).awaitTermination()
+    processing.append_captures(spark, folder, choice, store)
+    return store.read(with_origin=True)
+
+
 def stream_track_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """A running count of the feed's English posts for every term that users ask about."""
     terms = search.request_terms(read_table(spark, data_dir, "requests"))

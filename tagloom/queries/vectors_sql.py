@@ -63,6 +63,22 @@ ANALOGY_ANSWERS = f"""
     SELECT question_id, term AS answer, similarity
     FROM analogies LEFT JOIN {sql.top("scored", "question_id", "similarity DESC, term", 1)} USING (question_id)"""
 
+ANALOGY_ACCURACY = f"""
+    WITH asked AS (
+        SELECT *, CASE WHEN term_x IS NULL THEN 'other' WHEN term_b = '#' || term_a THEN 'hashtag'
+                       WHEN starts_with(term_b, term_a) AND term_b <> term_a THEN '-' || term_b[length(term_a) + 1:]
+                       ELSE 'other' END AS relation,
+               CASE relation WHEN 'hashtag' THEN '#' || term_x WHEN 'other' THEN NULL
+                    ELSE term_x || relation[2:] END AS expected
+        FROM analogies JOIN ({ANALOGY_ANSWERS}) USING (question_id)),
+    judged AS (
+        SELECT *, answer IS NOT NULL AND expected IN (SELECT term FROM {_normalized("word_vectors")} WHERE norm > 0)
+               AS counts FROM asked)
+    SELECT relation, count(*) AS questions, count(*) FILTER (counts) AS scored,
+           count(*) FILTER (counts AND answer = expected) AS correct, correct / nullif(scored, 0) AS accuracy,
+           avg(similarity) FILTER (counts) AS mean_similarity
+    FROM judged GROUP BY relation"""
+
 NEAREST_TERMS_BY_CITY = f"""
     WITH {_CITIES},
     scored AS (SELECT model_key, term, {sql.KIND} AS kind, {_COSINE} AS similarity

@@ -33,6 +33,8 @@ SQL_OF_QUERY = {
     captures.batch_status_report: captures_sql.BATCH_STATUSES,
     captures.batch_time_center: captures_sql.BATCH_CENTERS,
     captures.combine_corpora: captures_sql.COMBINED_CORPORA,
+    captures.write_batch_corpora: captures_sql.BATCH_TEXT_LINES,
+    captures.trending_hashtags: captures_sql.HASHTAG_LIFTS,
     captures.read_corpus_text: captures_sql.CORPUS_SENTENCES,
     posts.flatten_posts: posts_sql.FLAT_POSTS,
     posts.split_posts_by_language: posts_sql.LANGUAGE_SIDES,
@@ -66,6 +68,7 @@ SQL_OF_QUERY = {
     sentiment.state_daily_sentiment: sentiment_sql.MOOD_BY_STATE_AND_DAY,
     sentiment.export_training_csv: sentiment_sql.TWO_WAY_EXAMPLES,
     sentiment.export_training_json: sentiment_sql.THREE_WAY_EXAMPLES,
+    sentiment.evaluate_supplied_classifier: sentiment_sql.CONFUSED_LABELS,
     counts.recommend_by_cooccurrence: counts_sql.COOCCURRING_TERMS,
     counts.recommend_from_raw_posts: counts_sql.TERMS_POSTED_WITH_COFFEE,
     counts.hashtags_for_every_word: counts_sql.WORD_LISTS,
@@ -76,6 +79,7 @@ SQL_OF_QUERY = {
     vectors.normalize_and_save_models: vectors_sql.UNIT_VECTORS,
     vectors.recommend_by_vectors: vectors_sql.NEAREST_TERMS,
     vectors.word_analogy: vectors_sql.ANALOGY_ANSWERS,
+    vectors.evaluate_analogies: vectors_sql.ANALOGY_ACCURACY,
     vectors.multi_model_recommend: vectors_sql.NEAREST_TERMS_BY_CITY,
     vectors.recommend_with_examples: vectors_sql.HASHTAGS_WITH_EXAMPLES,
     vectors.suggest_tags_by_vectors: vectors_sql.VECTOR_SUGGESTIONS,
