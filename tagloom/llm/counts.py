@@ -15,10 +15,14 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tagloom.functions.matrices import as_array
-from tagloom.llm.texts import bytes_of, scramble
+from tagloom.llm.memory import keep_freed_memory
+from tagloom.llm.texts import MULTIPLIER, bytes_of, slices
 
 TABLE = "part long, keys binary, values binary"
 
+# Packing and unpacking make several arrays the size of their input, so they take a little of it at a time.
+_AT_ONCE = 1 << 16
+
 
 class Entries(NamedTuple):
     #: Distinct and ascending unsigned 64-bit numbers.
@@ -29,14 +33,45 @@ class Entries(NamedTuple):
 
 def pack(numbers: np.ndarray, sizes: np.ndarray | None = None, ascending: bool = False) -> pa.Array:
     """Consecutive groups of the given ``sizes``, or all numbers, as base-128 bytes; ascending ones by their gaps."""
-    numbers = numbers.astype(np.uint64).ravel()
+    numbers = numbers.ravel()
     bounds = np.concatenate([[0], np.cumsum(len(numbers) if sizes is None else sizes)])
+    data, offsets = bytearray(), np.zeros(len(bounds), np.int32)
+    for start in range(0, len(numbers), _AT_ONCE):
+        some = numbers[start : start + _AT_ONCE].astype(np.uint64)
+        groups = slice(*np.searchsorted(bounds, [start, start + len(some) + 1]))
+        edges = bounds[groups] - start
+        if ascending:
+            before = np.append(numbers[start - 1], some)
+            before[edges] = 0
+            some -= before[:-1]
+        encoded, starts = _encoded(some)
+        offsets[groups] = len(data) + starts[edges]
+        data += encoded.data
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def unpack(packed: pa.Array | pa.ChunkedArray, ascending: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and the sizes that were given to ``pack``."""
+    data, offsets = bytes_of(as_array(packed))
+    numbers, bounds = np.empty(np.count_nonzero(data < 128), np.uint64), np.zeros(len(offsets), np.int64)
+    start = done = 0
+    while start < len(data):
+        lasts = start + np.flatnonzero(data[start : start + _AT_ONCE] < 128)
+        groups = slice(*np.searchsorted(offsets, [start, lasts[-1] + 2]))
+        bounds[groups] = done + np.searchsorted(lasts, offsets[groups])
+        numbers[done : done + len(lasts)] = _decoded(data, lasts)
+        start, done = lasts[-1] + 1, done + len(lasts)
     if ascending:
-        before = np.roll(numbers, 1)
-        before[bounds[bounds < len(numbers)]] = 0
-        numbers -= before
+        firsts = np.unique(bounds)[:-1]
+        numbers[firsts[1:]] -= np.add.reduceat(numbers, firsts)[:-1]
+        np.cumsum(numbers, out=numbers)
+    return numbers, np.diff(bounds)
+
+
+def _encoded(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Seven bits to a byte, lowest first, with the top bit set on all but a number's last; and where each starts."""
     widths = np.ones(len(numbers), np.uint8)
-    for bits in range(7, int(numbers.max(initial=0)).bit_length(), 7):
+    for bits in range(7, int(numbers.max()).bit_length(), 7):
         widths += numbers >= 1 << bits
     starts = np.concatenate([[0], np.cumsum(widths, dtype=np.int64)])
     data, places = np.empty(starts[-1], np.uint8), starts[:-1]
@@ -45,25 +80,19 @@ def pack(numbers: np.ndarray, sizes: np.ndarray | None = None, ascending: bool =
         data[places] = numbers.astype(np.uint8) | goes_on.view(np.uint8) << 7
         longer = np.flatnonzero(goes_on)
         numbers, places = numbers[longer] >> 7, places[longer] + 1
-    buffers = [None, pa.py_buffer(starts[bounds].astype(np.int32)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+    return data, starts
 
 
-def unpack(packed: pa.Array | pa.ChunkedArray, ascending: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers and the sizes that were given to ``pack``."""
-    data, offsets = bytes_of(as_array(packed))
-    lasts = np.flatnonzero(data < 128)
-    numbers, bounds = data[lasts].astype(np.uint64), np.searchsorted(lasts, offsets)
+def _decoded(data: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+    """The numbers that end at the given bytes, read backwards."""
+    numbers = data[lasts].astype(np.uint64)
     longer = np.flatnonzero(data[lasts - 1] > 127)
     places = lasts[longer] - 1
     while len(longer):
         numbers[longer] = numbers[longer] << 7 | data[places] & 127
         goes_on = np.flatnonzero(data[places - 1] > 127)
         longer, places = longer[goes_on], places[goes_on] - 1
-    if ascending:
-        running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(numbers)])
-        numbers = running[1:] - np.repeat(running[bounds[:-1]], np.diff(bounds))
-    return numbers, np.diff(bounds)
+    return numbers
 
 
 def read(rows: pa.RecordBatch | pa.Table, width: int) -> Entries:
@@ -85,6 +114,7 @@ def map_rows(frame: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBat
     """What ``function`` makes of each row, which it gets as a batch of one."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep_freed_memory()
         return (function(batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
 
     return frame.mapInArrow(apply, schema)
@@ -131,12 +161,9 @@ def look_up(
         return Entries(keys, np.empty((len(keys), 0), np.int64))
 
     def answer(asked: pa.Table, rows: pa.Table) -> pa.Table:
-        (keys, sizes), known = unpack(asked["keys"], ascending=True), read(rows, width)
-        found = np.zeros((len(keys), width), np.int64)
-        if len(known.keys):
-            places = np.searchsorted(known.keys[:-1], keys)
-            found = known.values[places] * (known.keys[places] == keys)[:, None]
-        return pa.table({"part": asked["sender"], "shard": asked["part"], "values": pack(found, sizes * width)})
+        known, packed = read(rows, width), as_array(asked["keys"])
+        found = pa.chunked_array([_values_of(packed[some], known) for some in slices(packed, _AT_ONCE)], pa.binary())
+        return pa.table({"part": asked["sender"], "shard": asked["part"], "values": found})
 
     together = in_shards(deal(frame, questions, shards), shards).cogroup(in_shards(table, shards))
     replies = together.applyInArrow(answer, "part long, shard long, values binary")
@@ -151,12 +178,22 @@ def read_answers(answers: pa.ListArray, keys: np.ndarray, width: int, shards: in
     return values
 
 
+def _values_of(packed_keys: pa.Array, known: Entries) -> pa.Array:
+    (keys, sizes), width = unpack(packed_keys, ascending=True), known.values.shape[1]
+    if not len(known.keys):
+        return pack(np.zeros((len(keys), width), np.int64), sizes * width)
+    places = np.searchsorted(known.keys[:-1], keys)
+    return pack(known.values.take(places, axis=0) * (known.keys[places] == keys)[:, None], sizes * width)
+
+
 def _matrix(packed: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return unpack(packed)[0].view(np.int64).reshape(-1, width)
 
 
 def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The order that groups the keys by shard, the shards that get any, and how many."""
-    homes = (scramble(keys) % shards).astype(np.min_scalar_type(shards))
+    homes = keys * MULTIPLIER
+    homes >>= 32
+    homes = (homes.astype(np.uint32) % shards).astype(np.min_scalar_type(shards))
     sizes = np.bincount(homes)
     return np.argsort(homes, kind="stable"), np.flatnonzero(sizes), sizes[sizes > 0]

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tagloom.functions.matrices import as_lists
 from tagloom.llm import counts
 from tagloom.llm.counts import Entries
+from tagloom.llm.memory import keep_freed_memory
 from tagloom.llm.scratch import Scratch, store
 from tagloom.llm.texts import Texts, slices
 
@@ -53,6 +54,7 @@ def hashed_blocks(docs: DataFrame, learn: Column, scratch: Scratch) -> DataFrame
     """Blocks whose tokens are positions in the block's own list of the hashes of its ``words``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep_freed_memory()
         return (_hashed_block(batch[rows]) for batch in batches for rows in slices(batch["text"], _BLOCK_BYTES))
 
     learned = F.coalesce(learn, F.lit(False)).alias("learned")
@@ -120,22 +122,27 @@ def bigrams_of(tokens: np.ndarray) -> np.ndarray:
 
 
 def _hashed_block(docs: pa.RecordBatch) -> pa.RecordBatch:
-    texts = Texts(docs["text"], fold_case=True)
-    encoded = pa.array(np.insert(texts.hashes(texts.words), texts.words.bounds[1:], _END_HASH)).dictionary_encode()
-    ranks = _ranks(np.bincount(encoded.indices))
-    sizes = pa.array(texts.words.counts + 1)
+    hashes, sizes = zip(*(_hashed_tokens(docs["text"][rows]) for rows in slices(docs["text"])))
+    words, places, tallies = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+    ranks, sizes = _ranks(tallies), pa.array(np.concatenate(sizes))
     lists = {"doc_ids": docs["doc_id"], "learned": docs["learned"], "sizes": sizes}
     return pa.record_batch(
         {
             "part": [0],
             **{name: as_lists(values, [len(docs)]) for name, values in lists.items()},
-            "tokens": counts.pack(ranks[encoded.indices]),
-            "words": [encoded.dictionary.to_numpy()[np.argsort(ranks)].astype("<u8").tobytes()],
+            "tokens": counts.pack(ranks[places]),
+            "words": [words[np.argsort(ranks)].astype("<u8").tobytes()],
             "learned_tokens": [sizes.filter(docs["learned"]).to_numpy().sum()],
         }
     )
 
 
+def _hashed_tokens(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all tokens of some texts, and how many each text has."""
+    texts = Texts(batch, fold_case=True)
+    return np.insert(texts.hashes(texts.words), texts.words.bounds[1:], _END_HASH), texts.words.counts + 1
+
+
 def _words(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of a block's words, and the order that sorts them."""
     words = np.frombuffer(block["words"][0].as_py(), "<u8")

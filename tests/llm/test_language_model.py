@@ -2,6 +2,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -33,8 +34,10 @@ def assert_counts_equal_brute_force(rows, texts, training_texts):
     assert rows.keys() == texts.keys()
     for doc_id, text in texts.items():
         tokens, row = tokens_of(text), rows[doc_id]
-        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(tokens), sum(token in seen for token in tokens), total)
-        assert row.base_score == pytest.approx(sum(math.log10((seen[token] + 1) / (total + len(seen) + 1)) for token in tokens))
+        assert (row.n_tokens, row.train_tokens) == (len(tokens), total)
+        assert row.n_known == sum(token in seen for token in tokens)
+        chances = [(seen[token] + 1) / (total + len(seen) + 1) for token in tokens]
+        assert row.base_score == pytest.approx(sum(map(math.log10, chances)))
         assert -math.inf < row.score < 0
 
 
@@ -50,8 +53,9 @@ def exact_table_chances(customers, rate, discount):
 @given(st.lists(st.lists(st.integers(0, 2**64 - 1))), st.booleans())
 def test_packing_makes_a_round_trip(groups, ascending):
     numbers = [number for group in groups for number in (sorted(group) if ascending else group)]
-    packed = counts.pack(np.array(numbers, np.uint64), np.array(list(map(len, groups)), int), ascending)
-    assert [part.tolist() for part in counts.unpack(packed, ascending)] == [numbers, list(map(len, groups))]
+    with mock.patch.object(counts, "_AT_ONCE", 11):
+        packed = counts.pack(np.array(numbers, np.uint64), np.array(list(map(len, groups)), int), ascending)
+        assert [part.tolist() for part in counts.unpack(packed, ascending)] == [numbers, list(map(len, groups))]
 
 
 @pytest.mark.parametrize("customers, rate", [(1, 1), (2, 0.3), (7, 1), (60, 8), (512, 40), (600, 40), (600, 2000)])
@@ -66,8 +70,8 @@ def test_tables_are_drawn_with_their_exact_mean_and_spread(customers, rate):
 def test_paces_and_tables_in_turn_sample_the_restaurants_posterior():
     customers, parent, strength, discount = np.array([4, 3]), np.array([0.2, 0.5]), 1.5, 0.6
     first, second = (exact_table_chances(count, share, discount) for count, share in zip(customers, parent))
-    opened = np.array([[math.prod(strength + discount * k for k in range(1, a + b)) for b in range(4)] for a in range(5)])
-    exact = np.outer(first, second) * opened
+    opening = np.array([math.prod(strength + discount * k for k in range(1, tables)) for tables in range(8)])
+    exact = np.outer(first, second) * opening[np.add.outer(range(5), range(4))]
 
     chance, tables = np.random.default_rng(0), np.ones((20_000, 2), int)
     for _ in range(15):
@@ -109,14 +113,14 @@ def test_the_probabilities_of_all_texts_add_up_to_one(spark):
 
 def test_scores_do_not_depend_on_partitioning_or_ids(spark, model, partitioned):
     docs = documents(spark, TRAINING, ids=[None, 7] * (len(TRAINING) // 2)).repartition(5)
-    again = language_model.train_and_score(docs, F.lit(True), QUICK)
-    assert sorted(row.score for row in again.collect()) == pytest.approx(sorted(row.score for row in model.score(docs).collect()))
+    again, before = language_model.train_and_score(docs, F.lit(True), QUICK), model.score(docs)
+    assert np.sort(again.toArrow()["score"]) == pytest.approx(np.sort(before.toArrow()["score"]))
 
 
 @pytest.mark.parametrize("texts", [[], ["nothing learned", None]])
 def test_without_training_text_all_scores_are_zero(spark, texts):
-    rows = language_model.train_and_score(documents(spark, texts), F.lit(None), Settings(burn_in=0, samples=1)).collect()
-    assert [(row.n_known, row.base_score, row.score) for row in rows] == [(0, 0, 0)] * len(texts)
+    scores = language_model.train_and_score(documents(spark, texts), F.lit(None), Settings(burn_in=0, samples=1))
+    assert [(row.n_known, row.base_score, row.score) for row in scores.collect()] == [(0, 0, 0)] * len(texts)
 
 
 def test_the_sample_equals_brute_force_and_held_out_text_beats_word_counts(spark, sample_dir):
