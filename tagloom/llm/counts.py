@@ -14,12 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tagloom.functions.matrices import as_array
+from tagloom.functions.matrices import as_array, as_lists
 from tagloom.llm.memory import keep_freed_memory
 from tagloom.llm.texts import MULTIPLIER, bytes_of, slices
 
 TABLE = "part long, keys binary, values binary"
 
+_REPLY = "part long, shard long, values binary"
 # Packing and unpacking make several arrays the size of their input, so they take a little of it at a time.
 _AT_ONCE = 1 << 16
 
@@ -41,7 +42,7 @@ def pack(numbers: np.ndarray, sizes: np.ndarray | None = None, ascending: bool =
         groups = slice(*np.searchsorted(bounds, [start, start + len(some) + 1]))
         edges = bounds[groups] - start
         if ascending:
-            before = np.append(numbers[start - 1], some)
+            before = np.append(np.uint64(numbers[start - 1]), some)
             before[edges] = 0
             some -= before[:-1]
         encoded, starts = _encoded(some)
@@ -97,17 +98,20 @@ def _decoded(data: np.ndarray, lasts: np.ndarray) -> np.ndarray:
 
 def read(rows: pa.RecordBatch | pa.Table, width: int) -> Entries:
     """The entries of some rows with ``width`` values per key; the values of equal keys are added."""
-    keys, values = unpack(rows["keys"], ascending=True)[0], _matrix(rows["values"], width)
-    if len(rows) < 2:
-        return Entries(keys, values)
-    order = np.argsort(keys)
-    keys = keys[order]
-    firsts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
-    return Entries(keys[firsts], np.add.reduceat(values[order], firsts))
+    entries = Entries(keys_of(rows), matrix(rows["values"], width))
+    return entries if len(rows) < 2 else _merged(entries)[0]
 
 
-def as_row(part: int, entries: Entries) -> pa.RecordBatch:
-    return pa.record_batch({"part": [part], "keys": pack(entries.keys, ascending=True), "values": pack(entries.values)})
+def keys_of(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return unpack(rows["keys"], ascending=True)[0]
+
+
+def matrix(packed: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    return unpack(packed)[0].view(np.int64).reshape(-1, width)
+
+
+def as_columns(part: int, entries: Entries) -> dict[str, pa.Array]:
+    return {"part": pa.array([part]), "keys": pack(entries.keys, ascending=True), "values": pack(entries.values)}
 
 
 def map_rows(frame: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
@@ -126,8 +130,9 @@ def deal(frame: DataFrame, entries_of: Callable[[pa.RecordBatch], Entries], shar
     def divide(row: pa.RecordBatch) -> pa.RecordBatch:
         keys, values = entries_of(row)
         order, parts, sizes = _by_shard(keys, shards)
-        packed = {"keys": pack(keys[order], sizes, True), "values": pack(values[order], sizes * values.shape[1])}
-        return pa.record_batch({"part": parts, **packed, "sender": np.repeat(row["part"], len(parts))})
+        keys, values = pack(keys[order], sizes, True), pack(values.take(order, axis=0), sizes * values.shape[1])
+        sender = np.repeat(row["part"], len(parts))
+        return pa.record_batch({"part": parts, "keys": keys, "values": values, "sender": sender})
 
     return map_rows(frame, divide, f"{TABLE}, sender long")
 
@@ -139,25 +144,58 @@ def in_shards(rows: DataFrame, shards: int) -> GroupedData:
     return numbered.repartitionById(shards, "shard").groupBy("shard")
 
 
-def add_up(
-    dealt: DataFrame, width: int, shards: int, finish: Callable[[int, Entries], Entries] | None = None
-) -> DataFrame:
-    """A table with one row per shard: the sums by key, or what ``finish`` makes of the shard's number and those."""
+def add_up(dealt: DataFrame, width: int, shards: int) -> DataFrame:
+    """A table with one row per shard, of the sums by key."""
 
     def add(rows: pa.Table) -> pa.Table:
-        shard, sums = rows["part"][0].as_py(), read(rows, width)
-        return pa.table(as_row(shard, finish(shard, sums) if finish else sums))
+        return pa.table(as_columns(rows["part"][0].as_py(), read(rows, width)))
 
     return in_shards(dealt, shards).applyInArrow(add, TABLE)
 
 
+def gather(dealt: DataFrame, shards: int, finish: Callable[[int, np.ndarray], np.ndarray] | None = None) -> DataFrame:
+    """``add_up`` for one count per key, or what ``finish`` makes of the shard's number and its counts.
+
+    Each row also remembers its ``senders`` and the ``places`` of their keys, so that ``reply`` can answer them
+    without their keys being sent and searched for a second time.
+    """
+
+    def add(rows: pa.Table) -> pa.Table:
+        shard, (keys, sizes) = rows["part"][0].as_py(), unpack(rows["keys"], ascending=True)
+        sums, places = _merged(Entries(keys, matrix(rows["values"], 1)))
+        entries = Entries(sums.keys, finish(shard, sums.values[:, 0])) if finish else sums
+        origins = {"senders": as_array(rows["sender"]), "places": pack(places, sizes, ascending=True)}
+        lists = {name: as_lists(values, [len(rows)]) for name, values in origins.items()}
+        return pa.table(as_columns(shard, entries) | lists)
+
+    return in_shards(dealt, shards).applyInArrow(add, f"{TABLE}, senders array<long>, places array<binary>")
+
+
+def reply(gathered: DataFrame, values_of: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """``look_up`` for the senders of a gathered table, given a row of values for each key of a shard."""
+
+    def answer(row: pa.RecordBatch) -> pa.RecordBatch:
+        values, packed, found = values_of(row), row["places"].flatten(), []
+        for some in slices(packed, _AT_ONCE):
+            places, sizes = unpack(packed[some], ascending=True)
+            found.append(pack(values.take(places.view(np.int64), axis=0), sizes * values.shape[1]))
+        shard = np.repeat(row["part"], len(packed))
+        return pa.record_batch({"part": row["senders"].flatten(), "shard": shard, "values": pa.concat_arrays(found)})
+
+    return _by_sender(map_rows(gathered.drop("keys"), answer, _REPLY))
+
+
 def look_up(
-    frame: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray], table: DataFrame, width: int, shards: int
+    frame: DataFrame,
+    table: DataFrame,
+    width: int,
+    shards: int,
+    wanted: Callable[[pa.RecordBatch], np.ndarray] = keys_of,
 ) -> DataFrame:
-    """For each ``part`` of ``frame`` that has keys, the packed ``answers`` from the table; see ``read_answers``."""
+    """For each ``part`` of ``frame`` that wants any keys, the packed ``answers`` from the table."""
 
     def questions(row: pa.RecordBatch) -> Entries:
-        keys = keys_of(row)
+        keys = wanted(row)
         return Entries(keys, np.empty((len(keys), 0), np.int64))
 
     def answer(asked: pa.Table, rows: pa.Table) -> pa.Table:
@@ -166,16 +204,14 @@ def look_up(
         return pa.table({"part": asked["sender"], "shard": asked["part"], "values": found})
 
     together = in_shards(deal(frame, questions, shards), shards).cogroup(in_shards(table, shards))
-    replies = together.applyInArrow(answer, "part long, shard long, values binary")
-    in_order = F.sort_array(F.collect_list(F.struct("shard", "values")))["values"]
-    return replies.groupBy("part").agg(in_order.alias("answers"))
+    return _by_sender(together.applyInArrow(answer, _REPLY))
 
 
 def read_answers(answers: pa.ListArray, keys: np.ndarray, width: int, shards: int) -> np.ndarray:
     """The values of the ``keys`` that a row asked for, in their order. A key that the table lacks has zeros."""
-    values = np.empty((len(keys), width), np.int64)
-    values[_by_shard(keys, shards)[0]] = _matrix(answers.flatten(), width)
-    return values
+    places = np.empty(len(keys), np.intp)
+    places[_by_shard(keys, shards)[0]] = np.arange(len(keys))
+    return matrix(answers.flatten(), width).take(places, axis=0)
 
 
 def _values_of(packed_keys: pa.Array, known: Entries) -> pa.Array:
@@ -186,8 +222,18 @@ def _values_of(packed_keys: pa.Array, known: Entries) -> pa.Array:
     return pack(known.values.take(places, axis=0) * (known.keys[places] == keys)[:, None], sizes * width)
 
 
-def _matrix(packed: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    return unpack(packed)[0].view(np.int64).reshape(-1, width)
+def _by_sender(replies: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("shard", "values")))["values"]
+    return replies.groupBy("part").agg(in_order.alias("answers"))
+
+
+def _merged(entries: Entries) -> tuple[Entries, np.ndarray]:
+    """The sums by key of entries in any order, and the place of each entry among those."""
+    keys, places = np.unique(entries.keys, return_inverse=True)
+    sums = np.zeros((entries.values.shape[1], len(keys)), np.int64)
+    for total, column in zip(sums, entries.values.T):
+        np.add.at(total, places, column)
+    return Entries(keys, np.ascontiguousarray(sums.T)), places
 
 
 def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

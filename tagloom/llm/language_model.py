@@ -22,15 +22,17 @@ from pyspark.sql import functions as F
 from tagloom.llm import counts, seating, token_blocks
 from tagloom.llm.counts import Entries
 from tagloom.llm.scratch import Scratch, store
-from tagloom.llm.token_blocks import WORD_BITS, Vocabulary, bigrams_of, tokens_of
+from tagloom.llm.token_blocks import WORD_BITS, Vocabulary, bigrams_of, distinct, tokens_of
 
 _SCORES = "doc_id long, learned boolean, n_tokens long, n_known long, base_score double, score double"
-# The values of a bigram while it is being seated. Joiners are the customers who did not open a table, so that
-# the many bigrams with one customer, which have none, need take no part.
-_CUSTOMERS, _JOINERS, _SAMPLED_JOINERS = range(3)
-# What a seating says about a word: the joiners in its restaurant, the joiners of its dish in all restaurants,
-# and its tables in the parent.
+# Joiners are the customers who did not open a table. The many bigrams with one customer have none, and so need
+# not be seated. A seating says three things about a word: the joiners in its restaurant, the joiners of its dish
+# in all restaurants, and its tables in the parent.
 _SEATING_VALUES = 3
+# One shard's bigrams with several customers. Its keys are their words, and its values the joiners by context and
+# by dish. Each bigram has the places of its two words among the keys, its customers, and its joiners in all samples.
+_BY_BIGRAM = ("words", "customers", "sampled")
+_SEATED = ", ".join([counts.TABLE, *(f"{name} binary" for name in _BY_BIGRAM)])
 
 
 @dataclass(frozen=True)
@@ -47,6 +49,10 @@ class Settings:
     shard_tokens: int = 2_000_000
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if not (0 < self.discount < 1 and 0 < self.parent_discount < 1 and self.samples > 0):
+            raise ValueError(f"Discounts must lie between 0 and 1, and there must be a sample: {self}")
+
 
 class _Parent(NamedTuple):
     """The totals of the parent restaurant in one seating, and the sum of the weights drawn for its dishes."""
@@ -61,7 +67,7 @@ class LanguageModel:
     vocabulary: Vocabulary
     #: By word: its count, then its ``_SEATING_VALUES`` in each sample.
     words: DataFrame
-    #: By bigram: its customers, and its joiners summed over the samples.
+    #: By bigram: its customers, with the joiners of those that have several in ``sampled``.
     bigrams: DataFrame
     parents: list[_Parent]
     settings: Settings
@@ -69,8 +75,11 @@ class LanguageModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """The columns of ``train_and_score`` for other documents."""
         with Scratch(docs.sparkSession) as scratch:
-            hashed = token_blocks.hashed_blocks(docs, F.lit(False), scratch)
-            return _score(self, token_blocks.numbered_blocks(hashed, self.vocabulary, scratch), scratch)
+            blocks = token_blocks.blocks_of(docs, self.vocabulary, scratch)
+            bigrams = counts.map_rows(self.bigrams.drop("senders", "places"), _as_plain_row, counts.TABLE)
+            asking, shards = blocks.select("part", "tokens"), self.vocabulary.bigram_shards
+            answers = counts.look_up(asking, bigrams, 2, shards, lambda block: distinct(bigrams_of(tokens_of(block))))
+            return _score(self, blocks, answers)
 
 
 def train(docs: DataFrame, settings: Settings = Settings()) -> LanguageModel:
@@ -88,23 +97,20 @@ def train_and_score(docs: DataFrame, learn: Column, settings: Settings = Setting
     only passed through. With nothing to learn from, every token is the unknown word and all scores are 0.
     """
     with Scratch(docs.sparkSession) as scratch:
-        return _score(*_train(docs, learn, settings, scratch), scratch)
+        model, blocks = _train(docs, learn, settings, scratch)
+        return _score(model, blocks, counts.reply(model.bigrams, _customers_and_joiners))
 
 
 def _train(docs: DataFrame, learn: Column, settings: Settings, scratch: Scratch) -> tuple[LanguageModel, DataFrame]:
-    hashed = token_blocks.hashed_blocks(docs, learn, scratch)
-    vocabulary = token_blocks.count_words(hashed, settings.shard_tokens)
-    blocks = token_blocks.numbered_blocks(hashed, vocabulary, scratch)
-
     def tally(block: pa.RecordBatch) -> Entries:
-        keys, customers = np.unique(bigrams_of(tokens_of(block))[token_blocks.is_learned(block)], return_counts=True)
+        bigrams = bigrams_of(tokens_of(block))
+        keys, customers = np.unique(bigrams, return_counts=True)
+        np.subtract.at(customers, np.searchsorted(keys, np.sort(bigrams[~token_blocks.is_learned(block)])), 1)
         return Entries(keys, customers[:, None])
 
-    def unseated(_: int, bigrams: Entries) -> Entries:
-        return Entries(bigrams.keys, np.pad(bigrams.values, ((0, 0), (0, 1))))
-
-    bigrams = store(counts.add_up(counts.deal(blocks, tally, vocabulary.shards), 1, vocabulary.shards, unseated))
-    return _Sampler(vocabulary, settings, scratch).run(bigrams), blocks
+    vocabulary, blocks = token_blocks.learn_vocabulary(docs, learn, settings.shard_tokens, scratch)
+    dealt = counts.deal(blocks.drop("keys"), tally, vocabulary.bigram_shards)
+    return _Sampler(vocabulary, settings, scratch).run(store(counts.gather(dealt, vocabulary.bigram_shards))), blocks
 
 
 class _Sampler:
@@ -115,35 +121,34 @@ class _Sampler:
         self.word_counts = scratch.store(vocabulary.counts_by_number())
 
     def run(self, bigrams: DataFrame) -> LanguageModel:
-        settings, width = self.settings, 1 + _SEATING_VALUES * self.settings.samples
         seated = self._first_seating(bigrams)
         words, parent = self._seat_parent(seated, self.vocabulary.size, 0)
-        word_columns, parents = [_arranged(self.word_counts, 1, {0: 0}, width)], []
-        for sweep in range(1, settings.burn_in + settings.samples + 1):
+        samples, parents = [], []
+        for sweep in range(1, self.settings.burn_in + self.settings.samples + 1):
             seated = self._seat_contexts(seated, words, parent, sweep)
-            if not parents:
+            if not samples:
                 self.scratch.drop(words)
             words, parent = self._seat_parent(seated, parent.tables, sweep)
-            if sweep > settings.burn_in:
-                places = {value: 1 + _SEATING_VALUES * len(parents) + value for value in range(_SEATING_VALUES)}
-                word_columns.append(_arranged(words, _SEATING_VALUES, places, width))
+            if sweep > self.settings.burn_in:
+                samples.append(words)
                 parents.append(parent)
 
-        words = store(counts.add_up(reduce(DataFrame.union, word_columns), width, self.shards))
-        joiners = store(_arranged(seated, 3, {_SAMPLED_JOINERS: 1}, 2))
-        return LanguageModel(self.vocabulary, words, bigrams.union(joiners), parents, settings)
+        bigrams = bigrams.join(store(seated.select("part", "sampled")), "part", "left")
+        return LanguageModel(self.vocabulary, self._side_by_side(samples), bigrams, parents, self.settings)
 
     def _first_seating(self, bigrams: DataFrame) -> DataFrame:
         """The bigrams with several customers, at as many tables as the power law of the process suggests."""
         discount = self.settings.discount
 
         def seat(row: pa.RecordBatch) -> pa.RecordBatch:
-            keys, values = counts.read(row, 2)
-            keys, customers = keys[values[:, _CUSTOMERS] > 1], values[values[:, _CUSTOMERS] > 1, _CUSTOMERS]
-            state = np.column_stack([customers, customers - np.rint(customers**discount).astype(int), 0 * customers])
-            return counts.as_row(row["part"][0].as_py(), Entries(keys, state))
+            keys, values = counts.read(row, 1)
+            keys, customers = keys[values[:, 0] > 1], values[values > 1]
+            words, places = np.unique(np.divmod(keys, 1 << WORD_BITS), return_inverse=True)
+            joiners = _by_word(customers - np.rint(customers**discount), places, len(words))
+            packed = dict(zip(_BY_BIGRAM, map(counts.pack, (places, customers, np.zeros_like(customers)))))
+            return pa.record_batch(counts.as_columns(row["part"][0].as_py(), Entries(words, joiners)) | packed)
 
-        return self.scratch.store(counts.map_rows(bigrams, seat, counts.TABLE))
+        return self.scratch.store(counts.map_rows(bigrams.select("part", "keys", "values"), seat, _SEATED))
 
     def _seat_parent(self, seated: DataFrame, parent_tables: int, sweep: int) -> tuple[DataFrame, _Parent]:
         """A table of each word's ``_SEATING_VALUES``, with its pace and its weight as a dish in ``draws``."""
@@ -151,30 +156,26 @@ class _Sampler:
         discount, strength = settings.parent_discount, settings.parent_strength
         rate = evenly * seating.draw_paces(parent_tables, strength, discount, _chance(settings, sweep))
 
-        def joiners_by_word(row: pa.RecordBatch) -> Entries:
-            keys, values = counts.read(row, 3)
-            words, contexts, dishes = _split(keys)
-            sums = [np.bincount(side, values[:, _JOINERS], len(words)) for side in (contexts, dishes)]
-            sums = np.column_stack([np.zeros(len(words)), *sums]).astype(np.int64)
-            return Entries(words[sums.any(axis=1)], sums[sums.any(axis=1)])
-
-        def seat(rows: pa.Table) -> pa.Table:
-            shard, (words, values) = rows["part"][0].as_py(), counts.read(rows, 3)
-            chance, (count, context_joiners, dish_joiners) = _chance(settings, sweep, 1, shard), values.T
-            customers = count - dish_joiners
+        def seat(own: pa.Table, sent: pa.Table) -> pa.Table:
+            shard, (words, tallies), joined = own["part"][0].as_py(), counts.read(own, 1), counts.read(sent, 2)
+            joiners = np.zeros((len(words), 2), np.int64)
+            joiners[np.searchsorted(words, joined.keys)] = joined.values
+            count, (context_joiners, dish_joiners) = tallies[:, 0], joiners.T
+
+            customers, chance = count - dish_joiners, _chance(settings, sweep, 1, shard)
             tables = seating.draw_tables(customers, np.full(len(words), rate), discount, chance)
             # Tables not yet opened add a share with this mean, and the variance that the process gives it.
             unopened = chance.gamma(rate / (1 - discount), 1 - discount, len(words))
             weights = chance.gamma(customers - discount * tables) + unopened
             paces = seating.draw_paces(count - context_joiners, settings.strength, settings.discount, chance)
 
-            row = counts.as_row(shard, Entries(words, np.column_stack([context_joiners, dish_joiners, tables])))
+            columns = counts.as_columns(shard, Entries(words, np.column_stack([joiners, tables])))
             draws = counts.pack(np.column_stack([paces, weights]).astype(np.float32).view(np.uint32))
             totals = {"customers": [customers.sum()], "tables": [tables.sum()], "weight": [weights.sum()]}
-            return pa.table({**dict(zip(row.schema.names, row.columns)), "draws": draws, **totals})
+            return pa.table({**columns, "draws": draws, **totals})
 
-        dealt = counts.deal(seated, joiners_by_word, self.shards).drop("sender")
-        by_word = counts.in_shards(dealt.union(_arranged(self.word_counts, 1, {0: 0}, 3)), self.shards)
+        dealt = counts.deal(seated.select("part", "keys", "values"), lambda row: counts.read(row, 2), self.shards)
+        by_word = counts.in_shards(self.word_counts, self.shards).cogroup(counts.in_shards(dealt, self.shards))
         schema = f"{counts.TABLE}, draws binary, customers long, tables long, weight double"
         words = self.scratch.store(by_word.applyInArrow(seat, schema))
         return words, _Parent(*words.agg(*(F.zeroifnull(F.sum(total)) for total in _Parent._fields)).first())
@@ -182,31 +183,43 @@ class _Sampler:
     def _seat_contexts(self, seated: DataFrame, words: DataFrame, parent: _Parent, sweep: int) -> DataFrame:
         settings, shards = self.settings, self.shards
 
-        def words_of(row: pa.RecordBatch) -> np.ndarray:
-            return _distinct(np.concatenate(_halves(counts.unpack(row["keys"], ascending=True)[0])))
-
         def seat(row: pa.RecordBatch) -> pa.RecordBatch:
-            shard, (keys, state) = row["part"][0].as_py(), counts.read(row, 3)
-            own_words, contexts, dishes = _split(keys)
-            draws = counts.read_answers(row["answers"], own_words, 2, shards)
+            draws = counts.read_answers(row["answers"], counts.keys_of(row), 2, shards)
             paces, weights = draws.astype(np.uint32).view(np.float32).astype(float).T
-            rates, chance = paces[contexts] * weights[dishes] / parent.weight, _chance(settings, sweep, 2, shard)
-            customers = state[:, _CUSTOMERS]
-            state[:, _JOINERS] = customers - seating.draw_tables(customers, rates, settings.discount, chance)
-            state[:, _SAMPLED_JOINERS] += state[:, _JOINERS] * (sweep > settings.burn_in)
-            return counts.as_row(shard, Entries(keys, state))
+            places, customers, sampled = (counts.matrix(row[name], 1)[:, 0] for name in _BY_BIGRAM)
+            contexts, dishes = places.reshape(2, -1)
+            chance = _chance(settings, sweep, 2, row["part"][0].as_py())
+            rates = paces[contexts] * weights[dishes] / parent.weight
+            joiners = customers - seating.draw_tables(customers, rates, settings.discount, chance)
+            sampled += joiners * (sweep > settings.burn_in)
+            changed = {"values": counts.pack(_by_word(joiners, places, len(draws))), "sampled": counts.pack(sampled)}
+            return pa.record_batch(dict(zip(row.column_names, row.columns)) | changed).drop_columns("answers")
 
         draws = words.selectExpr("part", "keys", "draws AS values")
-        answers = counts.look_up(seated.select("part", "keys"), words_of, draws, 2, shards)
-        reseated = self.scratch.store(counts.map_rows(seated.join(answers, "part"), seat, counts.TABLE))
+        answers = counts.look_up(seated.select("part", "keys"), draws, 2, shards)
+        reseated = self.scratch.store(counts.map_rows(seated.join(answers, "part"), seat, _SEATED))
         self.scratch.drop(seated)
         return reseated
 
+    def _side_by_side(self, samples: list[DataFrame]) -> DataFrame:
+        """One table of the words' counts and of their values in all samples, which all list the same words."""
+
+        def combine(rows: pa.Table) -> pa.Table:
+            rows = rows.sort_by("sample")
+            tallies, seatings = counts.matrix(rows["values"][:1], 1), counts.matrix(rows["values"][1:], _SEATING_VALUES)
+            values = counts.pack(np.hstack([tallies, *np.vsplit(seatings, len(rows) - 1)]))
+            return rows.select(["part", "keys"])[:1].append_column("values", values)
+
+        tables = enumerate([self.word_counts, *samples])
+        numbered = (table.select("part", "keys", "values", F.lit(n).alias("sample")) for n, table in tables)
+        together = counts.in_shards(reduce(DataFrame.union, numbered), self.shards)
+        return store(together.applyInArrow(combine, counts.TABLE))
 
-def _score(model: LanguageModel, blocks: DataFrame, scratch: Scratch) -> DataFrame:
-    settings, parents, shards = model.settings, model.parents, model.vocabulary.shards
+
+def _score(model: LanguageModel, blocks: DataFrame, bigram_answers: DataFrame) -> DataFrame:
+    settings, parents, width = model.settings, model.parents, 1 + _SEATING_VALUES * len(model.parents)
     train_tokens, alternatives = model.vocabulary.tokens, model.vocabulary.size + 1
-    width = 1 + _SEATING_VALUES * len(parents)
+    shards, bigram_shards = model.vocabulary.shards, model.vocabulary.bigram_shards
 
     def seatings(values: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Per sample and word: the weight that its restaurant leaves to the parent, and its chance in the parent."""
@@ -218,59 +231,54 @@ def _score(model: LanguageModel, blocks: DataFrame, scratch: Scratch) -> DataFra
             yield left, weights / (settings.parent_strength + parent.customers)
 
     def score(block: pa.RecordBatch) -> pa.RecordBatch:
-        tokens, sizes = tokens_of(block), token_blocks.sizes_of(block)
-        bigrams, places = np.unique(bigrams_of(tokens), return_inverse=True)
-        customers, joiners = counts.read_answers(block["bigram_answers"], bigrams, 2, shards).T
-        weights = (customers - settings.discount * (customers - joiners / len(parents)))[places]
-
-        words, dishes = np.unique(tokens, return_inverse=True)
-        values, contexts = counts.read_answers(block["answers"], words, width, shards), np.roll(dishes, 1)
+        bigrams, places = np.unique(bigrams_of(tokens_of(block)), return_inverse=True)
+        customers, joiners = counts.read_answers(block["bigram_answers"], bigrams, 2, bigram_shards).T
+        weights = customers - settings.discount * (customers - joiners / len(parents))
+
+        # Every word of a block is the context of a bigram, and a bigram's dish is the context of the one after it.
+        contexts = np.cumsum(np.diff(bigrams >> WORD_BITS, prepend=bigrams[0] >> WORD_BITS) > 0)
+        dishes, sizes = np.empty_like(contexts), token_blocks.sizes_of(block)
+        dishes[places] = np.roll(contexts[places], -1)
+        values = counts.read_answers(block["answers"], counts.keys_of(block), width, shards)
         for left, in_parent in seatings(values):
-            weights += left[contexts] * in_parent[dishes] / len(parents)
-
-        count, starts = values[:, 0], np.cumsum(sizes) - sizes
-        by_token = {
-            "n_known": (count[dishes] > 0).astype(np.int64),
-            "base_score": np.log10((count + 1) / (train_tokens + alternatives))[dishes],
-            "score": np.log10(weights / (settings.strength + count[contexts])),
-        }
-        documents = {"doc_id": block["doc_ids"].flatten(), "learned": block["learned"].flatten(), "n_tokens": sizes}
-        return pa.record_batch(documents | {name: np.add.reduceat(terms, starts) for name, terms in by_token.items()})
-
-    asking = blocks.select("part", "tokens")
-    of_bigrams = counts.look_up(asking, lambda block: _distinct(bigrams_of(tokens_of(block))), model.bigrams, 2, shards)
-    of_bigrams = scratch.store(of_bigrams.withColumnRenamed("answers", "bigram_answers"))
-    of_words = counts.look_up(asking, lambda block: _distinct(tokens_of(block)), model.words, width, shards)
-    scores = store(counts.map_rows(blocks.join(of_bigrams, "part").join(of_words, "part"), score, _SCORES))
+            weights += (left / len(parents))[contexts] * in_parent[dishes]
+
+        def by_document(by_bigram: np.ndarray, dtype: type = float) -> np.ndarray:
+            return np.add.reduceat(by_bigram[places], np.cumsum(sizes) - sizes, dtype=dtype)
+
+        count = values[:, 0].copy()
+        return pa.record_batch(
+            {
+                "doc_id": block["doc_ids"].flatten(),
+                "learned": block["learned"].flatten(),
+                "n_tokens": sizes,
+                "n_known": by_document((count > 0)[dishes], np.int64),
+                "base_score": by_document(np.log10((count + 1) / (train_tokens + alternatives))[dishes]),
+                "score": by_document(np.log10(weights / (settings.strength + count)[contexts])),
+            }
+        )
+
+    word_answers = counts.look_up(blocks.select("part", "keys"), model.words, width, shards)
+    answered = blocks.join(bigram_answers.toDF("part", "bigram_answers"), "part").join(word_answers, "part")
+    scores = store(counts.map_rows(answered, score, _SCORES))
     perplexity = F.pow(10, -F.col("score") / F.col("n_tokens"))
     return scores.withColumns({"train_tokens": F.lit(train_tokens).cast("long"), "perplexity": perplexity})
 
 
-def _arranged(table: DataFrame, width: int, places: dict[int, int], new_width: int) -> DataFrame:
-    """A table with some of each key's values moved to new ``places`` and zeros elsewhere, to be added to others."""
-
-    def arrange(row: pa.RecordBatch) -> pa.RecordBatch:
-        keys, values = counts.read(row, width)
-        arranged = np.zeros((len(keys), new_width), np.int64)
-        arranged[:, list(places.values())] = values[:, list(places)]
-        return counts.as_row(row["part"][0].as_py(), Entries(keys, arranged))
-
-    return counts.map_rows(table.select("part", "keys", "values"), arrange, counts.TABLE)
-
-
-def _halves(bigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return bigrams >> WORD_BITS, bigrams & (1 << WORD_BITS) - 1
+def _customers_and_joiners(row: pa.RecordBatch) -> np.ndarray:
+    """For each bigram in a row of ``LanguageModel.bigrams``, its customers and its joiners in all samples."""
+    values = np.pad(counts.matrix(row["values"], 1), ((0, 0), (0, 1)))
+    values[values[:, 0] > 1, 1:] = counts.matrix(row["sampled"], 1)
+    return values
 
 
-def _split(bigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct words of some bigrams, and the positions in there of each one's context and dish."""
-    words, places = np.unique(np.concatenate(_halves(bigrams)), return_inverse=True)
-    return words, *places.reshape(2, -1)
+def _as_plain_row(row: pa.RecordBatch) -> pa.RecordBatch:
+    return row.select(["part", "keys"]).append_column("values", counts.pack(_customers_and_joiners(row)))
 
 
-def _distinct(keys: np.ndarray) -> np.ndarray:
-    # Asking for counts makes NumPy sort, which is many times faster for these keys than the hashing it does otherwise.
-    return np.unique(keys, return_counts=True)[0]
+def _by_word(joiners: np.ndarray, places: np.ndarray, words: int) -> np.ndarray:
+    """The joiners of some bigrams, summed by the place of their context and by that of their dish."""
+    return np.column_stack([np.bincount(side, joiners, words) for side in places.reshape(2, -1)]).astype(np.int64)
 
 
 def _chance(settings: Settings, *place: int) -> np.random.Generator:

@@ -1,8 +1,9 @@
 """A corpus as blocks of numbered tokens, which a language model can pass over cheaply.
 
 The tokens of a text are its words, with A to Z lower-cased, and then one end token. A block is a row with the
-documents of a few megabytes of text: their ``doc_ids``, whether each is ``learned`` from, their ``sizes`` and all
-their packed ``tokens``. Frequent words get small numbers, and a word outside the vocabulary gets 0.
+documents of a few megabytes of text: their ``doc_ids``, whether each is ``learned`` from, their ``sizes``, all
+their packed ``tokens``, and the distinct ones as ``keys``. Frequent words get small numbers, and a word outside
+the vocabulary gets 0.
 """
 
 import math
@@ -24,83 +25,65 @@ from tagloom.llm.texts import Texts, slices
 #: A word's number has at most this many bits, so that two make one key.
 WORD_BITS = 32
 
-_BLOCK = "part long, doc_ids array<long>, learned array<boolean>, sizes array<long>, tokens binary"
+_DOCUMENTS = "doc_ids array<long>, learned array<boolean>, sizes array<long>, tokens binary"
 _BLOCK_BYTES = 8 << 20
 _END_HASH = 0
 _MIN_SHARDS = 4
+# A block has about this many times as many different bigrams as words, so words need that many times fewer shards.
+_BIGRAMS_PER_WORD = 5
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    #: A ``counts`` table from the hash of a word to its number and its count.
+    #: A gathered ``counts`` table from the hash of a word to its number and its count.
     table: DataFrame
-    shards: int
     #: The tokens that were counted, and how many different ones there are.
     tokens: int
     size: int
+    #: The shards of all tables by word, and of all tables by bigram.
+    shards: int
+    bigram_shards: int
 
     def counts_by_number(self) -> DataFrame:
         """A ``counts`` table from the number of a word to its count."""
 
         def by_number(row: pa.RecordBatch) -> Entries:
-            values = counts.read(row, 2).values
-            values = values[np.argsort(values[:, 0])]
+            values = counts.matrix(row["values"], 2)
+            values = values[np.argsort(values[:, 0])[np.count_nonzero(values[:, 0] == 0) :]]
             return Entries(values[:, 0].astype(np.uint64), values[:, 1:])
 
-        return counts.add_up(counts.deal(self.table, by_number, self.shards), 1, self.shards)
-
+        return counts.add_up(counts.deal(self.table.select("part", "values"), by_number, self.shards), 1, self.shards)
 
-def hashed_blocks(docs: DataFrame, learn: Column, scratch: Scratch) -> DataFrame:
-    """Blocks whose tokens are positions in the block's own list of the hashes of its ``words``."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keep_freed_memory()
-        return (_hashed_block(batch[rows]) for batch in batches for rows in slices(batch["text"], _BLOCK_BYTES))
 
-    learned = F.coalesce(learn, F.lit(False)).alias("learned")
-    rows = docs.select(F.col("doc_id").cast("long"), learned, F.col("text").cast("string"))
-    blocks = rows.mapInArrow(cut, f"{_BLOCK}, words binary, learned_tokens long")
-    return scratch.store(blocks.withColumn("part", F.monotonically_increasing_id()))
-
-
-def count_words(hashed: DataFrame, shard_tokens: int) -> Vocabulary:
-    """All words of the documents that are learned from, in one shard for every ``shard_tokens`` of their tokens."""
+def learn_vocabulary(
+    docs: DataFrame, learn: Column, shard_tokens: int, scratch: Scratch
+) -> tuple[Vocabulary, DataFrame]:
+    """All words of the documents for which ``learn`` is true, and the blocks of all documents."""
+    hashed = _hashed_blocks(docs, learn, scratch)
     tokens = hashed.agg(F.sum("learned_tokens")).first()[0] or 0
-    shards = max(_MIN_SHARDS, math.ceil(tokens / shard_tokens))
-
-    def tally(block: pa.RecordBatch) -> Entries:
-        words, order = _words(block)
-        tallies = np.bincount(tokens_of(block)[is_learned(block)].astype(np.intp), minlength=len(words))
-        order = order[tallies[order] > 0]
-        return Entries(words[order], tallies[order, None])
+    shards, bigram_shards = (max(_MIN_SHARDS, math.ceil(tokens / shard_tokens / n)) for n in (_BIGRAMS_PER_WORD, 1))
 
-    def number(shard: int, words: Entries) -> Entries:
-        numbers = 1 + shard + shards * _ranks(words.values[:, 0])
+    def number(shard: int, tallies: np.ndarray) -> np.ndarray:
+        numbers = (1 + shard + shards * _ranks(tallies)) * (tallies > 0)
         if numbers.max() >> WORD_BITS:
             raise ValueError(f"The vocabulary has more words than {WORD_BITS} bits can number")
-        return Entries(words.keys, np.column_stack([numbers, words.values]))
+        return np.column_stack([numbers, tallies])
 
-    table = store(counts.add_up(counts.deal(hashed, tally, shards), 1, shards, number))
-    sizes = counts.map_rows(table, lambda row: pa.record_batch({"size": counts.unpack(row["keys"])[1]}), "size long")
-    return Vocabulary(table, shards, tokens, sizes.agg(F.sum("size")).first()[0] or 0)
+    def known_words(row: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.record_batch({"size": [np.count_nonzero(counts.matrix(row["values"], 2)[:, 0])]})
 
+    dealt = counts.deal(hashed.select("part", "keys", "values"), lambda block: counts.read(block, 1), shards)
+    table = store(counts.gather(dealt, shards, number))
+    size = counts.map_rows(table.select("values"), known_words, "size long").agg(F.sum("size")).first()[0] or 0
+    answers = counts.reply(table, lambda row: counts.matrix(row["values"], 2)[:, :1].copy())
+    return Vocabulary(table, tokens, size, shards, bigram_shards), _numbered(hashed, answers, 1, shards, scratch)
 
-def numbered_blocks(hashed: DataFrame, vocabulary: Vocabulary, scratch: Scratch) -> DataFrame:
-    """The blocks with the vocabulary's numbers as tokens. They take the place of ``hashed`` in ``scratch``."""
-    shards = vocabulary.shards
 
-    def renumber(block: pa.RecordBatch) -> pa.RecordBatch:
-        words, order = _words(block)
-        numbers = np.empty_like(order)
-        numbers[order] = counts.read_answers(block["answers"], words[order], 2, shards)[:, 0]
-        documents = block.select(["part", "doc_ids", "learned", "sizes"])
-        return documents.append_column("tokens", counts.pack(numbers[tokens_of(block)]))
-
-    asking = hashed.select("part", "words")
-    answers = counts.look_up(asking, lambda block: np.take(*_words(block)), vocabulary.table, 2, shards)
-    numbered = scratch.store(counts.map_rows(hashed.join(answers, "part"), renumber, _BLOCK))
-    scratch.drop(hashed)
-    return numbered
+def blocks_of(docs: DataFrame, vocabulary: Vocabulary, scratch: Scratch) -> DataFrame:
+    """The blocks of documents that the vocabulary was not learned from."""
+    hashed, table = _hashed_blocks(docs, F.lit(False), scratch), vocabulary.table.select("part", "keys", "values")
+    answers = counts.look_up(hashed.select("part", "keys"), table, 2, vocabulary.shards)
+    return _numbered(hashed, answers, 2, vocabulary.shards, scratch)
 
 
 def tokens_of(block: pa.RecordBatch) -> np.ndarray:
@@ -121,19 +104,37 @@ def bigrams_of(tokens: np.ndarray) -> np.ndarray:
     return np.roll(tokens, 1) << WORD_BITS | tokens
 
 
+def distinct(keys: np.ndarray) -> np.ndarray:
+    # Asking for counts makes NumPy sort, which is many times faster for these keys than the hashing it does otherwise.
+    return np.unique(keys, return_counts=True)[0]
+
+
+def _hashed_blocks(docs: DataFrame, learn: Column, scratch: Scratch) -> DataFrame:
+    """Blocks whose ``keys`` are the hashes of their words, with how often each is learned as ``values``.
+
+    A token is the rank of its word within the block, and ``ranks`` has those of the keys.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep_freed_memory()
+        return (_hashed_block(batch[rows]) for batch in batches for rows in slices(batch["text"], _BLOCK_BYTES))
+
+    learned = F.coalesce(learn, F.lit(False)).alias("learned")
+    rows = docs.select(F.col("doc_id").cast("long"), learned, F.col("text").cast("string"))
+    blocks = rows.mapInArrow(cut, f"{counts.TABLE}, {_DOCUMENTS}, ranks binary, learned_tokens long")
+    return scratch.store(blocks.withColumn("part", F.monotonically_increasing_id()))
+
+
 def _hashed_block(docs: pa.RecordBatch) -> pa.RecordBatch:
-    hashes, sizes = zip(*(_hashed_tokens(docs["text"][rows]) for rows in slices(docs["text"])))
-    words, places, tallies = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
-    ranks, sizes = _ranks(tallies), pa.array(np.concatenate(sizes))
-    lists = {"doc_ids": docs["doc_id"], "learned": docs["learned"], "sizes": sizes}
+    pieces = (_hashed_tokens(docs["text"][rows]) for rows in slices(docs["text"]))
+    hashes, sizes = map(np.concatenate, zip(*pieces))
+    words, places, tallies = np.unique(hashes, return_inverse=True, return_counts=True)
+    learned = places[np.repeat(docs["learned"].to_numpy(zero_copy_only=False), sizes)]
+    ranks, lists = _ranks(tallies), {"doc_ids": docs["doc_id"], "learned": docs["learned"], "sizes": pa.array(sizes)}
     return pa.record_batch(
-        {
-            "part": [0],
-            **{name: as_lists(values, [len(docs)]) for name, values in lists.items()},
-            "tokens": counts.pack(ranks[places]),
-            "words": [words[np.argsort(ranks)].astype("<u8").tobytes()],
-            "learned_tokens": [sizes.filter(docs["learned"]).to_numpy().sum()],
-        }
+        counts.as_columns(0, Entries(words, np.bincount(learned, minlength=len(words))))
+        | {name: as_lists(values, [len(docs)]) for name, values in lists.items()}
+        | {"tokens": counts.pack(ranks[places]), "ranks": counts.pack(ranks), "learned_tokens": [len(learned)]}
     )
 
 
@@ -143,12 +144,25 @@ def _hashed_tokens(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(texts.hashes(texts.words), texts.words.bounds[1:], _END_HASH), texts.words.counts + 1
 
 
-def _words(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of a block's words, and the order that sorts them."""
-    words = np.frombuffer(block["words"][0].as_py(), "<u8")
-    return words, np.argsort(words)
+def _numbered(hashed: DataFrame, answers: DataFrame, width: int, shards: int, scratch: Scratch) -> DataFrame:
+    """Blocks whose words have the numbers that come first in their answers. They replace ``hashed`` in ``scratch``."""
+
+    def renumber(block: pa.RecordBatch) -> pa.RecordBatch:
+        found = counts.read_answers(block["answers"], counts.keys_of(block), width, shards)[:, 0]
+        numbers = np.empty(len(found), np.uint32)
+        numbers[counts.unpack(block["ranks"])[0]] = found
+        tokens, keys = counts.pack(numbers[tokens_of(block).view(np.int64)]), counts.pack(distinct(numbers), None, True)
+        documents = block.select(["part", "doc_ids", "learned", "sizes"])
+        return documents.append_column("tokens", tokens).append_column("keys", keys)
+
+    joined = hashed.drop("values").join(answers, "part")
+    numbered = scratch.store(counts.map_rows(joined, renumber, f"part long, {_DOCUMENTS}, keys binary"))
+    scratch.drop(hashed)
+    return numbered
 
 
 def _ranks(tallies: np.ndarray) -> np.ndarray:
     """0 for the largest, 1 for the next, and so on; of equals, the first goes first."""
-    return np.argsort(np.argsort(-tallies, kind="stable"))
+    ranks = np.empty_like(tallies)
+    ranks[np.argsort(-tallies, kind="stable")] = np.arange(len(tallies))
+    return ranks
