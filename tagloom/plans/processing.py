@@ -105,7 +105,7 @@ def merge_posts(posts: DataFrame, store: PostStore) -> None:
 def merge_captures(spark: SparkSession, capture_dir: str, store: PostStore) -> None:
     """``merge_posts`` for all capture files of a folder. They count as loaded from then on."""
     posts = stage(storable(captures.read_posts(spark, capture_dir, COLUMNS)).select(*COLUMNS, "batch_key"))
-    store.upsert(fullest_per_id(posts).withColumn("loaded_by", F.lit("merge")), files=posts)
+    store.upsert(fullest_per_id(posts).withColumn("loaded_by", F.lit("merge")), captures=posts)
 
 
 def combine_files(

@@ -44,27 +44,29 @@ class PostStore:
         base = self.table.current()
         self._commit(self.unloaded(posts, base), base, base.parts, **changes)
 
-    def upsert(self, posts: DataFrame, files: DataFrame | None = None) -> None:
-        """Let the posts replace all stored rows with their ids. Only parts that hold such a row are rewritten.
+    def upsert(self, posts: DataFrame, captures: DataFrame | None = None) -> None:
+        """Let the posts replace all stored rows with their ids. Only files that hold such a row are rewritten.
 
-        ``files`` has the ``batch_key`` of every file that now counts as loaded, if some gave none of the posts.
+        ``captures`` has the ``batch_key`` of every capture file that now counts as loaded, if some gave no post.
         """
         incoming, base = stage(_stored_columns(posts)), self.table.current()
         ids = incoming.select("id")
-        matched = lookup_join(self.table.read(base.parts, with_part=True), ids, ["id"], "semi")
-        touched = [f"part={part}" for part in matched.agg(F.collect_set("part")).first()[0]]
+        located = self.table.read(base.parts, with_file=True)
+        touched = lookup_join(located, ids, ["id"], "semi").agg(F.collect_set("file")).first()[0]
         survivors = lookup_join(self.table.read(touched), ids, ["id"], "anti")
         merged = survivors.unionByName(incoming, allowMissingColumns=True)
-        untouched = [part for part in base.parts if part not in touched]
-        self._commit(merged, base, untouched, files=self.unloaded(files or incoming, base))
+        loaded = self.unloaded(incoming if captures is None else captures, base)
+        self._commit(merged, base, self.table.without(base.parts, touched), loaded)
 
     def _commit(
-        self, posts: DataFrame, base: Version, keep: Sequence[str], files: DataFrame | None = None, **changes: object
+        self, posts: DataFrame, base: Version, keep: Sequence[str], loaded: DataFrame | None = None, **changes: object
     ) -> None:
+        """Add the posts to the parts to ``keep``, and their keys or those of ``loaded`` to the ledger."""
         part, ledger = self.table.write_part(_stored_columns(posts)), list(base.ledger)
-        if "batch_key" in (files or posts).columns:
-            keys = (files or self.table.read([part])).select("batch_key").dropna().distinct()
-            ledger.append(self._ledger.write_part(keys))
+        if loaded is None:
+            loaded = self.table.read([part]).select(_stored_columns(posts).columns)
+        if "batch_key" in loaded.columns:
+            ledger.append(self._ledger.write_part(loaded.select("batch_key").dropna().distinct()))
         self.table.switch_to(base, parts=[*keep, part], ledger=ledger, **changes)
 
 

@@ -7,10 +7,11 @@ that it started from; if another writer has got there first, it fails with ``Con
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagloom.sources.folders import Folder
 
@@ -19,7 +20,7 @@ _VERSIONS = "_versions"
 
 class Version(NamedTuple):
     number: int = 0
-    #: The folders that make up the content: parts, or subfolders of parts.
+    #: What makes up the content: parts, or subfolders or files of parts.
     parts: Sequence[str] = ()
     #: The last micro-batch that a stream has written, by which a replayed one is recognised.
     last_batch: int = -1
@@ -72,15 +73,23 @@ class VersionedTable(VersionedFolder):
         """Where the stream that feeds this table keeps its progress, so that the two stay together."""
         return self.folder / "_checkpoint"
 
-    def read(self, parts: Sequence[str] | None = None, with_part: bool = False) -> DataFrame:
-        """The rows of the current version or of the given parts, optionally with the column ``part``."""
+    def read(self, parts: Sequence[str] | None = None, with_file: bool = False) -> DataFrame:
+        """The rows of the current version or of the given parts, optionally with their ``file`` as part/name."""
         parts, schema = self.current().parts if parts is None else parts, f"{self.schema}, part string"
         if parts:
             paths = (self.folder / part for part in parts)
             rows = self.spark.read.schema(schema).option("basePath", self.folder.uri).parquet(*paths)
         else:
             rows = self.spark.createDataFrame([], schema).limit(0)
-        return rows if with_part else rows.drop("part")
+        if with_file:
+            rows = rows.withColumn("file", F.expr("'part=' || part || '/' || _metadata.file_name" if parts else "part"))
+        return rows.drop("part")
+
+    def without(self, parts: Sequence[str], files: Collection[str]) -> list[str]:
+        """The parts less some of their files. A part that loses one is listed by those that it has left."""
+        broken = {file.split("/")[0] for file in files}.intersection(parts)
+        pieces = self.read(list(broken), with_file=True).agg(F.collect_set("file")).first()[0]
+        return sorted({*parts, *pieces}.difference(broken, files))
 
     def write_part(self, rows: DataFrame) -> str:
         """Write rows to a part that no version lists yet, and return its name."""

@@ -134,7 +134,7 @@ def test_vector_arithmetic(spark):
     assert evaluate(spark, vectors.unit(vectors.literal([3, -4]))) == [0.6, -0.8]
     assert evaluate(spark, vectors.unit(vectors.literal([0, 0]))) == [0, 0]
     assert evaluate(spark, vectors.is_nonzero(vectors.literal([0, -0.0]))) is False
-    assert evaluate(spark, vectors.norm_and_unit(vectors.literal([3, 4]))) == (5, [0.6, 0.8])
+    assert evaluate(spark, vectors.norm_and_unit(vectors.literal([3, 4]))) == {"norm": 5, "unit": [0.6, 0.8]}
     assert evaluate(spark, vectors.cosine(vectors.literal([2, 0]), vectors.literal([3, 4]))) == 0.6
     assert evaluate(spark, vectors.cosine(vectors.literal([2, 0]), F.lit(None).cast("array<float>"))) is None
     axes = F.array(vectors.literal([9, 0]), vectors.literal([0, 3]))

@@ -153,12 +153,22 @@ def test_upserting_is_repeatable_and_rewrites_only_the_parts_it_must(spark, tmp_
     store = PostStore(spark, str(tmp_path))
     store.upsert(stored(spark, (9, "untouched")))
     [untouched] = store.table.current().parts
-    store.append(stored(spark, (1, None), (1, "copy"), (2, "stays"), (2, "stays")))
+    store.append(stored(spark, (1, None), (1, "copy"), (2, "stays"), (2, "stays")).coalesce(1))
     for _ in range(2):
         store.upsert(stored(spark, (1, "repaired"), (3, "added")))
         assert contents(store) == [(1, "repaired"), (2, "stays"), (2, "stays"), (3, "added"), (9, "untouched")]
     assert untouched in store.table.current().parts
-    assert len(store.table.unused_parts()) == 2
+    assert len(store.table.unused_parts()) == 1
+
+
+def test_upserting_one_id_rewrites_one_file_of_a_large_part(spark, tmp_path):
+    store = PostStore(spark, str(tmp_path))
+    store.replace(spark.range(40, numPartitions=4).selectExpr("id", "'old' AS text", "string(NULL) AS created_at"))
+    original_files = set(store.read().inputFiles())
+    for post_id, files_left in ((5, 3), (6, 3), (35, 2)):
+        store.upsert(stored(spark, (post_id, "new")))
+        assert len(original_files & set(store.read().inputFiles())) == files_left
+    assert contents(store) == [(post_id, "new" if post_id in (5, 6, 35) else "old") for post_id in range(40)]
 
 
 @pytest.mark.parametrize("change", [PostStore.replace, PostStore.append, PostStore.upsert])
