@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions import geo, times
+from tagloom.functions.columns import bucket_of
 from tagloom.operators import filters
 from tagloom.operators.ranking import number_rows
 from tagloom.sources import messages
@@ -15,8 +16,8 @@ from tagloom.sources.workspace import checkpoint
 
 BATCH_SIZE = 5000
 
-# Message numbers have gaps, so a range of them is this many batches wide for most of its batches to be full.
-_BATCHES_PER_RANGE = 32
+# Only the last batch of a lane can be short, so lanes are made long enough for that to be rare.
+_BATCHES_PER_LANE = 32
 
 
 def english_in_boxes(feed: DataFrame, boxes: Sequence[geo.Box] = geo.CONTINENTAL_US) -> DataFrame:
@@ -41,23 +42,23 @@ def cut(kept: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     )
 
 
-def cut_freely(kept: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
-    """Cut messages into batches of at most ``size``, in one shuffle; add a unique ``batch_key`` and ``line_no``.
+def cut_freely(kept: DataFrame, at_most: int, size: int = BATCH_SIZE) -> DataFrame:
+    """Cut up to ``at_most`` messages into batches of at most ``size`` in one shuffle; add ``batch_key, line_no``.
 
-    Each fixed range of message numbers is cut by itself, so the batches depend only on the messages. A key is the
-    minute of the batch's earliest message and, since a minute can fill many batches, its first number. The rows
-    of a batch come out together and in order.
+    The messages are hashed into lanes of bounded length and each lane is cut by itself, so the batches do not
+    depend on how the input is laid out. A key is the minute of the batch's earliest message and, since a minute
+    can fill many batches, its first number. The rows of a batch come out together and in order.
     """
     _check_size(size)
-    ranged = kept.withColumn("_range", F.expr(f"message_no div {size * _BATCHES_PER_RANGE}"))
-    placed = ranged.withColumn("_place", F.row_number().over(Window.partitionBy("_range").orderBy("message_no")) - 1)
-    in_order = Window.partitionBy("_range", "_batch").orderBy("_place")
+    dealt = kept.withColumn("_lane", bucket_of(1 + at_most // (size * _BATCHES_PER_LANE), "message_no"))
+    placed = dealt.withColumn("_place", F.row_number().over(Window.partitionBy("_lane").orderBy("message_no")) - 1)
+    in_order = Window.partitionBy("_lane", "_batch").orderBy("_place")
     whole_batch = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     minute, first = (F.min(name).over(whole_batch) for name in ("received_at", "message_no"))
     return (
         placed.withColumn("_batch", F.expr(f"_place div {size}"))
         .withColumn("batch_key", F.concat_ws("-", times.batch_key(minute), F.format_string("%019d", first)))
-        .sortWithinPartitions("_range", "_batch", "_place")
+        .sortWithinPartitions("_lane", "_batch", "_place")
         .select(*kept.columns, "batch_key", (F.col("_place") % size + 1).alias("line_no"))
     )
 

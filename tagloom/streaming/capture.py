@@ -19,7 +19,8 @@ from tagloom.streaming.sinks import CATCH_UP, Trigger, write_once
 
 KEYWORD_CAPTURE_SIZE = 75
 
-_WIDENING = 32
+# The ever larger shares of a delivery, from its lowest number up, that are searched for a capture's messages.
+_SHARES = (1 / 4096, 1 / 256, 1 / 16)
 
 
 class RollingCapture:
@@ -44,12 +45,13 @@ class RollingCapture:
         """Start collecting, from where the last run in this folder stopped."""
 
         def write(delivery: DataFrame, batch_id: int) -> None:
-            base, lines = self.ledger.current(), batches.cut_freely(delivery, file_size)
+            base = self.ledger.current()
+            lines = batches.cut_freely(batches.english_in_boxes(delivery, boxes), delivery.count(), file_size)
             files = lines.withColumns({"file_name": captures.file_name_of("batch_key"), "line": F.col("message")})
             entries = text_files.written(files, self.folder.uri, ["message_no", "id", "batch_key", "line_no"])
             self.ledger.commit(entries, base, base.parts, last_batch=batch_id)
 
-        return write_once(batches.english_in_boxes(feed, boxes), self.ledger, write, trigger)
+        return write_once(feed, self.ledger, write, trigger)
 
     def read(self) -> DataFrame:
         """``message_no, id, message, batch_key`` of everything captured, with the messages as the files hold them."""
@@ -105,14 +107,17 @@ def _earliest(kept: DataFrame, messages: DataFrame, number: int, keyword: str) -
 
     Messages are parsed in ever wider ranges from their lowest number up, and only while one could still be kept.
     """
-    low, highest = messages.agg(F.min("message_no"), F.max("message_no")).first()
-    width = number
-    while low is not None:
-        last, width = _last_if_full(kept, number), width * _WIDENING
-        high = min(low + width, highest, highest if last is None else last - 1)
+    numbers = F.col("message_no")
+    extent = F.count("*"), F.min(numbers), F.max(numbers), F.percentile_approx(numbers, _SHARES)
+    count, low, highest, marks = messages.agg(*extent).first()
+    if not count:
+        return kept
+    for mark in sorted({highest, *(mark for mark, share in zip(marks, _SHARES) if share * count >= number)}):
+        last = _last_if_full(kept, number)
+        high = mark if last is None else min(mark, last - 1)
         if high < low:
             break
-        found = batches.english_tracking(messages.where(F.col("message_no").between(low, high)), keyword)
+        found = batches.english_tracking(messages.where(numbers.between(low, high)), keyword)
         both = kept.union(found.select(*kept.columns).orderBy("message_no").limit(number)).distinct()
         kept, low = checkpoint(both.orderBy("message_no").limit(number)), high + 1
     return kept

@@ -50,6 +50,7 @@ def test_the_collector_keeps_the_same_messages_as_a_replay(spark, data_dir, eith
     rows = streams.capture_usa_stream(spark, data_dir).collect()
     expected = run_sql(captures_sql.CAPTURE_BATCHES, data_dir)["message_no"].to_pylist()
     assert sorted(row.message_no for row in rows) == sorted(expected)
+    assert len({row.batch_key for row in rows}) == 1
     for row in rows:
         assert row.message == feed[row.message_no]["message"]
         assert str(row.id) in row.message
@@ -77,13 +78,13 @@ def test_the_collector_neither_loses_nor_repeats_nor_overwrites(spark, tmp_path)
     assert tuples(collector.read().select("message_no", "message")) == list(enumerate(sent))
 
 
-def test_cutting_a_delivery_takes_one_shuffle_and_ignores_its_layout(spark):
-    kept = spark.range(-50, 950).selectExpr("id * 3 AS message_no", "timestamp_ntz'2015-09-01' AS received_at")
-    lines = batches.cut_freely(kept, 10)
+def test_cutting_a_delivery_takes_one_shuffle_and_ignores_its_layout_and_its_gaps(spark):
+    kept = spark.range(-50, 950).selectExpr("id << 40 AS message_no", "timestamp_ntz'2015-09-01' AS received_at")
+    lines = batches.cut_freely(kept, 1000, size=10)
     assert re.findall(r"Exchange (\w+)", physical_plan(lines)) == ["hashpartitioning"]
-    assert tuples(batches.cut_freely(kept.repartition(5), 10)) == tuples(lines)
+    assert tuples(batches.cut_freely(kept.repartition(5), 1000, size=10)) == tuples(lines)
     sizes = Counter(row.batch_key for row in lines.collect())
-    assert max(sizes.values()) == 10 and len(sizes) < 110
+    assert max(sizes.values()) == 10 and len(sizes) < 105
 
 
 def test_collected_files_are_stored_once_by_whichever_load_reaches_them_first(spark, sample_dir):
@@ -117,7 +118,7 @@ def test_a_keyword_capture_is_topped_up_but_never_over_its_number(spark, tmp_pat
 
 @pytest.mark.parametrize("with_backlog", [False, True])
 def test_a_full_keyword_capture_has_the_lowest_numbers_and_parses_no_later_message(spark, tmp_path, with_backlog):
-    for age, numbers in enumerate([[10, 11, 5000], [6000], [7000], [8000], [9000], [3]]):
+    for age, numbers in enumerate([range(10, 1010), [6000], [7000], [8000], [9000], [3]]):
         deliver(tmp_path, numbers)
         os.utime(tmp_path / "feed_messages.parquet" / f"{numbers[0]}.parquet", (0, 1_500_000_000 + age))
     backlog = read_table(spark, str(tmp_path), "feed_messages") if with_backlog else None
@@ -131,7 +132,7 @@ def test_a_full_keyword_capture_has_the_lowest_numbers_and_parses_no_later_messa
         feed = stream_table(spark, str(tmp_path), "feed_messages", files_per_batch=1)
         kept = capture.capture_keyword(feed, str(tmp_path / "out.txt"), 2, backlog=backlog)
     assert tuples(kept.select("message_no")) == [(3,), (10,)]
-    assert parsed == {3, 10, 11}
+    assert parsed == {3, 10, 11, 12, 13}
     assert VersionedFolder(spark, str(tmp_path / "_out.txt.state")).current().last_batch == (0 if with_backlog else 5)
 
 
