@@ -1,15 +1,12 @@
 """Byte-level byte-pair encoding and decoding with a given vocabulary, in one pass without a shuffle.
 
 A text is split into pre-tokens, and each distinct one is looked up in two tiers. A minimal perfect hash finds
-those that are a token as they stand. The rest are merged pair by pair, with a heap over their linked bytes,
-which takes n log n steps even for a pre-token of a million bytes.
+those that are a token as they stand. The rest are merged with a heap over their linked bytes (``pair_merges``).
 """
 
 import base64
 import os
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import lru_cache, partial
-from heapq import heapify, heappop, heappush
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import batched, chain
 from typing import Self
 
@@ -20,17 +17,17 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.llm.pair_merges import PairMerger
 from tagloom.llm.perfect_hash import PerfectHash
-from tagloom.llm.texts import bytes_of, hash_bytes, stream_function
+from tagloom.llm.texts import bytes_of, hash_bytes, text_function
 
 #: The pre-tokens of the GPT-2 family: contractions, and runs of letters, digits, other signs or white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The rank file that is read, from the folder in the environment variable TOKENIZER_DIR, unless another is named.
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
-# What a task holds at most: pre-tokens being looked up, and merged pre-tokens of ordinary length remembered.
+# These bound what a task holds, however long its texts are.
 _PRETOKENS_AT_ONCE = 250_000
-_REMEMBERED, _REMEMBERED_BYTES = 300_000, 64
 _ROWS_DECODED_AT_ONCE = 256
 
 
@@ -40,7 +37,7 @@ class Tokenizer:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
-        self._ranks, self._pattern = dict(ranks), regex.compile(pattern)
+        self._merger, self._pattern = PairMerger(ranks), regex.compile(pattern)
         by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
         keys = _hashes(pa.array(ranks.keys(), pa.binary()))
@@ -61,7 +58,7 @@ class Tokenizer:
         A null or empty text has no tokens. Bytes that are not UTF-8 are encoded as U+FFFD.
         """
         text = F.make_valid_utf8(F.col("text").cast("string"))
-        return docs.withColumn("token_ids", stream_function(self.encode_batches, "array<int>", text))
+        return docs.withColumn("token_ids", text_function(self.encode_batch, "array<int>", text))
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add ``decoded``, the bytes of ``token_ids``: null if the list is null or has a null or unknown id."""
@@ -73,19 +70,11 @@ class Tokenizer:
 
         return encoded.withColumn("decoded", decode("token_ids"))
 
-    def encode_batches(self, batches: Iterable[pa.Array]) -> Iterator[pa.ListArray]:
-        """For each array of texts, the array of their lists of ids."""
-        merge = partial(merge_bytes, self._ranks.get)
-        recall = lru_cache(_REMEMBERED)(merge)
-
-        def merge_all(pieces: list[bytes]) -> list[tuple[int, ...]]:
-            return [recall(piece) if len(piece) <= _REMEMBERED_BYTES else merge(piece) for piece in pieces]
-
-        for batch in batches:
-            pretokens = batched(chain.from_iterable(self._pretokens(batch)), _PRETOKENS_AT_ONCE)
-            lists = pa.concat_arrays([self._look_up(pa.array(some, pa.string()), merge_all) for some in pretokens])
-            ends = lists.offsets[1:].filter(lists.is_null())
-            yield pa.ListArray.from_arrays(pa.concat_arrays([lists.offsets[:1], ends]), lists.values)
+    def encode_batch(self, texts: pa.Array) -> pa.ListArray:
+        pretokens = batched(chain.from_iterable(self._pretokens(texts)), _PRETOKENS_AT_ONCE)
+        lists = pa.concat_arrays([self._look_up(pa.array(some, pa.string())) for some in pretokens])
+        ends = lists.offsets[1:].filter(lists.is_null())
+        return pa.ListArray.from_arrays(pa.concat_arrays([lists.offsets[:1], ends]), lists.values)
 
     def decode_batch(self, lists: pa.ListArray) -> pa.Array:
         ids, sizes = lists.flatten().fill_null(-1).to_numpy(), lists.value_lengths().fill_null(0).to_numpy()
@@ -100,7 +89,7 @@ class Tokenizer:
             yield self._pattern.findall(text) if is_short else (match[0] for match in self._pattern.finditer(text))
             yield (None,)
 
-    def _look_up(self, pretokens: pa.Array, merge_all: Callable[[list[bytes]], list]) -> pa.ListArray:
+    def _look_up(self, pretokens: pa.Array) -> pa.ListArray:
         """The ids of each pre-token, and null for null."""
         encoded = pretokens.cast(pa.binary()).dictionary_encode()
         distinct = encoded.dictionary
@@ -108,44 +97,12 @@ class Tokenizer:
         misses = np.flatnonzero(pc.not_equal(self._tokens.take(ids), distinct))
 
         whole = pa.ListArray.from_arrays(np.arange(len(ids) + 1, dtype=np.int32), ids)
-        merged = pa.array(merge_all(distinct.take(misses).to_numpy(zero_copy_only=False).tolist()), whole.type)
+        merged = self._merger.merge(distinct.take(misses))
         rows = np.arange(len(ids))
         rows[misses] = len(ids) + np.arange(len(misses))
         return pa.concat_arrays([whole, merged]).take(pa.array(rows).take(encoded.indices))
 
 
-def merge_bytes(rank_of: Callable[[bytes], int | None], piece: bytes) -> tuple[int, ...]:
-    """The ids left when the two neighbours that make the lowest-ranked token, leftmost first, are merged for as
-    long as any make one. A part is named by the position of its first byte.
-    """
-    size = len(piece)
-    following, preceding = list(range(1, size + 1)), list(range(-1, size))
-    # The rank of each part joined to the next. A heap entry that no longer agrees with it is out of date.
-    joined = [*(rank_of(piece[part : part + 2]) for part in range(size - 1)), None]
-    heap = [(rank, part) for part, rank in enumerate(joined) if rank is not None]
-    heapify(heap)
-    while heap:
-        rank, part = heappop(heap)
-        if joined[part] != rank:
-            continue
-        joined[part] = joined[following[part]] = None
-        end = following[part] = following[following[part]]
-        preceding[end] = part
-        if end < size and (rank := rank_of(piece[part : following[end]])) is not None:
-            joined[part] = rank
-            heappush(heap, (rank, part))
-        if part:
-            before = preceding[part]
-            rank = joined[before] = rank_of(piece[before:end])
-            if rank is not None:
-                heappush(heap, (rank, before))
-    ids, part = [], 0
-    while part < size:
-        ids.append(rank_of(piece[part : following[part]]))
-        part = following[part]
-    return tuple(ids)
-
-
 def _hashes(pieces: pa.Array) -> np.ndarray:
     data, offsets = bytes_of(pieces)
     return hash_bytes(data, offsets[:-1], offsets[1:])

@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tagloom.llm.memory import keep_freed_memory
+
 #: A word, as a regular expression.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -145,20 +147,16 @@ def slices(texts: pa.Array, limit: int = _SLICE_BYTES) -> Iterator[slice]:
     return (slice(*pair) for pair in pairwise(np.unique(np.searchsorted(np.cumsum(sizes) - sizes, marks)).tolist()))
 
 
-def stream_function(kernel: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], returns: str, text: Column) -> Column:
-    """The column that ``kernel`` computes from a task's texts, which it gets a slice at a time."""
+def text_function(kernel: Callable[[pa.Array], pa.Array], returns: str, text: Column) -> Column:
+    """The column that ``kernel`` computes from the texts, which it gets a slice at a time."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return kernel(batch[rows] for batch in batches for rows in slices(batch))
+        keep_freed_memory()
+        return (kernel(batch[rows]) for batch in batches for rows in slices(batch))
 
     # The result is repeatable. The mark only keeps Spark from computing it anew for each filter that mentions it.
     return F.arrow_udf(apply, returns).asNondeterministic()(text.cast("string"))
 
 
-def text_function(kernel: Callable[[pa.Array], pa.Array], returns: str, text: Column) -> Column:
-    """``stream_function`` for a kernel that keeps nothing from one slice to the next."""
-    return stream_function(lambda batches: map(kernel, batches), returns, text)
-
-
 def as_struct(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
