@@ -24,7 +24,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that this leaves without a word is dropped.
     """
-    cleared = line_dedup.remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    other_columns = F.struct("*").withField("text", F.lit("")).alias("row")
+    cleared = line_dedup.remove_repeated_lines(docs.select("doc_id", "text", other_columns))
     remaining = cleared.where((F.col("removed_lines") == 0) | F.col("text").rlike(WORD))
     changed = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
     return remaining.select(changed.alias("row")).select("row.*")
@@ -42,10 +43,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace ``text`` by ``token_ids``, and add ``n_tokens`` and whether decoding them ``restores_text``."""
-    tokenizer = Tokenizer.load()
     restores_text = F.col("decoded") == F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     summary = {"n_tokens": F.array_size("token_ids").cast("long"), "restores_text": restores_text}
-    return tokenizer.decode(tokenizer.encode(docs)).withColumns(summary).drop("text", "decoded")
+    return Tokenizer.load().round_trip(docs).withColumns(summary).drop("text", "decoded")
 
 
 STAGES = [

@@ -17,9 +17,10 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.llm.frames import with_fields
 from tagloom.llm.pair_merges import PairMerger
 from tagloom.llm.perfect_hash import PerfectHash
-from tagloom.llm.texts import bytes_of, hash_bytes, text_function
+from tagloom.llm.texts import as_struct, bytes_of, hash_bytes, text_function, valid_text
 
 #: The pre-tokens of the GPT-2 family: contractions, and runs of letters, digits, other signs or white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -57,8 +58,7 @@ class Tokenizer:
 
         A null or empty text has no tokens. Bytes that are not UTF-8 are encoded as U+FFFD.
         """
-        text = F.make_valid_utf8(F.col("text").cast("string"))
-        return docs.withColumn("token_ids", text_function(self.encode_batch, "array<int>", text))
+        return docs.withColumn("token_ids", text_function(self.encode_batch, "array<int>", valid_text()))
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add ``decoded``, the bytes of ``token_ids``: null if the list is null or has a null or unknown id."""
@@ -70,6 +70,15 @@ class Tokenizer:
 
         return encoded.withColumn("decoded", decode("token_ids"))
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """``decode(encode(docs))`` in one Python worker per task instead of two."""
+
+        def both(texts: pa.Array) -> pa.StructArray:
+            ids = self.encode_batch(texts)
+            return as_struct(token_ids=ids, decoded=self.decode_batch(ids))
+
+        return with_fields(docs, text_function(both, "token_ids array<int>, decoded binary", valid_text()))
+
     def encode_batch(self, texts: pa.Array) -> pa.ListArray:
         pretokens = batched(chain.from_iterable(self._pretokens(texts)), _PRETOKENS_AT_ONCE)
         lists = pa.concat_arrays([self._look_up(pa.array(some, pa.string())) for some in pretokens])

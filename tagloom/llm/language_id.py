@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.columns import uniform
 from tagloom.llm.frames import with_fields
-from tagloom.llm.texts import Texts, as_struct, in_range, slices, text_function
+from tagloom.llm.texts import Texts, as_struct, in_range, slices, text_function, valid_text
 
 #: The language of a text that has none.
 UNDETERMINED = "und"
@@ -81,7 +81,7 @@ class LanguageModel:
             is_close = (best - second < min_lead) & bool(self.languages)
             return as_struct(lang_pred=choice, score=best, ambiguous=is_close | ~has_letter)
 
-        return text_function(predict, _PREDICTION, _valid_text())
+        return text_function(predict, _PREDICTION, valid_text())
 
 
 def train(docs: DataFrame, examples_per_language: int = 20_000) -> LanguageModel:
@@ -90,7 +90,7 @@ def train(docs: DataFrame, examples_per_language: int = 20_000) -> LanguageModel
     A language with more than ``examples_per_language`` rows is thinned to about that many, by a hash of the text.
     The examples stay on the executors; only their sums per language come back.
     """
-    labelled = docs.select(_valid_text().alias("text"), F.col("lang").cast("string"))
+    labelled = docs.select(valid_text().alias("text"), F.col("lang").cast("string"))
     labelled = labelled.where(F.col("lang") != UNDETERMINED)
     sizes = dict(sorted(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)))
     if len(sizes) > MAX_LANGUAGES:
@@ -144,10 +144,6 @@ def _classifiers(counts: np.ndarray, code: np.ndarray) -> np.ndarray:
     return classifiers
 
 
-def _valid_text() -> Column:
-    return F.make_valid_utf8(F.col("text").cast("string"))
-
-
 def _ngrams(batch: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
     """For each length, the bucket of the n-gram that ends at each byte; and where each text's bytes start and end.
 

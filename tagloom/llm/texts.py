@@ -20,7 +20,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # Small enough for the arrays derived from it to stay in the processor's cache.
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 19
 _CELL_BYTES = 8
 
 
@@ -158,5 +158,10 @@ def text_function(kernel: Callable[[pa.Array], pa.Array], returns: str, text: Co
     return F.arrow_udf(apply, returns).asNondeterministic()(text.cast("string"))
 
 
+def valid_text() -> Column:
+    """The column ``text`` with U+FFFD for bytes that are not UTF-8, for kernels that read characters."""
+    return F.make_valid_utf8(F.col("text").cast("string"))
+
+
 def as_struct(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
