@@ -34,16 +34,20 @@ _NGRAM_LENGTHS = (1, 2, 3, 5)
 _FEATURES = 3 + 2 * (len(_BYTE_KINDS) + 1) + (len(_WORD_LENGTHS) + 1) + len(_NGRAM_LENGTHS)
 
 _SCORE_BINS = 512
-# How strongly the estimate of the prior avoids thresholds that few documents pass: a 90% confidence bound.
-_CONFIDENCE = np.log(4 / 0.1) / 2
+# How strongly the estimate of the prior avoids thresholds that few documents pass: a 99% confidence bound.
+_CONFIDENCE = np.log(4 / 0.01) / 2
 
 
 @dataclass(frozen=True)
 class Training:
     #: The share of good documents among all, if it is known; otherwise it is estimated.
     prior: float | None = None
-    #: The weight of the penalty on squared coefficients.
-    ridge: float = 3e-3
+    #: A squared coefficient is penalised by ``ridge`` times its feature's variance among the positives plus
+    #: ``least_variance``. Leaning on something that good texts never do thus costs the model little.
+    ridge: float = 0.5
+    least_variance: float = 1e-3
+    #: The penalty on the squared margin of the average positive, which keeps scores away from 1.
+    modesty: float = 3e-3
     #: Training ends when a step would lower the risk by less than this, or after ``max_steps``.
     tolerance: float = 1e-5
     max_steps: int = 30
@@ -77,8 +81,10 @@ def train(docs: DataFrame, positives: DataFrame, training: Training = Training()
         examples = scratch.store(attach(rows, trusted, "doc_id", "left").fillna({"positive": False}).drop("doc_id"))
         if examples.where("positive").isEmpty():
             return QualityModel(np.zeros(_FEATURES), 0.5)
-        prior = _estimate_prior(examples, training.ridge) if training.prior is None else training.prior
-        return QualityModel(_minimise_risk(examples, prior, training), prior)
+        moments = _summed(examples, _moments).reshape(2, 2, _FEATURES, _FEATURES)
+        penalty = _penalty(moments[:, 0].sum(axis=0), training)
+        prior = _estimate_prior(examples, moments, penalty) if training.prior is None else training.prior
+        return QualityModel(_minimise_risk(examples, prior, penalty, training), prior)
 
 
 def features(batch: pa.Array) -> np.ndarray:
@@ -137,18 +143,24 @@ def _summed(examples: DataFrame, statistic: Callable[[_Examples], np.ndarray]) -
     return sums.toArrow().sort_by("cell").column(1).to_numpy()
 
 
-def _estimate_prior(examples: DataFrame, ridge: float) -> float:
+def _moments(batch: _Examples) -> np.ndarray:
+    """By half and sample, the sums of all products of two features. The first row has the plain sums."""
+    x = batch.features
+    return np.array([[(x.T * (half * sample)) @ x for sample in batch.samples] for half in batch.halves])
+
+
+def _penalty(of_positives: np.ndarray, training: Training) -> np.ndarray:
+    means, squares = of_positives[0] / of_positives[0, 0], of_positives.diagonal() / of_positives[0, 0]
+    variances = np.append(0, (squares - means**2 + training.least_variance)[1:])
+    return training.ridge * np.diag(variances) + training.modesty * np.outer(means, means)
+
+
+def _estimate_prior(examples: DataFrame, moments: np.ndarray, penalty: np.ndarray) -> float:
     """Above a high enough score only good documents remain, and there the unlabelled share over the positive
     share is the prior. Scores are least-squares fits of the density ratio, each made on the other half of the data.
     """
-
-    def moments(batch: _Examples) -> np.ndarray:
-        x = batch.features
-        return np.array([[(x.T * (half * sample)) @ x for sample in batch.samples] for half in batch.halves])
-
-    sums = _summed(examples, moments).reshape(2, 2, _FEATURES, _FEATURES)
-    means = sums / np.maximum(sums[..., :1, :1], 1)
-    fits = [np.linalg.solve(unlabelled + ridge * np.eye(_FEATURES), positive[0]) for positive, unlabelled in means]
+    means = moments / np.maximum(moments[..., :1, :1], 1)
+    fits = [np.linalg.solve(unlabelled + penalty, positive[0]) for positive, unlabelled in means]
 
     def histograms(batch: _Examples) -> np.ndarray:
         ratios = sum(half * (batch.features @ fit) for half, fit in zip(batch.halves, reversed(fits)))
@@ -161,13 +173,13 @@ def _estimate_prior(examples: DataFrame, ridge: float) -> float:
     return float(min(1, unlabelled[best] / positive[best]))
 
 
-def _minimise_risk(examples: DataFrame, prior: float, training: Training) -> np.ndarray:
+def _minimise_risk(examples: DataFrame, prior: float, penalty: np.ndarray, training: Training) -> np.ndarray:
     """Newton's method on ``risk on good + max(0, risk on bad)``, which is convex under the logistic loss."""
     best, least, step, gain = np.zeros(_FEATURES), np.inf, np.zeros(_FEATURES), np.inf
     for _ in range(training.max_steps):
         trial = best + step
         good, bad = _risks(examples, trial, prior)
-        good += training.ridge * _expansion(trial @ trial / 2, trial, np.eye(_FEATURES))
+        good += _expansion(trial @ penalty @ trial / 2, penalty @ trial, penalty)
         if (risk := good[0, 0] + max(0, bad[0, 0])) < least:
             step, promised = _newton_step(good, bad)
             best, least, gain = trial, risk, risk - promised

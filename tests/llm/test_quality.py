@@ -29,13 +29,15 @@ def test_the_prior_is_estimated(model):
 
 
 def test_no_nearby_model_has_a_lower_non_negative_risk(model):
-    features, ridge = quality.features(pa.array(TEXTS)), quality.Training().ridge
+    features, training = quality.features(pa.array(TEXTS)).astype(float), quality.Training()
+    variances = features[TRUSTED, 1:].var(axis=0) + training.least_variance
 
     def risk(coefficients):
         margins = features @ coefficients
         as_bad, as_good = np.logaddexp(0, margins), np.logaddexp(0, -margins)
         on_bad = as_bad.mean() - model.prior * as_bad[TRUSTED].mean()
-        return model.prior * as_good[TRUSTED].mean() + max(0, on_bad) + ridge * coefficients @ coefficients / 2
+        penalty = training.ridge * variances @ coefficients[1:] ** 2 + training.modesty * margins[TRUSTED].mean() ** 2
+        return model.prior * as_good[TRUSTED].mean() + max(0, on_bad) + penalty / 2
 
     nudges = np.random.default_rng(0).normal(size=(300, len(model.coefficients))) * np.geomspace(1e-3, 1, 300)[:, None]
     assert risk(model.coefficients) <= min(map(risk, model.coefficients + nudges)) + 1e-4
@@ -74,4 +76,5 @@ def test_held_out_labels_of_the_sample_are_predicted(spark, sample_dir):
     assert len(rows) == len(table_rows(sample_dir, "documents"))
     held_out = [label for label in table_rows(sample_dir, "labels") if rows[label["doc_id"]].held_out]
     for truth in (0, 1):
-        assert np.mean([rows[label["doc_id"]].predicted == truth for label in held_out if label["quality"] == truth]) >= 0.9
+        predictions = [rows[label["doc_id"]].predicted for label in held_out if label["quality"] == truth]
+        assert predictions.count(truth) >= 0.9 * len(predictions) > 0
