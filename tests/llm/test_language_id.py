@@ -42,7 +42,8 @@ def test_new_texts_are_identified_by_their_whole_text_alone(spark, model):
     texts = [prose(30, 999, letters).upper() for letters in ALPHABETS.values()]
     texts.append(prose(2000, 1, ALPHABETS["l0"]) + " " + prose(200_000, 2, ALPHABETS["l5"]))
     rows = by_id(model.identify(documents(spark, texts, lang=["l1"] * len(texts))))
-    assert [(rows[i].lang_pred, rows[i].ambiguous) for i in range(len(texts))] == [(name, False) for name in [*ALPHABETS, "l5"]]
+    assert [rows[i].lang_pred for i in range(len(texts))] == [*ALPHABETS, "l5"]
+    assert not any(row.ambiguous for row in rows.values())
 
 
 def test_texts_without_letters_or_in_no_known_language_are_rejected(spark, model):

@@ -67,7 +67,8 @@ def test_the_mix_holds_each_row_as_often_as_planned(spark, plan, skewed):
 
 
 def test_named_weights_repeated_rows_and_null_ids(spark):
-    docs = documents(spark, ["a b"] * 40 + ["c d"] * 20 + ["e"], ids=[1] * 40 + [None] * 21, source=[*"x" * 40, *"y" * 20, "z"])
+    ids, texts, sources = zip(*[(1, "a b", "x")] * 40, *[(None, "c d", "y")] * 20, (None, "e", "z"))
+    docs = documents(spark, texts, ids, source=sources)
     mixed = mixing.mix(docs, Mixture({"x": 1, "y": 4}, budget=100 / 121))
     assert Counter(row.source for row in mixed.collect()) == {"x": 10, "y": 40}
 
@@ -77,5 +78,5 @@ def test_an_empty_table_gives_an_empty_mix(spark):
 
 
 def test_the_sample_is_mixed_to_its_targets(spark, sample_dir):
-    docs = table_rows(sample_dir, "documents")
-    assert_sound_plan(queries.source_mix(spark, sample_dir).collect(), *zip(*((row["text"], row["source"]) for row in docs)))
+    texts, sources = zip(*((row["text"], row["source"]) for row in table_rows(sample_dir, "documents")))
+    assert_sound_plan(queries.source_mix(spark, sample_dir).collect(), texts, sources)

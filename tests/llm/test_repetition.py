@@ -47,20 +47,23 @@ def assert_equal_to_brute_force(rows, texts):
 
 
 def test_odd_and_repetitive_texts_equal_brute_force(spark):
-    texts = [*ODD_TEXTS, "a a a", "a a a a", "a b", "a b", "é b c d e f " * 40, prose(400, 1, "a"), prose(200_000, 2) * 2]
+    texts = [*ODD_TEXTS, "a a a", "a a a a", "a b", "a b", "é b c d e f " * 40]
+    texts += [prose(400, 1, "a"), prose(200_000, 2) * 2]
     assert_equal_to_brute_force(by_id(repetition.judge(documents(spark, texts))), dict(enumerate(texts)))
 
 
 def test_the_sample_equals_brute_force_and_needs_no_shuffle(spark, sample_dir):
     report = queries.repetition_report(spark, sample_dir)
-    assert_equal_to_brute_force(by_id(report), {row["doc_id"]: row["text"] for row in table_rows(sample_dir, "documents")})
+    texts = {row["doc_id"]: row["text"] for row in table_rows(sample_dir, "documents")}
+    assert_equal_to_brute_force(by_id(report), texts)
     assert "Exchange" not in physical_plan(report)
     assert physical_plan(report.where("kept")).count("ArrowEvalPython") == 1
 
 
 def test_the_verdict_names_the_first_rule_broken(spark):
     clean, line, phrase = prose(120, 1), "abcdefghijklmnopqrstuvwxyz" * 8, prose(40, 2, line_words=40)
-    texts = [clean, prose(49, 1), clean + " spam" * 150, "\n".join([clean, line, line, line]), f"{phrase} {clean} {phrase}"]
+    texts = [clean, prose(49, 1), clean + " spam" * 150]
+    texts += ["\n".join([clean, line, line, line]), f"{phrase} {clean} {phrase}"]
     rows = by_id(repetition.judge(documents(spark, texts)))
     expected = [None, "min_words", "repeat_words", "dup_line_coverage", "dup_5gram_coverage"]
     assert [(rows[i].failed_rule, rows[i].kept) for i in range(5)] == [(rule, rule is None) for rule in expected]
