@@ -9,18 +9,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.functions.columns import once
 from tagloom.functions.matrices import as_lists
 from tagloom.llm.frames import attach, document_key, enclose
 from tagloom.llm.occurrences import later_occurrences
 from tagloom.llm.scratch import Scratch, store
-from tagloom.llm.texts import Spans, Texts, as_struct, scramble, text_function
+from tagloom.llm.texts import WORD, Spans, Texts, as_struct, scramble, text_function
 
 _CHUNKS = "array<struct<start: int, end: int, digest: long>>"
-_REMOVAL = "text string, removed_spans array<struct<start: int, end: int>>, removed_words long"
-_SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
+_SPACE = r"[\x20\x09-\x0D]*"
 # A 16-bit gear hash forgets a byte after 16 more, which is about three words.
 _GEAR_BITS = 16
 
@@ -37,7 +37,7 @@ class Chunking:
 def remove_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Every row, with ``text`` cleared of the runs of chunks that occurred earlier.
 
-    ``removed_spans`` are the runs as byte offsets into the old text, each up to but not including ``end``, and
+    ``removed_spans`` are the runs, by the numbers from 0 of their first word and of the word after them, and
     ``removed_words`` counts their words. The few words of a passage before its first cut and after its last
     stay. Earlier means in a document with a smaller ``doc_id`` or further up in the same one. Null ids come
     first, and different texts with one id are ordered by their hash. Repeated rows are one document and get
@@ -47,23 +47,28 @@ def remove_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -
     with Scratch(docs.sparkSession) as scratch:
         pieces = docs.select(document_key(), chunks.alias("chunks")).select("document", F.inline("chunks"))
         later = later_occurrences(scratch.store(pieces))
-        edges = F.flatten(F.sort_array(F.collect_set(F.array("start", "end"))))
-        repeats = store(later.groupBy("document").agg(edges.alias("edges")))
-
-    @F.arrow_udf(_REMOVAL)
-    def remove(texts: pa.Array, edges: pa.Array) -> pa.Array:
-        rows = zip(texts.cast(pa.large_binary()).to_pylist(), edges.to_pylist())
-        rests, spans, words = zip(*(_remove_runs(*row, chunking.min_run_words) for row in rows))
-        rests = pa.array(rests, pa.binary()).view(pa.string())
-        return as_struct(text=rests, removed_spans=pa.array(spans, _SPANS), removed_words=pa.array(words, pa.int64()))
-
-    marked = attach(enclose(docs, document_key()), repeats, "document", "left")
-    suspect = F.when(F.col("edges").isNotNull(), F.col("row.text").cast("string"))
-    cut = marked.select("row", remove.asNondeterministic()(suspect, "edges").alias("cut"))
-    changed = F.col("row").withField("text", F.coalesce("cut.text", "row.text"))
-    for name in ("removed_spans", "removed_words"):
-        changed = changed.withField(name, F.col("cut")[name])
-    return cut.select(changed.alias("row")).select("row.*")
+        # Within a run, every chunk starts where another ends.
+        starts, ends = F.collect_set("start"), F.collect_set("end")
+        openings, closings = (F.sort_array(F.array_except(*edges)) for edges in ((starts, ends), (ends, starts)))
+        runs = F.zip_with(openings, closings, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+        spans = F.filter(runs, lambda run: run["end"] - run["start"] >= chunking.min_run_words)
+        removals = store(later.groupBy("document").agg(spans.alias("spans")).where("size(spans) > 0"))
+
+    marked = attach(enclose(docs, document_key()), removals, "document", "left")
+    old_text = F.when(F.col("spans").isNotNull(), F.col("row.text").cast("string"))
+    split = marked.withColumn("words", once(F.regexp_extract_all(old_text, F.lit(WORD + _SPACE), 0)))
+    text = F.concat(F.regexp_extract(old_text, _SPACE, 0), F.array_join(_outside("words", "spans"), ""))
+    spans = F.coalesce("spans", F.array())
+    removed_words = F.aggregate(spans, F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
+    changed = F.col("row").withField("text", F.coalesce(text, "row.text"))
+    changed = changed.withField("removed_spans", spans).withField("removed_words", removed_words)
+    return split.select(changed.alias("row")).select("row.*")
+
+
+def _outside(words: str, spans: str) -> Column:
+    """The words before, between and after the spans."""
+    starts, ends = F.array_prepend(f"{spans}.end", 0), F.array_append(f"{spans}.start", F.array_size(words))
+    return F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(words, start + 1, end - start)))
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -75,7 +80,7 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def cut_chunks(texts: Texts, radius: int) -> Spans:
-    """Chunks of whole words. Each lasts to the start of the next, or to the end of its text."""
+    """Chunks of whole words, each from the start of its first word to the end of its last."""
     words, owners = texts.words, texts.words.owners
     # Near the start of a text the hash still holds bytes of the one before, so no cut is made there.
     is_settled = words.ends - texts.offsets[owners] >= _GEAR_BITS
@@ -86,28 +91,12 @@ def cut_chunks(texts: Texts, radius: int) -> Spans:
         cuts_after[step:] &= is_apart | (heights[step:] < heights[:-step])
         cuts_after[:-step] &= is_apart | (heights[:-step] <= heights[step:])
     opens = np.flatnonzero(np.roll(cuts_after, 1) | (np.diff(owners, prepend=-1) > 0))
-    starts = words.starts[opens]
-    ends = np.minimum(np.append(starts, len(texts.data))[1:], texts.offsets[owners[opens] + 1] - 1)
-    return texts.spans(starts, ends)
+    return texts.spans(words.starts[opens], words.ends[np.append(opens, len(owners))[1:] - 1])
 
 
 def _digests(texts: Texts, radius: int) -> pa.ListArray:
-    chunks = cut_chunks(texts, radius)
-    # A passage may be followed by a space here and a line feed there, so that is left out of the digest.
-    last_words = np.searchsorted(texts.words.starts, chunks.ends) - 1
-    digests = texts.hashes(chunks._replace(ends=texts.words.ends[last_words])).view(np.int64)
-    starts, ends = (np.stack([chunks.starts, chunks.ends]) - texts.offsets[chunks.owners]).astype(np.int32)
-    return as_lists(as_struct(start=starts, end=ends, digest=digests), chunks.counts)
-
-
-def _remove_runs(text: bytes | None, edges: list[int] | None, min_words: int) -> tuple[bytes | None, list, int]:
-    """What is left of a text, the spans removed and their words, given where its repeated chunks start and end."""
-    if edges is None:
-        return text, [], 0
-    # Where one chunk ends and the next starts, an edge is listed twice; the other edges are those of runs.
-    positions, mentions = np.unique(edges, return_counts=True)
-    runs = positions[mentions == 1].reshape(-1, 2).tolist()
-    words = {(start, end): len(text[start:end].split()) for start, end in runs}
-    spans = [span for span, count in words.items() if count >= min_words]
-    marks = [0, *(edge for span in spans for edge in span), len(text)]
-    return b"".join(text[start:end] for start, end in zip(marks[::2], marks[1::2])), spans, sum(map(words.get, spans))
+    """Each text's chunks, by the numbers of their first word and of the word after them."""
+    chunks, words = cut_chunks(texts, radius), texts.words
+    edges = np.searchsorted(words.starts, [chunks.starts, chunks.ends]) - words.bounds[chunks.owners]
+    starts, ends = edges.astype(np.int32)
+    return as_lists(as_struct(start=starts, end=ends, digest=texts.hashes(chunks).view(np.int64)), chunks.counts)

@@ -39,9 +39,11 @@ def assert_equal_to_brute_force(rows, texts):
         data = (text or "").encode()
         runs = [(known, b"".join(run)) for known, run in groupby(brute_force_chunks(data), is_known)]
         removed = [run for known, run in runs if known and len(run.split()) >= 13]
-        rest = data[: len(data) - len(data.lstrip())] + b"".join(run for known, run in runs if not known or run not in removed)
+        indent = data[: len(data) - len(data.lstrip())]
+        rest = indent + b"".join(run for known, run in runs if not known or len(run.split()) < 13)
         assert rows[doc_id].text == (text and rest.decode())
-        assert [data[start:end] for start, end in rows[doc_id].removed_spans] == removed
+        words = data.split()
+        assert [words[start:end] for start, end in rows[doc_id].removed_spans] == [run.split() for run in removed]
         assert rows[doc_id].removed_words == sum(len(run.split()) for run in removed)
 
 
@@ -61,13 +63,14 @@ def test_a_shared_passage_stays_only_where_it_came_first(spark):
     assert [rows[i].text for i in (0, *range(100, 200))] == [hosts[0], *clean]
     for i in range(1, 100):
         [(start, end)] = rows[i].removed_spans
-        assert hosts[i][start:end].strip() in passage and rows[i].removed_words >= 20
+        assert " ".join(hosts[i].split()[start:end]) in " ".join(passage.split()) and rows[i].removed_words >= 20
 
 
 def test_odd_and_long_texts_equal_brute_force(spark, either_path):
     long_text = prose(100_000, 1, "aé日")
     texts = [*ODD_TEXTS, *ODD_TEXTS, f"  {long_text} {long_text}", long_text[77:], "spam " * 5000, "spam " * 5000]
-    assert_equal_to_brute_force(by_id(substring_dedup.remove_repeated_passages(documents(spark, texts))), dict(enumerate(texts)))
+    rows = by_id(substring_dedup.remove_repeated_passages(documents(spark, texts)))
+    assert_equal_to_brute_force(rows, dict(enumerate(texts)))
 
 
 def test_the_sample_equals_brute_force(spark, sample_dir):
