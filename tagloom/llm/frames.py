@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.functions.columns import once
 from tagloom.operators.sizing import fits_broadcast
 from tagloom.sources.workspace import checkpoint
 
@@ -40,10 +41,10 @@ def attach(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> Da
 def join_aggregate(rows: DataFrame, aggregate: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """Join rows with hot keys to an aggregate over the same key.
 
-    Spark splits a skewed join only if it shuffles both sides for it. Rebalancing keeps it from reusing the
-    partitions that the aggregate was computed in.
+    Spark splits a skewed join only if it shuffles both sides for it. Making the key a new column keeps it from
+    reusing the partitions that the aggregate was computed in.
     """
-    return rows.join(aggregate.hint("rebalance"), on, how)
+    return rows.join(aggregate.withColumn(on, once(F.col(on))), on, how)
 
 
 def one_row_each(enclosed: DataFrame, keys: DataFrame) -> DataFrame:
