@@ -19,6 +19,8 @@ from tagloom.llm.memory import keep_freed_memory
 from tagloom.llm.texts import MULTIPLIER, bytes_of, slices
 
 TABLE = "part long, keys binary, values binary"
+#: About what the arrays take that a task makes from one row.
+ROW_MEGABYTES = 192
 
 _REPLY = "part long, shard long, values binary"
 # Packing and unpacking make several arrays the size of their input, so they take a little of it at a time.
@@ -118,7 +120,7 @@ def map_rows(frame: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBat
     """What ``function`` makes of each row, which it gets as a batch of one."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keep_freed_memory()
+        keep_freed_memory(ROW_MEGABYTES)
         return (function(batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
 
     return frame.mapInArrow(apply, schema)

@@ -7,13 +7,13 @@ import platform
 _M_TRIM_THRESHOLD, _M_MMAP_THRESHOLD = -1, -3
 
 
-def keep_freed_memory() -> None:
-    """Let this process keep up to 192 MB that its arrays have freed, for the next batch to use.
+def keep_freed_memory(megabytes: int) -> None:
+    """Let this process keep so many ``megabytes`` that its arrays have freed, for the next batch to use.
 
     By default large arrays go back to the system at once, and each batch then pays a page fault for every page
     it touches. On virtual machines that can cost many times what the arithmetic does.
     """
     if platform.libc_ver()[0] == "glibc":
         set_option = ctypes.CDLL(None).mallopt
-        set_option(_M_MMAP_THRESHOLD, 32 << 20)
-        set_option(_M_TRIM_THRESHOLD, 192 << 20)
+        set_option(_M_MMAP_THRESHOLD, (megabytes << 20) // 6)
+        set_option(_M_TRIM_THRESHOLD, megabytes << 20)

@@ -19,8 +19,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: The multiplier of all rolling hashes: an odd number near 2^64 divided by the golden ratio.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-# Small enough for the arrays derived from it to stay in the processor's cache.
-_SLICE_BYTES = 1 << 19
+# The text that a kernel gets at once, which suits the processor's caches, and about what its arrays then take.
+_SLICE_BYTES, _SLICE_MEGABYTES = 1 << 19, 48
 _CELL_BYTES = 8
 
 
@@ -151,7 +151,7 @@ def text_function(kernel: Callable[[pa.Array], pa.Array], returns: str, text: Co
     """The column that ``kernel`` computes from the texts, which it gets a slice at a time."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        keep_freed_memory()
+        keep_freed_memory(_SLICE_MEGABYTES)
         return (kernel(batch[rows]) for batch in batches for rows in slices(batch))
 
     # The result is repeatable. The mark only keeps Spark from computing it anew for each filter that mentions it.

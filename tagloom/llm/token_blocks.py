@@ -116,7 +116,7 @@ def _hashed_blocks(docs: DataFrame, learn: Column, scratch: Scratch) -> DataFram
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keep_freed_memory()
+        keep_freed_memory(counts.ROW_MEGABYTES)
         return (_hashed_block(batch[rows]) for batch in batches for rows in slices(batch["text"], _BLOCK_BYTES))
 
     learned = F.coalesce(learn, F.lit(False)).alias("learned")
