@@ -13,7 +13,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tagloom.llm.components import unite
-from tagloom.llm.texts import MULTIPLIER, Texts, ranges, scramble, sums_between
+from tagloom.llm.texts import MULTIPLIER, Texts, ranges, scramble, slices, sums_between
 
 _UNIVERSE_BITS = 20
 _SHINGLES_AT_ONCE = 512
@@ -57,7 +57,13 @@ class ShingleSets(NamedTuple):
 
 def shingle_sets(batch: pa.Array, size: int) -> ShingleSets:
     """Every run of ``size`` words, with A to Z lower-cased. A text with fewer words is one shingle, or has none."""
-    texts = Texts(batch, fold_case=True)
+    # Hashing takes many times the memory of its result, so it is done for a few texts at a time.
+    pieces = [_shingled(Texts(batch[rows], fold_case=True), size) for rows in slices(batch)]
+    sizes = np.concatenate([[0], *(piece.sizes for piece in pieces)])
+    return ShingleSets(np.concatenate([piece.hashes for piece in pieces]), np.cumsum(sizes))
+
+
+def _shingled(texts: Texts, size: int) -> ShingleSets:
     words = texts.words
     counts = np.maximum(words.counts - size + 1, words.counts > 0)
     starts, lengths = ranges(words.bounds[:-1], counts), np.repeat(words.counts, counts)
