@@ -24,6 +24,20 @@ def components(links: DataFrame) -> DataFrame:
     return links.withColumnRenamed("other", "component")
 
 
+def merge_shared_ids(joined: DataFrame, rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``joined``, a result of ``components``, with all groups merged in which one id has rows.
+
+    ``rows`` are pairs of an id and a digest of its content; ``nodes`` pair each node with its digest.
+    """
+    rows, nodes, content = rows.toDF("other", "digest"), nodes.toDF("node", "digest"), F.xxhash64("digest")
+    ids = rows.groupBy("other").agg((F.min(content) < F.max(content)).alias("is_shared"))
+    shared = checkpoint(ids.where("is_shared"))
+    if shared.isEmpty():
+        return joined
+    links = join_aggregate(rows, shared, "other", "semi").join(nodes, "digest").select("node", "other")
+    return components(links.union(joined))
+
+
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour."""
     ends = links.select("node", F.lit(True).alias("is_leaf")).union(links.select("other", F.lit(False)))

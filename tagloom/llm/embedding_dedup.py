@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.columns import bucket_of
 from tagloom.functions.matrices import as_array, as_lists, as_matrix, row_ranges, unit_rows
-from tagloom.llm.components import components, unite
+from tagloom.llm.components import components, merge_shared_ids, unite
 from tagloom.llm.scratch import Scratch, store
 from tagloom.llm.small_world import SmallWorld
 
@@ -66,7 +66,9 @@ def find_similar_vectors(embeddings: DataFrame, search: Search = Search()) -> Da
         finds = scratch.store(_meet(scratch.store(_graphs(nodes, shards, search)), shards, search))
 
         counts = finds.groupBy("node").agg(F.sum("linked").alias("linked"))
-        known = nodes.drop("vector").join(counts, "node", "left").join(components(finds), "node", "left")
+        members = rows.dropna(subset="digest").select("vec_id", "digest")
+        joined = merge_shared_ids(components(finds), members, nodes.select("node", "digest"))
+        known = nodes.drop("vector").join(counts, "node", "left").join(joined, "node", "left")
         n_links = F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("linked")
         component = F.coalesce("component", "node", "vec_id")
         verdict = component.alias("component_id"), component.eqNullSafe(F.col("vec_id")).alias("kept")

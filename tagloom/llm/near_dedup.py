@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tagloom.functions.columns import bucket_of
 from tagloom.functions.matrices import as_array, as_vectors
 from tagloom.llm import minhash
-from tagloom.llm.components import LINK, components
+from tagloom.llm.components import LINK, components, merge_shared_ids
 from tagloom.llm.frames import attach, document_key, enclose, join_aggregate, one_row_each
 from tagloom.llm.minhash import Similarity
 from tagloom.llm.scratch import Scratch, store
@@ -67,7 +67,8 @@ def _groups(docs: DataFrame, similarity: Similarity, block_shingles: int) -> Dat
         sets = sketches.where(can_link).groupBy("set_id")
         nodes = scratch.store(sets.agg(F.min("doc_id").alias("node"), weight, F.first("buckets").alias("buckets")))
 
-        joined = search.connect(nodes)
+        members = sketches.where(can_link).select("doc_id", "set_id")
+        joined = merge_shared_ids(search.connect(nodes), members, nodes.select("node", "set_id"))
         named = nodes.join(joined, "node", "left").select("set_id", F.coalesce("component", "node").alias("least"))
         component = F.when(can_link, F.col("least")).otherwise(F.col("doc_id"))
         verdict = component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")

@@ -53,6 +53,13 @@ def test_repeated_rows_null_ids_and_huge_numbers(spark):
     assert tuples(found) == [(1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False), (None, 0, None, True)]
 
 
+def test_an_id_with_several_vectors_joins_their_groups(spark):
+    axes = [(1, 0), (5, 0), (5, 1), (7, 1), (2, 2), (3, 3), (9, 2), (9, 3), (4, 4)]
+    embeddings = spark.createDataFrame([(vec_id, np.eye(5)[axis].tolist()) for vec_id, axis in axes], SCHEMA)
+    found = embedding_dedup.find_similar_vectors(embeddings).select("vec_id", "component_id").collect()
+    assert sorted(found) == [(1, 1), (2, 2), (3, 2), (4, 4), (5, 1), (5, 1), (7, 1), (9, 2), (9, 2)]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert embedding_dedup.find_similar_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
 
