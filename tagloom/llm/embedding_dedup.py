@@ -24,8 +24,10 @@ from tagloom.llm.components import components, merge_shared_ids, unite
 from tagloom.llm.scratch import Scratch, store
 from tagloom.llm.small_world import SmallWorld
 
-_GRAPH = "shard int, dimensions int, node long, copies long, vector array<double>, place long, neighbours array<int>"
-_FINDS = "node long, other long, linked long"
+# A node's lot is a hash of its vector. It sets the order of a graph, and tells apart nodes that have the same id.
+_NODE = "node long, lot long"
+_GRAPH = f"shard int, dimensions int, {_NODE}, copies long, vector array<double>, place long, neighbours array<int>"
+_FINDS = f"{_NODE}, other long, linked long"
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
@@ -51,7 +53,7 @@ def find_similar_vectors(embeddings: DataFrame, search: Search = Search()) -> Da
     ``n_links`` counts the other rows linked directly, a repeated row among them; ``component_id`` is the least id
     reachable, and ``kept`` marks that one. A row links with nothing if its id is null, or its vector is null, empty,
     zero or holds a null or non-finite number. Vectors of different lengths never link. Different vectors under
-    one id share their links.
+    one id each count their own links, and are in one group.
     """
     vector = F.col("embedding").cast("array<double>")
     is_finite = F.forall(vector, lambda number: F.coalesce(F.abs(number) < math.inf, F.lit(False)))
@@ -62,13 +64,14 @@ def find_similar_vectors(embeddings: DataFrame, search: Search = Search()) -> Da
     with Scratch(embeddings.sparkSession) as scratch:
         per_node = F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector")
         nodes = scratch.store(rows.dropna(subset="digest").groupBy("digest").agg(*per_node))
+        nodes = nodes.withColumn("lot", F.col("digest.low"))
         shards = max(search.min_shards, math.ceil(nodes.count() / search.shard_vectors))
         finds = scratch.store(_meet(scratch.store(_graphs(nodes, shards, search)), shards, search))
 
-        counts = finds.groupBy("node").agg(F.sum("linked").alias("linked"))
+        counts = finds.groupBy("node", "lot").agg(F.sum("linked").alias("linked"))
         members = rows.dropna(subset="digest").select("vec_id", "digest")
         joined = merge_shared_ids(components(finds), members, nodes.select("node", "digest"))
-        known = nodes.drop("vector").join(counts, "node", "left").join(joined, "node", "left")
+        known = nodes.drop("vector").join(counts, ["node", "lot"], "left").join(joined, "node", "left")
         n_links = F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("linked")
         component = F.coalesce("component", "node", "vec_id")
         verdict = component.alias("component_id"), component.eqNullSafe(F.col("vec_id")).alias("kept")
@@ -79,15 +82,15 @@ def _graphs(nodes: DataFrame, shards: int, search: Search) -> DataFrame:
     """The nodes with their ``place`` in their shard's graph, and their ``neighbours`` on one layer after the other."""
 
     def build(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("lot").drop_columns("lot")
+        shard = shard.sort_by("lot")
         layers = SmallWorld.build(_directions(shard), search.degree, search.beam).layers
         places = np.concatenate([np.arange(len(layer)) for layer in layers])
         rows = np.concatenate(layers)[np.argsort(places, kind="stable")]
         neighbours = as_lists(pa.array(rows.ravel()), np.bincount(places) * rows.shape[1])
         return shard.append_column("place", [np.arange(len(shard))]).append_column("neighbours", neighbours)
 
-    shard, lot = bucket_of(shards, "digest.high").alias("shard"), F.col("digest.low").alias("lot")
-    dealt = nodes.select(shard, F.array_size("vector").alias("dimensions"), "node", "copies", "vector", lot)
+    shard = bucket_of(shards, "digest.high").alias("shard")
+    dealt = nodes.select(shard, F.array_size("vector").alias("dimensions"), "node", "lot", "copies", "vector")
     return dealt.repartitionById(shards, "shard").groupBy("shard", "dimensions").applyInArrow(build, _GRAPH)
 
 
@@ -103,7 +106,8 @@ def _meet(graphs: DataFrame, shards: int, search: Search) -> DataFrame:
             unite(roots, left, right)
         least = table["node"].to_numpy().copy()
         np.minimum.at(least, roots, table["node"].to_numpy())
-        return pa.table({"node": table["node"], "other": least[roots], "linked": linked}).filter(linked > 0)
+        finds = pa.table({"node": table["node"], "lot": table["lot"], "other": least[roots], "linked": linked})
+        return finds.filter(linked > 0)
 
     guests = graphs.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     low, high = F.least("shard", "partner"), F.greatest("shard", "partner")

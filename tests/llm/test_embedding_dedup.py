@@ -60,6 +60,12 @@ def test_an_id_with_several_vectors_joins_their_groups(spark):
     assert sorted(found) == [(1, 1), (2, 2), (3, 2), (4, 4), (5, 1), (5, 1), (7, 1), (9, 2), (9, 2)]
 
 
+def test_each_vector_of_an_id_counts_its_own_links(spark):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.01]), (1, [0.0, 1.0]), (2, [1.0, 0.02])]
+    found = embedding_dedup.find_similar_vectors(spark.createDataFrame(rows, SCHEMA))
+    assert sorted(map(tuple, found.collect())) == [(1, 0, 1, True), (1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False)]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert embedding_dedup.find_similar_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
 
