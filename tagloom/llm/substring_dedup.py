@@ -2,7 +2,8 @@
 
 Texts are cut into chunks where a gear rolling hash has a local minimum. A cut depends only on the few words
 around it, so an insertion moves no cut beyond those, and a copied passage falls into the same chunks in
-every document. Only the chunks' digests and positions are shuffled.
+every document. Chunks miss the words of a passage outside its outermost cuts, so long passages are also matched
+word for word by ``repeated_windows``. Only digests and positions are compared.
 """
 
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ from tagloom.functions.columns import once
 from tagloom.functions.matrices import as_lists
 from tagloom.llm.frames import attach, document_key, enclose
 from tagloom.llm.occurrences import later_occurrences
+from tagloom.llm.repeated_windows import repeated_windows, sliding_minimum
 from tagloom.llm.scratch import Scratch, store
 from tagloom.llm.texts import WORD, Spans, Texts, as_struct, scramble, text_function
 
@@ -28,31 +30,32 @@ _GEAR_BITS = 16
 @dataclass(frozen=True)
 class Chunking:
     #: A cut follows each word whose hash is the least within this many words to either side. A chunk between
-    #: two cuts thus has more words than this, and about twice as many on average.
+    #: two such cuts thus has more words than this, and about twice as many on average.
     radius: int = 4
     #: Fewest words in a run of repeated chunks for it to be removed. Shorter runs are common phrases.
     min_run_words: int = 13
+    #: Most words in a chunk. Of so many words without a cut, as in periodic text, the one with the least hash gets one.
+    max_words: int = 16
+    #: A repeated passage of at least this many words is removed to the last word, wherever its cuts fall.
+    window_words: int = 51
 
 
 def remove_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """Every row, with ``text`` cleared of the runs of chunks that occurred earlier.
+    """Every row, with ``text`` cleared of the runs of chunks and the windows of words that occurred earlier.
 
-    ``removed_spans`` are the runs, by the numbers from 0 of their first word and of the word after them, and
-    ``removed_words`` counts their words. The few words of a passage before its first cut and after its last
+    ``removed_spans`` are the stretches, by the numbers from 0 of their first word and of the word after them, and
+    ``removed_words`` counts their words. Of a passage shorter than a window, the words outside its outermost cuts
     stay. Earlier means in a document with a smaller ``doc_id`` or further up in the same one. Null ids come
     first, and different texts with one id are ordered by their hash. Repeated rows are one document and get
     equal results. Null, empty and very short texts stay as they are.
     """
-    chunks = text_function(lambda batch: _digests(Texts(batch), chunking.radius), _CHUNKS, F.col("text"))
+    chunks = text_function(lambda batch: _digests(Texts(batch), chunking), _CHUNKS, F.col("text"))
     with Scratch(docs.sparkSession) as scratch:
-        pieces = docs.select(document_key(), chunks.alias("chunks")).select("document", F.inline("chunks"))
-        later = later_occurrences(scratch.store(pieces))
-        # Within a run, every chunk starts where another ends.
-        starts, ends = F.collect_set("start"), F.collect_set("end")
-        openings, closings = (F.sort_array(F.array_except(*edges)) for edges in ((starts, ends), (ends, starts)))
-        runs = F.zip_with(openings, closings, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
-        spans = F.filter(runs, lambda run: run["end"] - run["start"] >= chunking.min_run_words)
-        removals = store(later.groupBy("document").agg(spans.alias("spans")).where("size(spans) > 0"))
+        pieces = scratch.store(docs.select(document_key(), chunks.alias("all")).select("document", F.inline("all")))
+        runs = _merged(later_occurrences(pieces)).select("document", F.inline("spans"))
+        long_runs = scratch.store(runs.where(F.col("end") - F.col("start") >= chunking.min_run_words))
+        scratch.drop(pieces)
+        removals = store(_merged(long_runs.unionByName(repeated_windows(docs, chunking.window_words, scratch))))
 
     marked = attach(enclose(docs, document_key()), removals, "document", "left")
     old_text = F.when(F.col("spans").isNotNull(), F.col("row.text").cast("string"))
@@ -65,6 +68,17 @@ def remove_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -
     return split.select(changed.alias("row")).select("row.*")
 
 
+def _merged(stretches: DataFrame) -> DataFrame:
+    """Each ``document`` with its ``spans`` in order, made by joining the stretches that touch or overlap."""
+    gathered = stretches.groupBy("document").agg(F.collect_set(F.struct("start", "end")).alias("all"))
+    edges = gathered.select("document", *(once(F.sort_array(f"all.{edge}")).alias(edge) for edge in ("start", "end")))
+    # With starts and ends sorted apart, a gap lies wherever a start is beyond the end before it.
+    openings = F.filter("start", lambda start, i: (i == 0) | (start > F.get("end", i - 1)))
+    closings = F.filter("end", lambda end, i: (i == F.size("end") - 1) | (end < F.get("start", i + 1)))
+    spans = F.zip_with(openings, closings, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+    return edges.select("document", spans.alias("spans"))
+
+
 def _outside(words: str, spans: str) -> Column:
     """The words before, between and after the spans."""
     starts, ends = F.array_prepend(f"{spans}.end", 0), F.array_append(f"{spans}.start", F.array_size(words))
@@ -79,10 +93,10 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def cut_chunks(texts: Texts, radius: int) -> Spans:
+def cut_chunks(texts: Texts, radius: int, max_words: int = Chunking.max_words) -> Spans:
     """Chunks of whole words, each from the start of its first word to the end of its last."""
     words, owners = texts.words, texts.words.owners
-    # Near the start of a text the hash still holds bytes of the one before, so no cut is made there.
+    # Near the start of a text the hash still holds bytes of the one before, so it is not used there.
     is_settled = words.ends - texts.offsets[owners] >= _GEAR_BITS
     heights = np.where(is_settled, gear_hashes(texts.data)[words.ends - 1].astype(np.int32), 1 << _GEAR_BITS)
     cuts_after = is_settled.copy()
@@ -90,13 +104,18 @@ def cut_chunks(texts: Texts, radius: int) -> Spans:
         is_apart = owners[step:] != owners[:-step]
         cuts_after[step:] &= is_apart | (heights[step:] < heights[:-step])
         cuts_after[:-step] &= is_apart | (heights[:-step] <= heights[step:])
-    opens = np.flatnonzero(np.roll(cuts_after, 1) | (np.diff(owners, prepend=-1) > 0))
+    is_first = np.diff(owners, prepend=-1) > 0
+    uncut = np.cumsum(np.roll(cuts_after, 1) | is_first)
+    # A word's number in the low bits tells where the least hash is, and picks the first of equal ones.
+    lowest = sliding_minimum(heights.astype(np.int64) << 32 | np.arange(len(heights)), max_words) & 0xFFFFFFFF
+    cuts_after[lowest[:-1][uncut[max_words:] == uncut[:-max_words]]] = True
+    opens = np.flatnonzero(np.roll(cuts_after, 1) | is_first)
     return texts.spans(words.starts[opens], words.ends[np.append(opens, len(owners))[1:] - 1])
 
 
-def _digests(texts: Texts, radius: int) -> pa.ListArray:
+def _digests(texts: Texts, chunking: Chunking) -> pa.ListArray:
     """Each text's chunks, by the numbers of their first word and of the word after them."""
-    chunks, words = cut_chunks(texts, radius), texts.words
+    chunks, words = cut_chunks(texts, chunking.radius, chunking.max_words), texts.words
     edges = np.searchsorted(words.starts, [chunks.starts, chunks.ends]) - words.bounds[chunks.owners]
     starts, ends = edges.astype(np.int32)
     return as_lists(as_struct(start=starts, end=ends, digest=texts.hashes(chunks).view(np.int64)), chunks.counts)

@@ -19,13 +19,36 @@ def brute_force_chunks(data):
         after_byte.append(rolling)
     words = list(re.finditer(rb"[^\x20\x09-\x0D]+", data))
     heights = [after_byte[word.end() - 1] if word.end() >= 16 else 65536 for word in words]
-    starts = [word.start() for word in words[:1]]
+    cuts = set()
     for i, height in enumerate(heights[:-1]):
         if height < min([65536, *heights[max(0, i - 4) : i]]) and height <= min(heights[i : i + 5]):
-            starts.append(words[i + 1].start())
+            cuts.add(i)
+    stretches = (range(i, i + 16) for i in range(len(words) - 16))
+    cuts |= {min(stretch, key=heights.__getitem__) for stretch in stretches if cuts.isdisjoint(stretch)}
+    starts = [word.start() for i, word in enumerate(words) if i == 0 or i - 1 in cuts]
     return [data[start:end] for start, end in pairwise([*starts, len(data)])]
 
 
+def words_in_repeated_windows(texts):
+    seen, covered = set(), {doc_id: set() for doc_id in texts}
+    for doc_id, text in sorted(texts.items()):
+        words = (text or "").encode().split()
+        for start in range(len(words) - 50):
+            window = b" ".join(words[start : start + 51])
+            if window in seen:
+                covered[doc_id].update(range(start, start + 51))
+            seen.add(window)
+    return covered
+
+
+def removed_places(row):
+    return {place for start, end in row.removed_spans for place in range(start, end)}
+
+
+def periodic(period, words, seed):
+    return " ".join((prose(period, seed).split() * words)[:words])
+
+
 def assert_equal_to_brute_force(rows, texts):
     seen = set()
 
@@ -35,16 +58,41 @@ def assert_equal_to_brute_force(rows, texts):
         return known
 
     assert rows.keys() == texts.keys()
+    covered = words_in_repeated_windows(texts)
     for doc_id, text in sorted(texts.items()):
         data = (text or "").encode()
-        runs = [(known, b"".join(run)) for known, run in groupby(brute_force_chunks(data), is_known)]
-        removed = [run for known, run in runs if known and len(run.split()) >= 13]
+        runs = [(known, b"".join(run).split()) for known, run in groupby(brute_force_chunks(data), is_known)]
+        in_long_run = [known and len(run) >= 13 for known, run in runs for _ in run]
+        removed = covered[doc_id] | {place for place, goes in enumerate(in_long_run) if goes}
         indent = data[: len(data) - len(data.lstrip())]
-        rest = indent + b"".join(run for known, run in runs if not known or len(run.split()) < 13)
+        rest = indent + b"".join(word for i, word in enumerate(re.findall(rb"\S+\s*", data)) if i not in removed)
         assert rows[doc_id].text == (text and rest.decode())
-        words = data.split()
-        assert [words[start:end] for start, end in rows[doc_id].removed_spans] == [run.split() for run in removed]
-        assert rows[doc_id].removed_words == sum(len(run.split()) for run in removed)
+        edges = sorted(removed ^ {place + 1 for place in removed})
+        assert [edge for span in rows[doc_id].removed_spans for edge in span] == edges
+        assert rows[doc_id].removed_words == len(removed)
+
+
+def test_no_chunk_is_longer_than_sixteen_words():
+    texts = Texts(pa.array([prose(5000, 0), *(periodic(period, 500, period) for period in range(1, 9))]))
+    chunks = substring_dedup.cut_chunks(texts, 4)
+    assert np.diff(np.searchsorted(texts.words.starts, [chunks.starts, chunks.ends]), axis=0).max() <= 16
+
+
+def test_periodic_passages_go_whatever_their_length_and_context(spark, either_path):
+    passages = [periodic(period, words, period) for period in range(1, 9) for words in (51, 51, 52, 93, 60, 1100)]
+    texts = [f"{prose(i % 5 * 7, 100 + i)} {passage} {prose(i % 7 * 5, 200 + i)}" for i, passage in enumerate(passages)]
+    texts += [periodic(period, 51 + period, 300 + period) for period in range(1, 40)]
+    rows = by_id(substring_dedup.remove_repeated_passages(documents(spark, texts)))
+    covered = words_in_repeated_windows(dict(enumerate(texts)))
+    assert sum(map(bool, covered.values())) == len(texts) - 8
+    assert all(covered[i] <= removed_places(row) for i, row in rows.items())
+    assert_equal_to_brute_force(rows, dict(enumerate(texts)))
+
+
+def test_a_long_passage_goes_to_the_last_word_however_its_lines_are_broken(spark):
+    texts = [f"{prose(i, 100 + i)} {prose(51, 0, line_words=1 + i)} {prose(20, 200 + i)}" for i in range(40)]
+    rows = by_id(substring_dedup.remove_repeated_passages(documents(spark, texts)))
+    assert [rows[i].removed_spans for i in range(40)] == [[], *([(i, i + 51)] for i in range(1, 40))]
 
 
 def test_an_insertion_changes_only_the_chunks_around_it():
