@@ -6,17 +6,20 @@ salted. It is read more than once, so pass a stored table or a checkpointed resu
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tagloom.functions.columns import dictionary
-from tagloom.limits import HOT_KEY_ROWS
-from tagloom.operators.ranking import with_row_id
-from tagloom.operators.sizing import fits_broadcast, rows_if_few
-from tagloom.sources.workspace import checkpoint
+from tagloom.functions.columns import dictionary, once
+from tagloom.limits import BROADCAST_BYTES, HOT_KEY_ROWS, INLINE_ROWS
+from tagloom.operators.sizing import ROW_OVERHEAD_BYTES, fits_broadcast, rows_if_few
+from tagloom.sources.bucketed import MAX_BUCKETS, write_bucketed
+from tagloom.sources.workspace import checkpoint, new_folder
 
 # A key is salted only if it has more than this share of the rows, so fewer than 100,000 keys can be.
 _HOT_SHARE = 1e-5
+# Neighbouring rows whose serial numbers differ only in these last bits wait for their answers together.
+_HOME_BITS = 16
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -47,20 +50,68 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
     return spread.join(replicated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def lookup_tokens(frame: DataFrame, tokens: Column, table: DataFrame, into: str) -> DataFrame:
+def lookup_tokens(
+    frame: DataFrame, tokens: Column, table: DataFrame, into: str, counts: DataFrame | None = None, head_terms: int = 0
+) -> DataFrame:
     """Add ``into``: for each of the ``tokens``, in order, its row of ``table`` as a struct, or null.
 
-    ``table`` has one row per ``term``; the struct holds its other columns. A small table is probed
-    in place, without a shuffle. Otherwise the tokens are joined and regrouped by row.
+    ``table`` has one row per ``term``; the struct holds its other columns. A small table is probed in place. Of a
+    large one, that is done for the *head*: the answers, null ones too, for the most frequent tokens, which are most
+    of any text. Only the other occurrences, the *tail*, are shuffled, and their rows stay where they are.
+
+    ``counts`` has the ``occurrences`` of each ``term`` among the tokens, if those are known. The head has
+    ``INLINE_ROWS`` terms or, if that is more, ``head_terms``, as far as they fit a broadcast.
     """
     entries = table.select("term", F.struct(*(name for name in table.columns if name != "term")).alias("entry"))
-    few = rows_if_few(entries)
-    if few is not None:
-        entry_of = dictionary({term: entry.asDict(True) for term, entry in few}, entries.schema["entry"].dataType)
+    entry_type = entries.schema["entry"].dataType
+    if (few := rows_if_few(entries)) is not None:
+        entry_of = dictionary({term: entry.asDict(True) for term, entry in few}, entry_type)
         return frame.withColumn(into, F.transform(tokens, entry_of))
 
-    rows = with_row_id(frame, "_row")
-    occurrences = rows.select("_row", F.posexplode(tokens).alias("position", "term"))
-    in_order = F.sort_array(F.collect_list(F.struct("position", "entry")))["entry"]
-    found = lookup_join(occurrences, entries, ["term"], "left").groupBy("_row").agg(in_order.alias("_found"))
-    return rows.join(found, "_row", "left").withColumn(into, F.coalesce("_found", F.array())).drop("_row", "_found")
+    if counts is None:
+        counts = frame.select(F.explode(tokens).alias("term")).groupBy("term").agg(F.count("*").alias("occurrences"))
+    head = _head(counts, entries, max(head_terms, INLINE_ROWS.of(table)))
+    answers = {term: {"entry": entry and entry.asDict(True)} for term, entry in head}
+    probes = F.transform("tokens", dictionary(answers, StructType().add("entry", entry_type)))
+    probed = frame.select(F.struct("*").alias("row"), once(tokens).alias("tokens")).withColumn("probes", once(probes))
+    has_tail = F.exists("probes", F.isnull).eqNullSafe(True)
+    settled = probed.where(~has_tail).select("row", F.col("probes.entry").alias("entries"))
+    rows = settled.union(_with_tail(probed.where(has_tail), entries))
+    return rows.select("row.*", F.col("entries").alias(into))
+
+
+def _head(counts: DataFrame, entries: DataFrame, terms: int) -> list[Row]:
+    """``term, entry`` for so many of the most frequent ``terms``, or for a half, a quarter... if those fit."""
+    terms = min(terms, BROADCAST_BYTES.of(entries) // ROW_OVERHEAD_BYTES)
+    while terms:
+        frequent = counts.dropna(subset="term").orderBy(F.desc("occurrences"), "term").limit(terms)
+        head = checkpoint(frequent.select("term").join(entries, "term", "left"))
+        if fits_broadcast(head):
+            return head.collect()
+        terms //= 2
+    return []
+
+
+def _with_tail(probed: DataFrame, entries: DataFrame) -> DataFrame:
+    """``row, entries``, with the entries of the ``tokens`` that have no answer in ``probes`` fetched by a join.
+
+    The rows wait in a table that is bucketed by their place, which takes no shuffle to write. Answers are sent to
+    those buckets, and Spark groups the union of two tables that are partitioned alike without moving either.
+    """
+    spark = probed.sparkSession
+    buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_BUCKETS)
+    known = "transform(probes, (probe, position) -> nvl2(probe, struct(position, probe.entry AS entry), NULL))"
+    rare = "transform(probes, (probe, position) -> nvl2(probe, NULL, struct(position, tokens[position] AS term)))"
+    divided = probed.selectExpr("row", f"array_compact({known}) AS known", f"array_compact({rare}) AS rare")
+    numbered = divided.withColumn("serial", F.monotonically_increasing_id())
+    homed = numbered.withColumn("home", F.shiftright("serial", _HOME_BITS))
+    waiting = write_bucketed(homed, new_folder(spark, "lookup"), buckets, ["home"])
+
+    found = lookup_join(waiting.select("home", "serial", F.inline("rare")), entries, ["term"], "left")
+    answers = found.select("home", "serial", F.struct("position", "entry").alias("answer")).repartition(buckets, "home")
+    # Spark sees that both sides are partitioned alike only if their key is not qualified by a table's name.
+    sides = (side.withColumnRenamed("home", "bucket_key") for side in (waiting, answers))
+    together = DataFrame.unionByName(*sides, allowMissingColumns=True).groupBy("bucket_key", "serial")
+    own = (F.first(name, ignorenulls=True).alias(name) for name in ("row", "known"))
+    answered = together.agg(*own, F.collect_list("answer").alias("answers"))
+    return answered.selectExpr("row", "sort_array(known || answers).entry AS entries")

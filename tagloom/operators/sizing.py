@@ -6,12 +6,17 @@ from pyspark.sql.types import ArrayType, NumericType, StructField
 
 from tagloom.limits import BROADCAST_BYTES, INLINE_ROWS
 
-_ROW_OVERHEAD_BYTES = 48
+#: What a row takes in memory besides its values.
+ROW_OVERHEAD_BYTES = 48
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is small enough for every executor to hold."""
-    return _measure(table).bytes <= BROADCAST_BYTES.of(table)
+    return bytes_in_memory(table) <= BROADCAST_BYTES.of(table)
+
+
+def bytes_in_memory(table: DataFrame) -> int:
+    return _measure(table).bytes
 
 
 def rows_if_few(table: DataFrame) -> list[Row] | None:
@@ -21,7 +26,7 @@ def rows_if_few(table: DataFrame) -> list[Row] | None:
 
 
 def _measure(table: DataFrame) -> Row:
-    row_bytes = F.lit(sum(map(_bytes_of, table.schema), _ROW_OVERHEAD_BYTES))
+    row_bytes = F.lit(sum(map(_bytes_of, table.schema), ROW_OVERHEAD_BYTES))
     return table.agg(F.count("*").alias("rows"), F.zeroifnull(F.sum(row_bytes)).alias("bytes")).first()
 
 

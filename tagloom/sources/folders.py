@@ -1,13 +1,13 @@
-"""Named files in a shared folder, for the few things that Spark's own writers cannot name."""
+"""Named files in a shared folder, for the few things that Spark's own readers and writers cannot do."""
 
 import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from urllib.parse import quote
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -40,16 +40,27 @@ class Folder:
 
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names in the folder, hidden ones aside; none if it does not exist."""
+        return sorted(name for name, _ in self.entries(subfolder) if not name.startswith("."))
+
+    def entries(self, subfolder: str = "") -> Iterator[tuple[str, int | None]]:
+        """The name and size of everything in the folder, if it exists. A subfolder has no size."""
         file_system, path = self._locate(subfolder)
-        if file_system.get_file_info(path).type != fs.FileType.Directory:
-            return []
-        entries = file_system.get_file_info(fs.FileSelector(path))
-        return sorted(entry.base_name for entry in entries if not entry.base_name.startswith("."))
+        if file_system.get_file_info(path).type == fs.FileType.Directory:
+            for entry in file_system.get_file_info(fs.FileSelector(path)):
+                yield entry.base_name, None if entry.type == fs.FileType.Directory else entry.size or 0
 
-    def read(self, name: str) -> bytes:
+    def open(self, name: str) -> NativeFile:
         file_system, path = self._locate(name)
-        with file_system.open_input_stream(path, compression=None) as stream:
-            return stream.readall()
+        return file_system.open_input_file(path)
+
+    def read(self, name: str) -> bytes:
+        with self.open(name) as file:
+            return file.readall()
+
+    def remove(self, subfolder: str) -> None:
+        """Delete a subfolder. This is only for one that the caller has itself made, in this run."""
+        file_system, path = self._locate(subfolder)
+        file_system.delete_dir(path)
 
     def write(self, name: str, chunks: Iterable[bytes], replace: bool = True) -> None:
         """Write a file under a hidden name and then rename it, so that nobody ever reads half of it.

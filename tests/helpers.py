@@ -3,6 +3,9 @@
 import json
 import math
 import random
+import sys
+import uuid
+from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
@@ -12,11 +15,35 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tagloom.sources.folders import Folder
 from tagloom.sources.schemas import TABLES
 
+# Tasks use the class below, and may not be able to import this module.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+class WatchedFolder(Folder):
+    """A local folder that notes every file which a task opens, and in which some are ``unreadable``."""
+
+    def __init__(self, spark, path, unreadable=()):
+        super().__init__(spark, path)
+        self.log, self.unreadable = Path(path, f".opened-{uuid.uuid4().hex}"), unreadable
+        self.log.touch()
+
+    def open(self, name):
+        with self.log.open("a") as log:
+            log.write(name + "\n")
+        if name in self.unreadable:
+            raise OSError("made unreadable")
+        return super().open(name)
+
+    def opened(self):
+        return sorted(self.log.read_text().splitlines())
+
 
 @contextmanager
 def settings(spark, values):
@@ -103,6 +130,23 @@ def tuples(frame):
     return _sorted_rows(frame.toArrow())
 
 
+@contextmanager
+def work_done(spark):
+    """Yields a counter that ends up with the ``tasks``, ``rows_read`` and ``shuffled_bytes`` of the enclosed jobs."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    for stage in map(spark._jsc.sc().statusStore().lastStageAttempt, stages):
+        work.update(tasks=stage.numCompleteTasks(), rows_read=stage.inputRecords())
+        work.update(shuffled_bytes=stage.shuffleWriteBytes())
+
+
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
