@@ -1,6 +1,6 @@
 """Operators on a corpus: any DataFrame with a ``tokens`` column. Other columns pass through."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagloom.functions import hashtags, text
 from tagloom.functions.columns import ColumnOrName, once, uniform
 from tagloom.operators.lookups import lookup_join, lookup_tokens
-from tagloom.operators.ranking import number_copies, number_rows
+from tagloom.operators.ranking import number_copies, number_rare_copies, number_rows
 from tagloom.operators.sizing import rows_if_few
 from tagloom.sources.workspace import checkpoint
 
@@ -76,10 +76,10 @@ def in_random_order(frame: DataFrame, seed: int | None = SEED) -> DataFrame:
     return frame if seed is None else with_draw(frame, seed).orderBy("draw").drop("draw")
 
 
-def with_draw(frame: DataFrame, seed: int) -> DataFrame:
-    """Add ``draw``, a repeatable random 64-bit number that differs between equal rows."""
+def with_draw(frame: DataFrame, seed: int, numbered: Callable[[DataFrame, str], DataFrame] = number_copies) -> DataFrame:
+    """Add ``draw``, a repeatable random 64-bit number that differs between equal rows, which ``numbered`` counts."""
     draw = F.xxhash64(F.lit(seed), *frame.columns, "_copy")
-    return number_copies(frame, "_copy").withColumn("draw", once(draw)).drop("_copy")
+    return numbered(frame, "_copy").withColumn("draw", once(draw)).drop("_copy")
 
 
 def term_counts(corpus: DataFrame, min_count: int = 1, by: Sequence[str] = ()) -> DataFrame:
@@ -121,10 +121,15 @@ def thinned(entries: ColumnOrName, *draw: ColumnOrName) -> Column:
 def subsampled(
     posts: DataFrame, threshold: float = SAMPLE_THRESHOLD, min_count: int = MIN_COUNT, seed: int = SEED
 ) -> DataFrame:
-    """The corpus of ``posts`` without rare terms and with frequent ones thinned, each occurrence on its own."""
+    """The corpus of ``posts`` without rare terms and with frequent ones thinned, each occurrence on its own.
+
+    A thinned term has more than ``threshold`` of all occurrences, so fewer than ``1 / threshold`` terms are. Those
+    are all looked up in place, and only occurrences of rarer terms travel, to learn whether they reach ``min_count``.
+    """
     counts = checkpoint(term_counts(tokenized(posts), min_count))
     chances = with_keep_probability(counts, threshold).select("term", F.col("term").alias("token"), "keep_probability")
-    looked_up = lookup_tokens(with_draw(posts, seed), text.tokens("text"), chances, "_chances")
+    drawn, most_thinned = with_draw(posts, seed, number_rare_copies), int(1 / threshold) if threshold > 0 else 0
+    looked_up = lookup_tokens(drawn, text.tokens("text"), chances, "_chances", counts, most_thinned)
     return looked_up.withColumn("tokens", thinned("_chances", "draw")["token"]).drop("_chances", "draw")
 
 

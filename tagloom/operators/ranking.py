@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tagloom.functions.columns import ColumnOrName, constant
-from tagloom.operators.sizing import fits_broadcast, parallelism
+from tagloom.limits import BROADCAST_BYTES
+from tagloom.operators.sizing import ROW_OVERHEAD_BYTES, fits_broadcast, parallelism
 from tagloom.sources.workspace import checkpoint
 
 _COPIES_PER_CHUNK = 10_000
@@ -96,6 +97,22 @@ def number_copies(frame: DataFrame, number: str = "copy") -> DataFrame:
     return chunks.select(*frame.columns, F.explode(F.sequence("_first", last)).alias(number))
 
 
+def number_rare_copies(table: DataFrame, number: str = "copy") -> DataFrame:
+    """``number_copies`` for a stored table in which few rows repeat. Of the others, only a hash is shuffled.
+
+    Repeated hashes set bits in a bitmap of a size that can be broadcast. A row whose bit is clear is unique. If more
+    rows repeat than the bitmap has bits, ever more unique ones are regrouped as well, with the same result.
+    """
+    digest, words = F.xxhash64(*table.columns), max(1, BROADCAST_BYTES.of(table) // (ROW_OVERHEAD_BYTES + 16))
+    word, bit = F.pmod(F.shiftright("_digest", 6), words).alias("_word"), F.expr("shiftleft(1L, int(_digest & 63))")
+    repeated = table.groupBy(digest.alias("_digest")).count().where("count > 1")
+    bitmap = checkpoint(repeated.groupBy(word).agg(F.bit_or(bit).alias("_bits")))
+    marked = table.withColumn("_digest", digest).select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    is_unique = F.zeroifnull("_bits").bitwiseAND(bit) == 0
+    unique = marked.where(is_unique).select(*table.columns, F.lit(1).cast("long").alias(number))
+    return unique.union(number_copies(marked.where(~is_unique).select(*table.columns), number))
+
+
 def with_row_id(frame: DataFrame, name: str) -> DataFrame:
     """Give every row a unique id. The rows are checkpointed so that the ids survive lost executors."""
     return checkpoint(frame.withColumn(name, F.monotonically_increasing_id()))

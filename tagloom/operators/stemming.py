@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions import hashtags
+from tagloom.functions.columns import once
+from tagloom.operators.corpus import term_counts
 from tagloom.operators.lookups import lookup_tokens
 from tagloom.sources.workspace import checkpoint
 
@@ -138,12 +140,12 @@ def stems(words: DataFrame) -> DataFrame:
 
 def stemmed(corpus: DataFrame) -> DataFrame:
     """Drop the tokens that contain ``#`` and stem those made only of a to z; the others stay as they are."""
-    terms = corpus.select(F.explode("tokens").alias("term")).distinct()
-    table = checkpoint(stems(terms.where(F.col("term").rlike(r"\A[a-z]+\z"))))
+    words = corpus.withColumn("tokens", once(F.filter("tokens", hashtags.is_word)))
+    counts = checkpoint(term_counts(words))
+    table = checkpoint(stems(counts.where(F.col("term").rlike(r"\A[a-z]+\z"))))
 
     def stem_or_token(token: Column, entry: Column) -> Column:
         return F.coalesce(entry["stem"], token)
 
-    looked_up = lookup_tokens(corpus, F.col("tokens"), table.where("stem != term"), "_stems")
-    replaced = F.zip_with("tokens", "_stems", stem_or_token)
-    return looked_up.withColumn("tokens", F.filter(replaced, hashtags.is_word)).drop("_stems")
+    looked_up = lookup_tokens(words, F.col("tokens"), table.where("stem != term"), "_stems", counts)
+    return looked_up.withColumn("tokens", F.zip_with("tokens", "_stems", stem_or_token)).drop("_stems")
