@@ -3,12 +3,13 @@
 A classifier is any function that takes posts with a ``text`` and returns them with a ``label``.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import Any, Protocol
+from typing import Any, Protocol, Self
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +18,13 @@ from tagloom.functions.emoticons import LABELS, NEGATIVE, NEUTRAL, POSITIVE
 from tagloom.operators.corpus import except_stop_words, term_counts, tokenized
 from tagloom.operators.lookups import lookup_tokens
 from tagloom.operators.ranking import top_counts
+from tagloom.operators.sizing import bytes_in_memory
 
 Classifier = Callable[[DataFrame], DataFrame]
 
+#: The largest predictor object. Every Python worker holds a copy; larger weights go in a ``linear_classifier``.
+MAX_PREDICTOR_BYTES = 512 << 20
+
 
 class Predictor(Protocol):
     def predict(self, texts: pd.Series) -> Any:
@@ -30,14 +35,21 @@ class Predictor(Protocol):
 class WeightPredictor:
     """``linear_classifier`` as an object that can be saved and handed on, for weights that fit into memory."""
 
+    terms: pd.Index
     #: By term, what one occurrence adds to the neutral, positive and negative score: the order that settles ties.
-    weights: Mapping[str, tuple[int, int, int]]
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, weights: DataFrame) -> Self:
+        """The predictor for a table of weights. One that is too large raises ``ValueError``."""
+        _check_size(bytes_in_memory(weights))
+        terms, *addends = weights.select("term", "net_weight", "pos_weight", "neg_weight").toArrow().columns
+        return cls(pd.Index(terms.to_pylist()), np.column_stack(addends))
 
     def predict(self, texts: pd.Series) -> np.ndarray:
         tokens = texts.reset_index(drop=True).str.lower().str.split().explode()
-        # An unknown token gets the row number -1, which is the row of zeros at the end.
-        addends = np.array([*self.weights.values(), (0, 0, 0)])[pd.Index(list(self.weights)).get_indexer(tokens)]
-        scores = pd.DataFrame(addends).groupby(tokens.index).sum().to_numpy()
+        rows, scores = self.terms.get_indexer(tokens), np.zeros((len(texts), 3), np.int64)
+        np.add.at(scores, tokens.index[rows >= 0], self.weights[rows[rows >= 0]])
         return np.array([NEUTRAL, POSITIVE, NEGATIVE], object)[scores.argmax(axis=1)]
 
 
@@ -68,13 +80,29 @@ def linear_classifier(weights: DataFrame) -> Classifier:
 
 
 def predictor_classifier(predictor: Predictor) -> Classifier:
-    """A classifier from a picklable Python object with ``predict``, which gets the texts in batches."""
+    """A classifier from a picklable Python object with ``predict``, which gets the texts in batches.
+
+    The object is broadcast, and unpickled once per task. One that is too large raises ``ValueError``.
+    """
+    pickled = cloudpickle.dumps(predictor)
+    _check_size(len(pickled))
+
+    def apply(posts: DataFrame) -> DataFrame:
+        shipped = posts.sparkSession.sparkContext.broadcast(pickled)
+
+        @F.pandas_udf("string")
+        def predict(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            own = cloudpickle.loads(shipped.value)
+            return (pd.Series(list(own.predict(texts)), dtype=object) for texts in batches)
+
+        return posts.withColumn("label", predict(text.or_empty("text")))
+
+    return apply
 
-    @F.pandas_udf("string")
-    def predict(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(predictor.predict(texts)), dtype=object)
 
-    return lambda posts: posts.withColumn("label", predict(text.or_empty("text")))
+def _check_size(size: int) -> None:
+    if size > MAX_PREDICTOR_BYTES:
+        raise ValueError(f"A predictor object may take {MAX_PREDICTOR_BYTES} bytes, but this one takes {size}")
 
 
 def classify(posts: DataFrame, classifier: Classifier | None = None) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.functions import emoticons
 from tagloom.operators import filters, posts, regions, sentiment
-from tagloom.operators.sizing import rows_if_few
 from tagloom.plans import analysis, training_sets
 from tagloom.sources import captures, corpora
 from tagloom.sources.tables import read_table, unpack_table
@@ -91,16 +90,14 @@ def export_training_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_supplied_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which labels the supplied classifier confuses, on an export of all posts with their emoticon labels.
 
-    The classifier is saved as a predictor object and used as loaded back. Weights too many for an object are joined.
+    The classifier is saved as a predictor object and used as loaded back.
     """
     examples, saved = new_folder(spark, "training-json"), new_folder(spark, "predictor")
     labelled = training_sets.labelled_posts(read_table(spark, data_dir, "posts"), keep_retweets=True)
     training_sets.export_json(labelled, examples)
-    classifier = supplied_classifier(spark, data_dir)
-    if (rows := rows_if_few(read_table(spark, data_dir, "sentiment_weights"))) is not None:
-        weights = {row.term: (row.net_weight, row.pos_weight, row.neg_weight) for row in rows}
-        training_sets.save_predictor(spark, sentiment.WeightPredictor(weights), saved)
-        classifier = training_sets.load_classifier(spark, saved)
+    weights = read_table(spark, data_dir, "sentiment_weights")
+    training_sets.save_predictor(spark, sentiment.WeightPredictor.of(weights), saved)
+    classifier = training_sets.load_classifier(spark, saved)
     return training_sets.evaluate(corpora.read_training_json(spark, examples), classifier)
 
 

@@ -1,11 +1,13 @@
 """Plugging classifiers in, and learning one."""
 
+from unittest import mock
+
 import pytest
 
 from tagloom.operators import sentiment, sentiment_model
 from tagloom.plans import training_sets
 from tagloom.queries import posts_sql
-from tagloom.queries.sentiment import train_sentiment_classifier
+from tagloom.queries.sentiment import evaluate_supplied_classifier, train_sentiment_classifier
 from tests.helpers import run_sql, tuples
 
 
@@ -26,6 +28,25 @@ def test_any_object_with_predict_can_classify(spark):
     assert labels(spark, sentiment.predictor_classifier(ByLength()), "lovely", "no", None) == ["pos", "neg", "neg"]
 
 
+def test_the_predictor_that_was_saved_is_the_one_evaluated_however_low_the_limits(spark, awkward_dir, partitioned):
+    class Gloomy:
+        def predict(self, batch):
+            return ["neg"] * len(batch)
+
+    save = training_sets.save_predictor
+    with mock.patch.object(training_sets, "save_predictor", lambda session, _, path: save(session, Gloomy(), path)):
+        confusion = evaluate_supplied_classifier(spark, awkward_dir)
+    assert {row.predicted for row in confusion.collect() if row.post_count} == {"neg"}
+
+
+def test_a_predictor_that_is_too_large_is_refused(spark, awkward_dir):
+    with mock.patch.object(sentiment, "MAX_PREDICTOR_BYTES", 100):
+        with pytest.raises(ValueError, match="may take 100 bytes"):
+            evaluate_supplied_classifier(spark, awkward_dir)
+        with pytest.raises(ValueError, match="may take 100 bytes"):
+            sentiment.predictor_classifier(bytes(200))
+
+
 @pytest.mark.parametrize(
     ("given", "expected"),
     [(["net", "net", "neg"], (0, 1, 2, 3, "Negative :(")), (["pos", "neg", "other"], (1, 1, 0, 3, "Positive :)"))],
