@@ -1,28 +1,53 @@
 """The stored-posts table of ``id, text, created_at``. It has no key."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.operators.lookups import lookup_join
 from tagloom.sources import schemas
+from tagloom.sources.growing_table import GrowingTable
 from tagloom.sources.versioned import Version, VersionedTable
 from tagloom.sources.workspace import stage
 
 COLUMNS = ("id", "text", "created_at")
 _ORIGIN = ("batch_key", "loaded_by")
+# Ids rise with time, so posts whose ids differ only in these last bits are from a few days at most.
+# That makes 65,536 possible sections, of which a load, a repair or an expiry touches few.
+_SECTION_BITS = 48
+# The ledger is merged into one part whenever it has this many, so a load never opens more.
+_LEDGER_PARTS = 32
+
+
+class Selection(NamedTuple):
+    """The rows that have an ``id`` of the stored table ``ids``, or for which ``condition`` is true."""
+
+    ids: DataFrame
+    condition: Column | bool = False
+
+    def within(self, rows: DataFrame) -> DataFrame:
+        listed = lookup_join(rows.where(~self._is_met()), self.ids.select("id"), ["id"], "semi")
+        return rows.where(self._is_met()).unionByName(listed)
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        return lookup_join(rows.where(~self._is_met()), self.ids.select("id"), ["id"], "anti")
+
+    def _is_met(self) -> Column:
+        return F.lit(self.condition).eqNullSafe(True)
 
 
 class PostStore:
-    """Stored posts in Parquet. A change that is stopped midway leaves the table as it was.
+    """Stored posts in Parquet, divided by ranges of ids. A change that is stopped midway leaves the table as it was.
 
     Rows may come with the ``batch_key`` of their capture file, and with the name of the load, ``loaded_by``. The
     keys go into a ledger that changes together with the rows, so no file is loaded twice, whichever job brings it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path, f"{schemas.STORED_POST}, batch_key string, loaded_by string")
+        section = F.shiftright(F.zeroifnull(F.col("id").cast("long")), _SECTION_BITS)
+        self.table = GrowingTable(spark, path, f"{schemas.STORED_POST}, batch_key string, loaded_by string", section)
         self._ledger = VersionedTable(spark, path, "batch_key string")
 
     def read(self, with_origin: bool = False) -> DataFrame:
@@ -30,7 +55,7 @@ class PostStore:
         return self.table.read().select(*COLUMNS, *(_ORIGIN if with_origin else ()))
 
     def replace(self, posts: DataFrame) -> None:
-        self._commit(posts, self.table.current()._replace(ledger=()), keep=())
+        self._commit(posts, self.table.current()._replace(parts=(), ledger=()))
 
     def unloaded(self, rows: DataFrame, version: Version | None = None) -> DataFrame:
         """The rows whose ``batch_key`` is not in the ledger."""
@@ -42,32 +67,54 @@ class PostStore:
     def append(self, posts: DataFrame, **changes: object) -> None:
         """Add the posts, except those of files that have been loaded. ``changes`` go into the new version."""
         base = self.table.current()
-        self._commit(self.unloaded(posts, base), base, base.parts, **changes)
+        self._commit(self.unloaded(posts, base), base._replace(**changes))
 
     def upsert(self, posts: DataFrame, captures: DataFrame | None = None) -> None:
-        """Let the posts replace all stored rows with their ids. Only files that hold such a row are rewritten.
+        """Let the posts replace all stored rows with their ids. Only id ranges that hold such a row are rewritten.
 
         ``captures`` has the ``batch_key`` of every capture file that now counts as loaded, if some gave no post.
         """
         incoming, base = stage(_stored_columns(posts)), self.table.current()
-        ids = incoming.select("id")
-        located = self.table.read(base.parts, with_file=True)
-        touched = lookup_join(located, ids, ["id"], "semi").agg(F.collect_set("file")).first()[0]
-        survivors = lookup_join(self.table.read(touched), ids, ["id"], "anti")
+        reachable = self.table.read(base).where(F.col("section").isin(self._sections_of(incoming)))
+        touched, survivors = self._without(reachable, Selection(incoming))
         merged = survivors.unionByName(incoming, allowMissingColumns=True)
-        loaded = self.unloaded(incoming if captures is None else captures, base)
-        self._commit(merged, base, self.table.without(base.parts, touched), loaded)
+        self._commit(merged, base, touched, self.unloaded(incoming if captures is None else captures, base))
+
+    def remove(self, selection: Selection) -> None:
+        """Take rows out, rewriting only the id ranges that hold any. Their files still count as loaded."""
+        base = self.table.current()
+        touched, survivors = self._without(self.table.read(base), selection)
+        if touched:
+            self.table.switch_to(self.table.write_load(survivors, base, touched))
+
+    def compact(self) -> None:
+        """Rewrite the many small files that appends leave as files of a good size."""
+        base = self.table.current()
+        rows = self.table.read(base).hint("rebalance", "section")
+        self.table.switch_to(self.table.write_load(rows, base._replace(parts=())))
+
+    def _sections_of(self, rows: DataFrame) -> list[int]:
+        return rows.agg(F.collect_set(self.table.section)).first()[0]
+
+    def _without(self, rows: DataFrame, selection: Selection) -> tuple[list[int], DataFrame]:
+        """The sections that hold selected rows, and their other rows."""
+        touched = self._sections_of(selection.within(rows))
+        return touched, selection.outside(rows.where(F.col("section").isin(touched)))
 
     def _commit(
-        self, posts: DataFrame, base: Version, keep: Sequence[str], loaded: DataFrame | None = None, **changes: object
+        self, posts: DataFrame, base: Version, replacing: Sequence[int] = (), loaded: DataFrame | None = None
     ) -> None:
-        """Add the posts to the parts to ``keep``, and their keys or those of ``loaded`` to the ledger."""
-        part, ledger = self.table.write_part(_stored_columns(posts)), list(base.ledger)
+        """Add the posts to the table, and their keys or those of ``loaded`` to the ledger."""
+        posts = _stored_columns(posts)
+        version, ledger = self.table.write_load(posts, base, replacing), list(base.ledger)
         if loaded is None:
-            loaded = self.table.read([part]).select(_stored_columns(posts).columns)
+            loaded = self.table.read_last_load(version).select(posts.columns)
         if "batch_key" in loaded.columns:
-            ledger.append(self._ledger.write_part(loaded.select("batch_key").dropna().distinct()))
-        self.table.switch_to(base, parts=[*keep, part], ledger=ledger, **changes)
+            keys = loaded.select("batch_key").dropna()
+            if len(ledger) >= _LEDGER_PARTS:
+                keys, ledger = keys.union(self._ledger.read(ledger)), []
+            ledger.append(self._ledger.write_part(keys.distinct()))
+        self.table.switch_to(version, ledger=ledger)
 
 
 def _stored_columns(posts: DataFrame) -> DataFrame:

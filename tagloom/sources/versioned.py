@@ -7,25 +7,31 @@ that it started from; if another writer has got there first, it fails with ``Con
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tagloom.sources.folders import Folder
 
 _VERSIONS = "_versions"
+# The number of a recent version, which saves listing them all.
+_HINT = f"{_VERSIONS}/.recent"
 
 
 class Version(NamedTuple):
     number: int = 0
-    #: What makes up the content: parts, or subfolders or files of parts.
+    #: What makes up the content: parts, or subfolders of parts.
     parts: Sequence[str] = ()
     #: The last micro-batch that a stream has written, by which a replayed one is recognised.
     last_batch: int = -1
     #: Parts that say which input files the content was made from.
     ledger: Sequence[str] = ()
+    #: For a ``GrowingTable``: its last load, the earlier ones that were never committed, and for each section that
+    #: has been rewritten the load that did so.
+    last_load: int = 0
+    void_loads: Sequence[int] = ()
+    rewritten: Mapping[str, int] = {}
 
 
 class ConflictError(RuntimeError):
@@ -38,8 +44,17 @@ class VersionedFolder:
 
     def current(self) -> Version:
         """The latest version; an empty one if nothing has been written."""
-        versions = self.folder.names(_VERSIONS)
-        return Version(**json.loads(self.folder.read(f"{_VERSIONS}/{versions[-1]}"))) if versions else Version()
+        number = int(self.folder.read(_HINT)) if self.folder.exists(_HINT) else 0
+        if not self.folder.exists(_version_file(number)):
+            number = max((int(name.removesuffix(".json")) for name in self.folder.names(_VERSIONS)), default=0)
+        while self.folder.exists(_version_file(number + 1)):
+            number += 1
+        return Version(**json.loads(self.folder.read(_version_file(number)))) if number else Version()
+
+    @property
+    def checkpoint_path(self) -> str:
+        """Where the stream that feeds this output keeps its progress, so that the two stay together."""
+        return self.folder / "_checkpoint"
 
     def new_part(self) -> str:
         """An unused name for the subfolder that the next version is to be written to."""
@@ -50,9 +65,10 @@ class VersionedFolder:
         version = base._replace(number=base.number + 1, **changes)
         content = json.dumps(version._asdict()).encode()
         try:
-            self.folder.write(f"{_VERSIONS}/{version.number:09d}.json", [content], replace=False)
+            self.folder.write(_version_file(version.number), [content], replace=False)
         except FileExistsError:
             raise ConflictError(f"{self.folder.uri} is no longer at version {base.number}") from None
+        self.folder.write(_HINT, [str(version.number).encode()])
 
     def unused_parts(self) -> list[str]:
         """The paths of replaced and abandoned parts, for a retention job to clear when no reader needs them."""
@@ -61,6 +77,10 @@ class VersionedFolder:
         return [self.folder / name for name in self.folder.names() if "part=" < name < upcoming and name not in in_use]
 
 
+def _version_file(number: int) -> str:
+    return f"{_VERSIONS}/{number:09d}.json"
+
+
 class VersionedTable(VersionedFolder):
     """A Parquet table. Columns of ``schema`` may also be stored as ``name=value`` subfolders of a part."""
 
@@ -68,28 +88,13 @@ class VersionedTable(VersionedFolder):
         super().__init__(spark, path)
         self.schema = schema
 
-    @property
-    def checkpoint_path(self) -> str:
-        """Where the stream that feeds this table keeps its progress, so that the two stay together."""
-        return self.folder / "_checkpoint"
-
-    def read(self, parts: Sequence[str] | None = None, with_file: bool = False) -> DataFrame:
-        """The rows of the current version or of the given parts, optionally with their ``file`` as part/name."""
-        parts, schema = self.current().parts if parts is None else parts, f"{self.schema}, part string"
-        if parts:
-            paths = (self.folder / part for part in parts)
-            rows = self.spark.read.schema(schema).option("basePath", self.folder.uri).parquet(*paths)
-        else:
-            rows = self.spark.createDataFrame([], schema).limit(0)
-        if with_file:
-            rows = rows.withColumn("file", F.expr("'part=' || part || '/' || _metadata.file_name" if parts else "part"))
-        return rows.drop("part")
-
-    def without(self, parts: Sequence[str], files: Collection[str]) -> list[str]:
-        """The parts less some of their files. A part that loses one is listed by those that it has left."""
-        broken = {file.split("/")[0] for file in files}.intersection(parts)
-        pieces = self.read(list(broken), with_file=True).agg(F.collect_set("file")).first()[0]
-        return sorted({*parts, *pieces}.difference(broken, files))
+    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
+        """The rows of the current version, or of the given parts."""
+        paths = [self.folder / part for part in (self.current().parts if parts is None else parts)]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        reader = self.spark.read.schema(f"{self.schema}, part string").option("basePath", self.folder.uri)
+        return reader.parquet(*paths).drop("part")
 
     def write_part(self, rows: DataFrame) -> str:
         """Write rows to a part that no version lists yet, and return its name."""
@@ -102,13 +107,6 @@ class VersionedTable(VersionedFolder):
         base = base or self.current()
         self.switch_to(base, parts=[*keep, self.write_part(rows)], **changes)
 
-    def compact(self) -> None:
-        """Rewrite the many small parts that appends leave as one part with files of a good size."""
-        base = self.current()
-        ledger = [self.folder / part for part in base.ledger]
-        merged = ledger and [self.write_part(self.spark.read.parquet(*ledger).hint("rebalance"))]
-        self.commit(self.read(base.parts).hint("rebalance"), base, ledger=merged)
-
 
 def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
     """Replace the output at ``path`` by what ``write`` puts in the folder it is given; return that folder."""

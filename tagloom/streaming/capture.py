@@ -13,6 +13,7 @@ from tagloom.functions.emoticons import SMILEY
 from tagloom.operators import batches
 from tagloom.sources import captures, text_files
 from tagloom.sources.folders import Folder
+from tagloom.sources.growing_table import GrowingTable
 from tagloom.sources.versioned import VersionedTable
 from tagloom.sources.workspace import checkpoint
 from tagloom.streaming.sinks import CATCH_UP, Trigger, write_once
@@ -28,12 +29,14 @@ class RollingCapture:
 
     The files of a micro-batch depend only on its messages. One that is replayed after a stop thus
     writes the same files again, and nothing is lost, repeated or overwritten with something else.
+    Each micro-batch adds one partition to the ledger of captured messages and looks at no earlier one, so
+    the thousandth costs what the first does.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, Folder(spark, folder)
         schema = "message_no bigint, id bigint, batch_key string, line_no int"
-        self.ledger = VersionedTable(spark, self.folder / "_ledger", schema)
+        self.ledger = GrowingTable(spark, self.folder / "_ledger", schema)
 
     def start(
         self,
@@ -49,7 +52,7 @@ class RollingCapture:
             lines = batches.cut_freely(batches.english_in_boxes(delivery, boxes), delivery.count(), file_size)
             files = lines.withColumns({"file_name": captures.file_name_of("batch_key"), "line": F.col("message")})
             entries = text_files.written(files, self.folder.uri, ["message_no", "id", "batch_key", "line_no"])
-            self.ledger.commit(entries, base, base.parts, last_batch=batch_id)
+            self.ledger.switch_to(self.ledger.write_load(entries, base), last_batch=batch_id)
 
         return write_once(feed, self.ledger, write, trigger)
 

@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tagloom.sources.versioned import VersionedTable
+from tagloom.sources.versioned import VersionedFolder
 
 #: The arguments of ``DataStreamWriter.trigger``.
 Trigger = Mapping[str, Any]
@@ -15,7 +15,7 @@ CATCH_UP: Trigger = {"availableNow": True}
 
 
 def write_once(
-    stream: DataFrame, table: VersionedTable, handle: Callable[[DataFrame, int], None], trigger: Trigger = CATCH_UP
+    stream: DataFrame, table: VersionedFolder, handle: Callable[[DataFrame, int], None], trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
     """Call ``handle`` for every micro-batch that ``table`` lacks. It must commit the batch id as ``last_batch``.
 

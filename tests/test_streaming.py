@@ -65,12 +65,12 @@ def test_the_collector_neither_loses_nor_repeats_nor_overwrites(spark, tmp_path)
         collector.start(stream_table(spark, str(tmp_path), "feed_messages"), file_size=3).awaitTermination()
 
     sent = deliver(tmp_path, range(7))
-    with stop_at(VersionedTable, "switch_to"):
+    with stop_at(VersionedFolder, "switch_to"):
         run()
     first_files = capture_files(folder)
     assert len(first_files) == 3
     sent += deliver(tmp_path, range(7, 11))
-    with stop_at(VersionedTable, "commit", after=True):
+    with stop_at(VersionedFolder, "switch_to", after=True):
         run()
     run()
     assert sorted(capture_files(folder).values()) == sorted([sent[:3], sent[3:6], sent[6:7], sent[7:10], sent[10:]])
@@ -190,7 +190,7 @@ def test_each_capture_file_is_ingested_once(spark, tmp_path):
     (folder / "USA-empty.txt").touch()
     (folder / "USA-b.txt.tmp").write_text(message(3))
     for after in (False, True):
-        with stop_at(VersionedTable, "switch_to", after):
+        with stop_at(VersionedFolder, "switch_to", after):
             run()
     assert run() == [(1, "hi ! ")]
     (folder / "USA-b.txt").write_text(message(1, "Hi!"))
