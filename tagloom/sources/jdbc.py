@@ -1,15 +1,22 @@
 """Stored posts in a SQL database, for tools that read them there."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
+from tagloom.operators.lookups import lookup_join
 from tagloom.sources.post_store import COLUMNS
-from tagloom.sources.workspace import checkpoint
+from tagloom.sources.versioned import ConflictError
+from tagloom.sources.workspace import stage
 
 _UPLOAD_ATTEMPTS = 3
+# A batch key is part of a file name, which no common file system lets be longer.
+_KEY_TYPE = "VARCHAR(255)"
 
 
 @dataclass(frozen=True)
@@ -18,7 +25,11 @@ class JdbcPostStore:
 
     Spark commits each partition on its own, so a stopped job would leave half a load, and a task that is run
     again after committing would double its rows. Loads therefore go to a staging table, are counted there, and
-    reach the real table in one transaction. Unlike ``PostStore``, this does not remember which files it holds.
+    reach the real table in one transaction.
+
+    Rows may come with the ``batch_key`` of their capture file. The same transaction adds those keys to the ledger
+    ``<table>_files``, so no file is loaded twice. If two loads bring a file at the same time, the ledger's primary
+    key lets only the first commit; the other fails with ``ConflictError`` and can be run again.
     """
 
     spark: SparkSession
@@ -34,23 +45,50 @@ class JdbcPostStore:
         ranges = {"partitionColumn": "id", "lowerBound": lowest, "upperBound": highest} if lowest is not None else {}
         return self._reader().load(dbtable=self.table, numPartitions=self.connections, fetchsize=10_000, **ranges)
 
+    @property
+    def ledger(self) -> str:
+        return f"{self.table}_files"
+
+    def unloaded(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``batch_key`` is not in the ledger."""
+        if "batch_key" not in rows.columns or not self._exists(self.ledger):
+            return rows
+        loaded = stage(self._reader().load(dbtable=self.ledger, customSchema="batch_key string", fetchsize=10_000))
+        return lookup_join(rows, loaded, ["batch_key"], "anti")
+
     def replace(self, posts: DataFrame) -> None:
-        self._load(posts, f"DELETE FROM {self.table}")
+        self._load(posts, f"DELETE FROM {self.ledger}", f"DELETE FROM {self.table}")
 
     def append(self, posts: DataFrame) -> None:
-        self._load(posts)
+        """Add the posts, except those of files that have been loaded."""
+        self._load(self.unloaded(posts))
 
     def _load(self, posts: DataFrame, *first: str) -> None:
-        rows = checkpoint(posts.select(*COLUMNS))
-        expected, columns = rows.count(), ", ".join(map(self._quoted, COLUMNS))
+        origin = F.col("batch_key") if "batch_key" in posts.columns else F.lit(None).cast("string")
+        posts = stage(posts.select(*COLUMNS, origin.alias("batch_key")))
+        rows, keys = posts.select(*COLUMNS), posts.select("batch_key").dropna().distinct()
+        self._upload(rows.limit(0), self.table)
+        if not self._exists(self.ledger):
+            self._transact(f"CREATE TABLE {self.ledger} ({self._quoted('batch_key')} {_KEY_TYPE} PRIMARY KEY)")
+        with self._staged(keys, self.ledger) as insert_keys, self._staged(rows, self.table) as insert_rows:
+            try:
+                self._transact(*first, insert_keys, insert_rows)
+            except Py4JJavaError as error:
+                if not first and self.unloaded(keys).count() < keys.count():
+                    raise ConflictError(f"Another load has brought some of these files to {self.table}") from error
+                raise
+
+    @contextmanager
+    def _staged(self, rows: DataFrame, target: str) -> Iterator[str]:
+        """Hold exactly these rows in a table of their own; yields the statement that adds them to ``target``."""
+        expected, columns = rows.count(), ", ".join(map(self._quoted, rows.columns))
         staging = f"{self.table}_load_{uuid.uuid4().hex[:8]}"
-        for table in (self.table, staging):
-            self._upload(rows.limit(0), table)
+        self._upload(rows.limit(0), staging)
         try:
             for _ in range(_UPLOAD_ATTEMPTS):
                 self._upload(rows, staging)
                 if self._ask(f"SELECT count(*) AS uploaded FROM {staging}")[0] == expected:
-                    self._transact(*first, f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {staging}")
+                    yield f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {staging}"
                     return
                 self._transact(f"DELETE FROM {staging}")
             raise RuntimeError(f"Retried tasks doubled rows in {_UPLOAD_ATTEMPTS} uploads; {self.table} is unchanged")
@@ -59,9 +97,19 @@ class JdbcPostStore:
 
     def _upload(self, rows: DataFrame, table: str) -> None:
         """Append to a table, which is created if it does not exist."""
-        writer = rows.write.options(batchsize=10_000, numPartitions=self.connections)
+        types = {"createTableColumnTypes": f"batch_key {_KEY_TYPE}"} if "batch_key" in rows.columns else {}
+        writer = rows.write.options(batchsize=10_000, numPartitions=self.connections, **types)
         writer.jdbc(self.url, table, "append", dict(self.properties))
 
+    def _exists(self, table: str) -> bool:
+        """Whether a table can be queried, which is how Spark's own writer finds that out."""
+        with self._connection() as connection:
+            try:
+                connection.createStatement().executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0")
+            except Py4JJavaError:
+                return False
+        return True
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(url=self.url, **self.properties)
 
@@ -72,15 +120,21 @@ class JdbcPostStore:
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
 
     def _transact(self, *statements: str) -> None:
+        with self._connection() as connection:
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+
+    @contextmanager
+    def _connection(self) -> Iterator:
+        """A JDBC connection on which whatever is not committed is rolled back."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.putAll(dict(self.properties))
         connection = java.sql.DriverManager.getConnection(self.url, properties)
         try:
             connection.setAutoCommit(False)
-            for statement in statements:
-                connection.createStatement().executeUpdate(statement)
-            connection.commit()
+            yield connection
         finally:
             connection.rollback()
             connection.close()
