@@ -1,5 +1,7 @@
 """Times in posts and in capture file names. All are UTC, whatever the session's time zone."""
 
+from datetime import date, datetime, timedelta, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,15 @@ _CREATED_AT = r"\A[A-Za-z]{3} [A-Za-z]{3} \d\d \d\d:\d\d:\d\d [+-]\d{4} \d{4}\z"
 _MINUTE = r"(\d{4}(?:-\d\d){4})"
 
 
+def today() -> date:
+    return datetime.now(timezone.utc).date()
+
+
+def days_before(day: date, days: int) -> datetime:
+    """The midnight that lies so many ``days`` before the start of ``day``."""
+    return datetime(day.year, day.month, day.day, tzinfo=timezone.utc) - timedelta(days)
+
+
 def _parse_utc(text: Column, pattern: str) -> Column:
     return F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(pattern + "X"))
 

@@ -40,3 +40,6 @@ KEY_BUCKETS = Limit("spark.tagloom.keyBuckets", 16)
 
 #: Most lines that one task writes to one text file when an archive is unpacked.
 FILE_LINES = Limit("spark.tagloom.fileLines", 25_000)
+
+#: Bytes of a listed text file that a task reads at once. A longer file is shared among tasks.
+READ_BYTES = Limit("spark.tagloom.readBytes", 16 << 20)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from datetime import date, datetime, time, timedelta, timezone
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,7 +74,7 @@ class BatchChoice:
 
     days: int = 1
     step: int = 15
-    run_date: date = field(default_factory=lambda: datetime.now(timezone.utc).date())
+    run_date: date = field(default_factory=times.today)
     #: Whether names that go on after the minute, as the streaming collector's do, have a time.
     allow_suffix: bool = True
 
@@ -91,12 +91,12 @@ class BatchChoice:
         """Whether a batch passes the test of its date. That takes nothing but its name."""
         if self.days < 0:
             return F.lit(True)
-        cutoff = datetime.combine(self.run_date - timedelta(self.days), time(), timezone.utc)
-        return times.batch_time(batch_key, self.allow_suffix) > cutoff
+        return times.batch_time(batch_key, self.allow_suffix) > times.days_before(self.run_date, self.days)
 
     def skip_reason(self) -> Column:
-        """Why a batch with a given ``batch_key`` and ``position`` is skipped; null if it is chosen."""
-        is_recent, is_sampled = self.is_recent(F.col("batch_key")), F.col("position") % self.step == 0
+        """Why a batch is skipped, by its ``batch_key`` and, with a step above 1, its ``position``; else null."""
+        is_recent = self.is_recent(F.col("batch_key"))
+        is_sampled = F.lit(self.step == 1 or F.col("position") % self.step == 0)
         return F.when(is_recent.isNull(), "bad_name").when(~is_recent, "too_old").when(~is_sampled, "sampled_out")
 
 

@@ -1,6 +1,11 @@
-"""The processing job: from raw capture files to the stored-posts table and the text corpora."""
+"""The processing job: from raw capture files to the stored-posts table and the text corpora.
 
+Files are chosen from a listing, so one that is too old, sampled out or already loaded is never opened.
+"""
+
+import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,54 +15,113 @@ from tagloom.operators.batches import BatchChoice
 from tagloom.operators.lookups import lookup_join
 from tagloom.operators.posts import fullest_per_id, storable, with_clean_texts
 from tagloom.sources import captures, corpora, messages, text_files
+from tagloom.sources.folders import Folder
 from tagloom.sources.jdbc import JdbcPostStore
+from tagloom.sources.listing import Listing
 from tagloom.sources.post_store import COLUMNS, PostStore
+from tagloom.sources.run_record import RunRecord
 from tagloom.sources.workspace import checkpoint, stage
 
+logger = logging.getLogger(__name__)
+
+Store = PostStore | JdbcPostStore
+
 
 def process_captures(
     spark: SparkSession,
-    capture_dir: str,
+    capture_dir: str | Folder,
     choice: BatchChoice,
-    store: PostStore | JdbcPostStore | None = None,
+    store: Store | None = None,
     corpus_dir: str | None = None,
     append: bool = False,
+    record: RunRecord | None = None,
 ) -> DataFrame:
     """Clean the chosen capture files into ``store`` and into two corpora in ``corpus_dir``; return the cleaned posts.
 
     The files are parsed once and all three outputs come from the same rows. Each replaces an earlier
     one, or with ``append`` the store gains only files that it lacks, so the job can simply be run again.
-    A run that finds no post at all leaves the store as it is.
+    A run that finds no post at all leaves all three as they are.
+
+    A file that cannot be read, even in part, gives no post and stops nothing. ``record`` is told what became of
+    every file, so that ``backfill`` can load the rest.
     """
-    lines = chosen_lines(spark, capture_dir, choice)
-    texts = ("orig_text", "stored_text", "corpus_text")
-    cleaned = stage(_cleaned(lines).select("batch_key", "id", "created_at", *texts))
-    if store is not None and not cleaned.isEmpty():
-        rows = cleaned.withColumnRenamed("stored_text", "text").withColumn("loaded_by", F.lit("batch"))
-        (store.append if append else store.replace)(rows)
-    if corpus_dir is not None:
-        corpora.write_corpus(cleaned, f"{corpus_dir}/{corpora.TRAINING_CORPUS}{choice.label}", "corpus_text")
-        corpora.write_corpus(cleaned, f"{corpus_dir}/{corpora.READABLE_CORPUS}{choice.label}", "orig_text")
+    listing = captures.list_files(spark, capture_dir)
+    files = _judged(listing, choice)
+    cleaned, failures = _take_in(listing.only(_chosen(files)), "orig_text", "stored_text", "corpus_text")
+    if not cleaned.isEmpty():
+        if store is not None:
+            (store.append if append else store.replace)(_stored_rows(cleaned, "batch"))
+        if corpus_dir is not None:
+            corpora.write_corpus(cleaned, f"{corpus_dir}/{corpora.TRAINING_CORPUS}{choice.label}", "corpus_text")
+            corpora.write_corpus(cleaned, f"{corpus_dir}/{corpora.READABLE_CORPUS}{choice.label}", "orig_text")
+    if record is not None:
+        record.save_run(files, failures)
     return cleaned
 
 
-def append_captures(spark: SparkSession, capture_dir: str, choice: BatchChoice, store: PostStore) -> None:
-    """``process_captures`` with ``append`` and without corpora, for which loaded files need not even be parsed."""
-    posts = messages.parse_posts(store.unloaded(chosen_lines(spark, capture_dir, choice)), "line", COLUMNS)
-    store.append(storable(posts).withColumn("loaded_by", F.lit("batch")))
+def append_captures(spark: SparkSession, capture_dir: str | Folder, choice: BatchChoice, store: Store) -> None:
+    """``process_captures`` with ``append`` and without corpora, for which loaded files need not even be opened."""
+    listing = captures.list_files(spark, capture_dir)
+    _load(listing.only(store.unloaded(_chosen(_judged(listing, choice)))), store, "batch")
+
+
+def backfill(spark: SparkSession, capture_dir: str | Folder, record: RunRecord, store: Store) -> None:
+    """Append the files that ``record`` has as skipped or failed, whatever their dates, and open no others.
+
+    A file that is still unreadable, or is gone, stays in the record as failed. The store's ledger has the last word
+    on what is loaded, so a backfill that is stopped or repeated stores no file twice.
+    """
+    listing, wanted = captures.list_files(spark, capture_dir), checkpoint(store.unloaded(record.pending()))
+    gone = wanted.join(listing.files, "file_name", "anti").select("file_name", F.lit("No longer in the folder"))
+    record.save_backfill(_load(listing.only(wanted), store, "backfill").union(gone))
+
+
+def chosen_lines(spark: SparkSession, capture_dir: str | Folder, choice: BatchChoice) -> DataFrame:
+    """The lines of the files that ``choice`` takes, with their batch and ``reading_order``. All must be readable."""
+    listing = captures.list_files(spark, capture_dir)
+    lines = listing.only(_chosen(_judged(listing, choice))).read()
+    return captures.with_batch(lines.dropna(subset="line").drop("error"))
+
 
+def _judged(listing: Listing, choice: BatchChoice) -> DataFrame:
+    """Every file with its batch and its ``skip_reason``. Files are numbered only if some are to be sampled out."""
+    files = captures.list_batches(listing) if choice.step > 1 else captures.with_batch(listing.names())
+    return files.withColumn("skip_reason", choice.skip_reason())
 
-def chosen_lines(spark: SparkSession, capture_dir: str, choice: BatchChoice, ordered: bool = False) -> DataFrame:
-    """The lines of the files that ``choice`` takes, with their batch. Files that are too old are not opened."""
-    lines = captures.read_lines(spark, capture_dir, lambda name: choice.is_recent(captures.batch_key_of(name)), ordered)
-    if choice.step > 1:
-        chosen = captures.list_batches(spark, capture_dir).where(choice.skip_reason().isNull())
-        lines = lookup_join(lines, chosen.select("file_name"), ["file_name"], "semi")
-    return captures.with_batch(lines)
 
+def _chosen(judged: DataFrame) -> DataFrame:
+    return judged.where("skip_reason IS NULL")
 
-def _cleaned(lines: DataFrame) -> DataFrame:
-    return with_clean_texts(messages.parse_posts(lines, "line", COLUMNS))
+
+class _Intake(NamedTuple):
+    #: ``batch_key, id, created_at`` and some cleaned texts, from the files that could be read in full.
+    posts: DataFrame
+    #: ``file_name, error`` for each of the others.
+    failures: DataFrame
+
+
+def _take_in(listing: Listing, *texts: str) -> _Intake:
+    """Read and clean the files once. Errors are staged with the posts, since a second reading might differ."""
+    parsed = messages.with_post(captures.with_batch(listing.read(strict=False)), "line", COLUMNS)
+    cleaned = with_clean_texts(parsed.where("id IS NOT NULL OR error IS NOT NULL"))
+    rows = stage(cleaned.select("batch_key", "id", "created_at", *texts, "error"))
+    failures = rows.where("error IS NOT NULL").groupBy("batch_key").agg(F.min("error").alias("error"))
+    if failed := failures.count():
+        logger.warning("Capture files that could not be read: %d", failed)
+        rows = lookup_join(rows, failures, ["batch_key"], "anti")
+    return _Intake(rows.drop("error"), failures.select(captures.file_name_of("batch_key").alias("file_name"), "error"))
+
+
+def _load(listing: Listing, store: Store, loaded_by: str) -> DataFrame:
+    """Append the posts of the readable files, and return the failures."""
+    cleaned, failures = _take_in(listing, "stored_text")
+    if not cleaned.isEmpty():
+        store.append(_stored_rows(cleaned, loaded_by))
+    return failures
+
+
+def _stored_rows(cleaned: DataFrame, loaded_by: str) -> DataFrame:
+    return cleaned.withColumnRenamed("stored_text", "text").withColumn("loaded_by", F.lit(loaded_by))
 
 
 def write_batch_texts(spark: SparkSession, capture_dir: str, choice: BatchChoice, folder: str) -> None:
@@ -66,29 +130,29 @@ def write_batch_texts(spark: SparkSession, capture_dir: str, choice: BatchChoice
     ``<batch key>.pPtxt`` keeps the punctuation and ``<batch key>.ptxt`` is cleaned for training. Earlier files
     of these names are replaced, and all others stay.
     """
-    cleaned = _cleaned(chosen_lines(spark, capture_dir, choice, ordered=True))
+    cleaned = with_clean_texts(messages.parse_posts(chosen_lines(spark, capture_dir, choice), "line", COLUMNS))
     texts = F.create_map(F.lit(corpora.READABLE_ENDING), "orig_text", F.lit(corpora.TRAINING_ENDING), "corpus_text")
     lines = cleaned.select("batch_key", "reading_order", F.explode(texts).alias("ending", "line"))
     named = lines.selectExpr("batch_key || ending AS file_name", "reading_order AS line_no", "line")
     text_files.write_files(named, folder)
 
 
-def status_report(spark: SparkSession, capture_dir: str, choice: BatchChoice) -> DataFrame:
-    """For every capture file, its numbers of lines and posts, and what ``process_captures`` does with it."""
-    is_post = messages.is_post("line").alias("is_post")
-    counts = (
-        captures.read_lines(spark, capture_dir)
-        .select("file_name", is_post)
-        .groupBy("file_name")
-        .agg(F.count("*").alias("line_count"), F.count_if("is_post").alias("post_count"))
-    )
-    outcome = F.expr("CASE WHEN line_count = 0 THEN 'empty' WHEN post_count = 0 THEN 'failed' ELSE 'processed' END")
+def status_report(spark: SparkSession, capture_dir: str | Folder, choice: BatchChoice) -> DataFrame:
+    """For every capture file, its numbers of lines and posts, and what ``process_captures`` does with it.
+
+    A file that cannot be read has its ``error`` and counts no lines. If it is chosen, it is ``failed``, as one with
+    lines but no post is.
+    """
+    listing, is_read = captures.list_files(spark, capture_dir), (F.count("error") == 0).cast("long")
+    tallies = (is_read * F.count("line")).alias("line_count"), (is_read * F.count_if("is_post")).alias("post_count")
+    lines = listing.read(strict=False).withColumn("is_post", messages.is_post("line"))
+    counts = lines.groupBy("file_name").agg(*tallies, F.min("error").alias("error"))
+    outcome = "CASE WHEN post_count > 0 THEN 'processed' WHEN line_count = 0 AND error IS NULL THEN 'empty' END"
     return checkpoint(
-        captures.list_batches(spark, capture_dir, choice.allow_suffix)
-        .join(counts, "file_name", "left")
-        .fillna(0, ["line_count", "post_count"])
-        .withColumn("status", F.coalesce(choice.skip_reason(), outcome))
-        .select("file_name", "position", "batch_time", "line_count", "post_count", "status")
+        captures.list_batches(listing, choice.allow_suffix)
+        .join(counts, "file_name")
+        .withColumn("status", F.coalesce(choice.skip_reason(), F.expr(outcome), F.lit("failed")))
+        .select("file_name", "position", "batch_time", "line_count", "post_count", "status", "error")
     )
 
 

@@ -1,6 +1,6 @@
 """The collector's folder: files named ``USA-*.txt`` with one raw message per line."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,8 @@ from tagloom.functions import times
 from tagloom.functions.columns import ColumnOrName, as_column
 from tagloom.operators.ranking import number_rows
 from tagloom.sources import messages, text_files
+from tagloom.sources.folders import Folder
+from tagloom.sources.listing import Listing
 
 EXTENSION = ".txt"
 PATTERN = f"{times.BATCH_PREFIX}*{EXTENSION}"
@@ -32,17 +34,20 @@ def with_batch(files: DataFrame, allow_suffix: bool = False) -> DataFrame:
     return keyed.withColumn("batch_time", times.batch_time("batch_key", allow_suffix))
 
 
-def list_batches(spark: SparkSession, folder: str, allow_suffix: bool = False) -> DataFrame:
+def list_files(spark: SparkSession, folder: str | Folder) -> Listing:
+    """The capture files of a folder, none of which is opened."""
+    return Listing.of(spark, folder, PATTERN)
+
+
+def list_batches(listing: Listing, allow_suffix: bool = False) -> DataFrame:
     """One row per capture file, empty ones too, with its ``position`` from 0 in name order."""
-    numbered = number_rows(text_files.list_files(spark, folder, PATTERN), [], ["file_name"], "position")
+    numbered = number_rows(listing.names(), [], ["file_name"], "position")
     return with_batch(numbered.withColumn("position", F.col("position") - 1), allow_suffix)
 
 
-def read_lines(
-    spark: SparkSession, folder: str, is_wanted: Callable[[Column], Column] | None = None, ordered: bool = False
-) -> DataFrame:
-    """``text_files.read_lines`` for the capture files."""
-    return text_files.read_lines(spark, folder, PATTERN, is_wanted, ordered)
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``text_files.read_lines`` for all capture files."""
+    return text_files.read_lines(spark, folder, PATTERN)
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:

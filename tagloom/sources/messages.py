@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.sources.schemas import POST_FIELDS
+from tagloom.sources.schemas import MESSAGE_FIELDS, POST_FIELDS
 
 ALL_FIELDS = tuple(POST_FIELDS)
 
@@ -16,7 +16,7 @@ def _objects(message: str, fields: Sequence[str]) -> Column:
     # hold its own hash, and is therefore exactly one value if that is all there is from seal to seal.
     seal = F.xxhash64(message)
     wrapped = F.concat(F.lit('{"items":[{"seal":'), seal, F.lit("},"), message, F.lit(',{"seal":'), seal, F.lit("}]}"))
-    item = ", ".join(f"{name}: {POST_FIELDS[name]}" for name in fields)
+    item = ", ".join(f"`{name}`: {MESSAGE_FIELDS[name]}" for name in fields)
     options = {"columnNameOfCorruptRecord": "broken", "allowSingleQuotes": "false"}
     parsed = F.from_json(wrapped, f"items array<struct<{item}, seal: bigint>>, broken string", options)
 
@@ -42,6 +42,18 @@ def parse_posts(frame: DataFrame, column: str, fields: Sequence[str] = ALL_FIELD
     return parse_objects(frame, column, list(dict.fromkeys(["id", *fields]))).where("id IS NOT NULL")
 
 
+def with_post(frame: DataFrame, column: str, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
+    """``parse_objects`` that keeps all rows. The fields are null where the message is no object."""
+    return frame.select("*", F.inline_outer(_objects(column, fields)))
+
+
+def deleted_ids(frame: DataFrame, column: str) -> DataFrame:
+    """The ``id`` in every message that is exactly one JSON object with an integer at ``delete.status.id``."""
+    # Most messages need not be parsed: the key is either spelled out or has one of its letters as an escape.
+    candidates = frame.select(column).where(F.col(column).rlike(r'"delete"|\\u00[67]'))
+    return parse_objects(candidates, column, ["delete"]).select("delete.status.id").dropna()
+
+
 def is_post(column: str) -> Column:
     """Whether ``parse_posts`` would keep the message."""
     return F.get(_objects(column, ["id"]), 0)["id"].isNotNull()

@@ -13,6 +13,8 @@ POST_FIELDS = {
     "entities": ENTITIES,
     "place": PLACE,
 }
+#: Those, and the field of the notice by which the feed reports that a post has been deleted.
+MESSAGE_FIELDS = {**POST_FIELDS, "delete": "struct<status: struct<id: bigint>>"}
 POST = ", ".join(f"{name} {data_type}" for name, data_type in POST_FIELDS.items())
 STORED_POST = "id bigint, text string, created_at string"
 CENTROID = "state string, latitude double, longitude double"

@@ -63,14 +63,6 @@ def read_numbered(spark: SparkSession, folder: str, pattern: str = "*") -> DataF
     return numbered.withColumn("line_no", F.col("line_no").cast("long") + 1)
 
 
-def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The ``file_name`` of every matching file. Unlike a scan, this includes the empty ones and opens none."""
-    # Only Spark's own index of a folder knows the empty files, and PySpark has no call that makes a table of it.
-    paths = spark._jvm.scala.Predef.genericWrapArray(_scan(spark.read, folder, pattern)._jdf.inputFiles()).toSeq()
-    table = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
-    return DataFrame(table, spark).select(_decoded(F.substring_index("value", "/", -1)).alias("file_name")).distinct()
-
-
 def write_files(lines: DataFrame, folder: str) -> None:
     """Write each ``file_name``'s ``line`` values in ``line_no`` order. A null line adds nothing but the file.
 

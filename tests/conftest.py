@@ -4,6 +4,7 @@ import pytest
 
 from tagloom import limits
 from tagloom.session import build_session
+from tagloom.sources.jdbc import JdbcPostStore
 from tests import awkward_tables
 from tests.helpers import settings, write_tables
 
@@ -14,6 +15,7 @@ PARTITIONED = {
     limits.HOT_KEY_ROWS.key: 20,
     limits.BLOCK_VECTORS.key: 40,
     limits.FILE_LINES.key: 7,
+    limits.READ_BYTES.key: 1000,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": 3,
@@ -66,3 +68,10 @@ def empty_dir(spark, tmp_path_factory):
 def data_dir(request):
     """Runs a test on the sample tables and again on the awkward ones."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def database(spark, tmp_path):
+    """A table in Spark's bundled Derby, which runs in memory inside this session: no server and no port."""
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return JdbcPostStore(spark, f"jdbc:derby:memory:{tmp_path.name};create=true", "stored_posts", connections=3)

@@ -14,6 +14,7 @@ from tagloom.sources import corpora, messages, schemas, text_files, workspace
 from tagloom.sources.folders import Folder
 from tagloom.sources.jdbc import JdbcPostStore
 from tagloom.sources.keyed_table import KeyedTable
+from tagloom.sources.listing import Listing
 from tagloom.sources.model_store import ModelStore
 from tagloom.sources.post_store import PostStore
 from tagloom.sources.versioned import ConflictError, VersionedFolder
@@ -29,6 +30,10 @@ def contents(store):
     return tuples(store.read().select("id", "text"))
 
 
+def files_read(store):
+    return {file for file, in store.read().select(F.input_file_name()).collect()}
+
+
 def test_an_archive_unpacks_to_the_exact_files(spark, tmp_path):
     folder = tmp_path / "with space %41"
     rows = [("a.txt", 3, " é "), ("a.txt", 1, ""), ("a.txt", 2, None), ("empty.txt", 0, None), ("b +%20.txt", 1, "x")]
@@ -36,7 +41,7 @@ def test_an_archive_unpacks_to_the_exact_files(spark, tmp_path):
         text_files.unpack(spark.createDataFrame(rows, schemas.TABLES["capture_lines"]), str(folder))
     expected = {"a.txt": "\n é \n", "b +%20.txt": "x\n", "empty.txt": ""}
     assert {file.name: file.read_text("utf-8") for file in folder.iterdir()} == expected
-    assert tuples(text_files.list_files(spark, str(folder))) == sorted(zip(expected))
+    assert tuples(Listing.of(spark, str(folder)).names()) == sorted(zip(expected))
     assert tuples(text_files.read_lines(spark, str(folder), "*", lambda name: name > "b")) == [("b +%20.txt", "x")]
     numbered = [("a.txt", 1, ""), ("a.txt", 2, " é "), ("b +%20.txt", 1, "x")]
     assert tuples(text_files.read_numbered(spark, str(folder))) == numbered
@@ -144,38 +149,39 @@ def test_appending_skips_batches_that_are_loaded_and_leaves_files_in_place(spark
     store.append(first.union(stored(spark, (2, "b"), batch_key="b")))
     assert contents(store) == [(1, "a"), (1, "old"), (1, "old"), (2, "b")]
     assert original_files <= set(store.read().inputFiles())
-    store.table.compact()
+    store.compact()
     store.append(first)
-    assert (len(store.table.current().parts), store.read().count()) == (2, 4)
+    assert (len(store.read().inputFiles()), store.read().count()) == (1, 4)
 
 
-def test_upserting_is_repeatable_and_rewrites_only_the_parts_it_must(spark, tmp_path):
+def test_upserting_is_repeatable_and_rewrites_only_the_id_ranges_it_must(spark, tmp_path):
     store = PostStore(spark, str(tmp_path))
-    store.upsert(stored(spark, (9, "untouched")))
-    [untouched] = store.table.current().parts
+    store.upsert(stored(spark, (2**60, "untouched")))
+    untouched = files_read(store)
     store.append(stored(spark, (1, None), (1, "copy"), (2, "stays"), (2, "stays")).coalesce(1))
     for _ in range(2):
         store.upsert(stored(spark, (1, "repaired"), (3, "added")))
-        assert contents(store) == [(1, "repaired"), (2, "stays"), (2, "stays"), (3, "added"), (9, "untouched")]
-    assert untouched in store.table.current().parts
-    assert len(store.table.unused_parts()) == 1
+        assert contents(store) == [(1, "repaired"), (2, "stays"), (2, "stays"), (3, "added"), (2**60, "untouched")]
+    assert untouched < files_read(store)
+    assert len(store.table.unused_parts()) == 2
 
 
-def test_upserting_one_id_rewrites_one_file_of_a_large_part(spark, tmp_path):
-    store = PostStore(spark, str(tmp_path))
-    store.replace(spark.range(40, numPartitions=4).selectExpr("id", "'old' AS text", "string(NULL) AS created_at"))
-    original_files = set(store.read().inputFiles())
-    for post_id, files_left in ((5, 3), (6, 3), (35, 2)):
-        store.upsert(stored(spark, (post_id, "new")))
-        assert len(original_files & set(store.read().inputFiles())) == files_left
-    assert contents(store) == [(post_id, "new" if post_id in (5, 6, 35) else "old") for post_id in range(40)]
+def test_upserting_one_id_rewrites_one_file_of_a_large_load(spark, tmp_path):
+    store, spacing = PostStore(spark, str(tmp_path)), 2**48 // 10 + 1
+    old = spark.range(0, 40 * spacing, spacing, numPartitions=4)
+    store.replace(old.selectExpr("id", "'old' AS text", "string(NULL) AS created_at"))
+    original_files = files_read(store)
+    for place, files_left in ((5, 3), (6, 3), (35, 2)):
+        store.upsert(stored(spark, (place * spacing, "new")))
+        assert len(original_files & files_read(store)) == files_left
+    assert contents(store) == [(place * spacing, "new" if place in (5, 6, 35) else "old") for place in range(40)]
 
 
 @pytest.mark.parametrize("change", [PostStore.replace, PostStore.append, PostStore.upsert])
 def test_a_stopped_change_leaves_no_trace_and_a_rerun_completes_it(spark, tmp_path, change):
     store = PostStore(spark, str(tmp_path))
     store.replace(stored(spark, (1, "old")))
-    with stop_at(Folder, "write"):
+    with stop_at(VersionedFolder, "switch_to"):
         change(store, stored(spark, (2, "new"), batch_key="b"))
     assert contents(store) == [(1, "old")]
     change(store, stored(spark, (2, "new"), batch_key="b"))
@@ -185,24 +191,17 @@ def test_a_stopped_change_leaves_no_trace_and_a_rerun_completes_it(spark, tmp_pa
 @pytest.mark.parametrize("change", [PostStore.replace, PostStore.append, PostStore.upsert])
 def test_a_change_fails_if_another_writer_got_there_first(spark, tmp_path, change):
     store, rival = (PostStore(spark, str(tmp_path)) for _ in range(2))
-    write_part = store.table.write_part
+    write_load = store.table.write_load
 
-    def overtaken(rows):
+    def overtaken(*load):
         rival.append(stored(spark, (1, "rival")))
-        return write_part(rows)
+        return write_load(*load)
 
-    with mock.patch.object(store.table, "write_part", overtaken), pytest.raises(ConflictError):
+    with mock.patch.object(store.table, "write_load", overtaken), pytest.raises(ConflictError):
         change(store, stored(spark, (2, "late")))
     assert contents(store) == [(1, "rival")]
 
 
-@pytest.fixture
-def database(spark, tmp_path):
-    """A table in Spark's bundled Derby, which runs in memory inside this session: no server and no port."""
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    return JdbcPostStore(spark, f"jdbc:derby:memory:{tmp_path.name};create=true", "stored_posts", connections=3)
-
-
 def test_a_database_load_survives_doubled_tasks_and_a_stop(spark, database):
     upload, retried = JdbcPostStore._upload, []
 
@@ -220,6 +219,35 @@ def test_a_database_load_survives_doubled_tasks_and_a_stop(spark, database):
     assert contents(database) == [(1, "once")]
 
 
+def test_a_database_takes_a_file_and_its_ledger_entry_together_and_only_once(spark, database):
+    first, second = (stored(spark, (1, key), (1, key), batch_key=key) for key in "ab")
+    transact = JdbcPostStore._transact
+
+    def failing_last(store, *statements):
+        transact(store, *statements, *["stopped by the test"] * (len(statements) > 1))
+
+    database.append(first)
+    with mock.patch.object(JdbcPostStore, "_transact", failing_last), pytest.raises(Exception, match="stopped"):
+        database.append(second)
+    assert contents(database) == [(1, "a")] * 2
+    database.append(first.union(second))
+    assert contents(database) == [(1, "a")] * 2 + [(1, "b")] * 2
+    database.replace(second)
+    assert tuples(database.unloaded(first.union(second)).select("text")) == [("a",)] * 2
+
+
+def test_of_two_loads_that_bring_a_file_to_a_database_at_once_only_one_commits(spark, database):
+    posts, load = stored(spark, (1, "once"), batch_key="a"), JdbcPostStore._load
+
+    def overtaken(store, rows):
+        load(store, posts)
+        load(store, rows)
+
+    with mock.patch.object(JdbcPostStore, "_load", overtaken), pytest.raises(ConflictError):
+        database.append(posts)
+    assert contents(database) == [(1, "once")]
+
+
 def test_posts_go_into_a_database_and_come_back(spark, database):
     database.replace(stored(spark))
     assert contents(database) == []
