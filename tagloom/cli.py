@@ -9,10 +9,12 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from tagloom import commands
+from tagloom.functions import times
 from tagloom.functions.emoticons import SMILEY
 from tagloom.operators import cooccurrence, corpus, hashtag_index, search, similarity
 from tagloom.operators.batches import BATCH_SIZE, BatchChoice
 from tagloom.plans.training import NATIONAL
+from tagloom.plans.upkeep import WINDOW_DAYS
 from tagloom.session import build_session
 from tagloom.sources.corpora import TRAINING_PATTERN
 from tagloom.streaming.capture import KEYWORD_CAPTURE_SIZE
@@ -46,6 +48,19 @@ def _parser() -> ArgumentParser:
     add("--store", help="stored-posts folder or JDBC URL")
     add("--corpora", help="folder for the two corpora")
     add("--append", action="store_true", help="add to the stored posts instead of replacing them")
+    add("--record", help="folder in which to note what became of each file, for 'backfill'")
+
+    add = command(commands.backfill, _captures, _table, _rows)
+    add("--store", required=True, help="stored-posts folder or JDBC URL")
+    add("--record", required=True, help="the folder that was given to 'process'")
+
+    add = command(commands.prune, _feed, _label, _index_cap)
+    add("--store", required=True, help="stored-posts folder")
+    add("--trained", help="output folder of 'train', whose hashtag indexes are pruned too")
+    add("--days", type=int, default=WINDOW_DAYS, help="days of posts to keep, negative for all; default: %(default)s")
+    add("--run-date", type=date.fromisoformat, default=times.today(), help="default: today")
+    add("--seed", type=int, default=corpus.SEED)
+    add("--compact", action="store_true", help="also merge the small files that many loads leave")
 
     command(commands.status, _captures, _batch_choice, _rows)
 
@@ -80,12 +95,11 @@ def _parser() -> ArgumentParser:
     add("--classifier", help="output folder of 'train-classifier'; default: label by emoticons")
     add("--limit", type=int, default=100, help="words per label")
 
-    add = command(commands.train, _corpus, _table, _output, _label, _training_settings, _stop_words)
+    add = command(commands.train, _corpus, _table, _output, _label, _index_cap, _training_settings, _stop_words)
     add("--name", default="USmodel", help="start of the model keys")
     add("--shuffle", action=BooleanOptionalAction, default=True)
     add("--without-stop-words", action="store_true", help="also train a model without stop words")
     add("--trainable", action="store_true", help="keep the weights that 'train-more' needs")
-    add("--index-cap", type=int, default=hashtag_index.SHORT_INDEX_CAP, help="entries per tag in the short index")
 
     add = command(commands.train_more, _corpus, _table, _output)
     add("--model", required=True, help="model key")
@@ -158,6 +172,11 @@ def _label(parser: ArgumentParser) -> None:
     parser.add_argument("--label", default="", help="names the data in model keys and indexes, as in --label=-d26")
 
 
+def _index_cap(parser: ArgumentParser) -> None:
+    default = hashtag_index.SHORT_INDEX_CAP
+    parser.add_argument("--index-cap", type=int, default=default, help="entries per tag in the short index")
+
+
 def _batch_choice(parser: ArgumentParser, default: BatchChoice | None = None) -> None:
     default = default or BatchChoice()
     parser.add_argument("--days", type=int, default=default.days, help="negative for files of any time")

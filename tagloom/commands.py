@@ -11,10 +11,11 @@ from tagloom.functions import geo
 from tagloom.operators import cooccurrence, hashtag_index, search, similarity, summaries
 from tagloom.operators.batches import BatchChoice
 from tagloom.operators.word2vec import Settings
-from tagloom.plans import analysis, end_to_end, processing, replay, training, training_sets, trends
+from tagloom.plans import analysis, end_to_end, processing, replay, training, training_sets, trends, upkeep
 from tagloom.sources import captures, corpora, schemas, tables
 from tagloom.sources.jdbc import JdbcPostStore
 from tagloom.sources.post_store import PostStore
+from tagloom.sources.run_record import RunRecord
 from tagloom.sources.versioned import publish
 from tagloom.streaming import capture, ingest
 from tagloom.streaming.sinks import CATCH_UP, Trigger
@@ -41,10 +42,30 @@ def replay_feed(spark: SparkSession, args: Namespace) -> None:
 def process(spark: SparkSession, args: Namespace) -> None:
     """Clean capture files into the stored-posts table and two text corpora."""
     store = _store(spark, args) if args.store else None
-    cleaned = processing.process_captures(spark, args.captures, _choice(args), store, args.corpora, args.append)
+    record = RunRecord(spark, args.record) if args.record else None
+    cleaned = processing.process_captures(spark, args.captures, _choice(args), store, args.corpora, args.append, record)
     print(f"Posts cleaned: {cleaned.count()}")
 
 
+def backfill(spark: SparkSession, args: Namespace) -> None:
+    """Load the capture files that a recorded run of 'process' skipped or could not read."""
+    record = RunRecord(spark, args.record)
+    processing.backfill(spark, args.captures, record, _store(spark, args))
+    record.pending().orderBy("file_name").show(args.rows, truncate=False)
+    print(f"Files still missing: {record.pending().count()}")
+
+
+def prune(spark: SparkSession, args: Namespace) -> None:
+    """Remove expired posts, and those that the feed reports deleted, from the stored posts and their indexes."""
+    store = PostStore(spark, args.store)
+    output = training.TrainingOutput(spark, args.trained, args.label) if args.trained else None
+    outdated = upkeep.outdated(_archived_feed(spark, args), args.run_date, args.days)
+    upkeep.prune(store, outdated, output, training.stored_corpus, args.index_cap, args.seed)
+    if args.compact:
+        store.compact()
+    print(f"Posts left: {store.read().count()}")
+
+
 def status(spark: SparkSession, args: Namespace) -> None:
     """Report what the processing job does with each capture file."""
     report = processing.status_report(spark, args.captures, _choice(args))
@@ -108,13 +129,11 @@ def analyze(spark: SparkSession, args: Namespace) -> None:
 
 def train(spark: SparkSession, args: Namespace) -> None:
     """Save the hashtag indexes of stored posts or of a text corpus, and train vector models on it."""
-    posts, settings = _corpus(spark, args), _settings(args)
-    output = training.TrainingOutput(spark, args.output, args.label)
-    training.save_indexes(posts, output, args.index_cap, settings.seed)
-    keys = training.train_variants(
-        posts,
-        output,
-        settings,
+    keys = training.index_and_train(
+        _corpus(spark, args),
+        training.TrainingOutput(spark, args.output, args.label),
+        _settings(args),
+        args.index_cap,
         base_name=args.name,
         order=() if args.shuffle else ["id"],
         stop_words=tables.read_stop_words(spark, args.stop_words) if args.without_stop_words else None,
@@ -208,7 +227,7 @@ def _settings(args: Namespace) -> Settings:
     return Settings(**{setting.name: getattr(args, setting.name) for setting in fields(Settings)})
 
 
-def _store(spark: SparkSession, args: Namespace) -> PostStore | JdbcPostStore:
+def _store(spark: SparkSession, args: Namespace) -> processing.Store:
     if args.store.startswith("jdbc:"):
         return JdbcPostStore(spark, args.store, args.table)
     return PostStore(spark, args.store)

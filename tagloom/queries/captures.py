@@ -7,12 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.functions import geo, text
-from tagloom.operators import posts
+from tagloom.functions import geo, hashtags, text
+from tagloom.operators import batches, corpus, posts
 from tagloom.operators.batches import ALL_BATCHES, BatchChoice
-from tagloom.plans import processing, replay, trends
+from tagloom.plans import processing, replay, training, trends, upkeep
 from tagloom.sources import captures, corpora, messages, text_files
-from tagloom.sources.post_store import PostStore
+from tagloom.sources.post_store import COLUMNS, PostStore
 from tagloom.sources.tables import read_table, unpack_table
 from tagloom.sources.workspace import new_folder
 
@@ -32,8 +32,8 @@ def cut_capture_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_batches(spark: SparkSession, data_dir: str, choice: BatchChoice = DAILY_SAMPLE) -> DataFrame:
     """List the capture files with their keys and times, and why the daily job would skip each, without opening any."""
-    listing = captures.list_batches(spark, unpack_table(spark, data_dir, "capture_lines"))
-    return listing.withColumn("skip_reason", choice.skip_reason())
+    listing = captures.list_files(spark, unpack_table(spark, data_dir, "capture_lines"))
+    return captures.list_batches(listing).withColumn("skip_reason", choice.skip_reason())
 
 
 def read_capture_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +70,22 @@ def upsert_stored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
+def prune_stored_posts(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, days: int = upkeep.WINDOW_DAYS
+) -> DataFrame:
+    """What is left of the stored posts and the feed's US posts once the expired and deleted ones have been removed.
+
+    The table is first loaded and indexed, and the upkeep job then prunes it together with both hashtag indexes.
+    """
+    feed, store = read_table(spark, data_dir, "feed_messages"), writable_stored_posts(spark, data_dir)
+    collected = batches.english_in_boxes(feed).select("message")
+    store.append(posts.storable(messages.parse_posts(collected, "message", COLUMNS)))
+    indexes = training.TrainingOutput(spark, new_folder(spark, "indexes"))
+    training.save_indexes(corpus.mentioning(store.read(), hashtags.MARK), indexes)
+    upkeep.prune(store, upkeep.outdated(feed, run_date, days), indexes)
+    return store.read()
+
+
 def writable_stored_posts(spark: SparkSession, data_dir: str) -> PostStore:
     """A new store that starts as a copy of the table ``stored_posts``."""
     store = PostStore(spark, new_folder(spark, "stored-posts"))
@@ -81,7 +97,7 @@ def batch_status_report(spark: SparkSession, data_dir: str, choice: BatchChoice
     """For each capture file, whether the daily job uses it, skips it or finds nothing in it."""
     report = processing.status_report(spark, unpack_table(spark, data_dir, "capture_lines"), choice)
     logger.info("Capture files processed: %d", processing.files_processed(report))
-    return report
+    return report.drop("error")
 
 
 def batch_time_center(spark: SparkSession, data_dir: str) -> DataFrame:

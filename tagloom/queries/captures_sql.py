@@ -45,6 +45,16 @@ STORED_POSTS_AFTER_UPSERT = f"""
     UNION ALL
     SELECT id, text, created_at FROM {sql.top("incoming", "id", "length(text) DESC, text, created_at NULLS LAST", 1)}"""
 
+STORED_POSTS_AFTER_PRUNING = f"""
+    WITH loaded AS (
+        SELECT id, text, created_at FROM stored_posts
+        UNION ALL
+        SELECT id, {sql.cleaned("text")}, created_at FROM {sql.ENGLISH_FEED} WHERE {sql.IN_CONTINENTAL_US}),
+    notices AS (SELECT (CASE WHEN json_valid(message) THEN message END) -> '$.delete.status.id' AS id FROM feed_messages),
+    deleted AS (SELECT TRY_CAST(id AS BIGINT) AS id FROM notices WHERE json_type(id) IN ('BIGINT', 'UBIGINT'))
+    SELECT * FROM loaded ANTI JOIN deleted USING (id)
+    WHERE coalesce({sql.CREATION_TIME} > TIMESTAMP '2015-08-17', true)"""
+
 BATCH_STATUSES = f"""
     WITH lines AS (SELECT file_name, count(line) AS line_count FROM capture_lines GROUP BY ALL),
     found AS (SELECT file_name, count(*) AS found FROM {sql.CAPTURED_POSTS} GROUP BY ALL)

@@ -30,6 +30,7 @@ SQL_OF_QUERY = {
     captures.process_all_batches: captures_sql.ALL_CLEANED_POSTS,
     captures.append_stored_posts: captures_sql.STORED_POSTS_AFTER_APPEND,
     captures.upsert_stored_posts: captures_sql.STORED_POSTS_AFTER_UPSERT,
+    captures.prune_stored_posts: captures_sql.STORED_POSTS_AFTER_PRUNING,
     captures.batch_status_report: captures_sql.BATCH_STATUSES,
     captures.batch_time_center: captures_sql.BATCH_CENTERS,
     captures.combine_corpora: captures_sql.COMBINED_CORPORA,
