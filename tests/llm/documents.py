@@ -28,7 +28,10 @@ ODD_TEXTS = [
 ]
 
 #: Names that the operators use for results or on the way there, and one that needs quoting.
-CLASHING = ("row", "document", "digest", "score", "kept", "count", "covered", "node", "size", "copies", "cut", "a.b")
+CLASHING = (
+    *("row", "document", "digest", "score", "kept", "count", "covered", "node", "size", "copies", "cut", "a.b"),
+    *("found", "id", "vector", "serial", "n", "form"),
+)
 
 
 def words_of(text, fold_case=False):
