@@ -1,5 +1,7 @@
 """Intermediate tables of jobs with many steps, in the shared folder, and removed as soon as they are done with."""
 
+import uuid
+from collections.abc import Iterable
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +45,13 @@ class Scratch:
         self._tables.append(store(frame, f"{self._folder}/{len(self._tables)}"))
         return self._tables[-1]
 
+    def store_together(self, frames: Iterable[DataFrame]) -> DataFrame:
+        """The rows of one or more frames as one table. Each is written before the next is asked for."""
+        folder = f"{self._folder}/{uuid.uuid4().hex}"
+        for number, frame in enumerate(frames):
+            schema = store(frame, f"{folder}/{number}").schema
+        return self._spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
+
     def drop(self, table: DataFrame) -> None:
         """Remove a table before the block ends. One that ``store`` did not return is left alone."""
         for number, own in enumerate(self._tables):
