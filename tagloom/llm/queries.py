@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.llm import (
+    decontamination,
     embedding_dedup,
     language_id,
     language_model,
@@ -25,6 +26,7 @@ TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "benchmark": "item_id bigint, text string",
 }
 
 
@@ -110,3 +112,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = language_model.train_and_score(read_table(spark, data_dir, "documents"), ~in_fold(2, 7))
     measures = "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
     return scores.select("doc_id", F.expr("NOT learned AS held_out"), *measures)
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document: its words, how many lie in ten-word passages of the benchmark, and which items those are."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    marked = decontamination.mark_contamination(docs.select("doc_id", "text"), benchmark)
+    items = "bigint(size(item_ids)) AS n_items", "sha2(array_join(item_ids, ','), 256) AS items_sha256"
+    return marked.selectExpr("doc_id", "n_words", "n_hit", *items, "contaminated")

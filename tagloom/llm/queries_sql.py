@@ -71,3 +71,31 @@ rests AS (
 )
 SELECT doc_id, rests.text, coalesce(removed_lines, 0) AS removed_lines FROM documents LEFT JOIN rests USING (doc_id)
 """
+
+_WORDS = r"""coalesce(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+), [])"""
+
+BENCHMARK_OVERLAP = f"""
+WITH docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
+items AS (SELECT item_id::VARCHAR AS item_id, {_WORDS} AS words, least(len(words), 10) AS size FROM benchmark),
+windows AS (
+    SELECT item_id, size,
+        unnest(list_transform(range(len(words) - size + 1), lambda i: words[i + 1:i + size])) AS phrase
+    FROM items WHERE size > 0
+),
+phrases AS (
+    SELECT doc_id, unnest(range(len(words) - size + 1)) AS start,
+        unnest(list_transform(range(len(words) - size + 1), lambda i: words[i + 1:i + size])) AS phrase
+    FROM docs JOIN (SELECT DISTINCT size FROM windows) ON size <= len(words)
+),
+hits AS (SELECT doc_id, item_id, unnest(range(start, start + size)) AS place FROM phrases JOIN windows USING (phrase)),
+found AS (
+    SELECT doc_id, count(DISTINCT place) AS places, count(DISTINCT item_id) AS items,
+        string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS names
+    FROM hits GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(places, 0) AS n_hit, coalesce(found.items, 0) AS n_items,
+    sha256(coalesce(names, '')) AS items_sha256, n_hit > 0 AS contaminated
+FROM docs LEFT JOIN found USING (doc_id)
+"""

@@ -147,12 +147,14 @@ def slices(texts: pa.Array, limit: int = _SLICE_BYTES) -> Iterator[slice]:
     return (slice(*pair) for pair in pairwise(np.unique(np.searchsorted(np.cumsum(sizes) - sizes, marks)).tolist()))
 
 
-def text_function(kernel: Callable[[pa.Array], pa.Array], returns: str, text: Column) -> Column:
+def text_function(
+    kernel: Callable[[pa.Array], pa.Array], returns: str, text: Column, slice_bytes: int = _SLICE_BYTES
+) -> Column:
     """The column that ``kernel`` computes from the texts, which it gets a slice at a time."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         keep_freed_memory(_SLICE_MEGABYTES)
-        return (kernel(batch[rows]) for batch in batches for rows in slices(batch))
+        return (kernel(batch[rows]) for batch in batches for rows in slices(batch, slice_bytes))
 
     # The result is repeatable. The mark only keeps Spark from computing it anew for each filter that mentions it.
     return F.arrow_udf(apply, returns).asNondeterministic()(text.cast("string"))
