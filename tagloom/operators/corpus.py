@@ -76,7 +76,7 @@ def in_random_order(frame: DataFrame, seed: int | None = SEED) -> DataFrame:
     return frame if seed is None else with_draw(frame, seed).orderBy("draw").drop("draw")
 
 
-def with_draw(frame: DataFrame, seed: int, numbered: Callable[[DataFrame, str], DataFrame] = number_copies) -> DataFrame:
+def with_draw(frame: DataFrame, seed: int, numbered: Callable[..., DataFrame] = number_copies) -> DataFrame:
     """Add ``draw``, a repeatable random 64-bit number that differs between equal rows, which ``numbered`` counts."""
     draw = F.xxhash64(F.lit(seed), *frame.columns, "_copy")
     return numbered(frame, "_copy").withColumn("draw", once(draw)).drop("_copy")

@@ -50,7 +50,8 @@ STORED_POSTS_AFTER_PRUNING = f"""
         SELECT id, text, created_at FROM stored_posts
         UNION ALL
         SELECT id, {sql.cleaned("text")}, created_at FROM {sql.ENGLISH_FEED} WHERE {sql.IN_CONTINENTAL_US}),
-    notices AS (SELECT (CASE WHEN json_valid(message) THEN message END) -> '$.delete.status.id' AS id FROM feed_messages),
+    notices AS (
+        SELECT (CASE WHEN json_valid(message) THEN message END) -> '$.delete.status.id' AS id FROM feed_messages),
     deleted AS (SELECT TRY_CAST(id AS BIGINT) AS id FROM notices WHERE json_type(id) IN ('BIGINT', 'UBIGINT'))
     SELECT * FROM loaded ANTI JOIN deleted USING (id)
     WHERE coalesce({sql.CREATION_TIME} > TIMESTAMP '2015-08-17', true)"""

@@ -1,5 +1,6 @@
 import os
 
+import hypothesis
 import pytest
 
 from tagloom import limits
@@ -8,6 +9,10 @@ from tagloom.sources.jdbc import JdbcPostStore
 from tests import awkward_tables
 from tests.helpers import settings, write_tables
 
+# How long an example takes is not what is tested, and varies a lot beside a busy Spark session.
+hypothesis.settings.register_profile("untimed", deadline=None, suppress_health_check=[hypothesis.HealthCheck.too_slow])
+hypothesis.settings.load_profile("untimed")
+
 #: Limits so low that even tiny tables take the paths meant for huge ones, in a zone that is not UTC.
 PARTITIONED = {
     limits.INLINE_ROWS.key: 0,

@@ -49,7 +49,7 @@ def test_each_run_opens_only_the_files_that_it_needs(spark, request, tmp_path, c
     processing.process_captures(spark, faulty, CHOICE, store, str(tmp_path), record=record)
     assert faulty.opened() == [*NAMES[2:9:2], SECOND_PIECE]
     assert ids(store) == [2] and corpora.read_corpus(spark, f"{tmp_path}/USAcombined-d1").count() == 1
-    daily = ["skipped", "skipped", "processed", "skipped", "failed", "skipped", "failed", "skipped", "processed", "skipped"]
+    daily = [{2: "processed", 4: "failed", 6: "failed", 8: "processed"}.get(n, "skipped") for n in range(10)]
     rows = tuples(record.read().drop("batch_key"))
     assert [row[:3] for row in rows] == list(zip(NAMES, daily, daily))
     assert [rows[n][3] for n in (0, 1, 2, 4, 9)] == ["too_old", "sampled_out", None, "made unreadable", "bad_name"]

@@ -86,6 +86,7 @@ def test_a_load_opens_a_bounded_number_of_ledger_parts_and_none_of_the_stored_po
     store = PostStore(spark, str(tmp_path))
     with mock.patch.object(post_store, "_LEDGER_PARTS", 2), mock.patch.object(GrowingTable, "read", None):
         for files in range(1, 6):
-            store.append(spark.range(files).selectExpr("id", "'' AS text", "'' AS created_at", "string(id) AS batch_key"))
+            posts = spark.range(files).selectExpr("id", "'' AS text", "'' AS created_at", "string(id) AS batch_key")
+            store.append(posts)
             assert len(store.table.current().ledger) <= 2
     assert tuples(store.read().select("id")) == list(zip(range(5)))
