@@ -45,9 +45,8 @@ def process_captures(
     A file that cannot be read, even in part, gives no post and stops nothing. ``record`` is told what became of
     every file, so that ``backfill`` can load the rest.
     """
-    listing = captures.list_files(spark, capture_dir)
-    files = _judged(listing, choice)
-    cleaned, failures = _take_in(listing.only(_chosen(files)), "orig_text", "stored_text", "corpus_text")
+    chosen, files = _choose(spark, capture_dir, choice)
+    cleaned, failures = _take_in(chosen, "orig_text", "stored_text", "corpus_text")
     if not cleaned.isEmpty():
         if store is not None:
             (store.append if append else store.replace)(_stored_rows(cleaned, "batch"))
@@ -61,8 +60,8 @@ def process_captures(
 
 def append_captures(spark: SparkSession, capture_dir: str | Folder, choice: BatchChoice, store: Store) -> None:
     """``process_captures`` with ``append`` and without corpora, for which loaded files need not even be opened."""
-    listing = captures.list_files(spark, capture_dir)
-    _load(listing.only(store.unloaded(_chosen(_judged(listing, choice)))), store, "batch")
+    chosen, _ = _choose(spark, capture_dir, choice)
+    _load(chosen.only(store.unloaded(captures.with_batch(chosen.names()))), store, "batch")
 
 
 def backfill(spark: SparkSession, capture_dir: str | Folder, record: RunRecord, store: Store) -> None:
@@ -78,19 +77,20 @@ def backfill(spark: SparkSession, capture_dir: str | Folder, record: RunRecord,
 
 def chosen_lines(spark: SparkSession, capture_dir: str | Folder, choice: BatchChoice) -> DataFrame:
     """The lines of the files that ``choice`` takes, with their batch and ``reading_order``. All must be readable."""
-    listing = captures.list_files(spark, capture_dir)
-    lines = listing.only(_chosen(_judged(listing, choice))).read()
-    return captures.with_batch(lines.dropna(subset="line").drop("error"))
+    chosen, _ = _choose(spark, capture_dir, choice)
+    return captures.with_batch(chosen.read().dropna(subset="line").drop("error"))
 
 
-def _judged(listing: Listing, choice: BatchChoice) -> DataFrame:
-    """Every file with its batch and its ``skip_reason``. Files are numbered only if some are to be sampled out."""
-    files = captures.list_batches(listing) if choice.step > 1 else captures.with_batch(listing.names())
-    return files.withColumn("skip_reason", choice.skip_reason())
-
-
-def _chosen(judged: DataFrame) -> DataFrame:
-    return judged.where("skip_reason IS NULL")
+def _choose(spark: SparkSession, capture_dir: str | Folder, choice: BatchChoice) -> tuple[Listing, DataFrame]:
+    """The chosen files, and a table of all with their batch and ``skip_reason``. Only sampling needs them numbered."""
+    listing = captures.list_files(spark, capture_dir)
+    if choice.step > 1:
+        files = captures.list_batches(listing)
+        chosen = listing.only(files.where(choice.skip_reason().isNull()))
+    else:
+        files = captures.with_batch(listing.names())
+        chosen = listing.where(choice.is_recent(captures.batch_key_of("file_name")))
+    return chosen, files.withColumn("skip_reason", choice.skip_reason())
 
 
 class _Intake(NamedTuple):
@@ -105,9 +105,10 @@ def _take_in(listing: Listing, *texts: str) -> _Intake:
     parsed = messages.with_post(captures.with_batch(listing.read(strict=False)), "line", COLUMNS)
     cleaned = with_clean_texts(parsed.where("id IS NOT NULL OR error IS NOT NULL"))
     rows = stage(cleaned.select("batch_key", "id", "created_at", *texts, "error"))
-    failures = rows.where("error IS NOT NULL").groupBy("batch_key").agg(F.min("error").alias("error"))
-    if failed := failures.count():
-        logger.warning("Capture files that could not be read: %d", failed)
+    errors = rows.dropna(subset="error")
+    failures = errors.groupBy("batch_key").agg(F.min("error").alias("error"))
+    if errors.count():
+        logger.warning("Capture files that could not be read: %d", failures.count())
         rows = lookup_join(rows, failures, ["batch_key"], "anti")
     return _Intake(rows.drop("error"), failures.select(captures.file_name_of("batch_key").alias("file_name"), "error"))
 

@@ -15,7 +15,7 @@ from itertools import batched
 from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.limits import READ_BYTES
@@ -64,6 +64,9 @@ class Listing:
         """Each ``file_name`` once."""
         return self.files.select("file_name").distinct()
 
+    def where(self, condition: Column) -> Self:
+        return replace(self, files=self.files.where(condition))
+
     def only(self, chosen: DataFrame) -> Self:
         """The files whose ``file_name`` is in ``chosen``."""
         return replace(self, files=checkpoint(self.files.join(chosen, "file_name", "semi")))
