@@ -49,7 +49,7 @@ class WeightPredictor:
     def predict(self, texts: pd.Series) -> np.ndarray:
         tokens = texts.reset_index(drop=True).str.lower().str.split().explode()
         rows, scores = self.terms.get_indexer(tokens), np.zeros((len(texts), 3), np.int64)
-        np.add.at(scores, tokens.index[rows >= 0], self.weights[rows[rows >= 0]])
+        np.add.at(scores, tokens.index.to_numpy()[rows >= 0], self.weights[rows[rows >= 0]])
         return np.array([NEUTRAL, POSITIVE, NEGATIVE], object)[scores.argmax(axis=1)]
 
 

@@ -153,7 +153,7 @@ def status_report(spark: SparkSession, capture_dir: str | Folder, choice: BatchC
         captures.list_batches(listing, choice.allow_suffix)
         .join(counts, "file_name")
         .withColumn("status", F.coalesce(choice.skip_reason(), F.expr(outcome), F.lit("failed")))
-        .select("file_name", "position", "batch_time", "line_count", "post_count", "status", "error")
+        .select("file_name", "position", "batch_time", "line_count", "post_count", "error", "status")
     )
 
 

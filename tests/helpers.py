@@ -142,7 +142,8 @@ def work_done(spark):
     spark._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    for stage in map(spark._jsc.sc().statusStore().lastStageAttempt, stages):
+    # In a long session Spark soon forgets the stages that it skipped, which did no work.
+    for stage in map(spark._jsc.sc().statusStore().lastStageAttempt, filter(tracker.getStageInfo, stages)):
         work.update(tasks=stage.numCompleteTasks(), rows_read=stage.inputRecords())
         work.update(shuffled_bytes=stage.shuffleWriteBytes())
 
