@@ -4,11 +4,14 @@ Every language gets a codeword, and for every bit one binary classifier over byt
 with that bit set from the others (Dietterich and Bakiri 1995). A text belongs to the language whose codeword
 costs the least loss, with each bit weighted by how reliable it is for that language (Escalera et al. 2008,
 "Loss-Weighted Decoding for Error-Correcting Output Coding"). A few wrong bits are thus outvoted.
+
+Two labels may name much the same language. A bit that has to separate those gives noise, so its margins are scaled
+down until they outvote nothing, and such twins share their chance in proportion to their numbers of texts.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,9 @@ _SMOOTHING = 0.02
 _TYPICAL_MARGIN = 2.0
 # The length, in bytes, at which a text's margins count half: a few letters prove little.
 _DOUBTFUL_BYTES = 8
+# A bit counts in full if, on at least one side, every language's mean margin is this many standard deviations.
+_CLEAR_DEVIATIONS = 3
+_LETTER = r"\pL"
 
 
 @dataclass(frozen=True)
@@ -45,6 +51,8 @@ class LanguageModel:
     classifiers: np.ndarray
     #: Like ``codewords``: how much each bit counts for each language. A row averages 1.
     reliability: np.ndarray
+    #: Each language's share of the texts among the languages that decoding takes for it; 1 if it has no twin.
+    shares: np.ndarray | float = 1.0
 
     def identify(self, docs: DataFrame, min_lead: float = 0.2) -> DataFrame:
         """Add ``lang_pred``, its ``score`` from 0 to 1, and whether the text is ``ambiguous``. Only ``text`` is read.
@@ -65,12 +73,12 @@ class LanguageModel:
         is_set = self.codewords > 0
         losses = np.logaddexp(0, -margins) @ (self.reliability * is_set).T
         losses += np.logaddexp(0, margins) @ (self.reliability * ~is_set).T
-        odds = np.exp(losses.min(axis=1, keepdims=True) - losses)
+        odds = np.exp(losses.min(axis=1, keepdims=True) - losses) * self.shares
         return odds / odds.sum(axis=1, keepdims=True)
 
     def _prediction(self, min_lead: float) -> Column:
         def predict(batch: pa.Array) -> pa.StructArray:
-            has_letter = pc.match_substring_regex(batch, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
+            has_letter = pc.match_substring_regex(batch, _LETTER).fill_null(False).to_numpy(zero_copy_only=False)
             # The last two columns stay 0: they stand for no language, and for the runner-up to an only language.
             chances = np.zeros((len(batch), len(self.languages) + 2))
             if self.languages:
@@ -85,13 +93,14 @@ class LanguageModel:
 
 
 def train(docs: DataFrame, examples_per_language: int = 20_000) -> LanguageModel:
-    """Learn from ``text`` and ``lang``. Rows with a null text, or a null or ``und`` label, are skipped.
+    """Learn from ``text`` and ``lang``. Rows whose text is null or has no letter, or whose label is null or ``und``,
+    are skipped, so a label that has only such rows is never predicted. Repeated rows count again.
 
     A language with more than ``examples_per_language`` rows is thinned to about that many, by a hash of the text.
     The examples stay on the executors; only their sums per language come back.
     """
     labelled = docs.select(valid_text().alias("text"), F.col("lang").cast("string"))
-    labelled = labelled.where(F.col("lang") != UNDETERMINED)
+    labelled = labelled.where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(_LETTER))
     sizes = dict(sorted(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} different values")
@@ -100,8 +109,7 @@ def train(docs: DataFrame, examples_per_language: int = 20_000) -> LanguageModel
 
     language = F.array_position(F.lit(list(sizes)), F.col("lang")).cast("int") - 1
     rate = F.get(F.lit([examples_per_language / size for size in sizes.values()]), language)
-    examples = labelled.where(F.col("text").isNotNull() & (uniform("text") < rate))
-    examples = examples.select("text", language.alias("language"))
+    examples = labelled.where(uniform("text") < rate).select("text", language.alias("language"))
 
     def count_ngrams(batch: pa.Array) -> np.ndarray:
         return sum(np.bincount(buckets, minlength=1 << _BUCKET_BITS) for buckets in _ngrams(batch)[0])
@@ -109,13 +117,28 @@ def train(docs: DataFrame, examples_per_language: int = 20_000) -> LanguageModel
     code = codewords(len(sizes))
     classifiers = _classifiers(_sums_by_language(examples, count_ngrams, (len(sizes), 1 << _BUCKET_BITS)), code)
 
-    def count_votes(batch: pa.Array) -> np.ndarray:
-        return np.append((_margins(batch, classifiers) > 0).sum(axis=0), len(batch))
+    def sum_margins(batch: pa.Array) -> np.ndarray:
+        margins = _margins(batch, classifiers)
+        return np.hstack([np.ones_like(margins), margins > 0, margins, margins**2]).sum(axis=0)
+
+    sums = _sums_by_language(examples, sum_margins, (len(sizes), 4 * code.shape[1]))
+    return _calibrated(sizes, code, classifiers, sums)
+
 
-    votes = _sums_by_language(examples, count_votes, (len(sizes), code.shape[1] + 1))
-    share_set = (votes[:, :-1] + 1) / (votes[:, -1:] + 2)
+def _calibrated(sizes: dict[str, int], code: np.ndarray, classifiers: np.ndarray, sums: np.ndarray) -> LanguageModel:
+    """The model, given by language and bit the number of examples, of positive margins, their sum and their squares."""
+    examples, positive, total, squares = np.hsplit(sums.astype(float), 4)
+    share_set = (positive + 1) / (examples + 2)
     accuracy = np.where(code > 0, share_set, 1 - share_set)
-    return LanguageModel(list(sizes), code, classifiers, accuracy / accuracy.mean(axis=1, keepdims=True))
+
+    mean, square = total / np.maximum(examples, 1), squares / np.maximum(examples, 1)
+    deviations = code * mean / np.sqrt(np.maximum(square - mean**2, 1e-4))
+    clarity = np.max([np.where(code == side, deviations, np.inf).min(axis=0) for side in (1, -1)], axis=0)
+    scale = (np.clip(clarity / _CLEAR_DEVIATIONS, 0, 1) ** 2).astype(np.float32)
+
+    model = LanguageModel(list(sizes), code, classifiers * scale[:, None], accuracy / accuracy.mean(axis=1)[:, None])
+    confusion, texts = model.decode(_TYPICAL_MARGIN * code * scale), np.array(list(sizes.values()))
+    return replace(model, shares=texts * confusion.diagonal() / (confusion @ texts))
 
 
 def codewords(languages: int) -> np.ndarray:
@@ -187,9 +210,9 @@ def _sums_by_language(
                 totals[language] = sum((count(texts[rows]) for rows in slices(texts)), totals.get(language, 0))
         for language, total in totals.items():
             cells = np.flatnonzero(total)
-            yield pa.record_batch({"cell": language * shape[1] + cells, "value": total[cells]})
+            yield pa.record_batch({"cell": language * shape[1] + cells, "value": total[cells].astype(float)})
 
-    cells, values = examples.mapInArrow(add, "cell long, value long").groupBy("cell").sum("value").toArrow().columns
+    cells, values = examples.mapInArrow(add, "cell long, value double").groupBy("cell").sum("value").toArrow().columns
     sums = np.zeros(shape, np.float32)
     sums.flat[cells.to_numpy()] = values.to_numpy()
     return sums

@@ -31,6 +31,7 @@ ODD_TEXTS = [
 CLASHING = (
     *("row", "document", "digest", "score", "kept", "count", "covered", "node", "size", "copies", "cut", "a.b"),
     *("found", "id", "vector", "serial", "n", "form"),
+    *("decoded", "token_ids", "n_tokens", "removed_lines", "spans", "lang_pred"),
 )
 
 

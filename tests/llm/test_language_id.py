@@ -1,5 +1,10 @@
+import math
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tagloom.llm import language_id, queries
 from tests.helpers import table_rows
@@ -52,7 +57,7 @@ def test_texts_without_letters_or_in_no_known_language_are_rejected(spark, model
     rows = by_id(model.identify(docs))
     assert [(rows[i].lang_pred, rows[i].score) for i in range(5)] == [("und", 0)] * 5
     assert rows[5].lang_pred in ALPHABETS
-    assert_columns_survive(list(rows.values()), replaced=["score"])
+    assert_columns_survive(list(rows.values()), replaced=["score", "lang_pred"])
     kept = model.keep_identified(docs.union(docs))
     assert (kept.columns, [row.doc_id for row in kept.collect()]) == (docs.columns, [6, 6])
     assert model.identify(docs.limit(0)).collect() == []
@@ -70,6 +75,57 @@ def test_models_of_one_language_or_none(spark, label, expected):
     assert [tuple(rows[i])[-3:] for i in range(2)] == [expected, ("und", 0, True)]
 
 
+def test_a_label_without_a_letter_to_learn_from_is_no_language(spark):
+    docs = documents(spark, ["some words", None, "", "12 34"], lang=["en", "xx", "yy", "zz"])
+    assert language_id.train(docs).languages == ["en"]
+
+
+def test_repeated_rows_count_again(spark):
+    docs = documents(spark, ["same words"] * 4, ids=[1] * 4, lang=["a", "b", "b", "b"])
+    assert {tuple(row)[-3:] for row in language_id.train(docs).identify(docs).collect()} == {("b", 0.75, False)}
+
+
+def test_a_second_label_for_english_sends_no_english_to_other_languages(spark, large_sample_dir):
+    docs = queries.read_table(spark, large_sample_dir, "documents").repartition(4)
+    model = language_id.train(docs.withColumn("lang", F.expr("if(lang = 'en' AND doc_id % 120 = 0, 'en-US', lang)")))
+    english = model.identify(docs.where("lang = 'en'"))
+    lost, doubted = english.selectExpr("avg(int(lang_pred NOT LIKE 'en%'))", "avg(int(ambiguous))").first()
+    assert "en-US" in model.languages and lost < 0.005 and doubted < 0.005
+
+
+def test_scores_equal_those_of_a_plain_restatement(spark):
+    def ngrams(text):
+        data = re.sub(rb"[^a-z\x80-\xff]+", b"\0", f"{text.lower()} ".encode()).lstrip(b"\0")
+        grams = ((n, data[max(0, end - n) : end]) for n in (2, 3, 4) for end in range(1, len(data) + 1))
+        return Counter((int.from_bytes(gram) + (n << 29)) * 0x9E3779B1 % 2**32 >> 15 for n, gram in grams)
+
+    def chances(text):
+        """Three distinct languages give three bits, each one language against the others, and all equally reliable."""
+        grams, losses = ngrams(text), [0.0] * 3
+        for lone, own in enumerate(profiles):
+            others = [profile for profile in profiles if profile is not own]
+
+            def mean_ratio(shares, floor=0.02 / 2**17, own=own, others=others):
+                ratios = ((own[gram] + floor) / ((others[0][gram] + others[1][gram]) / 2 + floor) for gram in shares)
+                return sum(share * math.log(ratio) for share, ratio in zip(shares.values(), ratios))
+
+            high, low = mean_ratio(own), max(map(mean_ratio, others))
+            seen = sum(count for gram, count in grams.items() if any(gram in profile for profile in profiles))
+            margin = (mean_ratio(grams) - seen * (high + low) / 2) * 4 / (high - low) / (grams.total() + 3 * 8)
+            losses = [loss + math.log1p(math.exp(-margin if n == lone else margin)) for n, loss in enumerate(losses)]
+        return [math.exp(-loss) / sum(math.exp(-other) for other in losses) for loss in losses]
+
+    labels = ["l0", "l1", "l7"] * 20
+    texts = [prose(80, seed, ALPHABETS[label]) for seed, label in enumerate(labels)]
+    counts = [sum(map(ngrams, texts[language::3]), Counter()) for language in range(3)]
+    profiles = [Counter({gram: n / total for gram, n in own.items()}) for own in counts if (total := own.total())]
+    probes = [prose(words, 99, letters) for words in (1, 40) for letters in ALPHABETS.values()] + ["¿ABC, def?"]
+    rows = by_id(language_id.train(documents(spark, texts, lang=labels)).identify(documents(spark, probes)))
+    for doc_id, expected in enumerate(map(chances, probes)):
+        assert rows[doc_id].score == pytest.approx(max(expected), abs=1e-4)
+        assert expected[labels.index(rows[doc_id].lang_pred)] == pytest.approx(max(expected), abs=1e-4)
+
+
 def test_too_many_languages_are_refused(spark):
     with pytest.raises(ValueError, match="different values"):
         language_id.train(spark.range(300).selectExpr("'words' AS text", "string(id) AS lang"))
