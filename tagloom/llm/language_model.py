@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tagloom.llm import counts, seating, token_blocks
 from tagloom.llm.counts import Entries
+from tagloom.llm.dice import Dice
 from tagloom.llm.scratch import Scratch, store
 from tagloom.llm.token_blocks import WORD_BITS, Vocabulary, bigrams_of, distinct, tokens_of
 
@@ -45,7 +46,11 @@ class Settings:
     #: Sweeps that are thrown away, and sweeps after them whose predictions are averaged.
     burn_in: int = 3
     samples: int = 3
-    #: Training tokens per shard of the model. Shards draw their own random numbers, so this is part of the model.
+    #: The tables of a dish with more customers than this are drawn from a bell curve. With ``None`` every draw is
+    #: exact, at a cost in the square of the largest count.
+    exact_customers: int | None = 512
+    #: Training tokens per shard of the model. Words and bigrams have their own random numbers, so no score depends
+    #: on this.
     shard_tokens: int = 2_000_000
     seed: int = 0
 
@@ -154,20 +159,21 @@ class _Sampler:
         """A table of each word's ``_SEATING_VALUES``, with its pace and its weight as a dish in ``draws``."""
         settings, evenly = self.settings, 1 / (self.vocabulary.size + 1)
         discount, strength = settings.parent_discount, settings.parent_strength
-        rate = evenly * seating.draw_paces(parent_tables, strength, discount, _chance(settings, sweep))
+        rate = evenly * seating.draw_paces(parent_tables, strength, discount, _dice(np.zeros(1), settings, sweep))[0]
 
         def seat(own: pa.Table, sent: pa.Table) -> pa.Table:
-            shard, (words, tallies), joined = own["part"][0].as_py(), counts.read(own, 1), counts.read(sent, 2)
+            shard, (words, tallies), joined = own["part"][0].as_py(), counts.read(own, 2), counts.read(sent, 2)
             joiners = np.zeros((len(words), 2), np.int64)
             joiners[np.searchsorted(words, joined.keys)] = joined.values
             count, (context_joiners, dish_joiners) = tallies[:, 0], joiners.T
 
-            customers, chance = count - dish_joiners, _chance(settings, sweep, 1, shard)
-            tables = seating.draw_tables(customers, np.full(len(words), rate), discount, chance)
+            customers, rates = count - dish_joiners, np.full(len(words), rate)
+            dice = _dice(tallies[:, 1], settings, sweep, 1)
+            tables = seating.draw_tables(customers, rates, discount, dice.turned(0), settings.exact_customers)
             # Tables not yet opened add a share with this mean, and the variance that the process gives it.
-            unopened = chance.gamma(rate / (1 - discount), 1 - discount, len(words))
-            weights = chance.gamma(customers - discount * tables) + unopened
-            paces = seating.draw_paces(count - context_joiners, settings.strength, settings.discount, chance)
+            unopened = dice.turned(1).gamma(rate / (1 - discount)) * (1 - discount)
+            weights = dice.turned(2).gamma(customers - discount * tables) + unopened
+            paces = seating.draw_paces(count - context_joiners, settings.strength, settings.discount, dice.turned(3))
 
             columns = counts.as_columns(shard, Entries(words, np.column_stack([joiners, tables])))
             draws = counts.pack(np.column_stack([paces, weights]).astype(np.float32).view(np.uint32))
@@ -188,9 +194,12 @@ class _Sampler:
             paces, weights = draws.astype(np.uint32).view(np.float32).astype(float).T
             places, customers, sampled = (counts.matrix(row[name], 1)[:, 0] for name in _BY_BIGRAM)
             contexts, dishes = places.reshape(2, -1)
-            chance = _chance(settings, sweep, 2, row["part"][0].as_py())
+            # The number of a word depends on the shards, but what was drawn for it does not, and tells it apart.
+            marks = Dice(draws[:, 0] << 32 | draws[:, 1])
+            dice = _dice(marks.turned(0).keys[contexts] + marks.turned(1).keys[dishes], settings, sweep, 2)
             rates = paces[contexts] * weights[dishes] / parent.weight
-            joiners = customers - seating.draw_tables(customers, rates, settings.discount, chance)
+            tables = seating.draw_tables(customers, rates, settings.discount, dice, settings.exact_customers)
+            joiners = customers - tables
             sampled += joiners * (sweep > settings.burn_in)
             changed = {"values": counts.pack(_by_word(joiners, places, len(draws))), "sampled": counts.pack(sampled)}
             return pa.record_batch(dict(zip(row.column_names, row.columns)) | changed).drop_columns("answers")
@@ -206,8 +215,8 @@ class _Sampler:
 
         def combine(rows: pa.Table) -> pa.Table:
             rows = rows.sort_by("sample")
-            tallies, seatings = counts.matrix(rows["values"][:1], 1), counts.matrix(rows["values"][1:], _SEATING_VALUES)
-            values = counts.pack(np.hstack([tallies, *np.vsplit(seatings, len(rows) - 1)]))
+            tallies, seatings = counts.matrix(rows["values"][:1], 2), counts.matrix(rows["values"][1:], _SEATING_VALUES)
+            values = counts.pack(np.hstack([tallies[:, :1], *np.vsplit(seatings, len(rows) - 1)]))
             return rows.select(["part", "keys"])[:1].append_column("values", values)
 
         tables = enumerate([self.word_counts, *samples])
@@ -281,6 +290,6 @@ def _by_word(joiners: np.ndarray, places: np.ndarray, words: int) -> np.ndarray:
     return np.column_stack([np.bincount(side, joiners, words) for side in places.reshape(2, -1)]).astype(np.int64)
 
 
-def _chance(settings: Settings, *place: int) -> np.random.Generator:
-    """Random numbers that depend only on the seed and on where they are used, so that a retried task repeats them."""
-    return np.random.default_rng([settings.seed, *place])
+def _dice(keys: np.ndarray, settings: Settings, *place: int) -> Dice:
+    """Random numbers that depend only on the keys, the seed and where they are used, so a retried task repeats them."""
+    return Dice(keys).turned(settings.seed, *place)

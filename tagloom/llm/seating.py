@@ -10,33 +10,39 @@ which no task ever needs a whole restaurant.
 
 import numpy as np
 
-# Up to this many customers the chance of every number of tables is worked out; beyond, their bell curve is used.
-_TABULATED_CUSTOMERS = 512
+from tagloom.llm.dice import Dice
 
 
-def draw_paces(tables: np.ndarray | int, strength: float, discount: float, chance: np.random.Generator) -> np.ndarray:
+def draw_paces(tables: np.ndarray | int, strength: float, discount: float, dice: Dice) -> np.ndarray:
     """For restaurants with the given numbers of tables, ``discount`` times their pace."""
-    return discount * chance.gamma(strength / discount + tables)
+    return discount * dice.gamma(strength / discount + tables)
 
 
-def draw_tables(customers: np.ndarray, rates: np.ndarray, discount: float, chance: np.random.Generator) -> np.ndarray:
-    """For each dish, a number of tables ``t`` with a chance in proportion to ``S(customers, t) * rate ** t``."""
-    tables, rates = np.minimum(customers, 1), np.maximum(rates, np.finfo(float).tiny)
-    order = np.argsort(np.minimum(customers, _TABULATED_CUSTOMERS + 1).astype(np.int16), kind="stable")
-    bounds = np.searchsorted(customers[order], np.arange(_TABULATED_CUSTOMERS + 2))
+def draw_tables(
+    customers: np.ndarray, rates: np.ndarray, discount: float, dice: Dice, exact_customers: int | None = None
+) -> np.ndarray:
+    """For each dish, a number of tables ``t`` with a chance in proportion to ``S(customers, t) * rate ** t``.
+
+    Working out every chance takes time in the square of the most customers. For dishes with more than
+    ``exact_customers``, if that is given, a bell curve with the distribution's mean and variance stands in.
+    """
+    tables, rates, most = np.minimum(customers, 1), np.maximum(rates, np.finfo(float).tiny), customers.max(initial=1)
+    tabulated = int(most if exact_customers is None else np.clip(exact_customers, 1, most))
+    order = np.argsort(np.minimum(customers, tabulated + 1).astype(np.min_scalar_type(tabulated + 1)), kind="stable")
+    bounds = np.searchsorted(customers[order], np.arange(tabulated + 2))
 
     log_stirling = np.zeros(1)
-    for count in range(2, min(customers.max(initial=0), _TABULATED_CUSTOMERS) + 1):
+    for count in range(2, tabulated + 1):
         joining = log_stirling + np.log(count - 1 - discount * np.arange(1, count))
         log_stirling = np.logaddexp(np.append(-np.inf, log_stirling), np.append(joining, -np.inf))
         if len(dishes := order[bounds[count] : bounds[count + 1]]):
             log_odds = log_stirling[:, None] + np.outer(np.arange(count), np.log(rates[dishes]))
             running = np.exp(log_odds - log_odds.max(axis=0)).cumsum(axis=0)
-            tables[dishes] = 1 + (running < chance.random(len(dishes)) * running[-1]).sum(axis=0)
+            tables[dishes] = 1 + (running < dice.take(dishes).uniform() * running[-1]).sum(axis=0)
 
     crowded = order[bounds[-1] :]
     mean, variance = _moments(customers[crowded], rates[crowded], discount)
-    tables[crowded] = np.clip(np.rint(chance.normal(mean, np.sqrt(variance))), 1, customers[crowded])
+    tables[crowded] = np.clip(np.rint(mean + np.sqrt(variance) * dice.take(crowded).normal()), 1, customers[crowded])
     return tables
 
 

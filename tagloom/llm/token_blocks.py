@@ -45,14 +45,16 @@ class Vocabulary:
     bigram_shards: int
 
     def counts_by_number(self) -> DataFrame:
-        """A ``counts`` table from the number of a word to its count."""
+        """A ``counts`` table from the number of a word to its count and 32 bits of its hash."""
 
         def by_number(row: pa.RecordBatch) -> Entries:
-            values = counts.matrix(row["values"], 2)
+            hashes = (counts.keys_of(row) >> 32).astype(np.int64)
+            values = np.column_stack([counts.matrix(row["values"], 2), hashes])
             values = values[np.argsort(values[:, 0])[np.count_nonzero(values[:, 0] == 0) :]]
             return Entries(values[:, 0].astype(np.uint64), values[:, 1:])
 
-        return counts.add_up(counts.deal(self.table.select("part", "values"), by_number, self.shards), 1, self.shards)
+        dealt = counts.deal(self.table.select("part", "keys", "values"), by_number, self.shards)
+        return counts.add_up(dealt, 2, self.shards)
 
 
 def learn_vocabulary(

@@ -2,6 +2,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 from unittest import mock
 
 import numpy as np
@@ -11,11 +12,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tagloom.llm import counts, language_model, queries, seating
+from tagloom.llm.dice import Dice
 from tagloom.llm.language_model import Settings
 from tests.helpers import table_rows
 from tests.llm.documents import ODD_TEXTS, by_id, documents, with_clashing_columns, words_of
 
 QUICK = Settings(burn_in=1, samples=2)
+DICE = Dice(np.arange(20_000))
 
 
 def tokens_of(text):
@@ -43,11 +46,11 @@ def assert_counts_equal_brute_force(rows, texts, training_texts):
 
 def exact_table_chances(customers, rate, discount):
     """By following every way in which the customers, one after the other, can open a table or join one."""
-    chances = np.array([0.0, 1.0])
+    logs = np.array([-np.inf, 0.0])
     for seated in range(1, customers):
-        chances = np.append(chances * (seated - discount * np.arange(seated + 1)), 0) + np.append(0, chances * rate)
-        chances /= chances.sum()
-    return chances
+        joining, opening = logs + np.log(seated - discount * np.arange(seated + 1)), logs + math.log(rate)
+        logs = np.logaddexp(np.append(joining, -np.inf), np.append(-np.inf, opening))
+    return np.exp(logs - np.logaddexp.reduce(logs))
 
 
 @given(st.lists(st.lists(st.integers(0, 2**64 - 1))), st.booleans())
@@ -60,23 +63,41 @@ def test_packing_makes_a_round_trip(groups, ascending):
 
 @pytest.mark.parametrize("customers, rate", [(1, 1), (2, 0.3), (7, 1), (60, 8), (512, 40), (600, 40), (600, 2000)])
 def test_tables_are_drawn_with_their_exact_mean_and_spread(customers, rate):
-    drawn = seating.draw_tables(np.full(20_000, customers), np.full(20_000, rate), 0.8, np.random.default_rng(0))
+    drawn = seating.draw_tables(np.full(20_000, customers), np.full(20_000, rate), 0.8, DICE, exact_customers=512)
     chances, tables = exact_table_chances(customers, rate, 0.8), np.arange(customers + 1)
     mean = chances @ tables
     assert drawn.mean() == pytest.approx(mean, rel=0.02)
     assert drawn.std() == pytest.approx(math.sqrt(chances @ (tables - mean) ** 2), rel=0.05)
 
 
+@pytest.mark.parametrize("exact_customers, distance", [(None, 0.015), (512, 0.03)])
+@pytest.mark.parametrize("rate", [300, 3000])
+def test_the_tables_of_a_large_dish_have_their_exact_distribution(exact_customers, distance, rate):
+    pieces = (DICE.take(some) for some in np.arange(20_000).reshape(10, -1))
+    drawn = [seating.draw_tables(np.full(2000, 3000), np.full(2000, rate), 0.85, d, exact_customers) for d in pieces]
+    shares = np.bincount(np.concatenate(drawn), minlength=3001) / 20_000
+    assert np.abs((shares - exact_table_chances(3000, rate, 0.85)).cumsum()).max() < distance
+
+
+@pytest.mark.parametrize("shape", [0.15, 1, 12.5, 1e6])
+def test_dice_draw_gamma_numbers_of_their_own_whatever_others_are_thrown_with_them(shape):
+    drawn, expected = DICE.gamma(shape), np.random.default_rng(0).gamma(shape, size=200_000)
+    assert np.abs(np.searchsorted(np.sort(expected), np.sort(drawn)) / 200_000 - DICE.keys / 20_000).max() < 0.015
+    assert DICE.take(np.arange(70, 7, -3)).gamma(shape) == pytest.approx(drawn[70:7:-3])
+    assert abs(np.corrcoef(drawn, DICE.turned(5).gamma(shape))[0, 1]) < 0.03
+
+
 def test_paces_and_tables_in_turn_sample_the_restaurants_posterior():
     customers, parent, strength, discount = np.array([4, 3]), np.array([0.2, 0.5]), 1.5, 0.6
     first, second = (exact_table_chances(count, share, discount) for count, share in zip(customers, parent))
     opening = np.array([math.prod(strength + discount * k for k in range(1, tables)) for tables in range(8)])
     exact = np.outer(first, second) * opening[np.add.outer(range(5), range(4))]
 
-    chance, tables = np.random.default_rng(0), np.ones((20_000, 2), int)
-    for _ in range(15):
-        rates = seating.draw_paces(tables.sum(axis=1), strength, discount, chance)[:, None] * parent
-        tables = seating.draw_tables(np.tile(customers, len(tables)), rates.ravel(), discount, chance).reshape(-1, 2)
+    tables = np.ones((20_000, 2), int)
+    for sweep in range(15):
+        rates = seating.draw_paces(tables.sum(axis=1), strength, discount, DICE.turned(sweep, 0))[:, None] * parent
+        dice = Dice(np.arange(tables.size)).turned(sweep, 1)
+        tables = seating.draw_tables(np.tile(customers, len(tables)), rates.ravel(), discount, dice).reshape(-1, 2)
     shares = np.bincount(tables @ [4, 1], minlength=20) / len(tables)
     assert shares == pytest.approx(exact.ravel() / exact.sum(), abs=0.01)
 
@@ -111,9 +132,10 @@ def test_the_probabilities_of_all_texts_add_up_to_one(spark):
     assert empty[0] + (single @ np.linalg.inv(np.eye(4) - onward)).sum() == pytest.approx(1)
 
 
-def test_scores_do_not_depend_on_partitioning_or_ids(spark, model, partitioned):
+def test_scores_depend_neither_on_partitioning_nor_on_shards_nor_on_ids(spark, model, partitioned):
     docs = documents(spark, TRAINING, ids=[None, 7] * (len(TRAINING) // 2)).repartition(5)
-    again, before = language_model.train_and_score(docs, F.lit(True), QUICK), model.score(docs)
+    more_shards = replace(QUICK, shard_tokens=9000)
+    again, before = language_model.train_and_score(docs, F.lit(True), more_shards), model.score(docs)
     assert np.sort(again.toArrow()["score"]) == pytest.approx(np.sort(before.toArrow()["score"]))
 
 
