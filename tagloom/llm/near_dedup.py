@@ -5,22 +5,24 @@
 3. Every candidate goes to the *block* of the best-connected node that it shares a bucket with, its *home*. A
    task takes a block's texts and links all that are similar. A home with many followers is cut into slices,
    and each slice gets a copy of the home, so a crowd of copies is settled at a cost in proportion to its size.
-4. A bucket that spans several blocks and still holds several groups is *open*. Its members meet in further
-   blocks, slice against slice, so every pair in a bucket is either compared or known to be connected.
+4. A bucket that spans several blocks and still holds several groups is *open*. Two of its members can be similar
+   only if they share one of their rarest shingles (Xiao et al. 2008, "Efficient Similarity Joins for Near
+   Duplicate Detection"). Those that do meet in further blocks, slice against slice. So every pair in a bucket is
+   compared, known to be connected, or known to differ too much.
 
-No pair of documents ever becomes a row, and no bucket is capped. A huge bucket of documents that resemble each
-other without being duplicates does cost the square of its number of slices, spread over as many tasks.
+No pair of documents ever becomes a row, and no bucket is capped. Pages that share a template and are otherwise their
+own fill huge buckets, but share no rare shingle and never meet.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions.columns import bucket_of
-from tagloom.functions.matrices import as_array, as_vectors
+from tagloom.functions.matrices import as_array, as_lists, as_vectors
 from tagloom.llm import minhash
 from tagloom.llm.components import LINK, components, merge_shared_ids
 from tagloom.llm.frames import attach, document_key, enclose, join_aggregate, one_row_each
@@ -44,7 +46,8 @@ def find_near_duplicates(
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` (the least id it can reach by links) and ``kept``.
 
     A document is kept if it is that least one. One without words, or with a null text or a null id, links with
-    nothing and is kept. Rows that share an id are one document with the links of all of them.
+    nothing and is kept. Rows that share an id are one document with the links of all of them. No rows give no rows.
+    A text of any length is compared in full; a task holds some tens of bytes for each of its words.
     """
     return _groups(docs, similarity, block_shingles).drop("document")
 
@@ -70,9 +73,11 @@ def _groups(docs: DataFrame, similarity: Similarity, block_shingles: int) -> Dat
         members = sketches.where(can_link).select("doc_id", "set_id")
         joined = merge_shared_ids(search.connect(nodes), members, nodes.select("node", "set_id"))
         named = nodes.join(joined, "node", "left").select("set_id", F.coalesce("component", "node").alias("least"))
-        component = F.when(can_link, F.col("least")).otherwise(F.col("doc_id"))
-        verdict = component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
-        return store(sketches.join(named, "set_id", "left").select("document", "doc_id", "n_shingles", *verdict))
+        # All texts without words have the same set, which would be a hot key of the join.
+        alone = sketches.where(~can_link).withColumn("least", F.col("doc_id"))
+        rows = sketches.where(can_link).join(named, "set_id").unionByName(alone)
+        verdict = "least AS component_id", "least <=> doc_id AS kept"
+        return store(rows.selectExpr("document", "doc_id", "n_shingles", *verdict))
 
 
 class _Search:
@@ -106,7 +111,7 @@ class _Search:
         labelled = candidates.join(joined, "node", "left").withColumn("label", F.coalesce("component", "node"))
         members = labelled.select("node", "weight", "home", "label", block, F.explode("buckets").alias("bucket"))
         unsettled = self.scratch.store(_in_open_buckets(members))
-        if unsettled.isEmpty():
+        if unsettled.isEmpty() or (unsettled := self._by_rare_shingles(unsettled, texts)).isEmpty():
             return joined
         return components(joined.toDF("node", "other").union(self._links(self._meetings(unsettled), texts)))
 
@@ -140,8 +145,40 @@ class _Search:
         texts = self.docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string"))
         return self.scratch.store(attach(texts, candidates.select("node"), "node", "semi").distinct())
 
+    def _by_rare_shingles(self, unsettled: DataFrame, texts: DataFrame) -> DataFrame:
+        """The nodes that may be similar to one of another label, with the shingles that say so as ``clues``.
+
+        Let all sets be ordered by how rare their shingles are. Two similar ones then share a shingle that is in the
+        *prefix* of the larger, all but as many as it must share, and in the shorter *core* of the smaller.
+        """
+        size, percent = self.similarity.shingle_words, self.similarity.percent
+
+        def shingles(batch: pa.Array) -> pa.ListArray:
+            sets = minhash.shingle_sets(batch, size)
+            return as_lists(pa.array(sets.hashes.view(np.int64)), sets.sizes)
+
+        own = attach(texts, unsettled.select("node", "label"), "node").withColumn("content", F.xxhash64("text"))
+        sets = own.withColumn("shingles", text_function(shingles, "array<long>", F.col("text"))).drop("text")
+        sets = self.scratch.store(sets.withColumn("size", F.size("shingles").cast("long")))
+        held = sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
+        holders = F.count("*").alias("holders"), (F.min("label") < F.max("label")).alias("is_shared")
+        rarity = self.scratch.store(held.groupBy("shingle").agg(*holders).where("is_shared").drop("is_shared"))
+
+        # Shingles of a single label come first and link nothing new, so places are counted from the end.
+        from_end = Window.partitionBy("node", "content").orderBy(F.desc("holders"), "shingle")
+        ranked = attach(held, rarity, "shingle").withColumn("from_end", F.row_number().over(from_end).cast("long"))
+        in_core = F.expr(f"{100 + percent} * from_end >= {2 * percent} * size AS in_core")
+        prefixes = ranked.where(f"100 * from_end >= {percent} * size").select("node", "label", "shingle", in_core)
+        prefixes = self.scratch.store(prefixes)
+        self.scratch.drop(sets)
+        may_link = (F.max("in_core") & (F.min("label") < F.max("label"))).alias("may_link")
+        telling = join_aggregate(prefixes, prefixes.groupBy("shingle").agg(may_link).where("may_link"), "shingle")
+        clues = telling.groupBy("node").agg(F.collect_set(F.struct("shingle", "in_core")).alias("clues"))
+        return self.scratch.store(unsettled.join(clues, "node"))
+
     def _meetings(self, unsettled: DataFrame) -> DataFrame:
-        """``block, node, label`` such that any two nodes of different labels in an open bucket share a block.
+        """``block, node, label`` such that two nodes of different labels share a block if one has a clue in its core
+        that the other has too.
 
         Nodes travel in *parties*. A label that fills several slices is a party of its own, whose slices need not
         meet each other. All other nodes are in the party of their home.
@@ -149,12 +186,16 @@ class _Search:
         labels = unsettled.groupBy("label").agg((self._slices_needed() > 1).alias("is_linked"))
         party = F.struct("is_linked", F.expr("if(is_linked, label, home) AS name"))
         in_parties = join_aggregate(unsettled, labels, "label").withColumn("party", party)
-        members = self.scratch.store(self._sliced(in_parties, "party")).withColumn("bucket", F.explode("buckets"))
-
-        hosts = members.selectExpr("bucket", "party AS host", "slices AS host_slices").distinct()
-        visits = members.join(hosts, "bucket").where("party != host OR NOT party.is_linked")
-        visits = visits.select("node", "weight", "label", "party", "slice", "host", "host_slices").distinct()
-        visits = visits.withColumn("host_slice", F.explode(F.sequence(F.lit(0), F.col("host_slices") - 1)))
+        members = self.scratch.store(self._sliced(in_parties, "party")).select("*", F.inline("clues"))
+
+        # A linked party has much the same clues in all its slices, so it is listed once, for all of them.
+        reach = "if(party.is_linked, 0, slice) AS first", "if(party.is_linked, slices - 1, slice) AS last"
+        hosts = members.selectExpr("shingle", "in_core AS is_host_core", "party AS host", *reach).distinct()
+        from_cores = members.where("in_core").join(hosts, "shingle")
+        to_cores = members.where("NOT in_core").join(hosts.where("is_host_core"), "shingle")
+        visits = from_cores.union(to_cores).where("party != host OR NOT party.is_linked")
+        visits = visits.select("node", "weight", "label", "party", "slice", "host", "first", "last").distinct()
+        visits = visits.withColumn("host_slice", F.explode(F.sequence("first", "last")))
         meeting = F.sort_array(F.array(F.xxhash64("party", "slice"), F.xxhash64("host", "host_slice")))
         seats = self.scratch.store(visits.select("node", "weight", "label", meeting.alias("meeting")))
         return seats.select(bucket_of(self._blocks_for(seats), "meeting").alias("block"), "node", "label").distinct()
@@ -176,8 +217,7 @@ class _Search:
 
 
 def _in_open_buckets(members: DataFrame) -> DataFrame:
-    """The nodes of the buckets that span several blocks and several labels, each with those ``buckets``."""
+    """The nodes of the buckets that span several blocks and several labels."""
     is_open = (F.min("block") < F.max("block")) & (F.min("label") < F.max("label"))
     buckets = members.groupBy("bucket").agg(is_open.alias("is_open")).where("is_open")
-    unsettled = join_aggregate(members, buckets, "bucket", "semi")
-    return unsettled.groupBy("node", "weight", "home", "label").agg(F.collect_list("bucket").alias("buckets"))
+    return join_aggregate(members, buckets, "bucket", "semi").select("node", "weight", "home", "label").distinct()
