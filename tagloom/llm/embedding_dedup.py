@@ -6,12 +6,14 @@ audits its recall against brute force and widens its beam until the audit passes
 precision, and returns only link counts and a spanning forest, never the pairs.
 
 Querying every shard costs the number of vectors times the number of shards, so make shards as large as a task
-can hold two of.
+can hold two of. The meetings take place in waves, each saved before the next, so the shuffle never holds more than
+six copies of a vector and a lost executor costs one wave.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,8 @@ from tagloom.llm.small_world import SmallWorld
 _NODE = "node long, lot long"
 _GRAPH = f"shard int, dimensions int, {_NODE}, copies long, vector array<double>, place long, neighbours array<int>"
 _FINDS = f"{_NODE}, other long, linked long"
+# Shards stand in a ring. In one wave, each meets those at this many different distances, on both sides.
+_DISTANCES_PER_WAVE = 3
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
@@ -53,7 +57,8 @@ def find_similar_vectors(embeddings: DataFrame, search: Search = Search()) -> Da
     ``n_links`` counts the other rows linked directly, a repeated row among them; ``component_id`` is the least id
     reachable, and ``kept`` marks that one. A row links with nothing if its id is null, or its vector is null, empty,
     zero or holds a null or non-finite number. Vectors of different lengths never link. Different vectors under
-    one id each count their own links, and are in one group.
+    one id each count their own links, and are in one group. No rows give no rows. Vectors of any length are compared
+    in full; a task holds two shards in double precision, so lower ``shard_vectors`` for long ones.
     """
     vector = F.col("embedding").cast("array<double>")
     is_finite = F.forall(vector, lambda number: F.coalesce(F.abs(number) < math.inf, F.lit(False)))
@@ -66,7 +71,9 @@ def find_similar_vectors(embeddings: DataFrame, search: Search = Search()) -> Da
         nodes = scratch.store(rows.dropna(subset="digest").groupBy("digest").agg(*per_node))
         nodes = nodes.withColumn("lot", F.col("digest.low"))
         shards = max(search.min_shards, math.ceil(nodes.count() / search.shard_vectors))
-        finds = scratch.store(_meet(scratch.store(_graphs(nodes, shards, search)), shards, search))
+        graphs = scratch.store(_graphs(nodes, shards, search))
+        waves = batched(range(shards // 2 + 1), _DISTANCES_PER_WAVE)
+        finds = scratch.store_together(_meet(graphs, shards, distances, search) for distances in waves)
 
         counts = finds.groupBy("node", "lot").agg(F.sum("linked").alias("linked"))
         members = rows.dropna(subset="digest").select("vec_id", "digest")
@@ -75,7 +82,9 @@ def find_similar_vectors(embeddings: DataFrame, search: Search = Search()) -> Da
         n_links = F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("linked")
         component = F.coalesce("component", "node", "vec_id")
         verdict = component.alias("component_id"), component.eqNullSafe(F.col("vec_id")).alias("kept")
-        return store(rows.join(known, "digest", "left").select("vec_id", n_links.alias("n_links"), *verdict))
+        # All rows that cannot link have a null digest, which would be a hot key of the join.
+        everyone = members.join(known, "digest").unionByName(rows.where("digest IS NULL"), allowMissingColumns=True)
+        return store(everyone.select("vec_id", n_links.alias("n_links"), *verdict))
 
 
 def _graphs(nodes: DataFrame, shards: int, search: Search) -> DataFrame:
@@ -94,7 +103,7 @@ def _graphs(nodes: DataFrame, shards: int, search: Search) -> DataFrame:
     return dealt.repartitionById(shards, "shard").groupBy("shard", "dimensions").applyInArrow(build, _GRAPH)
 
 
-def _meet(graphs: DataFrame, shards: int, search: Search) -> DataFrame:
+def _meet(graphs: DataFrame, shards: int, distances: Sequence[int], search: Search) -> DataFrame:
     """For each node with links in a meeting: the rows ``linked`` to it there, and the ``other`` node of its group."""
 
     def meet(table: pa.Table) -> pa.Table:
@@ -109,10 +118,13 @@ def _meet(graphs: DataFrame, shards: int, search: Search) -> DataFrame:
         finds = pa.table({"node": table["node"], "lot": table["lot"], "other": least[roots], "linked": linked})
         return finds.filter(linked > 0)
 
-    guests = graphs.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    low, high = F.least("shard", "partner"), F.greatest("shard", "partner")
-    seated = guests.withColumn("meeting", (high * (high + 1) / 2).cast("int") + low)
-    spread = seated.repartitionById(shards * (shards + 1) // 2, "meeting")
+    # A meeting is named by the shard that has its partner ahead in the ring; by the smaller if both have.
+    ahead, behind = (F.pmod(F.col("shard") + way * F.col("distance"), shards) for way in (1, -1))
+    guests = graphs.select("*", F.posexplode(F.lit(list(distances))).alias("turn", "distance"))
+    guests = guests.withColumn("partner", F.explode(F.array_distinct(F.array(ahead, behind))))
+    host = F.when(ahead == behind, F.least("shard", "partner")).when(F.col("partner") == ahead, F.col("shard"))
+    seated = guests.withColumn("meeting", F.col("turn") * shards + host.otherwise(F.col("partner")))
+    spread = seated.drop("turn", "distance").repartitionById(shards * len(distances), "meeting")
     return spread.groupBy("meeting", "dimensions").applyInArrow(meet, _FINDS)
 
 

@@ -1,14 +1,15 @@
 import math
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from tagloom.functions.matrices import unit_rows
-from tagloom.llm import embedding_dedup, queries, queries_sql
+from tagloom.llm import embedding_dedup, queries, queries_sql, scratch
 from tagloom.llm.embedding_dedup import Search
 from tagloom.llm.small_world import SmallWorld
-from tests.helpers import assert_same_table, tuples
-from tests.llm.documents import by_id, run_sql, with_clashing_columns
+from tests.helpers import assert_same_table, tuples, work_done
+from tests.llm.documents import by_id, least_reachable, run_sql, with_clashing_columns
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -47,6 +48,39 @@ def test_audits_widen_a_beam_that_is_too_narrow(spark, wanted, least, most):
     assert least <= found.sum() / truth.sum() <= most
 
 
+def planted(count, dimensions):
+    """Vectors of which some have a near copy, and a near copy of that; and the rows that brute force gives."""
+    chance = np.random.default_rng(2)
+    apart = chance.normal(size=(count, dimensions))
+    drift = 0.25 * chance.normal(size=(2, count // 4, dimensions)).cumsum(axis=0)
+    vectors = np.vstack([apart, *(apart[: count // 4] + drift)]).astype(np.float32).astype(float)
+    links = unit_rows(vectors) @ unit_rows(vectors).T >= 0.95
+    least = least_reachable(range(len(vectors)), np.argwhere(links).tolist())
+    return list(enumerate(vectors.tolist())), [(n, links[n].sum() - 1, least[n], least[n] == n) for n in least]
+
+
+def test_planted_links_between_wide_vectors_equal_brute_force(spark, tmp_path):
+    rows, expected = planted(60, 3000)
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    assert tuples(queries.embedding_groups(spark, str(tmp_path))) == expected
+
+
+def test_more_shards_make_no_shuffle_larger_and_lose_no_link(spark):
+    (rows, expected), store, shuffles = planted(400, 64), scratch.store, {}
+
+    def measured(*arguments):
+        with work_done(spark) as work:
+            stored = store(*arguments)
+        shuffles[shards] = max(shuffles.get(shards, 0), work["shuffled_bytes"])
+        return stored
+
+    for shards in (5, 16):
+        with mock.patch.object(scratch, "store", measured):
+            found = embedding_dedup.find_similar_vectors(spark.createDataFrame(rows, SCHEMA), Search(min_shards=shards))
+        assert tuples(found) == expected
+    assert shuffles[16] < 1.4 * shuffles[5]
+
+
 def test_repeated_rows_null_ids_and_huge_numbers(spark):
     rows = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (None, [1.0, 2.0]), (2, [1e200, 2e200])]
     found = embedding_dedup.find_similar_vectors(spark.createDataFrame(rows, SCHEMA))
