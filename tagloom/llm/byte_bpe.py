@@ -56,7 +56,7 @@ class Tokenizer:
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add the ``token_ids`` of each whole ``text``. No string is special, and repeated rows stay.
 
-        A null or empty text has no tokens. Bytes that are not UTF-8 are encoded as U+FFFD.
+        A null or empty text has no tokens. Bytes that are not UTF-8 are encoded as U+FFFD. No rows give no rows.
         """
         return docs.withColumn("token_ids", text_function(self.encode_batch, "array<int>", valid_text()))
 

@@ -21,7 +21,7 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     go with the window. Earlier means in a document with a smaller ``doc_id`` or higher up in the same one.
     Null ids come first, and different texts with one id are ordered by their hash. Repeated rows are one
     document and get equal results. A text with too few lines stays as it is, null too; one that loses all
-    its lines becomes empty.
+    its lines becomes empty. No rows give no rows.
     """
     with Scratch(docs.sparkSession) as scratch:
         later = later_occurrences(scratch.store(_windows(docs, window_lines)))

@@ -40,7 +40,7 @@ def plan_mix(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     ``target`` is the number of words wanted from the source, and ``taken`` is ``size`` times ``copies``. Documents
     are laid out by size, so a source misses its target by less than its longest document. Ties are ordered by a
     seeded hash, so reruns agree. A null source is a source of its own. A document without words, or with a null
-    text, is never taken. Repeated rows count again, and ids may be null.
+    text, is never taken. Repeated rows count again, and ids may be null. No rows give no rows.
     """
     columns = "document.doc_id", "origin.source", "size", "source_size", "target", "copies"
     return _plan(docs, mixture).select(*columns, F.expr("size * copies AS taken"))

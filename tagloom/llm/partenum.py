@@ -99,7 +99,7 @@ def _halved(entries: DataFrame) -> DataFrame:
 
 
 def _verified(entries: DataFrame) -> DataFrame:
-    """The near pairs within each bucket. Both sides of the join are the same rows, so they are shuffled once."""
+    """The near pairs within each bucket. Two shorter words are compared in the buckets of their own length."""
     sides = entries.select("bucket", "word", (F.length("word") == F.col("size")).alias("is_full"))
     pairs = sides.join(sides.toDF("bucket", "other", "other_is_full").hint("merge"), "bucket")
     is_near = "word < other AND (is_full OR other_is_full) AND levenshtein(word, other, 1) = 1"

@@ -52,6 +52,7 @@ def judge(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     - ``failed_rule``: the first rule broken, or null. ``kept``: none is broken.
 
     A null text is an empty one: all its measures are 0 and it fails ``min_words``. Repeated rows get equal results.
+    No rows give no rows.
     """
     limits = rules.coverage_limits
     returns = ", ".join([*(f"{name} long" for name in _COUNTS), *(f"{name} double" for name in limits)])

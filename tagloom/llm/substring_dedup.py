@@ -47,7 +47,7 @@ def remove_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -
     ``removed_words`` counts their words. Of a passage shorter than a window, the words outside its outermost cuts
     stay. Earlier means in a document with a smaller ``doc_id`` or further up in the same one. Null ids come
     first, and different texts with one id are ordered by their hash. Repeated rows are one document and get
-    equal results. Null, empty and very short texts stay as they are.
+    equal results. Null, empty and very short texts stay as they are. No rows give no rows.
     """
     chunks = text_function(lambda batch: _digests(Texts(batch), chunking), _CHUNKS, F.col("text"))
     with Scratch(docs.sparkSession) as scratch:

@@ -86,7 +86,7 @@ def test_every_row_makes_the_round_trip_with_its_other_columns(spark):
     docs = with_clashing_columns(documents(spark, texts, ids=[None] * len(texts)))
     rows = tokenizer.decode(tokenizer.encode(docs)).collect()
     assert sorted(row.decoded for row in rows) == sorted((text or "").encode() for text in texts)
-    assert_columns_survive(rows)
+    assert_columns_survive(rows, replaced=["token_ids", "decoded"])
     assert sorted(map(str, tokenizer.round_trip(docs).collect())) == sorted(map(str, rows))
     assert tokenizer.decode(tokenizer.encode(docs.limit(0))).collect() == []
 

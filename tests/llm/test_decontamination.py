@@ -77,9 +77,9 @@ def test_every_suffix_gets_its_longest_match_and_all_places_of_that(texts, patte
 @pytest.mark.parametrize("overlap", [Overlap(), SMALL_PIECES], ids=["whole", "in shards and portions"])
 def test_hits_and_items_equal_brute_force(spark, planted, overlap):
     items, texts = planted
-    docs = with_clashing_columns(documents(spark, texts, spans=["replaced"] * len(texts)))
+    docs = with_clashing_columns(documents(spark, texts))
     rows = by_id(decontamination.mark_contamination(docs, benchmark_of(spark, items), overlap))
-    assert_columns_survive(list(rows.values()))
+    assert_columns_survive(list(rows.values()), replaced=["spans"])
     for doc_id, text in enumerate(texts):
         row = rows[doc_id]
         hits = [place for span in row.spans for place in range(*span)]

@@ -3,8 +3,11 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from tagloom.functions.columns import uniform
 from tagloom.llm import mixing, queries
+from tagloom.llm.frames import document_key
 from tagloom.llm.mixing import Mixture
 from tests.helpers import table_rows, tuples
 from tests.llm.documents import ODD_TEXTS, assert_columns_survive, documents, with_clashing_columns, words_of
@@ -54,6 +57,16 @@ def test_every_source_comes_near_its_target(plan, skewed):
     assert_sound_plan(plan.collect(), *skewed)
 
 
+def test_a_document_is_taken_once_for_every_whole_number_that_falls_on_it(spark, plan, skewed):
+    draws = F.xxhash64(F.lit(0), document_key("source")), uniform(F.lit(0), F.struct("source"))
+    docs, reached = documents(spark, skewed[0], source=skewed[1]), {}
+    drawn = {row[0]: row[1:] for row in docs.select("doc_id", *draws).collect()}
+    for row in sorted(plan.where("size > 0").collect(), key=lambda row: (row["size"], drawn[row.doc_id])):
+        start = reached.get(row.source, drawn[row.doc_id][1])
+        reached[row.source] = start + row.target / row.source_size
+        assert row.taken == row["size"] * (math.floor(reached[row.source]) - math.floor(start))
+
+
 def test_the_plan_does_not_depend_on_partitioning(spark, plan, skewed, partitioned):
     assert tuples(mixing.plan_mix(documents(spark, skewed[0], source=skewed[1]).repartition(5))) == tuples(plan)
 

@@ -3,6 +3,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tagloom.llm.scratch import Scratch, store
@@ -38,8 +39,9 @@ def docs(spark):
 
 
 def test_the_decisions_of_every_stage_take_effect(spark, docs):
-    results = run_stages(spark, docs.union(docs.where("doc_id = 10")))
-    ids = {name: Counter(row.doc_id for row in rows if row.doc_id < 45) for name, rows in results.items()}
+    without_id = docs.where("doc_id = 5").withColumns({"doc_id": F.lit(None), "text": F.lit(prose(99, 9, "abcdefgh"))})
+    results = run_stages(spark, docs.union(docs.where("doc_id = 10")).union(without_id))
+    ids = {name: Counter(row.doc_id for row in rows if row.doc_id in range(45)) for name, rows in results.items()}
     clean = list(range(5, 45))
     assert ids["language_id"] == Counter([0, 1, 2, 3, 10, *clean])
     assert ids["line_dedup"] == Counter([0, 1, 3, 10, *clean])
@@ -50,7 +52,13 @@ def test_the_decisions_of_every_stage_take_effect(spark, docs):
     [trimmed] = (row for row in results["line_dedup"] if row.doc_id == 1)
     assert (trimmed.text, trimmed.n_chars) == (prose(200, 2, "abcdefgh"), len(trimmed.text))
     assert all(row.restores_text and row.n_tokens == len(row.token_ids) > 0 for row in results["byte_bpe"])
-    assert_columns_survive(results["byte_bpe"])
+    assert_columns_survive(results["byte_bpe"], replaced=["token_ids", "n_tokens"])
+
+    # Odd texts without a letter go at once. Those that pass for a language, and the row without an id, are no copies.
+    odd = {name: {row.doc_id for row in rows if row.doc_id not in range(45)} for name, rows in results.items()}
+    assert odd["language_id"] == odd["line_dedup"] == odd["near_dedup"] >= odd["mix_sources"] == odd["byte_bpe"]
+    assert None in odd["language_id"]
+    assert all(any(map(str.isalpha, ODD_TEXTS[doc_id - 45])) for doc_id in odd["language_id"] - {None})
 
 
 def test_an_empty_table_passes_through_every_stage(spark, docs):

@@ -1,10 +1,47 @@
+import math
+import string
+from bisect import bisect
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tagloom.llm import quality, queries
 from tests.helpers import table_rows
-from tests.llm.documents import ODD_TEXTS, assert_columns_survive, by_id, documents, prose, with_clashing_columns
+from tests.llm.documents import (
+    ODD_TEXTS,
+    assert_columns_survive,
+    by_id,
+    documents,
+    prose,
+    with_clashing_columns,
+    words_of,
+)
+
+KINDS = [string.ascii_lowercase, string.ascii_uppercase, string.digits, " \t", "\n\r", ".,", "!?"]
+KINDS += [":;'\"-()", "#$%&*+=@^_`~", "/<>[\\]{|}"]
+
+
+def plain_features(text):
+    def shares(classes, count):
+        return [classes.count(one) / max(len(classes), 1) for one in range(count)]
+
+    def kind_shares(data):
+        return shares([next((n for n, kind in enumerate(KINDS, 1) if chr(byte) in kind), 0) for byte in data], 11)
+
+    def coverage(starts, n):
+        return len({start + step for start in starts for step in range(n)}) / max(len(words), 1)
+
+    def repeated(n):
+        first = {}
+        return [i for i in range(len(words) - n + 1) if first.setdefault(tuple(words[i : i + n]), i) < i]
+
+    words, lines = [word.encode() for word in words_of(text)], list(filter(words_of, (text or "").split("\n")))
+    measures = [1, *kind_shares(f"{text or ''}\n".encode()), *kind_shares(word[-1] for word in words)]
+    measures += shares([bisect((2, 3, 4, 6, 9, 13, 21), len(word)) for word in words], 8)
+    measures += [coverage(repeated(n), n) for n in (1, 2, 3, 5)]
+    measures.append(coverage([i for i in range(len(words) - 1) if words[i] == words[i + 1]], 2))
+    return [math.sqrt(measure) for measure in [*measures, (len(lines) - len(set(lines))) / max(len(lines), 1)]]
 
 
 def junk(seed):
@@ -50,6 +87,14 @@ def test_new_texts_are_told_apart_by_their_whole_text(spark, model):
     assert [rows[i].score >= 0.7 for i in range(len(rows))] == [True] * len(good) + [False] * len(bad)
 
 
+def test_features_and_scores_equal_those_of_a_plain_restatement(spark, model):
+    texts = [*ODD_TEXTS, *TEXTS[1398:1403], "So, so so (1).\n<b>\n \nSo, so so (1).", string.printable]
+    rows, expected = by_id(model.score(documents(spark, texts))), np.array(list(map(plain_features, texts)))
+    assert quality.features(pa.array(texts)) == pytest.approx(expected, abs=1e-6)
+    scores = 1 / (1 + np.exp(-expected @ model.coefficients))
+    assert [rows[i].score for i in range(len(texts))] == pytest.approx(scores, abs=1e-5)
+
+
 def test_every_odd_row_gets_a_score(spark, model):
     docs = with_clashing_columns(documents(spark, ODD_TEXTS * 2, ids=[None] * 2 * len(ODD_TEXTS)))
     rows = model.score(docs).collect()
