@@ -42,10 +42,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace ``text`` by ``token_ids``, and add ``n_tokens`` and whether decoding them ``restores_text``."""
+    """Replace ``text`` by ``token_ids``, and add ``n_tokens`` and whether decoding them ``restores_text``.
+
+    Columns with these three names are replaced, and all others stay.
+    """
     restores_text = F.col("decoded") == F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
-    summary = {"n_tokens": F.array_size("token_ids").cast("long"), "restores_text": restores_text}
-    return Tokenizer.load().round_trip(docs).withColumns(summary).drop("text", "decoded")
+    row = F.col("row").withField("token_ids", F.col("token_ids")).dropFields("text")
+    row = row.withField("n_tokens", F.array_size("token_ids").cast("long")).withField("restores_text", restores_text)
+    other_columns = F.struct("*").withField("text", F.lit("")).alias("row")
+    return Tokenizer.load().round_trip(docs.select("text", other_columns)).select(row.alias("row")).select("row.*")
 
 
 STAGES = [
