@@ -1,8 +1,8 @@
 """Preparing text for language-model training: filtering, scoring, de-duplicating, mixing and encoding.
 
-The operators take a DataFrame of documents with an integer ``doc_id`` and a ``text``. A *word* is a run of
-characters other than ASCII white space, and a *line* ends at a line feed. Other columns may have any name;
-one that has the name of a result column is replaced by it.
+The operators take a DataFrame of documents with an integer ``doc_id`` and a ``text``. Unless one says otherwise, a
+*word* is a run of characters other than ASCII white space, and a *line* ends at a line feed. Other columns may have
+any name; one that has the name of a result column is replaced by it.
 
 Nothing else in the library depends on this package.
 """

@@ -11,7 +11,8 @@
    compared, known to be connected, or known to differ too much.
 
 No pair of documents ever becomes a row, and no bucket is capped. Pages that share a template and are otherwise their
-own fill huge buckets, but share no rare shingle and never meet.
+own fill huge buckets, but share no rare shingle and never meet. Only a crowd that shares its rarest shingles without
+being similar enough costs the square of its number of slices, spread over as many tasks.
 """
 
 import math
