@@ -1,5 +1,6 @@
 """Intermediate tables of jobs with many steps, in the shared folder, and removed as soon as they are done with."""
 
+import threading
 import uuid
 from collections.abc import Iterable
 from typing import Self
@@ -19,15 +20,40 @@ def store(frame: DataFrame, folder: str | None = None) -> DataFrame:
     Nothing needs the shuffle files behind a written table, so Spark is told to remove them at once.
     """
     spark = frame.sparkSession
-    folder, before = folder or new_folder(spark, "result"), spark.conf.get(_REMOVE_SHUFFLE_FILES)
-    spark.conf.set(_REMOVE_SHUFFLE_FILES, "true")
-    try:
+    folder = folder or new_folder(spark, "result")
+    with _ShuffleRemoval.of(spark):
         frame.write.options(**_WIDE_ROWS).parquet(folder)
-    finally:
-        spark.conf.set(_REMOVE_SHUFFLE_FILES, before)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+class _ShuffleRemoval:
+    """Spark has this switch only per session, so of overlapping writes the first sets it and the last restores it.
+
+    Another query that starts meanwhile has its shuffle files removed too once it is done, which changes no result.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._conf, self._lock, self._writes, self._before = spark.conf, threading.Lock(), 0, None
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> Self:
+        # The session holds it, because a module's variables are shipped to the executors and a lock cannot be.
+        return vars(spark).setdefault("_tagloom_shuffle_removal", cls(spark))
+
+    def __enter__(self) -> None:
+        with self._lock:
+            if not self._writes:
+                self._before = self._conf.get(_REMOVE_SHUFFLE_FILES)
+                self._conf.set(_REMOVE_SHUFFLE_FILES, "true")
+            self._writes += 1
+
+    def __exit__(self, *error: object) -> None:
+        with self._lock:
+            self._writes -= 1
+            if not self._writes:
+                self._conf.set(_REMOVE_SHUFFLE_FILES, self._before)
+
+
 class Scratch:
     """A folder of its own for the tables of one ``with`` block. What outlives the block must not read them."""
 
