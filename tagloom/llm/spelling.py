@@ -1,6 +1,8 @@
 """Groups of spelling variants: a word leads to a much more frequent one that is a single edit away, and so on."""
 
-from pyspark.sql import DataFrame
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.columns import once
@@ -8,6 +10,7 @@ from tagloom.functions.text import ascii_lower
 from tagloom.llm.frames import attach
 from tagloom.llm.partenum import Scheme, near_pairs
 from tagloom.llm.scratch import Scratch, store
+from tagloom.operators.lookups import lookup_tokens
 
 #: A run of letters of the Latin-1 alphabet, as a regular expression.
 LETTERS = r"[A-Za-zÀ-ÿ]+"
@@ -41,6 +44,35 @@ def group_variants(
         return store(rooted.select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"))
 
 
+def respell(docs: DataFrame, variants: DataFrame) -> DataFrame:
+    """Replace each variant in every whole ``text`` by its root, and add ``n_respelt``, the number of words replaced.
+
+    ``variants`` is the result of ``group_variants``, or some of its rows. A root takes over the capital that the word
+    began with, or is all in capitals if the word was; only A to Z count. All else stays as it is. A null text stays
+    null, with 0. Every row is treated alone, other columns pass through, and no rows give no rows.
+
+    No document is shuffled. If the variants are very many, only the occurrences of rare words are.
+    """
+    text = F.col("row.text").cast("string")
+    runs = F.regexp_extract_all(text, F.lit(LETTERS), 0)
+    roots = variants.where("root != word").selectExpr("word AS term", "root")
+    words = F.transform(runs, lambda run: ascii_lower(run))
+    looked_up = lookup_tokens(docs.select(F.struct("*").alias("row")), words, roots, "entries")
+
+    spelt = F.zip_with(runs, "entries.root", lambda run, root: F.nvl2(root, _cased_like(run, root), run))
+    pieces = F.zip_with(F.split(text, LETTERS), spelt, lambda gap, word: F.concat_ws("", gap, word))
+    count = F.zeroifnull(F.array_size(F.array_compact("entries"))).cast("long")
+    row = F.col("row").withField("text", F.when(count > 0, F.array_join(pieces, "")).otherwise(text))
+    return looked_up.select(once(row.withField("n_respelt", count)).alias("row")).select("row.*")
+
+
+def _cased_like(run: Column, root: Column) -> Column:
+    capitals = F.translate(root, ascii_lowercase, ascii_uppercase)
+    capitalised = F.overlay(root, F.substring(capitals, 1, 1), 1)
+    is_in_capitals = run.rlike("[A-Z]") & ~run.rlike("[a-z]")
+    return F.when(is_in_capitals, capitals).when(run.rlike("^[A-Z]"), capitalised).otherwise(root)
+
+
 def _with_forms(words: DataFrame, pairs: DataFrame, dominance: float) -> DataFrame:
     """No key is hot here: a word has at most about twice its length times the alphabet's size in near words."""
     both_ways = pairs.union(pairs.select("other", "word")).join(words.toDF("other", "other_n"), "other")

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from itertools import permutations, product
 from unittest import mock
 
@@ -79,3 +80,28 @@ def test_an_empty_table_has_no_words(spark):
 def test_forms_that_could_lead_in_a_circle_are_refused(spark):
     with pytest.raises(ValueError, match="more frequent"):
         spelling.group_variants(word_table(spark, []), dominance=1)
+
+
+def test_respelling_keeps_capitals_gaps_and_other_columns(spark, either_path):
+    # The misspellings are made up for the test.
+    roots = [("cofee", "coffee"), ("coffee", "coffee"), ("écle", "école")]
+    expected = {
+        "cofee, Cofee\n\tCOFEE 2cofee🙂 cofees coffee": ("coffee, Coffee\n\tCOFFEE 2coffee🙂 cofees coffee", 4),
+        " (écle) Écle ": (" (école) Écle ", 1),
+        "tea " * 20_000 + "cofee": ("tea " * 20_000 + "coffee", 1),
+        **{text: (text, 0) for text in (None, "", " 12 ", "Coffee")},
+    }
+    rows = [(None, text, str(text), "own", "own") for text in expected] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row string, entries string, n_respelt string")
+    respelt = spelling.respell(docs, spark.createDataFrame(roots, "word string, root string"))
+    wanted = [(None, new, str(text), "own", count) for text, (new, count) in expected.items()] * 2
+    assert Counter(map(tuple, respelt.collect())) == Counter(wanted)
+
+
+def test_respelling_by_a_corpus_own_groups_leaves_only_roots(spark):
+    docs = documents(spark, ["abcde " * 3, "abcdef " * 6, "abcdefg " * 12, "other " * 3])
+    variants = spelling.group_variants(spelling.letter_runs(docs))
+    words = spelling.letter_runs(spelling.respell(docs, variants)).groupBy("word").count()
+    assert tuples(words) == [("abcdefg", 21), ("other", 3)]
+    assert spelling.respell(docs.limit(0), variants).collect() == []
+    assert tuples(spelling.respell(docs, variants.limit(0)).drop("n_respelt")) == tuples(docs)
