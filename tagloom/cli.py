@@ -54,8 +54,8 @@ def _parser() -> ArgumentParser:
     add("--store", required=True, help="stored-posts folder or JDBC URL")
     add("--record", required=True, help="the folder that was given to 'process'")
 
-    add = command(commands.prune, _feed, _label, _index_cap)
-    add("--store", required=True, help="stored-posts folder")
+    add = command(commands.prune, _feed, _label, _index_cap, _table)
+    add("--store", required=True, help="stored-posts folder or JDBC URL")
     add("--trained", help="output folder of 'train', whose hashtag indexes are pruned too")
     add("--days", type=int, default=WINDOW_DAYS, help="days of posts to keep, negative for all; default: %(default)s")
     add("--run-date", type=date.fromisoformat, default=times.today(), help="default: today")
@@ -67,8 +67,8 @@ def _parser() -> ArgumentParser:
     add = command(commands.watch, _captures, _trigger, _micro_batches)
     add("--store", required=True, help="stored-posts folder")
 
-    add = command(commands.merge, _captures)
-    add("--store", required=True, help="stored-posts folder")
+    add = command(commands.merge, _captures, _table)
+    add("--store", required=True, help="stored-posts folder or JDBC URL")
 
     command(commands.batch_texts, _captures, _batch_choice, _output)
 

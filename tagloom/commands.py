@@ -57,11 +57,11 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 def prune(spark: SparkSession, args: Namespace) -> None:
     """Remove expired posts, and those that the feed reports deleted, from the stored posts and their indexes."""
-    store = PostStore(spark, args.store)
+    store = _store(spark, args)
     output = training.TrainingOutput(spark, args.trained, args.label) if args.trained else None
     outdated = upkeep.outdated(_archived_feed(spark, args), args.run_date, args.days)
     upkeep.prune(store, outdated, output, training.stored_corpus, args.index_cap, args.seed)
-    if args.compact:
+    if args.compact and isinstance(store, PostStore):
         store.compact()
     print(f"Posts left: {store.read().count()}")
 
@@ -81,7 +81,7 @@ def watch(spark: SparkSession, args: Namespace) -> None:
 
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Load the posts of capture files into the stored-posts table by id, replacing stored rows with those ids."""
-    processing.merge_captures(spark, args.captures, PostStore(spark, args.store))
+    processing.merge_captures(spark, args.captures, _store(spark, args))
 
 
 def batch_texts(spark: SparkSession, args: Namespace) -> None:

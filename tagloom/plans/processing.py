@@ -162,12 +162,12 @@ def files_processed(report: DataFrame) -> int:
     return report.where("status = 'processed'").count()
 
 
-def merge_posts(posts: DataFrame, store: PostStore) -> None:
+def merge_posts(posts: DataFrame, store: Store) -> None:
     """Clean raw posts and load them by id, which repairs broken stored rows and adds no copies."""
     store.upsert(fullest_per_id(storable(posts.select(*COLUMNS))))
 
 
-def merge_captures(spark: SparkSession, capture_dir: str, store: PostStore) -> None:
+def merge_captures(spark: SparkSession, capture_dir: str, store: Store) -> None:
     """``merge_posts`` for all capture files of a folder. They count as loaded from then on."""
     posts = stage(storable(captures.read_posts(spark, capture_dir, COLUMNS)).select(*COLUMNS, "batch_key"))
     store.upsert(fullest_per_id(posts).withColumn("loaded_by", F.lit("merge")), captures=posts)

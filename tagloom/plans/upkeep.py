@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from tagloom.functions import hashtags, times
 from tagloom.operators import corpus, hashtag_index
 from tagloom.operators.lookups import lookup_join
+from tagloom.plans.processing import Store
 from tagloom.plans.training import TrainingOutput
 from tagloom.sources import messages
-from tagloom.sources.post_store import PostStore, Selection
+from tagloom.sources.post_store import Selection
 from tagloom.sources.workspace import stage
 
 #: The days of posts that a model is trained on.
@@ -28,7 +29,7 @@ def outdated(feed: DataFrame, run_date: date, days: int = WINDOW_DAYS) -> Select
 
 
 def prune(
-    store: PostStore,
+    store: Store,
     selection: Selection,
     output: TrainingOutput | None = None,
     as_corpus: Callable[[DataFrame], DataFrame] = corpus.tokenized,

@@ -1,22 +1,48 @@
 """Stored posts in a SQL database, for tools that read them there."""
 
+import math
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.operators.lookups import lookup_join
-from tagloom.sources.post_store import COLUMNS
+from tagloom.sources.post_store import COLUMNS, Selection
 from tagloom.sources.versioned import ConflictError
 from tagloom.sources.workspace import stage
 
 _UPLOAD_ATTEMPTS = 3
 # A batch key is part of a file name, which no common file system lets be longer.
 _KEY_TYPE = "VARCHAR(255)"
+_ALL_IDS = (-(2**63), 2**63 - 1)
+# How often crowded ranges of ids are counted again in pieces. It affects only how evenly a read is shared out.
+_REFINEMENTS = 4
+
+
+class _IdRange(NamedTuple):
+    lowest: int
+    highest: int
+    rows: int
+
+    def pieces(self, rows_each: float) -> list[tuple[int, int]]:
+        """The ends of equally wide ranges that would have about ``rows_each`` if the ids were evenly spread."""
+        width = self.highest - self.lowest + 1
+        count = min(width, math.ceil(self.rows / rows_each))
+        starts = (self.lowest + width * piece // count for piece in range(count + 1))
+        return [(start, following - 1) for start, following in pairwise(starts)]
+
+
+class _Exactly(NamedTuple):
+    """A statement that must change so many rows, or else the table is no longer as it was read."""
+
+    statement: str
+    rows: int
 
 
 @dataclass(frozen=True)
@@ -39,11 +65,13 @@ class JdbcPostStore:
     connections: int = 8
 
     def read(self) -> DataFrame:
-        """The table, read in ranges of ``id``. Spark asks only for the columns that are used."""
-        column = self._quoted("id")
-        lowest, highest = self._ask(f"SELECT min({column}) AS lowest, max({column}) AS highest FROM {self.table}")
-        ranges = {"partitionColumn": "id", "lowerBound": lowest, "upperBound": highest} if lowest is not None else {}
-        return self._reader().load(dbtable=self.table, numPartitions=self.connections, fetchsize=10_000, **ranges)
+        """The table, read in ranges of ``id`` of similar size. Spark asks only for the columns that are used."""
+        column, cuts = self._quoted("id"), self._cuts()
+        ranges = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
+        if cuts:
+            ranges = [f"{column} < {cuts[0]} OR {column} IS NULL", *ranges, f"{column} >= {cuts[-1]}"]
+        properties = {"fetchsize": "10000", **self.properties}
+        return self.spark.read.jdbc(self.url, self.table, predicates=ranges or None, properties=properties)
 
     @property
     def ledger(self) -> str:
@@ -57,38 +85,109 @@ class JdbcPostStore:
         return lookup_join(rows, loaded, ["batch_key"], "anti")
 
     def replace(self, posts: DataFrame) -> None:
-        self._load(posts, f"DELETE FROM {self.ledger}", f"DELETE FROM {self.table}")
+        self._load(posts, self._clear_ledger, f"DELETE FROM {self.table}")
 
     def append(self, posts: DataFrame) -> None:
         """Add the posts, except those of files that have been loaded."""
         self._load(self.unloaded(posts))
 
-    def _load(self, posts: DataFrame, *first: str) -> None:
-        origin = F.col("batch_key") if "batch_key" in posts.columns else F.lit(None).cast("string")
-        posts = stage(posts.select(*COLUMNS, origin.alias("batch_key")))
-        rows, keys = posts.select(*COLUMNS), posts.select("batch_key").dropna().distinct()
+    def upsert(self, posts: DataFrame, captures: DataFrame | None = None) -> None:
+        """Let the posts replace all stored rows with their ids, in one transaction. No stored post is downloaded.
+
+        ``captures`` has the ``batch_key`` of every capture file that now counts as loaded, if some gave no post.
+        """
+        incoming = stage(_with_origin(posts))
+        with self._deletion(incoming) as deletion:
+            self._commit(incoming, self.unloaded(incoming if captures is None else captures), deletion)
+
+    def remove(self, selection: Selection) -> None:
+        """Take rows out, in one transaction. Their files still count as loaded.
+
+        The table has no key, so all rows of an affected id are deleted and those that stay are put back. If another
+        job has changed their number meanwhile, this fails with ``ConflictError`` and can be run again.
+        """
+        rows = stage(self.read())
+        ids = stage(selection.within(rows).select("id").distinct())
+        if ids.isEmpty():
+            return
+        affected, or_null = lookup_join(rows, ids, ["id"], "semi"), ""
+        if not ids.where("id IS NULL").isEmpty():
+            affected, or_null = affected.unionByName(rows.where("id IS NULL")), f" OR {self._quoted('id')} IS NULL"
+        with self._deletion(ids) as deletion:
+            self._load(selection.outside(affected), _Exactly(deletion + or_null, affected.count()))
+
+    def _cuts(self) -> list[int]:
+        """The ids at which one connection's share of the rows ends and the next begins. The database does the counting.
+
+        Equally wide ranges would not do: with one stray id far from the others, a single task would read them all.
+        """
+        if self.connections < 2 or not (ranges := self._counted([_ALL_IDS])):
+            return []
+        share = ranges[0].rows / self.connections
+        for _ in range(_REFINEMENTS):
+            if crowded := [ids for ids in ranges if ids.rows > share / 2 and ids.lowest < ids.highest]:
+                finer = self._counted([piece for ids in crowded for piece in ids.pieces(share / 4)])
+                ranges = sorted([*finer, *(ids for ids in ranges if ids not in crowded)])
+        starts = dict(zip(accumulate((ids.rows for ids in ranges), initial=0), ranges))
+        nearest = (min(starts, key=lambda before: abs(before - part * share)) for part in range(1, self.connections))
+        return [starts[before].lowest for before in nearest]
+
+    def _counted(self, ends: Sequence[tuple[int, int]]) -> list[_IdRange]:
+        """What the table holds between each pair of ``ends``, from one scan. Ranges without rows are left out."""
+        column = self._quoted("id")
+        cases = " ".join(f"WHEN {column} BETWEEN {low} AND {high} THEN {n}" for n, (low, high) in enumerate(ends))
+        placed = f"SELECT {column}, CASE {cases} ELSE -1 END AS piece FROM {self.table}"
+        measures = f"min({column}) AS lowest, max({column}) AS highest, count(*) AS held"
+        query = f"SELECT {measures} FROM ({placed}) placed WHERE piece >= 0 GROUP BY piece"
+        return [_IdRange(*map(int, row)) for row in self._reader().load(query=query).collect()]
+
+    @property
+    def _clear_ledger(self) -> str:
+        return f"DELETE FROM {self.ledger}"
+
+    def _load(self, posts: DataFrame, *first: str | _Exactly) -> None:
+        posts = stage(_with_origin(posts))
+        self._commit(posts, posts, *first)
+
+    def _commit(self, posts: DataFrame, loaded: DataFrame, *first: str | _Exactly) -> None:
+        """In one transaction: run the ``first`` statements, note the keys of ``loaded`` and add the stored posts."""
+        rows, keys = posts.select(*COLUMNS), loaded.select("batch_key").dropna().distinct()
         self._upload(rows.limit(0), self.table)
         if not self._exists(self.ledger):
             self._transact(f"CREATE TABLE {self.ledger} ({self._quoted('batch_key')} {_KEY_TYPE} PRIMARY KEY)")
-        with self._staged(keys, self.ledger) as insert_keys, self._staged(rows, self.table) as insert_rows:
+        with self._insertion(keys, self.ledger) as insert_keys, self._insertion(rows, self.table) as insert_rows:
             try:
                 self._transact(*first, insert_keys, insert_rows)
             except Py4JJavaError as error:
-                if not first and self.unloaded(keys).count() < keys.count():
+                if self._clear_ledger not in first and self.unloaded(keys).count() < keys.count():
                     raise ConflictError(f"Another load has brought some of these files to {self.table}") from error
                 raise
 
     @contextmanager
-    def _staged(self, rows: DataFrame, target: str) -> Iterator[str]:
-        """Hold exactly these rows in a table of their own; yields the statement that adds them to ``target``."""
-        expected, columns = rows.count(), ", ".join(map(self._quoted, rows.columns))
-        staging = f"{self.table}_load_{uuid.uuid4().hex[:8]}"
+    def _insertion(self, rows: DataFrame, target: str) -> Iterator[str]:
+        """Yields the statement that adds the rows to ``target``."""
+        columns = ", ".join(map(self._quoted, rows.columns))
+        with self._staged(rows) as staging:
+            yield f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {staging}"
+
+    @contextmanager
+    def _deletion(self, rows: DataFrame) -> Iterator[str]:
+        """Yields the statement that deletes the stored posts that share an ``id`` with the rows."""
+        column = self._quoted("id")
+        with self._staged(rows.select("id").dropna().distinct()) as staging:
+            self._transact(f"CREATE UNIQUE INDEX {staging}_id ON {staging} ({column})")
+            yield f"DELETE FROM {self.table} WHERE {column} IN (SELECT {column} FROM {staging})"
+
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[str]:
+        """Hold exactly these rows in a table of their own; yields its name."""
+        expected, staging = rows.count(), f"{self.table}_load_{uuid.uuid4().hex[:8]}"
         self._upload(rows.limit(0), staging)
         try:
             for _ in range(_UPLOAD_ATTEMPTS):
                 self._upload(rows, staging)
                 if self._ask(f"SELECT count(*) AS uploaded FROM {staging}")[0] == expected:
-                    yield f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {staging}"
+                    yield staging
                     return
                 self._transact(f"DELETE FROM {staging}")
             raise RuntimeError(f"Retried tasks doubled rows in {_UPLOAD_ATTEMPTS} uploads; {self.table} is unchanged")
@@ -119,10 +218,13 @@ class JdbcPostStore:
     def _quoted(self, column: str) -> str:
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
 
-    def _transact(self, *statements: str) -> None:
+    def _transact(self, *statements: str | _Exactly) -> None:
         with self._connection() as connection:
             for statement in statements:
-                connection.createStatement().executeUpdate(statement)
+                if isinstance(statement, str):
+                    connection.createStatement().executeUpdate(statement)
+                elif connection.createStatement().executeLargeUpdate(statement.statement) != statement.rows:
+                    raise ConflictError(f"Another job has changed {self.table} since it was read")
             connection.commit()
 
     @contextmanager
@@ -138,3 +240,8 @@ class JdbcPostStore:
         finally:
             connection.rollback()
             connection.close()
+
+
+def _with_origin(posts: DataFrame) -> DataFrame:
+    origin = F.col("batch_key") if "batch_key" in posts.columns else F.lit(None).cast("string")
+    return posts.select(*COLUMNS, origin.alias("batch_key"))
