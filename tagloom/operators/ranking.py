@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tagloom.functions.columns import ColumnOrName, constant
-from tagloom.limits import BROADCAST_BYTES
+from tagloom.limits import BROADCAST_BYTES, HOT_KEY_ROWS
 from tagloom.operators.sizing import ROW_OVERHEAD_BYTES, fits_broadcast, parallelism
 from tagloom.sources.workspace import checkpoint
 
@@ -66,6 +66,13 @@ def number_rows(
     return placed.select(*frame.columns, (F.col("_serial") + F.col("_offset")).alias(number), *totals)
 
 
+def number_stored_rows(table: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], number: str) -> DataFrame:
+    """``number_rows`` for a stored table. If it has too few rows for any key to be hot, one window does the same."""
+    if table.count() > HOT_KEY_ROWS.of(table):
+        return number_rows(table, keys, order, number)
+    return table.withColumn(number, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long"))
+
+
 def _with_key_offsets(ordered: DataFrame, runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     of_key = Window.partitionBy(*keys)
     offset = F.sum("_rows").over(of_key.orderBy("_run")) - F.col("_last")
