@@ -6,7 +6,7 @@ cosines. Multiplied by both norms and rounded outwards it bounds the score, and
 a window is scored. A window narrows as it fills, to the worst score that could still get in.
 """
 
-from itertools import product
+from itertools import pairwise, product
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -15,7 +15,9 @@ from tagloom.functions.matrices import unit_rows
 
 # These are many times the rounding errors of angles and of cosines in single precision.
 _ANGLE_SLACK, _COSINE_SLACK = 1e-4, 1e-6
-_ANCHORS_AT_ONCE, _ROWS_AT_ONCE, _NUMBERS_AT_ONCE = 64, 512, 1 << 16
+_ANCHORS_AT_ONCE, _ROWS_AT_ONCE = 64, 512
+# Between vectors that are no longer than this, every partial sum of an inner product fits 32 bits.
+_SHORT_NORM = 46_000
 _REFINEMENTS = 8
 
 
@@ -70,11 +72,9 @@ class Points(NamedTuple):
 
 def score_bounds(left: Extent, right: Extent) -> tuple[np.ndarray, np.ndarray]:
     """For every group on the left and on the right, whole numbers between which all their inner products lie."""
-    shape = len(left.most_norms), len(right.most_norms)
-    nearest, farthest = np.zeros(shape, np.float32), np.full(shape, np.pi, np.float32)
-    for low, high, other_low, other_high in zip(*(ends[..., None] for ends in left[:2]), *right[:2]):
-        np.maximum(nearest, np.maximum(low - other_high, other_low - high), out=nearest)
-        np.minimum(farthest, np.minimum(high + other_high, 2 * np.pi - low - other_low), out=farthest)
+    nearest = _widest_gaps(left.least_angles, left.most_angles, right)
+    # The nearer a vector can be to the opposite of another, the farther it can be from that one.
+    farthest = np.pi - _widest_gaps(np.pi - left.most_angles, np.pi - left.least_angles, right)
     least = np.cos(np.minimum(farthest + _ANGLE_SLACK, np.pi)) - _COSINE_SLACK
     most = np.cos(np.maximum(nearest - _ANGLE_SLACK, 0)) + _COSINE_SLACK
     shortest, longest = np.outer(left.least_norms, right.least_norms), np.outer(left.most_norms, right.most_norms)
@@ -82,11 +82,22 @@ def score_bounds(left: Extent, right: Extent) -> tuple[np.ndarray, np.ndarray]:
     return np.floor(least), np.ceil(most)
 
 
+def _widest_gaps(lows: np.ndarray, highs: np.ndarray, others: Extent) -> np.ndarray:
+    """For every two groups, the widest gap between their ranges of angles to any reference; 0 if all overlap."""
+    widest, gap = np.zeros((2, lows.shape[1], len(others.most_norms)), np.float32)
+    are_points = np.array_equal(lows, highs) and np.array_equal(others.least_angles, others.most_angles)
+    for low, high, other_low, other_high in zip(lows[..., None], highs[..., None], *others[:2]):
+        np.subtract(low, other_high, out=gap)
+        either_way = np.abs(gap, out=gap) if are_points else np.maximum(gap, other_low - high)
+        np.maximum(widest, either_way, out=widest)
+    return widest
+
+
 def integer_scores(anchors: np.ndarray, rows: np.ndarray, anchor: np.ndarray, row: np.ndarray) -> np.ndarray:
-    """The inner product of each given ``anchor`` with its ``row``."""
-    scores, step = np.empty(len(row), np.int64), max(1, _NUMBERS_AT_ONCE // rows.shape[1])
-    for some in (slice(start, start + step) for start in range(0, len(row), step)):
-        scores[some] = np.einsum("ij,ij->i", anchors[anchor[some]], rows[row[some]])
+    """The inner product of each given ``anchor`` with its ``row``. Neighbouring pairs of one anchor go together."""
+    scores = np.empty(len(row), np.int64)
+    for start, stop in pairwise([*np.flatnonzero(np.diff(anchor, prepend=-1)).tolist(), len(row)]):
+        scores[start:stop] = np.einsum("ij,j->i", rows.take(row[start:stop], axis=0), anchors[anchor[start]])
     return scores
 
 
@@ -98,6 +109,8 @@ def best_in_windows(
     ``lows`` and ``highs`` have one row per anchor with the ends of its windows, which count. The candidates are the
     rows with the anchor's label and another id if ``same_label``, and else those with another label.
     """
+    if max(anchors.norms.max(), rows.norms.max()) <= _SHORT_NORM:
+        anchors, rows = (points._replace(vectors=points.vectors.astype(np.int32)) for points in (anchors, rows))
     rows, order = rows.take(rows.by_direction()), anchors.by_direction()
     runs, finds = rows.extent(_ROWS_AT_ONCE), []
     for some in np.split(order, range(_ANCHORS_AT_ONCE, len(order), _ANCHORS_AT_ONCE)):
@@ -129,7 +142,10 @@ class _Windows:
         is_alike = anchors.labels[:, None] == rows.labels
         is_candidate = is_alike & (anchors.ids[:, None] != rows.ids) if same_label else ~is_alike
         anchor, row = np.nonzero(is_candidate & self.overlap(*score_bounds(anchors.extent(), rows.extent()), asking))
-        scores, anchor = integer_scores(anchors.vectors, rows.vectors, anchor, row), asking[anchor]
+        scores = integer_scores(anchors.vectors, rows.vectors, anchor, row)
+        # Once the windows have narrowed, nearly every score lies below them all.
+        high_enough = np.flatnonzero(scores >= self.lows[asking].min(axis=1)[anchor])
+        anchor, row, scores = asking[anchor[high_enough]], row[high_enough], scores[high_enough]
         pair, window = np.nonzero((self.lows[anchor] <= scores[:, None]) & (scores[:, None] <= self.highs[anchor]))
         if len(pair):
             self._keep_best(np.hstack([self.best, [anchor[pair], window, scores[pair], rows.ids[row[pair]]]]))

@@ -66,6 +66,13 @@ def test_few_pairs_of_clustered_vectors_are_scored_and_none_of_the_best_is_misse
     assert sum(len(call.args[3]) for call in scoring.call_args_list) < 0.1 * candidates
 
 
+@pytest.mark.parametrize("length", [46_000, 46_001, 46_341])
+def test_scores_are_exact_on_both_sides_of_what_32_bits_hold(length):
+    rows = points_of(np.array([[length, 0], [length, 0], [-length, 0], [1, 9]]), np.eye(2), np.zeros(4))
+    finds = angular.best_in_windows(rows.take(slice(1)), np.array([[-(2**62)]]), np.array([[2**62]]), rows, 3, True)
+    assert finds[2].tolist() == [length**2, length, -(length**2)]
+
+
 def test_ties_copies_and_odd_rows_equal_brute_force_however_the_work_is_divided(spark, request):
     chance = np.random.default_rng(1)
     # Whole multiples of 1/256 make for many equal scores, and for some exactly at the end of a window.
