@@ -4,6 +4,7 @@ import json
 import math
 import random
 import sys
+import tracemalloc
 import uuid
 from collections import Counter
 from contextlib import contextmanager
@@ -148,6 +149,16 @@ def work_done(spark):
         work.update(shuffled_bytes=stage.shuffleWriteBytes())
 
 
+def peak_bytes(compute):
+    """The most memory that Python and NumPy held at once for a call."""
+    tracemalloc.start()
+    try:
+        compute()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 

@@ -1,7 +1,10 @@
 """How the shuffles and the memory of training grow with the corpus."""
 
-from tagloom.operators import word2vec
+import numpy as np
+
+from tagloom.operators import skipgram, word2vec
 from tagloom.operators.word2vec import Settings
+from tests.helpers import peak_bytes
 
 
 def layouts(spark, settings, *token_counts):
@@ -20,3 +23,9 @@ def test_shards_grow_up_to_a_bound_before_they_get_more(spark):
 def test_a_set_shard_size_or_number_of_rounds_holds_for_a_large_corpus(spark):
     assert layouts(spark, Settings(shard_tokens=64_000), 57_600_000) == [(30, 30)]
     assert layouts(spark, Settings(rounds=2), 6_000_000, 400_000_000) == [(2, 12), (2, 50)]
+
+
+def test_a_shard_does_not_hold_its_noise_many_times_over():
+    chance = np.random.default_rng(0)
+    leaves, noise = chance.integers(64, 128, 100_000), chance.integers(64, 128, (100_000, 20))
+    assert peak_bytes(lambda: skipgram.Shard(leaves, np.arange(100_000) // 10, 5, noise)) < 1.5 * noise.nbytes
