@@ -1,17 +1,19 @@
 """How the shuffles and the memory of training grow with the corpus."""
 
 import numpy as np
+import pytest
 
-from tagloom.operators import skipgram, word2vec
+from tagloom import limits
+from tagloom.operators import neighbours, skipgram, word2vec
 from tagloom.operators.word2vec import Settings
-from tests.helpers import peak_bytes
+from tests.helpers import peak_bytes, settings, work_done
 
 
-def layouts(spark, settings, *token_counts):
+def layouts(spark, chosen, *token_counts):
     """The rounds, and the shards in each, for corpora of these sizes."""
     rows = [(str(count), count, 1.0) for count in token_counts]
     vocabulary = spark.createDataFrame(rows, "model_key string, occurrences long, keep_probability double")
-    found = {int(row.model_key): row for row in word2vec._divide_work(vocabulary, settings).models.collect()}
+    found = {int(row.model_key): row for row in word2vec._divide_work(vocabulary, chosen).models.collect()}
     return [(found[count].rounds, found[count].shards) for count in token_counts]
 
 
@@ -29,3 +31,18 @@ def test_a_shard_does_not_hold_its_noise_many_times_over():
     chance = np.random.default_rng(0)
     leaves, noise = chance.integers(64, 128, 100_000), chance.integers(64, 128, (100_000, 20))
     assert peak_bytes(lambda: skipgram.Shard(leaves, np.arange(100_000) // 10, 5, noise)) < 1.5 * noise.nbytes
+
+
+def test_scoring_posts_does_not_shuffle_a_vector_for_every_word_of_them(spark):
+    vector = "transform(sequence(1, 200), axis -> float(hash(id, axis))) AS vector"
+    model = spark.range(50).selectExpr("string(id) AS term", vector)
+    words = "transform(sequence(1, 10), place -> string(pmod(hash(id, place), 50))) AS terms"
+    posts = spark.range(5000).selectExpr("id", words)
+    unshared = {limits.BROADCAST_BYTES.key: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, {**unshared, "spark.sql.shuffle.partitions": 200}), work_done(spark) as work:
+        sums = neighbours.query_vectors(posts, model, "id").toPandas().set_index("id")
+    assert len(sums) == 5000 and work["shuffled_bytes"] < 1_500_000
+    units = {row.term: np.array(row.vector) / np.linalg.norm(row.vector) for row in model.collect()}
+    for post in posts.take(20):
+        assert sums["vector"][post.id] == pytest.approx(sum(units[term] for term in post.terms))
+        assert list(sums["excluded"][post.id]) == sorted(post.terms)
