@@ -6,6 +6,7 @@ import pytest
 from tagloom import limits
 from tagloom.operators import neighbours, skipgram, word2vec
 from tagloom.operators.word2vec import Settings
+from tagloom.plans import training
 from tests.helpers import peak_bytes, settings, work_done
 
 
@@ -46,3 +47,7 @@ def test_scoring_posts_does_not_shuffle_a_vector_for_every_word_of_them(spark):
     for post in posts.take(20):
         assert sums["vector"][post.id] == pytest.approx(sum(units[term] for term in post.terms))
         assert list(sums["excluded"][post.id]) == sorted(post.terms)
+
+
+def test_sixty_times_the_posts_take_three_times_the_copies_of_the_national_model(spark):
+    assert layouts(spark, training.NATIONAL, 900_000, 9_000_000, 54_000_000) == [(4, 12), (5, 12), (12, 12)]
