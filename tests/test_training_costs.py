@@ -51,3 +51,14 @@ def test_scoring_posts_does_not_shuffle_a_vector_for_every_word_of_them(spark):
 
 def test_sixty_times_the_posts_take_three_times_the_copies_of_the_national_model(spark):
     assert layouts(spark, training.NATIONAL, 900_000, 9_000_000, 54_000_000) == [(4, 12), (5, 12), (12, 12)]
+
+
+def test_batch_after_batch_gets_the_distinct_rows_that_sorting_gives():
+    shard, chance = skipgram.Shard(np.arange(64, 128), np.zeros(64, int), 5), np.random.default_rng(0)
+    for size in (1, 300, 7, 56):
+        rows = chance.integers(len(shard.nodes), size=size)
+        np.testing.assert_equal(shard._distinct(rows), np.unique(rows, return_inverse=True))
+
+
+def test_two_large_variants_are_trained_together_in_few_steps(spark):
+    assert layouts(spark, training.NATIONAL, 3_800_000, 3_000_000) == [(4, 12), (4, 12)]
