@@ -1,5 +1,7 @@
 """How the shuffles and the memory of training grow with the corpus."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 
@@ -62,3 +64,15 @@ def test_batch_after_batch_gets_the_distinct_rows_that_sorting_gives():
 
 def test_two_large_variants_are_trained_together_in_few_steps(spark):
     assert layouts(spark, training.NATIONAL, 3_800_000, 3_000_000) == [(4, 12), (4, 12)]
+
+
+def test_a_longer_single_pass_shuffles_hardly_more_weights(spark):
+    def shuffled(sentences):
+        tokens = "transform(sequence(1, 10), place -> string(pmod(hash(id, place), 100))) AS tokens"
+        prepared = word2vec.prepare(spark.range(sentences).selectExpr("'m' AS model_key", tokens))
+        with work_done(spark) as work:
+            word2vec.train(prepared, Settings())
+        return work["shuffled_bytes"]
+
+    with mock.patch.multiple(word2vec, _SMALL_SHARD_TOKENS=500, _ENOUGH_ROUNDS=2, _ENOUGH_SHARDS=3):
+        assert shuffled(1600) < 1.5 * shuffled(400)
