@@ -3,9 +3,12 @@
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tagloom import limits
+from tagloom.functions import vectors
+from tagloom.functions.matrices import as_lists, as_matrix, as_vectors
 from tagloom.operators import neighbours, skipgram, word2vec
 from tagloom.operators.word2vec import Settings
 from tagloom.plans import training
@@ -76,3 +79,22 @@ def test_a_longer_single_pass_shuffles_hardly_more_weights(spark):
 
     with mock.patch.multiple(word2vec, _SMALL_SHARD_TOKENS=500, _ENOUGH_ROUNDS=2, _ENOUGH_SHARDS=3):
         assert shuffled(1600) < 1.5 * shuffled(400)
+
+
+def test_averaging_takes_less_memory_than_the_copies_do():
+    chance = np.random.default_rng(0)
+    sizes = chance.integers(1, 60, 1000)
+    copies, shares = chance.random((sizes.sum(), 200), np.float32), chance.random(sizes.sum())
+    groups, factors = as_lists(as_vectors(copies), sizes), as_lists(pa.array(shares), sizes)
+    assert peak_bytes(lambda: vectors._weighted_sums(groups, factors, False)) < copies.nbytes / 2
+    expected = np.add.reduceat(copies * shares[:, None], sizes.cumsum() - sizes)
+    np.testing.assert_allclose(as_matrix(vectors._weighted_sums(groups[3:], factors[3:], False)), expected[3:])
+
+
+def test_a_shard_makes_one_copy_of_its_weights():
+    leaves, nodes = np.arange(8192, 16_384), np.arange(1, 16_384)
+    same = {"model_key": "m", "shard": 0, "round": 0, "progress": 0.0}
+    examples = pa.Table.from_pylist([{**same, "leaves": sentence} for sentence in leaves.reshape(-1, 8)])
+    weights = np.zeros((len(nodes), 501), np.float32)
+    supplies = pa.table({"node": nodes, "vector": as_vectors(weights)})
+    assert peak_bytes(lambda: word2vec._train_shard(examples, supplies, Settings(500))) < 2 * weights.nbytes
