@@ -4,6 +4,7 @@ Pairs are formed inside a single post and counted before the shuffle, so a term
 of all posts sends no more than one count per partner and partition.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,9 +12,11 @@ from pyspark.sql import functions as F
 
 from tagloom.functions import hashtags
 from tagloom.functions.columns import once
+from tagloom.limits import TASK_CANDIDATES
 from tagloom.operators.corpus import MIN_COUNT, except_stop_words, holding, term_counts, term_usage, without_stop_words
 from tagloom.operators.lookups import lookup_join
 from tagloom.operators.ranking import most_frequent, top_counts, with_ranked_list, with_row_id
+from tagloom.operators.sizing import fits_broadcast, parallelism
 from tagloom.sources.workspace import checkpoint
 
 LIST_LENGTH = 10
@@ -118,11 +121,17 @@ def suggest(posts: DataFrame, corpus: DataFrame, stop_words: DataFrame, limit: i
     top = top_hashtags(corpus, checkpoint(except_stop_words(terms, stop_words)), limit)
     lists = checkpoint(top.groupBy("query").agg(F.collect_list(F.struct("hashtag", "occurrences")).alias("list")))
 
-    # Partitioned by post while there is still one row per post, the sums below need no further shuffle.
-    words = rows.repartition("_row").select("_row", F.explode(F.array_distinct("tokens")).alias("query"))
+    # Spark would size the partitions by their bytes, but each word of a post then becomes a whole list of candidates.
+    candidates = limit * (rows.agg(F.sum(F.array_size("tokens"))).first()[0] or 0)
+    tasks = max(parallelism(rows), math.ceil(candidates / TASK_CANDIDATES.of(rows)))
+    word = F.explode(F.array_distinct("tokens")).alias("query")
+    if fits_broadcast(lists):
+        # Partitioned by post while there is still one row per post, the sums below need no further shuffle.
+        listed = rows.repartition(tasks, "_row").select("_row", word).join(F.broadcast(lists), "query")
+    else:
+        listed = lookup_join(rows.select("_row", word), lists, ["query"]).repartition(tasks, "_row")
     scores = (
-        lookup_join(words, lists, ["query"])
-        .select("_row", F.inline("list"))
+        listed.select("_row", F.inline("list"))
         .groupBy("_row", F.col("hashtag").alias("term"))
         .agg(F.sum("occurrences").alias("score"))
     )
