@@ -33,6 +33,57 @@ def test_a_set_shard_size_or_number_of_rounds_holds_for_a_large_corpus(spark):
     assert layouts(spark, Settings(rounds=2), 6_000_000, 400_000_000) == [(2, 12), (2, 50)]
 
 
+def layout_with_terms(spark, tokens, terms):
+    """The rounds, and the shards in each, for a corpus of equally frequent terms."""
+    columns = "'m' AS model_key", f"{tokens // terms}L AS occurrences", "1d AS keep_probability"
+    model = word2vec._divide_work(spark.range(terms).selectExpr(*columns), Settings()).models.first()
+    return model.rounds, model.shards
+
+
+def test_the_weights_moved_grow_no_faster_than_a_corpus_whose_vocabulary_grows_too(spark):
+    corpora = (8_000_000, 5000), (80_000_000, 32_000), (480_000_000, 125_000), (2_880_000_000, 125_000)
+    per_token = [np.prod(layout_with_terms(spark, tokens, terms)) * terms / tokens for tokens, terms in corpora]
+    assert per_token == sorted(per_token, reverse=True)
+
+
+def test_a_shard_stays_bounded_however_large_the_vocabulary(spark):
+    assert layout_with_terms(spark, 120_000_000_000, 1_000_000) == (100, 100)
+
+
+def test_six_times_the_text_with_four_times_the_terms_shuffles_under_six_times_as_much(spark):
+    def shuffled(sentences, terms):
+        tokens = f"transform(sequence(1, 10), place -> string(pmod(hash(id, place), {terms}))) AS tokens"
+        prepared = word2vec.prepare(spark.range(sentences).selectExpr("'m' AS model_key", tokens))
+        with work_done(spark) as work:
+            word2vec.train(prepared, Settings())
+        return work["shuffled_bytes"]
+
+    sizes = {"_SMALL_SHARD_TOKENS": 500, "_LARGE_SHARD_TOKENS": 1500}
+    with mock.patch.multiple(word2vec, **sizes, _ENOUGH_ROUNDS=2, _ENOUGH_SHARDS=3):
+        assert shuffled(3000, 400) < 6 * shuffled(500, 100)
+
+
+def test_a_shard_takes_a_few_bytes_for_each_token():
+    leaves, sentences = np.random.default_rng(0).integers(64, 128, 1_000_000), np.arange(1_000_000) // 10
+    assert peak_bytes(lambda: skipgram.Shard(leaves, sentences, 5)) < 12 * len(leaves)
+
+
+@pytest.mark.parametrize("window", [3, 300])
+def test_a_shard_that_is_set_up_in_parts_trains_the_same_weights(window):
+    chance = np.random.default_rng(0)
+    leaves, noise = chance.integers(64, 128, 700), chance.integers(64, 128, (700, 2))
+
+    def trained():
+        shard = skipgram.Shard(leaves, np.arange(4).repeat([2, 9, 620, 69]), window, noise)
+        weights = shard.untrained_weights(8, seed=1)
+        shard.train(weights, np.full(700, 0.025))
+        return weights, shard.usage()
+
+    whole = trained()
+    with mock.patch.object(skipgram, "_TOKENS_AT_ONCE", 13):
+        np.testing.assert_equal(trained(), whole)
+
+
 def test_a_shard_does_not_hold_its_noise_many_times_over():
     chance = np.random.default_rng(0)
     leaves, noise = chance.integers(64, 128, 100_000), chance.integers(64, 128, (100_000, 20))
