@@ -132,6 +132,17 @@ def test_a_longer_single_pass_shuffles_hardly_more_weights(spark):
         assert shuffled(1600) < 1.5 * shuffled(400)
 
 
+def test_training_in_a_few_steps_shuffles_each_example_once(spark):
+    tokens = "transform(sequence(1, 10), place -> string(pmod(hash(id, place), 20))) AS tokens"
+    prepared = word2vec.prepare(spark.range(20_000).selectExpr("'m' AS model_key", tokens))
+    with mock.patch.object(word2vec, "_train_step", side_effect=word2vec._train_step) as step, work_done(spark) as work:
+        word2vec.train(prepared, Settings(dimensions=4, shard_tokens=50_000, rounds=2))
+    with work_done(spark) as dealing:
+        dealt = [call.args[0].repartitionById(2, "slot").toArrow() for call in step.call_args_list]
+    assert len(dealt) == 2 and sum(map(len, dealt)) == 20_000
+    assert work["shuffled_bytes"] < 1.25 * dealing["shuffled_bytes"]
+
+
 def test_averaging_takes_less_memory_than_the_copies_do():
     chance = np.random.default_rng(0)
     sizes = chance.integers(1, 60, 1000)
