recommend_by_cooccurrence: shuffle fewer, narrower pair counts

Symptom: Recommending from 20 MB of posts (500,000 rows) shuffled 231 MB.
Evidence: 215 MB of that were 8.5 million partial counts. Each spelled out both terms, and two requested terms posted together were sent twice, once each way.
Fix: Key a count by the query's number, and let two requested terms share one row with a sum for each way. Only the requested terms are broadcast, and only within the existing size limit; beyond it the plan is as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 778 -> 755 s, shuffle 1.58 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 45 -> 41 s, peak JVM execution memory of a task 471 -> 438 MB; at 6 GB of input CPU 4106 -> 3246 s, shuffle 6.34 -> 4.42 GB, spill 3.84 -> 0.00 GB, read 1.80 -> 1.80 GB, longest task 140 -> 106 s, peak JVM execution memory of a task 913 -> 780 MB; with hot keys, at 1 GB of input CPU 724 -> 752 s, shuffle 1.58 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 39 -> 41 s, peak JVM execution memory of a task 471 -> 438 MB.

@@ -47,14 +47,40 @@ def _in_pieces(corpus: DataFrame) -> DataFrame:
     return corpus.where(~is_long).selectExpr("tokens", "tokens AS held", "1L AS copies").union(pieces)
 
 
-def _pair_counts(posts: DataFrame, queries: DataFrame, partner: str) -> DataFrame:
-    """How often each of a post's ``partners`` occurs in the posts whose ``tokens`` hold each query."""
+def _pair_counts(posts: DataFrame, queries: DataFrame, partner: str, mutual: bool = False) -> DataFrame:
+    """How often each of a post's ``partners`` occurs in the posts whose ``tokens`` hold each query.
+
+    ``mutual`` tells that partners are often queries themselves. It changes no count.
+    """
     held = posts.select(F.explode(F.array_distinct("tokens")).alias("query"), "partners", "copies")
+    if mutual and fits_broadcast(queries):
+        return _mutual_counts(held, queries).toDF("query", partner, "occurrences")
     asked = lookup_join(held, queries.select(F.col("term").alias("query")), ["query"], "semi")
     pairs = asked.select("query", F.explode("partners").alias(partner), "copies")
     return pairs.groupBy("query", partner).agg(F.sum("copies").alias("occurrences"))
 
 
+def _mutual_counts(held: DataFrame, queries: DataFrame) -> DataFrame:
+    """``_pair_counts`` with fewer and narrower rows in the shuffle, for queries that fit a broadcast.
+
+    A query travels as a number. Two queries that are each other's partners share one row, kept under the number of
+    the longer. Their counts differ where a post repeats one of them, so the row has two sums.
+    """
+    longest_first = queries.select("term").distinct().orderBy(F.desc(F.octet_length("term")), "term")
+    numbers = with_row_id(longest_first, "number")
+    asked = lookup_join(held, numbers.toDF("query", "query_number"), ["query"])
+    pairs = asked.withColumn("partner", F.explode("partners"))
+    pairs = pairs.join(F.broadcast(numbers.toDF("partner", "partner_number")), "partner", "left")
+
+    is_swapped = F.col("partner_number") < F.col("query_number")
+    other = F.when(is_swapped, F.col("query")).otherwise(F.col("partner"))
+    sums = pairs.groupBy(F.least("query_number", "partner_number").alias("number"), other.alias("other")).agg(
+        F.sum("copies").alias("total"), F.sum(F.when(is_swapped, F.col("copies")).otherwise(0)).alias("swapped")
+    )
+    both_ways = "stack(2, term, other, total - swapped, other, term, swapped) AS (query, partner, occurrences)"
+    return sums.join(F.broadcast(numbers), "number").selectExpr(both_ways).where("occurrences > 0")
+
+
 def _top_of_each_kind(counts: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     kinds = counts.withColumn("kind", once(hashtags.strict_kind("term"))).dropna(subset="kind")
     return top_counts(kinds, [*keys, "kind"], "term", limit)
@@ -74,7 +100,7 @@ def recommend(corpus: DataFrame, queries: DataFrame, stop_words: DataFrame, limi
     """For each ``term`` of ``queries``, the most frequent words and hashtags of the posts that hold it."""
     pieces = without_stop_words(_in_pieces(corpus), stop_words)
     posts = pieces.selectExpr("held AS tokens", "tokens AS partners", "copies")
-    return _top_of_each_kind(_pair_counts(posts, queries, "term"), ["query"], limit)
+    return _top_of_each_kind(_pair_counts(posts, queries, "term", mutual=True), ["query"], limit)
 
 
 def recommend_for(corpus: DataFrame, term: str, stop_words: DataFrame, limit: int = LIST_LENGTH) -> DataFrame:
