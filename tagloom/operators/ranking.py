search_posts: sort the posts once instead of every match

Symptom: Searching 20 MB of posts (500,000 rows) shuffled 248 MB and took 0.58 GB of disk.
Evidence: 247 MB came from the range sort that numbers the hits. It ran on 4.2 million matches, each with a copy of its post's text, and its result was checkpointed.
Fix: Range-sort the posts that match into runs of bounded size, and make and number their matches inside each run. Only an offset per term and run is shuffled back. With too many terms to broadcast, the plan is as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 622 -> 732 s, shuffle 3.28 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.67 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 2889 -> 2744 s, shuffle 20.11 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 4.01 GB, longest task 38 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 596 -> 674 s, shuffle 3.28 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.67 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -1,5 +1,6 @@
 """Ranking and numbering that never bring all rows of one key, or all copies of one row, to one task."""
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -10,7 +11,11 @@ from pyspark.sql.types import LongType
 from tagloom.functions.columns import ColumnOrName, constant
 from tagloom.limits import BROADCAST_BYTES, HOT_KEY_ROWS
 from tagloom.operators.sizing import ROW_OVERHEAD_BYTES, fits_broadcast, parallelism
-from tagloom.sources.workspace import checkpoint
+from tagloom.sources.bucketed import MAX_BUCKETS, write_bucketed
+from tagloom.sources.workspace import checkpoint, new_folder
+
+#: The column that ``in_runs`` adds.
+RUN = "run"
 
 _COPIES_PER_CHUNK = 10_000
 
@@ -44,7 +49,12 @@ def top_counts(counts: DataFrame, keys: Sequence[str], item: str, limit: int, co
 
 
 def number_rows(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], number: str, total: str | None = None
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    number: str,
+    total: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Number each key's rows from 1 in the given order, and optionally add the key's ``total``.
 
@@ -52,20 +62,26 @@ def number_rows(
     many partitions, and only one summary per key and partition passes through a window. Equal rows
     are split by the partition they came from. Keys must not be null. Without keys the whole frame
     is numbered, and the result is in that order.
+
+    If the rows were made from a table that ``in_runs`` cut by the same order, pass its number of ``buckets``.
+    They then keep their place, and only the summaries are shuffled.
     """
-    sort_order = [*keys, *order, "_origin"]
-    ordered = checkpoint(
-        frame.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*sort_order)
-        .sortWithinPartitions(*sort_order)
-        .select(*frame.columns, F.spark_partition_id().alias("_run"), F.monotonically_increasing_id().alias("_serial"))
-    )
-    runs = ordered.groupBy(*keys, "_run").agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
-    placed = _with_key_offsets(ordered, runs, keys) if keys else _with_global_offsets(ordered, runs)
+    placed = _placed_in_runs(frame, keys, order, buckets) if buckets else _placed_by_sorting(frame, keys, order)
     totals = [F.col("_total").alias(total)] if total else []
     return placed.select(*frame.columns, (F.col("_serial") + F.col("_offset")).alias(number), *totals)
 
 
+def in_runs(table: DataFrame, order: Sequence[ColumnOrName], run_rows: int) -> tuple[DataFrame, int]:
+    """Sort a stored table and cut it into runs of up to ``run_rows`` rows, numbered upwards by the column ``RUN``.
+
+    Returns the rows, saved in buckets by their run, and the number of those buckets.
+    """
+    buckets = min(max(parallelism(table), math.ceil(table.count() / run_rows)), MAX_BUCKETS)
+    run = F.expr(f"monotonically_increasing_id() div {run_rows}")
+    placed = _range_sorted(table, order).select(*table.columns, run.alias(RUN))
+    return write_bucketed(placed, new_folder(table.sparkSession, "runs"), buckets, [RUN]), buckets
+
+
 def number_stored_rows(table: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], number: str) -> DataFrame:
     """``number_rows`` for a stored table. If it has too few rows for any key to be hot, one window does the same."""
     if table.count() > HOT_KEY_ROWS.of(table):
@@ -73,11 +89,44 @@ def number_stored_rows(table: DataFrame, keys: Sequence[str], order: Sequence[Co
     return table.withColumn(number, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long"))
 
 
-def _with_key_offsets(ordered: DataFrame, runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _range_sorted(frame: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    ranged = frame.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
+    return ranged.sortWithinPartitions(*order, "_origin")
+
+
+def _placed_by_sorting(frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    place = (F.spark_partition_id().alias("_run"), F.monotonically_increasing_id().alias("_serial"))
+    ordered = checkpoint(_range_sorted(frame, [*keys, *order]).select(*frame.columns, *place))
+    runs = ordered.groupBy(*keys, "_run").agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
+    return _with_key_offsets(ordered, runs, keys) if keys else _with_global_offsets(ordered, runs)
+
+
+def _placed_in_runs(frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], buckets: int) -> DataFrame:
+    """The offsets grow with keys times runs, so they are not broadcast. Each goes to its run and heads its key there.
+
+    A join would shuffle the rows, whereas a union of two tables that are partitioned alike moves neither.
+    """
+    # Spark sees that both sides are partitioned alike only if their key is not qualified by a table's name.
+    rows = frame.withColumnRenamed(RUN, "_run")
+    # A head takes the first serial number, so the last is one more than there are rows.
+    sizes = rows.groupBy(*keys, "_run").agg(F.count("*").alias("_rows")).withColumn("_last", F.col("_rows") + 1)
+    headed = rows.unionByName(_key_offsets(sizes, keys).repartition(buckets, "_run"), allowMissingColumns=True)
+    is_row = F.col("_offset").isNull()
+    so_far = Window.partitionBy(*keys, "_run").orderBy(is_row, *order).rowsBetween(Window.unboundedPreceding, 0)
+    from_head = {name: F.first(name).over(so_far) for name in ("_offset", "_total")}
+    placed = headed.withColumns({"_is_row": is_row, "_serial": F.row_number().over(so_far), **from_head})
+    return placed.where("_is_row").withColumnRenamed("_run", RUN)
+
+
+def _key_offsets(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     of_key = Window.partitionBy(*keys)
     offset = F.sum("_rows").over(of_key.orderBy("_run")) - F.col("_last")
     total = F.sum("_rows").over(of_key)
-    offsets = checkpoint(runs.select(*keys, "_run", offset.alias("_offset"), total.alias("_total")))
+    return runs.select(*keys, "_run", offset.alias("_offset"), total.alias("_total"))
+
+
+def _with_key_offsets(ordered: DataFrame, runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    offsets = checkpoint(_key_offsets(runs, keys))
     return ordered.join(F.broadcast(offsets) if fits_broadcast(offsets) else offsets, [*keys, "_run"], "left")
 
 

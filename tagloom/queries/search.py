@@ -56,7 +56,7 @@ def _corpus_and_terms(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 
 def search_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All posts that hold each requested term, numbered in order, with the number of hits."""
-    return search.numbered(search.matches(*_corpus_and_terms(spark, data_dir)))
+    return search.numbered_matches(*_corpus_and_terms(spark, data_dir))
 
 
 def topic_digests(spark: SparkSession, data_dir: str) -> DataFrame:
