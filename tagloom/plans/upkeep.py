@@ -4,10 +4,11 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tagloom.functions import hashtags, times
 from tagloom.operators import corpus, hashtag_index
-from tagloom.operators.lookups import lookup_join
+from tagloom.operators.lookups import repeated_lookup
 from tagloom.plans.processing import Store
 from tagloom.plans.training import TrainingOutput
 from tagloom.sources import messages
@@ -46,18 +47,31 @@ def prune(
     if ids.isEmpty():
         return
     if output is not None:
-        # An entry does not tell which row of its id it is from, so those of the rows that stay are made again.
-        siblings = selection.outside(lookup_join(posts.where(hashtags.has_mark("text")), ids, ["id"], "semi"))
-        _prune_indexes(output, ids, hashtag_index.entries(as_corpus(siblings)), cap, seed)
-    store.remove(selection)
-
-
-def _prune_indexes(output: TrainingOutput, ids: DataFrame, restored: DataFrame, cap: int, seed: int) -> None:
-    """Let ``restored`` replace all entries of the ``ids``. Only the tags that this touches get new examples."""
-    entries, restored = output.index.load(), stage(restored)
-    tags = stage(lookup_join(entries, ids, ["id"], "semi").unionByName(restored).select("tag").distinct())
-    remaining = stage(restored.unionByName(lookup_join(entries, ids, ["id"], "anti")))
-    examples = hashtag_index.random_entries(lookup_join(remaining, tags, ["tag"], "semi"), cap, seed)
+        staying = selection.outside(posts.where(hashtags.has_mark("text")))
+        _prune_indexes(output, _index_changes(output.index.load(), ids, staying, as_corpus), cap, seed)
+    store.remove(selection, ids)
+
+
+def _index_changes(
+    entries: DataFrame, ids: DataFrame, staying: DataFrame, as_corpus: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The entries whose ``change`` is ``kept`` or ``restored``, and a row for each tag that has any ``removed``.
+
+    They are staged together, so that one broadcast of the ``ids`` serves all three joins.
+    """
+    by_id = repeated_lookup(ids, ["id"])
+    # An entry does not tell which row of its id it is from, so those of the rows that stay are made again.
+    restored = hashtag_index.entries(as_corpus(by_id(staying, "semi"))).withColumn("change", F.lit("restored"))
+    kept = by_id(entries, "anti").withColumn("change", F.lit("kept"))
+    removed = by_id(entries, "semi").select("tag").distinct().withColumn("change", F.lit("removed"))
+    return stage(restored.unionByName(kept).unionByName(removed, allowMissingColumns=True))
+
+
+def _prune_indexes(output: TrainingOutput, changes: DataFrame, cap: int, seed: int) -> None:
+    """Apply the ``changes`` to both indexes. Only the tags that they touch get new examples."""
+    remaining = changes.where("change != 'removed'").drop("change")
+    by_tag = repeated_lookup(stage(changes.where("change != 'kept'").select("tag").distinct()), ["tag"])
+    examples = hashtag_index.random_entries(by_tag(remaining, "semi"), cap, seed)
     # The short index goes first: once the full one has changed, a rerun cannot tell which tags were touched.
-    output.short_index.replace(lookup_join(output.short_index.load(), tags, ["tag"], "anti").unionByName(examples))
+    output.short_index.replace(by_tag(output.short_index.load(), "anti").unionByName(examples))
     output.index.replace(remaining)

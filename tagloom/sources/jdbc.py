@@ -100,14 +100,16 @@ class JdbcPostStore:
         with self._deletion(incoming) as deletion:
             self._commit(incoming, self.unloaded(incoming if captures is None else captures), deletion)
 
-    def remove(self, selection: Selection) -> None:
+    def remove(self, selection: Selection, ids: DataFrame | None = None) -> None:
         """Take rows out, in one transaction. Their files still count as loaded.
 
         The table has no key, so all rows of an affected id are deleted and those that stay are put back. If another
         job has changed their number meanwhile, this fails with ``ConflictError`` and can be run again.
+        ``ids`` are the distinct ids of the selected rows, if the caller has found them.
         """
         rows = stage(self.read())
-        ids = stage(selection.within(rows).select("id").distinct())
+        if ids is None:
+            ids = stage(selection.within(rows).select("id").distinct())
         if ids.isEmpty():
             return
         affected, or_null = lookup_join(rows, ids, ["id"], "semi"), ""

@@ -28,8 +28,13 @@ class Selection(NamedTuple):
     condition: Column | bool = False
 
     def within(self, rows: DataFrame) -> DataFrame:
-        listed = lookup_join(rows.where(~self._is_met()), self.ids.select("id"), ["id"], "semi")
-        return rows.where(self._is_met()).unionByName(listed)
+        """The selected rows, from one pass over ``rows``."""
+        ids = self.ids.select("id")
+        if self.condition is False:
+            return lookup_join(rows, ids, ["id"], "semi").select(rows.columns)
+        listed = ids.distinct().withColumn("_listed", F.lit(True))
+        marked = lookup_join(rows.withColumn("_met", self._is_met()), listed, ["id"], "left")
+        return marked.where("_met OR _listed").select(rows.columns)
 
     def outside(self, rows: DataFrame) -> DataFrame:
         return lookup_join(rows.where(~self._is_met()), self.ids.select("id"), ["id"], "anti")
@@ -80,10 +85,13 @@ class PostStore:
         merged = survivors.unionByName(incoming, allowMissingColumns=True)
         self._commit(merged, base, touched, self.unloaded(incoming if captures is None else captures, base))
 
-    def remove(self, selection: Selection) -> None:
-        """Take rows out, rewriting only the id ranges that hold any. Their files still count as loaded."""
+    def remove(self, selection: Selection, ids: DataFrame | None = None) -> None:
+        """Take rows out, rewriting only the id ranges that hold any. Their files still count as loaded.
+
+        A caller that has found the distinct ``ids`` of the selected rows passes them, which saves searching the table.
+        """
         base = self.table.current()
-        touched, survivors = self._without(self.table.read(base), selection)
+        touched, survivors = self._without(self.table.read(base), selection, ids)
         if touched:
             self.table.switch_to(self.table.write_load(survivors, base, touched))
 
@@ -96,9 +104,11 @@ class PostStore:
     def _sections_of(self, rows: DataFrame) -> list[int]:
         return rows.agg(F.collect_set(self.table.section)).first()[0]
 
-    def _without(self, rows: DataFrame, selection: Selection) -> tuple[list[int], DataFrame]:
+    def _without(
+        self, rows: DataFrame, selection: Selection, ids: DataFrame | None = None
+    ) -> tuple[list[int], DataFrame]:
         """The sections that hold selected rows, and their other rows."""
-        touched = self._sections_of(selection.within(rows))
+        touched = self._sections_of(selection.within(rows) if ids is None else ids)
         return touched, selection.outside(rows.where(F.col("section").isin(touched)))
 
     def _commit(

@@ -5,13 +5,14 @@ from collections import Counter
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagloom import cli
-from tagloom.operators import corpus
+from tagloom.operators import corpus, hashtag_index
 from tagloom.plans import training, upkeep
 from tagloom.sources import messages, schemas
-from tagloom.sources.post_store import PostStore
-from tests.helpers import message, stop_at, tuples, write_rows
+from tagloom.sources.post_store import PostStore, Selection
+from tests.helpers import message, stop_at, tuples, work_done, write_rows
 
 RUN_DATE = date(2015, 9, 12)
 CUTOFF, JUST_AFTER = "Mon Aug 17 00:00:00 +0000 2015", "Mon Aug 17 00:00:01 +0900 2015"
@@ -84,6 +85,45 @@ def test_a_stopped_run_loses_nothing_a_rerun_completes_it_and_a_further_one_writ
     assert [table.current() for table in tables] == versions
 
 
+def test_the_table_is_read_once_to_find_the_posts_and_once_to_rewrite_it(spark, tmp_path, feed):
+    rows = [(n, "#hot", JUST_AFTER) for n in range(1000, 3000)] + EXPIRED + DELETED
+    store, outdated = PostStore(spark, str(tmp_path / "store")), upkeep.outdated(feed, RUN_DATE)
+    store.replace(spark.createDataFrame(rows, schemas.STORED_POST))
+    with work_done(spark) as work:
+        upkeep.prune(store, outdated)
+    assert store.read().count() == 2000
+    assert work["rows_read"] < 2.5 * len(rows)
+
+
+def test_the_outdated_ids_are_not_read_again_for_every_join(spark, feed, store, indexes):
+    expired = [(n, "untagged", CUTOFF) for n in range(1000, 6000)]
+    store.append(spark.createDataFrame(expired, schemas.STORED_POST))
+    with work_done(spark) as work:
+        upkeep.prune(store, upkeep.outdated(feed, RUN_DATE), indexes)
+    assert_only_left(STAYING, store, indexes)
+    # Three passes over the table, and three over the ids: for their size, their broadcast and their ranges.
+    assert work["rows_read"] < 6.5 * len(expired)
+
+
+def test_a_selection_gives_each_row_once_despite_null_and_repeated_ids(spark, either_path):
+    selected, others = [(1, "new"), (1, "new"), (1, "old"), (2, "old"), (None, "old")], [(2, None), (None, "new")]
+    rows = spark.createDataFrame(selected + others, "id long, text string")
+    ids = spark.createDataFrame([(1,), (1,), (9,), (None,)], "id long")
+    selection = Selection(ids, F.col("text") == "old")
+    assert (tuples(selection.within(rows)), tuples(selection.outside(rows))) == (selected, others)
+    assert tuples(Selection(ids).within(rows)) == selected[:3]
+
+
+def test_added_segments_stay_and_examples_are_those_of_a_new_index(spark, feed, store, indexes, either_path):
+    store.append(spark.createDataFrame([(None, None, CUTOFF), (None, None, None)], schemas.STORED_POST))
+    indexes.index.add(spark.createDataFrame([("#hot", 777, "#hot elsewhere")], schemas.INDEX_ENTRY), "later")
+    upkeep.prune(store, upkeep.outdated(feed, RUN_DATE), indexes)
+    assert Counter(tuples(store.read())) == Counter([*STAYING, (None, None, None)])
+    entries = tuples(hashtag_index.entries(corpus.tokenized(store.read())))
+    assert Counter(tuples(indexes.index.load())) == Counter([*entries, ("#hot", 777, "#hot elsewhere")])
+    assert tuples(indexes.short_index.load()) == tuples(hashtag_index.random_entries(indexes.index.load()))
+
+
 def test_with_negative_days_the_command_removes_only_deleted_posts(tmp_path, store, indexes, capsys):
     write_rows(tmp_path / "feed", "feed_messages", [(1, datetime(2015, 9, 1), notice(5))])
     folders = [f"--{name}={tmp_path}/{name}" for name in ("feed", "store", "trained")]
