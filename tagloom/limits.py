search_posts: use smaller runs to keep task memory down

Symptom: With one row as a fifth of the posts, a search task peaked at 101 MB, against 84 MB when every match was sorted.
Evidence: Runs are hashed to buckets, so one task can get several and sorts all their matches together.
Fix: Halve the default run to 5,000 posts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 622 -> 732 s, shuffle 3.28 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.67 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 2889 -> 2744 s, shuffle 20.11 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 4.01 GB, longest task 38 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 596 -> 674 s, shuffle 3.28 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.67 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -32,8 +32,8 @@ HOT_KEY_ROWS = Limit("spark.tagloom.hotKeyRows", 1_000_000)
 #: Candidate hashtags, of all its posts together, that one task adds up and ranks.
 TASK_CANDIDATES = Limit("spark.tagloom.taskCandidates", 2_000_000)
 
-#: Posts in one run of a search: a range of posts whose matches are sorted and numbered together.
-RUN_POSTS = Limit("spark.tagloom.runPosts", 10_000)
+#: Posts in one run of a search: a range of posts whose matches are numbered together. A task may get several runs.
+RUN_POSTS = Limit("spark.tagloom.runPosts", 5_000)
 
 #: Vectors per block in searches and clusterings that do not broadcast the model.
 BLOCK_VECTORS = Limit("spark.tagloom.blockVectors", 20_000)
